@@ -1,0 +1,88 @@
+"""Parquet tables that change over time without a reader ever seeing half of a change.
+
+A change is written to a new numbered folder, which counts only once an empty marker file stands
+beside it. Marked folders are never rewritten, so a stopped writer leaves the previous state and a
+replayed write does nothing. There must be one writer at a time.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tractwise.operators.keyed import latest_per_key
+from tractwise.sources.storage import Folder
+
+_MARKER = ".committed"
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """Numbered versions of a table, each of which appears whole or not at all."""
+
+    folder: Folder
+
+    def versions(self) -> list[int]:
+        """The committed version numbers, ascending."""
+        names = (path.rpartition("/")[2] for path in self.folder.find(f"*{_MARKER}"))
+        return sorted(int(name.removesuffix(_MARKER)) for name in names)
+
+    def read(self, *versions: int) -> DataFrame:
+        """The rows of the given versions together; by default those of the newest."""
+        chosen = versions or self.versions()[-1:]
+        if not chosen:
+            raise FileNotFoundError(f"{self.folder.root} has no committed version")
+        return self.folder.spark.read.parquet(*(self.folder.path(str(v)) for v in chosen))
+
+    def commit(self, rows: DataFrame, version: int | None = None) -> int:
+        """Store ``rows`` as ``version``, by default the next, unless that is committed already."""
+        committed = self.versions()
+        if version is None:
+            version = max(committed, default=-1) + 1
+        if version not in committed:
+            self.folder.write(str(version), rows)
+            self.folder.mark(f"{version}{_MARKER}")
+        return version
+
+
+@dataclass(frozen=True)
+class LatestRowTable:
+    """One row per key, where the row that is highest in the ``order`` columns wins.
+
+    An upsert stores only its own rows, so its cost follows the batch and not the table. Readers
+    merge the newest snapshot with the batches after it, and every ``compact_every`` batches that
+    merge becomes the next snapshot.
+    """
+
+    folder: Folder
+    key: str
+    order: Sequence[str]
+    compact_every: int = 16
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Merge in a batch. Batch numbers must rise; repeating one changes nothing."""
+        self.batches.commit(latest_per_key(rows, self.key, self.order), batch)
+        pending = self._pending_batches()
+        if len(pending) >= self.compact_every:
+            self.snapshots.commit(self.read(), pending[-1])
+
+    def read(self) -> DataFrame:
+        pending = self._pending_batches()
+        if not pending:
+            return self.snapshots.read()
+        rows = self.batches.read(*pending)
+        if self.snapshots.versions():
+            rows = self.snapshots.read().unionByName(rows)
+        return latest_per_key(rows, self.key, self.order)
+
+    @property
+    def snapshots(self) -> VersionedTable:
+        return VersionedTable(self.folder.child("snapshots"))
+
+    @property
+    def batches(self) -> VersionedTable:
+        return VersionedTable(self.folder.child("batches"))
+
+    def _pending_batches(self) -> list[int]:
+        compacted = max(self.snapshots.versions(), default=-1)
+        return [batch for batch in self.batches.versions() if batch > compacted]
