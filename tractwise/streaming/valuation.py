@@ -1,0 +1,56 @@
+"""Valuing requests as they arrive, with a saved model."""
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tractwise.districts import KEY
+from tractwise.ml.features import OK, STATUS
+from tractwise.ml.preparation import predict_with_status
+from tractwise.plans.inputs import REQUEST_ID, REQUESTED_AT
+from tractwise.sources.storage import Folder
+from tractwise.sources.versions import LatestRowTable
+from tractwise.streaming.feeds import DEFAULT_PACE, Pace, request_stream
+
+
+def valued_requests(requests: DataFrame, model: str) -> DataFrame:
+    """The requests that the model saved at ``model`` can value, with their ``prediction``."""
+    keep = [KEY, REQUEST_ID, REQUESTED_AT]
+    scored = predict_with_status(PipelineModel.load(model), requests, keep)
+    return scored.where(f"{STATUS} = '{OK}'").drop(STATUS)
+
+
+def start_scoring(
+    spark: SparkSession, requests: str, model: str, output: str, pace: Pace = DEFAULT_PACE
+) -> StreamingQuery:
+    """Append a status and prediction for each request once, however late or often it comes."""
+    folder, feed = Folder(spark, output), request_stream(spark, requests, pace)
+    scored = predict_with_status(PipelineModel.load(model), feed, [REQUEST_ID, KEY, REQUESTED_AT])
+    writer = scored.dropDuplicates([REQUEST_ID]).writeStream.format("parquet")
+    return pace.start(writer.option("path", folder.path("predictions")), folder)
+
+
+def read_scores(spark: SparkSession, output: str) -> DataFrame:
+    """Everything that :func:`start_scoring` has committed."""
+    return Folder(spark, output).read("predictions")
+
+
+def start_current_valuations(
+    spark: SparkSession, requests: str, model: str, output: str, pace: Pace = DEFAULT_PACE
+) -> StreamingQuery:
+    """Keep each district's valuation from its latest valid request.
+
+    The table orders rows by request time, so late and repeated requests need no streaming state.
+    """
+    folder = Folder(spark, output)
+    valued = valued_requests(request_stream(spark, requests, pace), model)
+    return pace.start(valued.writeStream.foreachBatch(_valuations(folder).upsert), folder)
+
+
+def read_current_valuations(spark: SparkSession, output: str) -> DataFrame:
+    """One row per district valued by :func:`start_current_valuations`."""
+    return _valuations(Folder(spark, output)).read()
+
+
+def _valuations(folder: Folder) -> LatestRowTable:
+    return LatestRowTable(folder.child("valuations"), KEY, [REQUESTED_AT, REQUEST_ID])
