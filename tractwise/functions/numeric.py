@@ -8,9 +8,14 @@ def finite(value: str) -> str:
     return f"if(abs(double({value})) < double('inf'), double({value}), NULL)"
 
 
+def quotient(numerator: str, denominator: str) -> str:
+    """The quotient of finite numbers, or null if it is not finite, as with a zero divisor."""
+    return finite(f"try_divide({numerator}, {denominator})")
+
+
 def ratio(numerator: str, denominator: str) -> str:
-    """The quotient, or null if an operand is missing or the result is not finite."""
-    return finite(f"try_divide({finite(numerator)}, {finite(denominator)})")
+    """Like :func:`quotient` for any numbers; null if either is missing."""
+    return quotient(finite(numerator), finite(denominator))
 
 
 def positive_log(value: str) -> str:
@@ -18,11 +23,6 @@ def positive_log(value: str) -> str:
     return f"ln({finite(value)})"
 
 
-def keep_where(value: str, condition: str, replacement: str) -> str:
-    """``value`` where ``condition`` holds; ``replacement`` where it is false or unknown."""
-    return f"if({condition}, {value}, {replacement})"
-
-
 def bucket(value: str, width: float) -> str:
     """The number of the right-closed band of this width: ``(0, width]`` is band 1."""
     return f"ceil({finite(value)} / {literal(width)})"
@@ -30,11 +30,9 @@ def bucket(value: str, width: float) -> str:
 
 def capped_bucket(value: str, width: float, cap: int) -> str:
     """Like :func:`bucket`, with higher bands and missing values moved into band ``cap``."""
-    band, top = bucket(value, width), literal(cap)
-    return keep_where(band, f"{band} < {top}", top)
+    return f"least({bucket(value, width)}, {literal(cap)})"
 
 
-def equal_width_bin(value: str, low: str, high: str, bins: int) -> str:
-    """The bin of ``value`` among ``bins`` equal ones. The last includes ``high``."""
-    index = f"floor(try_divide({value} - {low}, {high} - {low}) * {bins})"
-    return f"if({value} IS NULL, NULL, int(least({index}, {bins - 1})))"
+def equal_width_bin(value: str, low: str, high: str, bins: str) -> str:
+    """The bin of a present ``value`` among ``bins`` equal ones. The last includes ``high``."""
+    return f"int(least(floor(try_divide({value} - {low}, {high} - {low}) * {bins}), {bins} - 1))"

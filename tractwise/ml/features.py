@@ -99,11 +99,12 @@ class StandardizerModel(Stage, Model):
     means = param("means", "what to subtract from each column")
     scales = param("scales", "what to divide each column by")
 
+    def scaled_sql(self, name: str, value: str) -> str:
+        """``value`` on the scale of the column ``name``."""
+        return f"({value} - {literal(self['means'][name])}) * {literal(1 / self['scales'][name])}"
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        scaled = {
-            name: f"({finite(quote(name))} - {literal(mean)}) / {literal(self['scales'][name])}"
-            for name, mean in self["means"].items()
-        }
+        scaled = {name: self.scaled_sql(name, finite(quote(name))) for name in self["means"]}
         return with_expressions(rows, scaled)
 
 
@@ -138,14 +139,13 @@ class CategoryEncoderModel(Stage, Model):
 
     @property
     def index_sql(self) -> str:
-        known = f"CAST({array(map(literal, self['categories']))} AS ARRAY<STRING>)"
-        return f"int(nullif(array_position({known}, {quote(self['column'])}), 0) - 1)"
+        entries = ", ".join(f"{literal(name)}, {i}" for i, name in enumerate(self["categories"]))
+        return f"try_element_at(CAST(map({entries}) AS MAP<STRING, INT>), {quote(self['column'])})"
 
     @property
     def checked_index_sql(self) -> str:
         """Like ``index_sql``, but a null or unseen category fails the job."""
-        column = self["column"]
-        message = f"concat({literal(f'unknown {column}: ')}, coalesce({quote(column)}, 'null'))"
+        message = literal(f"{self['column']} is null or was not seen in training")
         return f"coalesce({self.index_sql}, raise_error({message}))"
 
     @property
@@ -163,7 +163,7 @@ class CategoryEncoderModel(Stage, Model):
     def indicator_sql(self) -> dict[str, str]:
         """The name and 0/1 value of each indicator, from the ``hot_index`` column."""
         return {
-            f"{self['column']}={category}": f"double({HOT_INDEX} = {index})"
+            f"{self['column']}={category}": f"double({HOT_INDEX} <=> {index})"
             for index, category in enumerate(self["categories"])
         }
 

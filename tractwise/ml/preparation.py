@@ -3,7 +3,8 @@
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
-from tractwise.functions.sql import literal, quote
+from tractwise.functions.numeric import quotient
+from tractwise.functions.sql import quote
 from tractwise.ml.features import (
     HOT_INDEX,
     INDICATORS,
@@ -19,7 +20,12 @@ from tractwise.ml.features import (
 )
 from tractwise.ml.slots import PREDICTION, with_slots
 from tractwise.ml.stage import Stage, param
-from tractwise.operators.columns import require_columns, with_expressions
+from tractwise.operators.columns import (
+    replace_unless,
+    require_columns,
+    select_columns,
+    with_expressions,
+)
 
 
 class _PreparationParams(Stage):
@@ -86,17 +92,15 @@ class PreparationModel(_PreparationParams, Model):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, [*self["inputs"], self["category"]])
-        means = {name: self["means"][name] for name in self.numeric_names}
-        numeric = [
-            GapFillerModel(fills=self["fills"]),
-            RatioAdder(ratios=self["ratios"]),
-            StandardizerModel(means=means, scales=self["scales"]),
-        ]
-        centred = {name: f"coalesce({quote(name)}, 0)" for name, _, _ in self["ratios"]}
-        columns = with_expressions(
-            PipelineModel(numeric).transform(rows),
-            centred | {HOT_INDEX: self.encoder.checked_index_sql},
-        )
+        # Filled inputs need none of the single steps' checks for gaps. Leaving those out keeps the
+        # generated method small enough for the JVM to compile, which makes it many times faster.
+        scaler = StandardizerModel(means=self["means"], scales=self["scales"])
+        derived = {name: scaler.scaled_sql(name, quote(name)) for name in self["inputs"]}
+        for name, numerator, denominator in self["ratios"]:
+            value = quotient(quote(numerator), quote(denominator))
+            derived[name] = f"coalesce({scaler.scaled_sql(name, value)}, 0)"
+        derived[HOT_INDEX] = self.encoder.checked_index_sql
+        columns = with_expressions(GapFillerModel(fills=self["fills"]).transform(rows), derived)
         spelt = with_expressions(columns, {INDICATORS: self.encoder.spelling_sql})
         return with_slots(spelt, self.slot_sql)
 
@@ -111,8 +115,7 @@ def predict_with_status(model: PipelineModel, rows: DataFrame, keep: list[str])
     category = preparation["category"]
     require_columns(rows, [*keep, *preparation["inputs"], category])
     accepted = f"{STATUS} = '{OK}'"
-    stand_in = f"if({accepted}, {quote(category)}, {literal(preparation['categories'][0])})"
-    safe = with_expressions(preparation.encoder.with_status(rows), {category: stand_in})
-    return model.transform(safe).selectExpr(
-        *map(quote, keep), STATUS, f"if({accepted}, {PREDICTION}, NULL) AS {PREDICTION}"
-    )
+    checked = preparation.encoder.with_status(rows)
+    safe = replace_unless(checked, category, accepted, preparation["categories"][0])
+    scored = replace_unless(model.transform(safe), PREDICTION, accepted, None)
+    return select_columns(scored, [*keep, STATUS, PREDICTION])

@@ -20,8 +20,8 @@ class Scatter(NamedTuple):
     def merge(self, other: "Scatter") -> "Scatter":
         """The scatter of both sets of rows (Chan, Golub and LeVeque, 1979)."""
         n, shift = self.n + other.n, other.mean - self.mean
-        between = np.outer(shift, shift) * (self.n * other.n / n)
-        return Scatter(n, self.mean + shift * (other.n / n), self.products + other.products + between)
+        products = self.products + other.products + np.outer(shift, shift) * (self.n * other.n / n)
+        return Scatter(n, self.mean + shift * (other.n / n), products)
 
     def flatten(self) -> np.ndarray:
         return np.concatenate([[self.n], self.mean, self.products.ravel()])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tractwise.functions.numeric import finite, ratio
-from tractwise.functions.sql import array, quote
+from tractwise.functions.sql import array, literal, quote
 
 LABEL = "label"
 
@@ -46,6 +46,14 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     )
 
 
+def replace_unless(
+    rows: DataFrame, column: str, condition: str, replacement: float | str | None
+) -> DataFrame:
+    """Set ``column`` to a constant where the SQL ``condition`` is false or unknown."""
+    kept = f"if({condition}, {quote(column)}, {literal(replacement)})"
+    return with_expressions(rows, {column: kept})
+
+
 def with_ratios(rows: DataFrame, ratios: Iterable[Sequence[str]]) -> DataFrame:
     """Append one column for each ``(name, numerator, denominator)``."""
     return with_expressions(

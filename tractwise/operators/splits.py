@@ -9,13 +9,14 @@ side is a comparison with a constant and no row is shuffled.
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, StringType
 
 from tractwise.functions.hashing import seeded_digest, seeded_fraction
-from tractwise.functions.sql import literal, quote
+from tractwise.functions.sql import array, literal, quote
 from tractwise.operators.columns import with_expressions
 from tractwise.operators.order_statistics import Span, Target, locate_ranks
 from tractwise.operators.ordering import GROUP_SIZE, POSITION, with_group_position, with_position
@@ -30,16 +31,14 @@ FEW_STRATA = 64
 # Leading hex digits of a digest that a double holds exactly.
 PREFIX_DIGITS = 13
 
+_ABOVE_ALL_DIGESTS = "g"
+
 
 def split_randomly(
     rows: DataFrame, key: str, fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Add ``is_test``, true for exactly ``fraction`` of the rows, rounded up."""
-    total = rows.count()
-    cut = Target(0, _test_size(total, fraction))
-    hashed = _with_digest(rows, key, seed, "split")
-    before = _cut_conditions(hashed, key, [total], [cut])
-    return with_expressions(hashed, {IS_TEST: before[cut]}).drop("_digest", "_series")
+    return _split_series(_with_digest(rows, key, seed, "split"), key, [rows.count()], fraction)
 
 
 def split_by_strata(
@@ -54,7 +53,10 @@ def split_by_strata(
     if isinstance(rows.schema[stratum].dataType, IntegralType | StringType | BooleanType):
         few = sizes.orderBy(F.asc_nulls_last(quote(stratum))).limit(FEW_STRATA + 1).collect()
         if len(few) <= FEW_STRATA:
-            return _split_few_strata(rows, key, stratum, dict(few), fraction, seed)
+            named = [literal(value) for value, _ in few if value is not None]
+            place = f"array_position({array(named)}, {quote(stratum)})"
+            hashed = _with_digest(rows, key, seed, "split", f"int(nvl({place} - 1, {len(named)}))")
+            return _split_series(hashed, key, [size for _, size in few] or [0], fraction)
     return _split_many_strata(rows, key, stratum, sizes, fraction, seed)
 
 
@@ -84,25 +86,29 @@ def with_folds(rows: DataFrame, key: str, folds: Mapping[str, int], seed: int =
         for name, k in folds.items()
     }
     hashed = _with_digest(rows, key, seed, "fold")
-    before = _cut_conditions(hashed, key, [total], set().union(*starts.values()))
-    numbers = {name: _first_true([before[cut] for cut in cuts]) for name, cuts in starts.items()}
+    cuts = _find_cuts(hashed, key, [total], set().union(*starts.values()))
+
+    def fold_number(targets: Sequence[Target]) -> str:
+        branches = (f"WHEN {_before([cuts[t]], key)} THEN {i}" for i, t in enumerate(targets))
+        return f"CASE {' '.join(branches)} ELSE {len(targets)} END"
+
+    numbers = {name: fold_number(targets) for name, targets in starts.items()}
     return with_expressions(hashed, numbers).drop("_digest", "_series")
 
 
-def _split_few_strata(
-    rows: DataFrame, key: str, stratum: str, strata: Mapping, fraction: float, seed: int
-) -> DataFrame:
-    if not strata:
-        return with_expressions(rows, {IS_TEST: "false"})
-    sizes = list(strata.values())
+class _Cut(NamedTuple):
+    """The rows before a cut: those with a digest below ``bound``, and rarely some more ``keys``."""
+
+    bound: str
+    keys: Sequence[str] = ()
+
+
+def _split_series(hashed: DataFrame, key: str, sizes: Sequence[int], fraction: float) -> DataFrame:
     quotas = _apportion(_test_size(sum(sizes), fraction), sizes)
-    cuts = [Target(series, quota) for series, quota in enumerate(quotas)]
-    series = _first_true([f"{quote(stratum)} <=> {literal(value)}" for value in strata])
-    hashed = _with_digest(rows, key, seed, "split", series)
-    before = _cut_conditions(hashed, key, sizes, cuts)
-    branches = " ".join(f"WHEN {cut.series} THEN {before[cut]}" for cut in cuts)
-    marked = with_expressions(hashed, {IS_TEST: f"CASE _series {branches} ELSE false END"})
-    return marked.drop("_digest", "_series")
+    targets = [Target(series, quota) for series, quota in enumerate(quotas)]
+    cuts = _find_cuts(hashed, key, sizes, targets)
+    chosen = _before([cuts[target] for target in targets], key)
+    return with_expressions(hashed, {IS_TEST: chosen}).drop("_digest", "_series")
 
 
 def _split_many_strata(
@@ -143,18 +149,12 @@ def _test_size(total: int, fraction: float) -> int:
 
 def _apportion(places: int, sizes: Sequence[int]) -> list[int]:
     """Share out places by the largest remainder method; the earlier size wins a tie."""
-    shares = [divmod(size * places, sum(sizes)) for size in sizes]
+    shares = [divmod(size * places, sum(sizes) or 1) for size in sizes]
     leftover = places - sum(quota for quota, _ in shares)
     favoured = sorted(range(len(sizes)), key=lambda index: -shares[index][1])[:leftover]
     return [quota + (index in favoured) for index, (quota, _) in enumerate(shares)]
 
 
-def _first_true(conditions: Sequence[str]) -> str:
-    """The index of the first condition that holds, or their number if none does."""
-    branches = " ".join(f"WHEN {holds} THEN {index}" for index, holds in enumerate(conditions))
-    return f"CASE {branches} ELSE {len(conditions)} END"
-
-
 def _with_digest(
     rows: DataFrame, key: str, seed: int, purpose: str, series: str = "0"
 ) -> DataFrame:
@@ -162,32 +162,36 @@ def _with_digest(
     return with_expressions(rows, {"_digest": digest, "_series": series})
 
 
-def _cut_conditions(
-    hashed: DataFrame, key: str, sizes: Sequence[int], cuts: Iterable[Target]
-) -> dict[Target, str]:
-    """For each cut, a condition that holds for exactly the first ``rank`` rows of its series."""
-    conditions, guesses = {}, {}
-    for cut in sorted(cuts):
-        if 0 < cut.rank < sizes[cut.series]:
-            guesses[cut] = _likely_span(cut.rank, sizes[cut.series])
+def _find_cuts(
+    hashed: DataFrame, key: str, sizes: Sequence[int], targets: Iterable[Target]
+) -> dict[Target, _Cut]:
+    """For each target, the cut after exactly ``rank`` rows of its series."""
+    cuts, guesses = {}, {}
+    for target in sorted(targets):
+        if 0 < target.rank < sizes[target.series]:
+            guesses[target] = _likely_span(target.rank, sizes[target.series])
         else:
-            conditions[cut] = literal(cut.rank > 0)
+            cuts[target] = _Cut(_ABOVE_ALL_DIGESTS if target.rank else "")
     prefixes = hashed.selectExpr(
         "_series AS series", f"double(conv(left(_digest, {PREFIX_DIGITS}), 16, 10)) AS value"
     )
-    for cut, found in locate_ranks(prefixes, guesses).items():
-        prefix = literal(f"{int(found.low):0{PREFIX_DIGITS}x}")
-        if found.below == cut.rank:
-            conditions[cut] = f"_digest < {prefix}"
-            continue
-        # The cut falls among rows that share a prefix; their whole digests and keys decide.
-        order = ["_digest", quote(key)]
-        tied = hashed.where(f"_series = {cut.series} AND startswith(_digest, {prefix})")
-        beyond = tied.orderBy(*order).selectExpr("_digest", f"string({quote(key)})")
-        digest, key_text = map(literal, beyond.take(cut.rank - found.below + 1)[-1])
-        first_key = f"CAST({key_text} AS {hashed.schema[key].dataType.simpleString()})"
-        conditions[cut] = f"(_digest < {digest} OR _digest = {digest} AND {order[1]} < {first_key})"
-    return conditions
+    for target, found in locate_ranks(prefixes, guesses).items():
+        prefix, keys = f"{int(found.low):0{PREFIX_DIGITS}x}", []
+        if found.below < target.rank:
+            # The cut falls among rows that share a prefix; their whole digests and keys decide.
+            tied = hashed.where(f"_series = {target.series} AND startswith(_digest, '{prefix}')")
+            ordered = tied.orderBy("_digest", quote(key)).selectExpr(f"string({quote(key)})")
+            keys = [text for (text,) in ordered.take(target.rank - found.below)]
+        cuts[target] = _Cut(prefix, keys)
+    return cuts
+
+
+def _before(cuts: Sequence[_Cut], key: str) -> str:
+    """Whether a row comes before its series' cut, given one cut per series."""
+    condition = f"_digest < {array(literal(cut.bound) for cut in cuts)}[_series]"
+    if keys := [literal(text) for cut in cuts for text in cut.keys]:
+        condition += f" OR string({quote(key)}) IN ({', '.join(keys)})"
+    return condition
 
 
 def _likely_span(rank: int, size: int) -> Span:

@@ -87,7 +87,7 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched counts of distinct values, to judge which columns can be one-hot encoded."""
+    """Sketched counts of distinct values, to see which columns can be one-hot encoded."""
     return estimate_cardinality(read_districts(spark, data_dir))
 
 

@@ -26,10 +26,9 @@ def features_and_label(spark: SparkSession, data_dir: str, output: str | None =
     Writes ``feature_names``: the ordered lists of numeric and of categorical features.
     """
     labelled = separate_label(read_districts(spark, data_dir), KEY, VALUE, hidden=[TOWN])
-    names = [(labelled.numeric, labelled.categorical)]
-    Folder.for_output(spark, output).write(
-        "feature_names", small_frame(spark, names, "numeric array<string>, categorical array<string>")
-    )
+    lists = [(labelled.numeric, labelled.categorical)]
+    names = small_frame(spark, lists, "numeric array<string>, categorical array<string>")
+    Folder.for_output(spark, output).write("feature_names", names)
     return labelled.rows
 
 
@@ -69,7 +68,7 @@ def rows_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def align_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each town's share of the districts, of the later release and of the requests, side by side."""
+    """Each town's share of the districts, the later release and the requests, side by side."""
     tables = {
         "districts": read_districts(spark, data_dir),
         "revised": read_release(spark, data_dir),

@@ -75,9 +75,10 @@ def refit_with_reported_values(
     labelled = _labelled_requests(spark, data_dir, dataset.preparation).selectExpr(*columns)
     added = folder.write("added_districts", labelled.join(dataset.split, KEY, "left_anti"))
     enlarged = dataset.raw_training.selectExpr(*columns).unionByName(added)
+    pipeline = Pipeline(stages=[district_preparation(), LeastSquares()])
     fits = {
         "before": (dataset.raw_training, fit_valuation_model(dataset)),
-        "after": (enlarged, Pipeline(stages=[district_preparation(), LeastSquares()]).fit(enlarged)),
+        "after": (enlarged, pipeline.fit(enlarged)),
     }
 
     table = []

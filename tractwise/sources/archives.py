@@ -70,7 +70,7 @@ def load_archives(
 
     ``archives`` has a unique ``archive_id`` and the bytes in ``content`` or at ``path``. An archive
     that is missing, damaged or cut short is quarantined whole. CSV members are the regular files
-    named ``*.csv`` in any case; ``member_no`` counts them from 0 and ``line_no`` their lines from 1.
+    named ``*.csv`` in any case; ``member_no`` counts them from 0, ``line_no`` their lines from 1.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,7 @@ def report_archives(delivery: Delivery) -> DataFrame:
     )
     return totals.selectExpr(
         ARCHIVE_ID,
-        "CASE WHEN n_csv > 0 THEN 'ok' WHEN n_csv = 0 THEN 'no_csv' ELSE 'unreadable' END AS status",
+        "nvl2(n_csv, if(n_csv > 0, 'ok', 'no_csv'), 'unreadable') AS status",
         *_MEMBER_COUNTS,
         *(f"nvl2(n_csv, {name}, NULL) AS {name}" for name in ("n_good", "n_quarantined")),
     )
