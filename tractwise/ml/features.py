@@ -4,8 +4,6 @@ Fitting aggregates a few numbers per column. The fitted steps hold them as const
 one is a projection that works on a batch or a stream.
 """
 
-import math
-
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.functions import array_to_vector
@@ -89,7 +87,7 @@ class Standardizer(Stage, Estimator):
         moments = column_moments(rows, self["columns"])
         return StandardizerModel(
             means={name: found.mean or 0.0 for name, found in moments.items()},
-            scales={name: math.sqrt(found.variance or 1.0) for name, found in moments.items()},
+            scales={name: found.std or 1.0 for name, found in moments.items()},
         )
 
 

@@ -11,38 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.numeric import finite
-from tractwise.functions.sql import quote
+from tractwise.functions.sql import literal, quote
 from tractwise.operators.columns import stack_values
 from tractwise.operators.order_statistics import Span, Target, locate_ranks
 
 
 class Moments(NamedTuple):
-    """Count, mean, population variance and range of a column; all ``None`` if ``n`` is 0."""
+    """Count, mean, population deviation and range of a column; all ``None`` if ``n`` is 0."""
 
     n: int
     mean: float | None
-    variance: float | None
+    std: float | None
     low: float | None
     high: float | None
 
     @property
     def sample_std(self) -> float | None:
-        return math.sqrt(self.variance * self.n / (self.n - 1)) if self.n > 1 else None
+        return self.std * math.sqrt(self.n / (self.n - 1)) if self.n > 1 else None
 
 
 def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
-    """The moments of each column, from one pass."""
-    names = [quote(name) for name in columns]
-    summary = rows.selectExpr(*(f"{finite(x)} AS {x}" for x in names)).selectExpr(
-        *(f"struct(count({x}), avg({x}), var_pop({x}), min({x}), max({x})) AS {x}" for x in names)
-    )
-    moments = {}
-    for name, figures in zip(columns, summary.collect()[0], strict=True):
-        found = Moments(*figures)
+    """The moments of each column, from one pass unless its values are large enough to overflow."""
+    moments = _aggregate_moments(rows, {name: finite(quote(name)) for name in columns})
+    for name, found in moments.items():
         if found.n and found.low == found.high:
             # Summation noise must not make a constant column look as if it varied.
-            found = found._replace(mean=found.low, variance=0.0)
-        moments[name] = found
+            moments[name] = found._replace(mean=found.low, std=0.0)
+        elif found.n and not math.isfinite(found.mean + found.std):
+            unit = max(-found.low, found.high)
+            shrunk = f"{finite(quote(name))} / {literal(unit)}"
+            small = _aggregate_moments(rows, {name: shrunk})[name]
+            moments[name] = found._replace(mean=small.mean * unit, std=small.std * unit)
     return moments
 
 
@@ -92,3 +91,10 @@ def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     counts = stack_values(rows, columns).groupBy("series", "value").count()
     winners = counts.groupBy("series").agg(F.expr("max_by(value, struct(count, -value))"))
     return {columns[series]: value for series, value in winners.collect()}
+
+
+def _aggregate_moments(rows: DataFrame, values: Mapping[str, str]) -> dict[str, Moments]:
+    figures = "struct(count({0}), avg({0}), stddev_pop({0}), min({0}), max({0})) AS {0}"
+    named = rows.selectExpr(*(f"{value} AS {quote(name)}" for name, value in values.items()))
+    summary = named.selectExpr(*(figures.format(quote(name)) for name in values)).collect()[0]
+    return {name: Moments(*found) for name, found in zip(values, summary, strict=True)}

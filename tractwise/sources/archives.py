@@ -6,7 +6,9 @@ is even across tasks however uneven the archives are. No member is ever written
 """
 
 import gzip
+import re
 import tarfile
+import urllib.parse
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -126,7 +128,8 @@ class _StrictHeader(tarfile.TarInfo):
 def _open(source: dict) -> Iterator[tarfile.TarFile]:
     """Open an archive for one reading from start to end, checksum included."""
     if source.get("path"):
-        file_system, path = pyarrow.fs.FileSystem.from_uri(source["path"].replace("s3a:", "s3:", 1))
+        uri = urllib.parse.quote(re.sub("^s3a:", "s3:", source["path"]), safe=":/@")
+        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
         stored = file_system.open_input_stream(path, compression=None, buffer_size=2**23)
     else:
         stored = pa.BufferReader(source.get("content") or b"")

@@ -25,7 +25,7 @@ from tractwise.sources.storage import Folder
 from tractwise.sources.versions import VersionedTable
 from tractwise.streaming.drift import REQUEST_DAY
 from tractwise.streaming.feeds import DEFAULT_PACE, Pace, each_batch, report_stream, request_stream
-from tractwise.streaming.valuation import valued_requests
+from tractwise.streaming.scoring import valued_requests
 
 MATCH_WITHIN = timedelta(hours=168)
 
