@@ -55,9 +55,19 @@ def test_keys_and_strata_of_other_types(frame, data_type, values):
     assert chosen(split_by_strata(rows, "id", "s")) == choose_test_keys(members)
 
 
+@pytest.mark.parametrize("fraction", [0.2, 0.35, 1 / 3])
+def test_quotas_of_trillions_of_rows_do_not_overflow(frame, fraction):
+    total = 7_000_000_000_003
+    sizes, places = [1, 4, total // 3, total - 1, total], splits._test_size(total, fraction)
+    quota, remainder = splits._share_of_places("n", total, fraction)
+    shares = frame("n bigint", zip(sizes)).selectExpr(quota, remainder)
+    assert records(shares) == [divmod(size * places, total) for size in sizes]
+
+
 def test_cuts_are_exact_when_digest_prefixes_collide(spark, monkeypatch):
     monkeypatch.setattr(splits, "PREFIX_DIGITS", 1)
     monkeypatch.setattr(order_statistics, "CELLS", 4)
+    monkeypatch.setattr(order_statistics, "FINAL_VALUES", 4)
     rows, keys = spark.range(300), range(300)
     assert chosen(split_randomly(rows, "id")) == choose_test_keys(dict.fromkeys(keys, 0))
     folds = with_folds(rows, "id", {"fold": 3})

@@ -88,7 +88,7 @@ def test_workflow_search_refits_the_preparation_per_fold(spark, odd_dir, sides,
     ranked = sorted(report.collect(), key=lambda row: (row.failed, row.rmse, row.candidate))
     assert [row.rank for row in ranked] == list(range(1, 55))
     assert "18 of 17" in folder.read("report").where("rank = 54").first().error
-    preparation, selection, _ = PipelineModel.load(folder.path("model")).stages
+    preparation, selection, _ = PipelineModel.load(folder.current("model")).stages
     assert (preparation["strategy"], len(selection["positions"])) == ranked[0][1:3]
 
 

@@ -69,7 +69,7 @@ def test_a_wrong_selection_is_noticed(frame):
 def test_three_stages_are_saved_as_one_model(spark, odd_dir, folder):
     error, spread = error_on_test_rows(models.prepare_select_predict(spark, odd_dir, folder.root))
     assert error < 0.6 * spread
-    _, selection, regressor = PipelineModel.load(folder.path("model")).stages
+    _, selection, regressor = PipelineModel.load(folder.current("model")).stages
     assert (len(selection["positions"]), regressor["gamma"]) == (5, 0.2)
 
 
@@ -99,8 +99,8 @@ def test_linear_candidates_score_like_exact_minimisers(spark, odd_dir, folder, j
         if row.asDict().get("kernel") != "rbf":
             errors = fold_rmses(partial(fit_linear_svr, cost=row.c), x, y, folds)
             assert row.rmse == pytest.approx(np.sqrt(np.mean(errors**2)), rel=0.01)
-    assert PipelineModel.load(folder.path("model")).stages[-1]["cost"] == report[0].c
-    assert folder.read("fold_scores").count() == 5 * count
+    assert PipelineModel.load(folder.current("model")).stages[-1]["cost"] == report[0].c
+    assert spark.read.parquet(folder.path("fold_scores")).count() == 5 * count
 
 
 def test_a_forest_beats_a_tree_and_an_untuned_support_vector_model(spark, odd_dir):
@@ -127,7 +127,7 @@ def test_the_winning_forest_is_measured_on_the_test_set(spark, odd_dir, folder):
     assert error == pytest.approx(rmse(result.label, result.prediction))
     assert error < 0.6 * result.label.std()
     assert folder.read("importances").count() == 17
-    assert PipelineModel.load(folder.path("model")).stages[-1].getNumTrees == 6
+    assert PipelineModel.load(folder.current("model")).stages[-1].getNumTrees == 6
 
 
 def test_a_kernel_workflow_search_survives_a_failed_candidate(spark, odd_dir, folder):

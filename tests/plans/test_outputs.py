@@ -22,7 +22,7 @@ def test_feature_names_are_listed_in_order(spark, odd_dir, folder):
 @pytest.mark.usefixtures("many_partitions")
 def test_sorted_rows_are_in_order_across_files(spark, odd_dir, folder):
     tables.sort_by_key(spark, odd_dir, folder.root)
-    stored = pq.read_table(folder.path("sorted_districts"))
+    stored = pq.read_table(folder.current("sorted_districts"))
     districts = read_clean(odd_dir, "districts")
     assert stored["row_id"].to_pylist() == sorted(districts.row_id)
     assert stored.column_names == [*districts.columns, "position"]
@@ -51,7 +51,7 @@ def test_a_rerun_of_the_split_replaces_both_tables(spark, odd_dir, folder):
 def test_exploration_grids_hold_only_training_rows(spark, odd_dir, folder):
     exploration.explore_training_set(spark, odd_dir, folder.root)
     splitting.stratified_split(spark, odd_dir, folder.root)
-    folder.write("districts.parquet", folder.read("train"))
+    folder.read("train").write.parquet(folder.path("districts.parquet"))
     for job in (exploration.density_grid, exploration.weighted_grid, exploration.pair_grids):
         assert_same_rows(records(folder.read(job.__name__)), records(job(spark, folder.root)))
 
@@ -65,8 +65,8 @@ def test_exploration_grids_hold_only_training_rows(spark, odd_dir, folder):
 )
 def test_learned_statistics_are_kept(spark, odd_dir, folder, job, kind, name):
     result = job(spark, odd_dir, folder.root)
-    again = kind.load(folder.path(name)).transform(read_districts(spark, odd_dir)[result.columns])
-    assert records(again) == records(result)
+    again = kind.load(folder.current(name)).transform(read_districts(spark, odd_dir))
+    assert records(again[result.columns]) == records(result)
 
 
 def test_approximate_fills_lie_near_the_median(spark, odd_dir):
@@ -117,9 +117,9 @@ def test_the_baseline_saves_a_model_that_scoring_can_use(spark, odd_dir, folder)
     models.linear_baseline(spark, odd_dir, folder.root)
     lowest = sorted(training_and_test(odd_dir)[0].row_id)[:5]
     districts = read_districts(spark, odd_dir)
-    model = PipelineModel.load(folder.path("model"))
+    model = PipelineModel.load(folder.current("model"))
     expected = model.transform(districts.where(districts.row_id.isin(lowest)))
     columns = ["row_id", "prediction"]
     assert_same_rows(records(folder.read("preview")[columns]), records(expected[columns]))
-    scored = valuation.score_new_districts(spark, odd_dir, folder.root, folder.path("model"))
+    scored = valuation.score_new_districts(spark, odd_dir, folder.root, folder.current("model"))
     assert scored.count() == folder.read("predictions").count() == 240

@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparing import records
+from tractwise.sources.batch_tables import BatchTables, LatestRowTable
 from tractwise.sources.storage import Folder, shared_root
-from tractwise.sources.versions import LatestRowTable, VersionedTable
 
 
 def test_default_output_is_a_new_folder_in_the_shared_one(spark):
@@ -22,23 +22,23 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_a_stopped_write_leaves_the_previous_version(spark, folder):
-    table = VersionedTable(folder)
     with pytest.raises(FileNotFoundError):
-        table.read()
-    table.commit(spark.range(3))
+        folder.read("table")
+    first = folder.write("table", spark.range(3))
     with pytest.raises(PySparkException, match="stopped"):
-        table.commit(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
-    folder.write("1", spark.range(5))
-    assert table.read().count() == 3
-    assert table.commit(spark.range(4)) == 1
-    assert table.read().count() == 4
+        folder.write("table", spark.range(9).where("if(id < 8, true, raise_error('stopped'))"))
+    spark.range(5).write.parquet(folder.path("table/v9"))
+    assert folder.read("table").count() == 3
+    folder.write("table", spark.range(4))
+    assert folder.current("table").endswith("table/v10")
+    assert (folder.read("table").count(), first.count()) == (4, 3)
 
 
-def test_a_committed_version_is_never_rewritten(spark, folder):
-    table = VersionedTable(folder)
-    for version, size in [(9, 1), (10, 2), (10, 3)]:
-        table.commit(spark.range(size), version)
-    assert (table.versions(), table.read().count()) == ([9, 10], 2)
+def test_a_committed_batch_is_never_rewritten(spark, folder):
+    tables = BatchTables(folder)
+    for batch, size in [(9, 1), (10, 2), (10, 3)]:
+        tables.commit(spark.range(size), batch)
+    assert (tables.batches(), tables.read().count()) == ([9, 10], 2)
 
 
 def test_upserts_keep_the_latest_row_across_compactions_and_replays(frame, folder):
@@ -46,8 +46,8 @@ def test_upserts_keep_the_latest_row_across_compactions_and_replays(frame, folde
     batches = [[(1, 5, "a"), (1, 4, "old")], [(2, 1, "b")], [(1, 3, "late"), (2, 2, "c")], []]
     for number in (0, 1, 1, 2, 0):
         table.upsert(frame("id int, t int, s string", batches[number]), number)
-    assert table.snapshots.versions() == [1]
+    assert table.snapshots.batches() == [1]
     assert sorted(records(table.read())) == [(1, 5, "a"), (2, 2, "c")]
     table.upsert(frame("id int, t int, s string", batches[3]), 3)
-    assert table.snapshots.versions() == [1, 3]
+    assert table.snapshots.batches() == [1, 3]
     assert sorted(records(table.read())) == [(1, 5, "a"), (2, 2, "c")]

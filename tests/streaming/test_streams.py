@@ -17,8 +17,8 @@ from tractwise.plans import models_sql
 from tractwise.plans.dataset import Dataset
 from tractwise.plans.valuation import fit_valuation_model
 from tractwise.session import session_settings
+from tractwise.sources.batch_tables import BatchTables
 from tractwise.sources.storage import Folder
-from tractwise.sources.versions import VersionedTable
 from tractwise.streaming import accuracy, archives, drift, scoring
 from tractwise.streaming.feeds import Pace
 
@@ -118,7 +118,7 @@ def test_the_profile_counts_each_request_once(spark, odd_dir, feeds, folder):
         for name, x in inputs.items()
     ]
     assert_same_rows(records(drift.read_input_profile(spark, folder.root)), expected)
-    assert VersionedTable(folder.child("profile")).versions() == [0, 1, 2]
+    assert BatchTables(folder.child("profile")).batches() == [0, 1, 2]
 
 
 def test_late_requests_correct_their_own_day(spark, odd_dir, feeds, folder):

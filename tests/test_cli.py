@@ -23,7 +23,8 @@ def test_a_result_is_shown(spark, data_dir, capsys):
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, data_dir, folder):
     main(["row_slice", data_dir, "--start", "10", "--stop", "12", "--save-to", folder.path("out")])
-    assert sorted(row.position for row in folder.read("out").collect()) == [10, 11]
+    saved = spark.read.parquet(folder.path("out"))
+    assert sorted(row.position for row in saved.collect()) == [10, 11]
 
 
 def test_a_stream_runs_until_its_folder_is_drained(spark, data_dir, tmp_path, folder):
@@ -32,4 +33,4 @@ def test_a_stream_runs_until_its_folder_is_drained(spark, data_dir, tmp_path, fo
     shutil.copy(f"{data_dir}/new_districts.parquet", feed)
     main(["start_input_profile", str(feed), folder.root, "--files-per-batch", "1"])
     main(["read_input_profile", folder.root, "--save-to", folder.path("out")])
-    assert folder.read("out").count() == 8
+    assert spark.read.parquet(folder.path("out")).count() == 8

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from tractwise.ml.slots import SLOTS, slot_names
 from tractwise.operators.columns import LABEL
+from tractwise.session import partition_count
 
 FOLD = "fold"
 
@@ -61,7 +62,7 @@ class Passes:
 
     @cached_property
     def partitions(self) -> int:
-        return self.rows.rdd.getNumPartitions()
+        return partition_count(self.rows)
 
     def reduce(
         self, summarize: Callable[[Block], Summaries], merge: Merge = np.add

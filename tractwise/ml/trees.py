@@ -12,7 +12,7 @@ from tractwise.functions.sql import quote
 from tractwise.ml.passes import FOLD
 from tractwise.ml.slots import FEATURES, SLOTS, Vectorizer
 from tractwise.operators.columns import LABEL
-from tractwise.session import cached
+from tractwise.session import cached, partition_count
 
 # Each level costs a pass over the rows, and doubles the node statistics that tasks exchange.
 MAX_DEPTH = 10
@@ -20,7 +20,7 @@ MAX_BINS = 32
 SEED = 42
 
 # Every task sends statistics for every node, so tasks with fewer rows than this only add traffic.
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 20_000
 
 
 def regression_tree(
@@ -53,20 +53,21 @@ def random_forest(
 
 @contextmanager
 def tree_input(prepared: DataFrame, key: str, concurrent_fits: int = 1) -> Iterator[DataFrame]:
-    """Cached ``label`` and ``features`` (and ``fold``, if present), laid out by key.
+    """Cached ``label`` and ``features`` (and ``fold``, if present), in a fixed layout.
 
     MLlib draws a row's bootstrap weight from its place in its partition. Fixing that place makes a
     seeded forest independent of how the input was stored, and lets a partition that is lost with
-    its executor come back with the same weights.
+    its executor come back with the same weights. Sorting by slots also sends neighbouring rows to
+    the same nodes, which suits the processor's cache.
     """
     name = quote(key)
     kept = [LABEL, *([FOLD] if FOLD in prepared.columns else [])]
     rows = prepared.select(name, *kept, SLOTS)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    most = max(cores, rows.rdd.getNumPartitions())
-    least = 2 if concurrent_fits > 1 else 4
-    tasks = max(least, min(math.ceil(rows.count() / ROWS_PER_TASK), most))
-    arranged = rows.repartition(tasks, name).sortWithinPartitions(name)
+    # Fits that run side by side share the cores, so each needs fewer tasks.
+    wanted = math.ceil(rows.count() / (ROWS_PER_TASK * concurrent_fits))
+    most = max(rows.sparkSession.sparkContext.defaultParallelism, partition_count(rows))
+    tasks = max(min(wanted, most), 2 if concurrent_fits > 1 else 4)
+    arranged = rows.repartition(tasks, name).sortWithinPartitions(SLOTS, name)
     with cached(Vectorizer().transform(arranged).select(*kept, FEATURES)) as vectors:
         yield vectors
 

@@ -3,7 +3,7 @@
 Each pass cuts the range that holds a wanted rank into cells, counts the values per cell and keeps
 the cell with that rank. Tasks shuffle a bounded number of counts however many rows they read, and
 a value that fills much of a series is just one large count. A pass shrinks a range some
-4,000-fold, so evenly spread values take two passes up to 10^7 rows and four up to 10^14.
+4,000-fold, so evenly spread values take two passes up to 10^9 rows and three up to 10^12.
 """
 
 import math
@@ -18,6 +18,9 @@ from tractwise.functions.sql import array, literal
 
 CELLS = 4096
 
+# A range with at most this many values gets one cell per distinct value, which ends the search.
+FINAL_VALUES = 2**18
+
 
 class Target(NamedTuple):
     """The value with this zero-based rank in this series."""
@@ -90,5 +93,5 @@ def _search_struct(number: int, span: Span) -> str:
     return (
         f"named_struct('search', {number}, 'low', {literal(float(span.low))}, "
         f"'high', {literal(float(span.high))}, 'unit', {literal(unit)}, "
-        f"'by_value', {literal(span.size <= CELLS)})"
+        f"'by_value', {literal(span.size <= FINAL_VALUES)})"
     )

@@ -67,8 +67,7 @@ def split_stably(
 
     A row's side depends on its key alone, so it never changes as the table grows.
     """
-    _check_fraction(fraction)
-    chosen = f"{seeded_fraction(quote(key), seed)} < {literal(fraction)}"
+    chosen = f"{seeded_fraction(quote(key), seed)} < {literal(float(_exact(fraction)))}"
     return with_expressions(rows, {IS_TEST: chosen})
 
 
@@ -116,10 +115,7 @@ def _split_many_strata(
 ) -> DataFrame:
     total = rows.count()
     places = _test_size(total, fraction)
-    # Size times places passes 64 bits from a few billion rows up.
-    entitlement = f"CAST({GROUP_SIZE} AS DECIMAL(19)) * CAST({places} AS DECIMAL(18))"
-    quota = F.expr(f"{entitlement} div {total}")
-    remainder = F.expr(f"bigint({entitlement} % {total})")
+    quota, remainder = map(F.expr, _share_of_places(GROUP_SIZE, total, fraction))
     name = F.col(quote(stratum))
 
     def takes_leftover_place() -> Column:
@@ -137,14 +133,27 @@ def _split_many_strata(
     return placed.withColumn(IS_TEST, chosen).drop("_digest", POSITION, GROUP_SIZE)
 
 
-def _check_fraction(fraction: float) -> None:
+def _exact(fraction: float) -> Fraction:
+    """The simple fraction that a float such as 0.07 stands for."""
     if not 0 < fraction < 1:
         raise ValueError(f"the test fraction must lie between 0 and 1, not {fraction}")
+    return Fraction(fraction).limit_denominator(math.ceil(10_000 / fraction))
 
 
 def _test_size(total: int, fraction: float) -> int:
-    _check_fraction(fraction)
-    return math.ceil(total * Fraction(str(fraction)))
+    return math.ceil(total * _exact(fraction))
+
+
+def _share_of_places(size: str, total: int, fraction: float) -> tuple[str, str]:
+    """SQL for the quotient and remainder of ``size * test places / total``.
+
+    That product passes 64 bits from a few billion rows up, and decimals are a hundred times
+    slower. With the fraction as p/q, taking out ``size * p div q`` first leaves a small rest.
+    """
+    p, q = _exact(fraction).as_integer_ratio()
+    excess = q * _test_size(total, fraction) - p * total
+    rest = f"(({size} * {p} % {q} * {total} + {size} * {excess}) div {q})"
+    return f"{size} * {p} div {q} + {rest} div {total}", f"{rest} % {total}"
 
 
 def _apportion(places: int, sizes: Sequence[int]) -> list[int]:

@@ -15,6 +15,7 @@ from tractwise.operators.columns import LABEL, with_expressions
 from tractwise.operators.splits import IS_TEST, with_folds
 from tractwise.plans.inputs import read_districts
 from tractwise.plans.splitting import split_by_income
+from tractwise.session import spread
 
 NO_LABEL = "no_label"
 
@@ -30,6 +31,9 @@ class Dataset:
 
     A row is rejected if it lacks a label or a category, or if it is a test row of a category that
     no training row has. Everything learned comes from the remaining training rows.
+
+    Fitting reads the rows many times, so it belongs in a ``with`` block, which caches them. Frames
+    made inside the block stay valid after it.
     """
 
     split: DataFrame
@@ -37,7 +41,7 @@ class Dataset:
     @classmethod
     def of_split(cls, split: DataFrame) -> "Dataset":
         """From districts that have an ``is_test`` column."""
-        return cls(with_expressions(split, {LABEL: finite(VALUE)}).drop(VALUE, INCOME_BAND))
+        return cls(spread(with_expressions(split, {LABEL: finite(VALUE)}).drop(VALUE, INCOME_BAND)))
 
     @classmethod
     def of_tables(cls, training: DataFrame, test: DataFrame) -> "Dataset":
@@ -50,6 +54,13 @@ class Dataset:
         """From the district table, split by income band."""
         return cls.of_split(split_by_income(read_districts(spark, data_dir)))
 
+    def __enter__(self) -> "Dataset":
+        self.split.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.split.unpersist()
+
     @cached_property
     def raw_training(self) -> DataFrame:
         return self.split.where(f"{LABEL} IS NOT NULL AND {CATEGORY} IS NOT NULL AND NOT {IS_TEST}")

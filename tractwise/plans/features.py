@@ -130,8 +130,8 @@ def prepare_features(spark: SparkSession, data_dir: str, output: str | None = No
     Writes ``prepared`` with one vector per row and ``rejected``, and saves ``preparation``. The
     result is the stored vectors turned back into named columns.
     """
-    dataset = Dataset.read(spark, data_dir)
-    stored = write_prepared(dataset, Folder.for_output(spark, output))
+    with Dataset.read(spark, data_dir) as dataset:
+        stored = write_prepared(dataset, Folder.for_output(spark, output))
     numeric = dataset.preparation.numeric_names
     return vector_columns(stored).selectExpr(KEY, IS_TEST, LABEL, *numeric, INDICATORS)
 
@@ -141,7 +141,8 @@ def preparation_state(spark: SparkSession, data_dir: str, output: str | None = N
 
     Saves ``preparation`` and reports from the reloaded copy, which is what scoring would use.
     """
-    fitted = Dataset.read(spark, data_dir).preparation
+    with Dataset.read(spark, data_dir) as dataset:
+        fitted = dataset.preparation
     loaded = PreparationModel.load(Folder.for_output(spark, output).save("preparation", fitted))
     state = [
         (slot, name, *(loaded[figures].get(name) for figures in ("fills", "means", "scales")))
@@ -156,7 +157,8 @@ def prepare_new_rows(spark: SparkSession, data_dir: str, output: str | None = No
 
     Writes ``quarantined_requests``: those whose category is null or unknown.
     """
-    preparation = Dataset.read(spark, data_dir).preparation
+    with Dataset.read(spark, data_dir) as dataset:
+        preparation = dataset.preparation
     feed = preparation.encoder.with_status(read_request_feed(spark, data_dir))
     refused = feed.where(f"{STATUS} != '{OK}'").dropDuplicates([REQUEST_ID])
     Folder.for_output(spark, output).write("quarantined_requests", refused)
@@ -167,8 +169,8 @@ def prepare_new_rows(spark: SparkSession, data_dir: str, output: str | None = No
 
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the prepared slots by the strength of their correlation with the label."""
-    dataset = Dataset.read(spark, data_dir)
-    names, scores = dataset.slot_names, correlation_scores(dataset.training)
+    with Dataset.read(spark, data_dir) as dataset:
+        names, scores = dataset.slot_names, correlation_scores(dataset.training)
     ranks = rank_slots(names, comparable(scores))
     best = top_slots(comparable(scores), KEPT_SLOTS, len(names))
     return small_frame(
@@ -185,7 +187,8 @@ def select_top_features(
     k: int = KEPT_SLOTS,
 ) -> DataFrame:
     """Keep the ``k`` prepared slots with the highest supplied scores, in their original order."""
-    prepared = Dataset.read(spark, data_dir).prepared
+    with Dataset.read(spark, data_dir) as dataset:
+        prepared = dataset.prepared
     return selected_columns(TopSlotSelector(scores=scores, k=k).fit(prepared), prepared, KEY)
 
 

@@ -70,9 +70,9 @@ def fit_selected(
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every district by ordinary least squares."""
-    dataset = Dataset.read(spark, data_dir)
-    model = LeastSquares().fit(dataset.training)
-    return model.transform(dataset.prepared).select(*PREDICTION_COLUMNS)
+    with Dataset.read(spark, data_dir) as dataset:
+        model = LeastSquares().fit(dataset.training)
+        return model.transform(dataset.prepared).select(*PREDICTION_COLUMNS)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,29 +80,32 @@ def linear_baseline(spark: SparkSession, data_dir: str, output: str | None = Non
 
     Saves ``model`` with its preparation, and writes a ``preview`` of predictions beside labels.
     """
-    return fit_baseline(Dataset.read(spark, data_dir), Folder.for_output(spark, output))
+    with Dataset.read(spark, data_dir) as dataset:
+        return fit_baseline(dataset, Folder.for_output(spark, output))
 
 
 def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every district with one deep regression tree."""
-    return _predict_with_trees(Dataset.read(spark, data_dir), regression_tree())
+    with Dataset.read(spark, data_dir) as dataset:
+        return _predict_with_trees(dataset, regression_tree())
 
 
 def forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every district with the mean of ten bootstrapped trees."""
-    return _predict_with_trees(Dataset.read(spark, data_dir), random_forest())
+    with Dataset.read(spark, data_dir) as dataset:
+        return _predict_with_trees(dataset, random_forest())
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the prepared slots by how much they reduce a random forest's error."""
-    dataset = Dataset.read(spark, data_dir)
-    return importance_table(dataset, forest_importances(dataset))
+    with Dataset.read(spark, data_dir) as dataset:
+        return importance_table(dataset, forest_importances(dataset))
 
 
 def svr_linear(spark: SparkSession, data_dir: str, cost: float = 100.0) -> DataFrame:
     """The weights of a linear support vector regressor; slot -1 is its intercept."""
-    dataset = Dataset.read(spark, data_dir)
-    model = SupportVectorRegressor(kernel="linear", cost=cost).fit(dataset.training)
+    with Dataset.read(spark, data_dir) as dataset:
+        model = SupportVectorRegressor(kernel="linear", cost=cost).fit(dataset.training)
     names, weights = ["intercept", *dataset.slot_names], [model["intercept"], *model["weights"]]
     return small_frame(
         spark,
@@ -113,9 +116,9 @@ def svr_linear(spark: SparkSession, data_dir: str, cost: float = 100.0) -> DataF
 
 def svr_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every district by support vector regression with a Gaussian kernel."""
-    dataset = Dataset.read(spark, data_dir)
-    model = gaussian_svr().fit(dataset.training)
-    return model.transform(dataset.prepared).select(*PREDICTION_COLUMNS)
+    with Dataset.read(spark, data_dir) as dataset:
+        model = gaussian_svr().fit(dataset.training)
+        return model.transform(dataset.prepared).select(*PREDICTION_COLUMNS)
 
 
 def forest_feature_selection(
@@ -125,15 +128,16 @@ def forest_feature_selection(
 
     Writes ``kept_slots`` and ``selected``, and checks every stored row against the prepared ones.
     """
-    dataset, folder = Dataset.read(spark, data_dir), Folder.for_output(spark, output)
-    scores = forest_importances(dataset)
-    selection = TopSlotSelector(scores=scores, k=KEPT_SLOTS).fit(dataset.training)
-    ranking = importance_table(dataset, scores)
-    folder.write("kept_slots", ranking.where(ranking.slot.isin(selection["positions"])))
-    columns = selected_columns(selection, dataset.prepared, KEY, IS_TEST, LABEL)
-    selected = folder.write("selected", columns)
-    check_selection(selected, dataset.prepared, selection)
-    return selected
+    folder = Folder.for_output(spark, output)
+    with Dataset.read(spark, data_dir) as dataset:
+        scores = forest_importances(dataset)
+        selection = TopSlotSelector(scores=scores, k=KEPT_SLOTS).fit(dataset.training)
+        ranking = importance_table(dataset, scores)
+        folder.write("kept_slots", ranking.where(ranking.slot.isin(selection["positions"])))
+        columns = selected_columns(selection, dataset.prepared, KEY, IS_TEST, LABEL)
+        selected = folder.write("selected", columns)
+        check_selection(selected, dataset.prepared, selection)
+        return selected
 
 
 def check_selection(selected: DataFrame, prepared: DataFrame, selection: SlotSelection) -> None:
@@ -152,8 +156,9 @@ def prepare_select_predict(
 
     Saves ``model``; the predictions come from the reloaded copy.
     """
-    dataset, folder = Dataset.read(spark, data_dir), Folder.for_output(spark, output)
-    model = fit_selected(dataset, forest_importances(dataset), gaussian_svr(), folder)
+    folder = Folder.for_output(spark, output)
+    with Dataset.read(spark, data_dir) as dataset:
+        model = fit_selected(dataset, forest_importances(dataset), gaussian_svr(), folder)
     _, selection, _ = model.stages
     scored = model.transform(dataset.raw)
     return scored.selectExpr(KEY, IS_TEST, LABEL, positions_sql(selection), PREDICTION)

@@ -17,7 +17,6 @@ from tractwise.operators.profile import value_shares
 from tractwise.plans.inputs import read_districts, read_release, read_requests
 from tractwise.session import small_frame
 from tractwise.sources.storage import Folder, read_table
-from tractwise.sources.versions import VersionedTable
 
 
 def features_and_label(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,6 +92,6 @@ def apply_revisions(spark: SparkSession, data_dir: str, output: str | None = Non
     Commits a new version of ``districts``. The first merge starts from the input table and later
     ones from the newest version, so a stop leaves the old state and a rerun changes no district.
     """
-    table = VersionedTable(Folder.for_output(spark, output).child("districts"))
-    stored = table.read().drop(OUTCOME) if table.versions() else read_districts(spark, data_dir)
-    return table.read(table.commit(upsert(stored, read_release(spark, data_dir), KEY)))
+    folder, name = Folder.for_output(spark, output), "districts"
+    stored = folder.read(name) if folder.has(name) else read_districts(spark, data_dir)
+    return folder.write(name, upsert(stored.drop(OUTCOME), read_release(spark, data_dir), KEY))

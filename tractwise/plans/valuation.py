@@ -45,7 +45,9 @@ def score_new_districts(
     Writes ``predictions``, and ``quarantined_requests`` for those with a null or unknown category.
     """
     folder = Folder.for_output(spark, output)
-    model = model or folder.save("model", fit_valuation_model(Dataset.read(spark, data_dir)))
+    if model is None:
+        with Dataset.read(spark, data_dir) as dataset:
+            model = folder.save("model", fit_valuation_model(dataset))
     loaded, feed = PipelineModel.load(model), read_request_feed(spark, data_dir)
     # Scoring is a projection, so it comes first and copies are dropped from the narrow result.
     scored = predict_with_status(loaded, feed, [REQUEST_ID, KEY]).dropDuplicates([REQUEST_ID])
@@ -56,10 +58,10 @@ def score_new_districts(
 
 def predictions_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's latest prediction beside the latest true value reported for it."""
-    dataset = Dataset.read(spark, data_dir)
-    labelled = _labelled_requests(spark, data_dir, dataset.preparation)
-    scored = fit_valuation_model(dataset).transform(labelled)
-    return scored.select(KEY, REQUEST_ID, REPORT_ID, LABEL, PREDICTION)
+    with Dataset.read(spark, data_dir) as dataset:
+        labelled = _labelled_requests(spark, data_dir, dataset.preparation)
+        scored = fit_valuation_model(dataset).transform(labelled)
+        return scored.select(KEY, REQUEST_ID, REPORT_ID, LABEL, PREDICTION)
 
 
 def refit_with_reported_values(
@@ -70,23 +72,24 @@ def refit_with_reported_values(
     Districts that the table already has are not added, so no test row can leak into training.
     Writes ``added_districts`` and saves ``model_before`` and ``model_after``.
     """
-    dataset, folder = Dataset.read(spark, data_dir), Folder.for_output(spark, output)
-    columns = (KEY, *INPUTS, CATEGORY, LABEL)
-    labelled = _labelled_requests(spark, data_dir, dataset.preparation).selectExpr(*columns)
-    added = folder.write("added_districts", labelled.join(dataset.split, KEY, "left_anti"))
-    enlarged = dataset.raw_training.selectExpr(*columns).unionByName(added)
-    pipeline = Pipeline(stages=[district_preparation(), LeastSquares()])
-    fits = {
-        "before": (dataset.raw_training, fit_valuation_model(dataset)),
-        "after": (enlarged, pipeline.fit(enlarged)),
-    }
-
-    table = []
-    for name, (training, model) in fits.items():
-        folder.save(f"model_{name}", model)
-        errors = regression_errors(model.transform(dataset.raw.where(IS_TEST))).first()
-        table.append((name, training.count(), errors.n, errors.rmse))
-    return small_frame(spark, table, "model string, n_train bigint, n_test bigint, rmse double")
+    folder = Folder.for_output(spark, output)
+    with Dataset.read(spark, data_dir) as dataset:
+        columns = (KEY, *INPUTS, CATEGORY, LABEL)
+        labelled = _labelled_requests(spark, data_dir, dataset.preparation).selectExpr(*columns)
+        added = folder.write("added_districts", labelled.join(dataset.split, KEY, "left_anti"))
+        enlarged = dataset.raw_training.selectExpr(*columns).unionByName(added)
+        pipeline = Pipeline(stages=[district_preparation(), LeastSquares()])
+        fits = {
+            "before": (dataset.raw_training, fit_valuation_model(dataset)),
+            "after": (enlarged, pipeline.fit(enlarged)),
+        }
+
+        table = []
+        for name, (training, model) in fits.items():
+            folder.save(f"model_{name}", model)
+            errors = regression_errors(model.transform(dataset.raw.where(IS_TEST))).first()
+            table.append((name, training.count(), errors.n, errors.rmse))
+        return small_frame(spark, table, "model string, n_train bigint, n_test bigint, rmse double")
 
 
 def _labelled_requests(

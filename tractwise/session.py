@@ -52,6 +52,17 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of partitions. Selecting no columns first saves compiling their expressions."""
+    return rows.select().rdd.getNumPartitions()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` in at least one partition per core. Only a small table is ever shuffled by this."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if partition_count(rows) < cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block that reads them many times.

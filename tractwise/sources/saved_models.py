@@ -1,0 +1,28 @@
+"""Saving fitted models in MLlib's layout, so that the usual ``load`` methods read them."""
+
+import posixpath
+
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsWriter, JavaMLWritable
+from pyspark.sql import SparkSession
+
+from tractwise.session import small_frame
+
+
+def save_model(spark: SparkSession, model: Model, path: str) -> None:
+    """The equivalent of ``model.save(path)``.
+
+    To write the one line that describes a Python stage, ``save`` calls a Python worker once per
+    core of the cluster, one call after the other. On a large cluster that takes minutes per stage.
+    """
+    if isinstance(model, JavaMLWritable):
+        model.save(path)
+        return
+    stages = model.stages if isinstance(model, PipelineModel) else []
+    listing = {"stageUids": [each.uid for each in stages], "language": "Python"} if stages else None
+    line = DefaultParamsWriter._get_metadata_to_save(model, spark, paramMap=listing)
+    small_frame(spark, [(line,)], "value string").write.text(posixpath.join(path, "metadata"))
+    for index, stage in enumerate(stages):
+        place = (stage.uid, index, len(stages), posixpath.join(path, "stages"))
+        save_model(spark, stage, PipelineSharedReadWrite.getStagePath(*place))

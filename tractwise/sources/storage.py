@@ -1,15 +1,26 @@
 """Tables, models and checkpoints on any file system that Spark can reach."""
 
+import logging
 import posixpath
+import re
 import tempfile
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
-from pyspark.ml.util import MLWritable
+from py4j.java_gateway import JavaObject
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
+from tractwise.sources.saved_models import save_model
+
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_COMPLETE = "_COMPLETE"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet``."""
@@ -41,7 +52,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder of named Parquet tables and saved models."""
+    """A folder of named Parquet tables and saved models.
+
+    Writing a name again replaces it without deleting anything: each attempt goes to a new subfolder
+    ``<name>/v<number>`` and counts only once it is marked complete. A stopped job thus leaves the
+    old table or the new one, never a mix. There must be one writer per name at a time.
+    """
 
     spark: SparkSession
     root: str
@@ -58,28 +74,54 @@ class Folder:
         return Folder(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Write a table, replacing an earlier attempt at it, and return the stored copy."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Write or replace a table and return the stored copy."""
+        path = self._publish(name, rows.write.partitionBy(*partition_by).parquet)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.current(name))
 
-    def save(self, name: str, model: MLWritable) -> str:
-        """Save a fitted model, replacing an earlier attempt at it, and return its path."""
-        model.write().overwrite().save(self.path(name))
-        return self.path(name)
+    def save(self, name: str, model: Model) -> str:
+        """Save or replace a fitted model and return the path that ``load`` takes."""
+        return self._publish(name, partial(save_model, self.spark, model))
+
+    def has(self, name: str) -> bool:
+        """Whether a table or model of this name has been completed."""
+        return bool(self._versions(name, complete=True))
+
+    def names(self) -> set[str]:
+        """The names of all completed tables and models."""
+        return {path.split("/")[-3] for path in self.find(f"*/v*/{_COMPLETE}")}
+
+    def current(self, name: str) -> str:
+        """The path of the newest complete version of a table or model."""
+        versions = self._versions(name, complete=True)
+        if not versions:
+            raise FileNotFoundError(f"{self.path(name)} has no complete version")
+        return self.path(f"{name}/v{max(versions)}")
 
     def mark(self, name: str) -> None:
-        """Create an empty file as a record that some work is complete."""
+        """Create an empty file as a record that some work is done."""
         file_system, path = self._locate(name)
-        file_system.create(path).close()
+        file_system.createNewFile(path)
 
     def find(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern inside this folder."""
         file_system, path = self._locate(pattern)
         return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
-    def _locate(self, name: str):
+    def _publish(self, name: str, write: Callable[[str], None]) -> str:
+        version = f"{name}/v{max(self._versions(name, complete=False), default=-1) + 1}"
+        write(self.path(version))
+        self.mark(f"{version}/{_COMPLETE}")
+        logger.info("wrote %s", self.path(version))
+        return self.path(version)
+
+    def _versions(self, name: str, complete: bool) -> list[int]:
+        ending = f"/{_COMPLETE}" if complete else ""
+        paths, number = self.find(f"{name}/v*{ending}"), re.compile(rf"/v(\d+){ending}$")
+        return [int(match[1]) for match in map(number.search, paths) if match]
+
+    def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -21,8 +21,8 @@ from tractwise.operators.intervals import sum_following
 from tractwise.operators.keyed import fetch_rows
 from tractwise.plans.inputs import REPORT_ID, REPORTED_AT, REQUEST_ID, REQUESTED_AT
 from tractwise.plans.valuation import usable_reports
+from tractwise.sources.batch_tables import BatchTables
 from tractwise.sources.storage import Folder
-from tractwise.sources.versions import VersionedTable
 from tractwise.streaming.drift import REQUEST_DAY
 from tractwise.streaming.feeds import DEFAULT_PACE, Pace, each_batch, report_stream, request_stream
 from tractwise.streaming.scoring import valued_requests
@@ -75,18 +75,18 @@ class ErrorLedger:
     folder: Folder
 
     @property
-    def history(self) -> VersionedTable:
-        return VersionedTable(self.folder.child("history"))
+    def history(self) -> BatchTables:
+        return BatchTables(self.folder.child("history"))
 
     @property
-    def totals(self) -> VersionedTable:
-        return VersionedTable(self.folder.child("daily_errors"))
+    def totals(self) -> BatchTables:
+        return BatchTables(self.folder.child("daily_errors"))
 
     def add(self, events: DataFrame, batch: int) -> None:
         """Account for a batch. It reads only earlier batches, so a replay gives the same totals."""
         self.history.commit(events, batch)
         timeline = events.selectExpr("*", "true AS is_new")
-        earlier = [version for version in self.totals.versions() if version < batch]
+        earlier = [version for version in self.totals.batches() if version < batch]
         if earlier:
             partners = _possible_partners(self.history.read(*earlier), events)
             timeline = timeline.unionByName(partners.selectExpr("*", "false AS is_new"))

@@ -25,4 +25,4 @@ def start_archive_ingest(
 
 def read_ingested(spark: SparkSession, output: str) -> Delivery:
     """Everything that :func:`start_archive_ingest` has committed."""
-    return Delivery(Folder(spark, output).read(TABLE), ORIGIN, ATTRIBUTES)
+    return Delivery(spark.read.parquet(Folder(spark, output).path(TABLE)), ORIGIN, ATTRIBUTES)

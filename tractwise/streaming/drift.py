@@ -13,8 +13,8 @@ from tractwise.functions.temporal import utc_date
 from tractwise.operators.columns import null_non_finite
 from tractwise.operators.profile import value_shares
 from tractwise.plans.inputs import REQUEST_ID, REQUESTED_AT, read_districts
+from tractwise.sources.batch_tables import BatchTables
 from tractwise.sources.storage import Folder
-from tractwise.sources.versions import VersionedTable
 from tractwise.streaming.feeds import DEFAULT_PACE, Pace, each_batch, request_stream
 
 REQUEST_DAY = "request_day"
@@ -40,13 +40,13 @@ def start_input_profile(
         .groupBy("column_name")
         .agg(*map(F.expr, figures))
     )
-    published = VersionedTable(folder.child("profile"))
+    published = BatchTables(folder.child("profile"))
     return pace.start(each_batch(profile, published.commit, "complete"), folder)
 
 
 def read_input_profile(spark: SparkSession, output: str) -> DataFrame:
     """The newest profile published by :func:`start_input_profile`."""
-    return VersionedTable(Folder(spark, output).child("profile")).read()
+    return BatchTables(Folder(spark, output).child("profile")).read()
 
 
 def start_band_audit(
@@ -72,11 +72,11 @@ def start_band_audit(
         audit = daily.join(expected, INCOME_BAND, "left").selectExpr(
             *daily.columns, "share_all", "100 * share / share_all - 100 AS error_pct"
         )
-        VersionedTable(folder.child("audit")).commit(audit, batch)
+        BatchTables(folder.child("audit")).commit(audit, batch)
 
     return pace.start(each_batch(counts, publish, "complete"), folder)
 
 
 def read_band_audit(spark: SparkSession, output: str) -> DataFrame:
     """The newest audit published by :func:`start_band_audit`."""
-    return VersionedTable(Folder(spark, output).child("audit")).read()
+    return BatchTables(Folder(spark, output).child("audit")).read()

@@ -8,8 +8,8 @@ from tractwise.districts import KEY
 from tractwise.ml.features import OK, STATUS
 from tractwise.ml.preparation import predict_with_status
 from tractwise.plans.inputs import REQUEST_ID, REQUESTED_AT
+from tractwise.sources.batch_tables import LatestRowTable
 from tractwise.sources.storage import Folder
-from tractwise.sources.versions import LatestRowTable
 from tractwise.streaming.feeds import DEFAULT_PACE, Pace, request_stream
 
 
@@ -32,7 +32,7 @@ def start_scoring(
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
     """Everything that :func:`start_scoring` has committed."""
-    return Folder(spark, output).read("predictions")
+    return spark.read.parquet(Folder(spark, output).path("predictions"))
 
 
 def start_current_valuations(
