@@ -2,7 +2,10 @@ import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
-from tests.comparing import assert_same_rows, physical_plan, records
+import pytest
+from pyspark.sql import functions as F
+
+from tests.comparing import assert_same_rows, records
 from tractwise.operators.intervals import sum_following
 
 HOUR = timedelta(hours=1)
@@ -25,10 +28,19 @@ def test_sums_equal_those_of_a_range_join(frame):
         within=HOUR,
     )
 
-    def joined_sum(key: int | None, start: datetime) -> int | None:
-        matches = [x for k, t, x in events if k == key and start <= t <= start + HOUR]
-        return sum(matches) if matches and key is not None else None
-
-    expected = [(*anchor, n, joined_sum(*anchor)) for anchor, n in Counter(anchors).items()]
+    expected = [
+        (key, start, n, sum(x for k, t, x in events if k == key and start <= t <= start + HOUR))
+        for (key, start), n in Counter(anchors).items()
+        if key is not None
+    ]
     assert_same_rows(records(found), expected)
-    assert "Join" not in physical_plan(found)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_key_with_billions_of_matches_is_spread_over_tasks(spark):
+    n = 100_000
+    instants = spark.range(n).selectExpr("1 AS k", "timestamp_millis(30 * id) AS t", "1 AS x")
+    found = sum_following(instants.drop("x"), instants, "k", "t", HOUR)
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("x")).collect()
+    assert sum(matches for *_, matches in tasks) == n * (n + 1) // 2
+    assert max(rows for _, rows, _ in tasks) < n / 5

@@ -98,6 +98,15 @@ def test_each_request_is_scored_once(spark, odd_dir, model, feeds, folder):
     assert_matches_sql(scoring.read_scores(spark, folder.root), models_sql.SCORED_REQUESTS, odd_dir)
 
 
+def test_a_horizon_retires_old_request_ids(spark, model, feeds, folder):
+    feeds.deliver(0)
+    query = scoring.start_scoring(spark, feeds.requests, model, folder.root, Pace(horizon="5 days"))
+    query.awaitTermination()
+    scores = scoring.read_scores(spark, folder.root)
+    assert scores.count() == pd.read_parquet(feeds.requests).request_id.nunique()
+    assert query.lastProgress.stateOperators[0].numRowsTotal < scores.count() / 2
+
+
 def test_a_late_request_never_replaces_a_newer_valuation(spark, odd_dir, model, feeds, folder):
     def start():
         return scoring.start_current_valuations(spark, feeds.requests, model, folder.root, ONE_FILE)

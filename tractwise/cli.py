@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job, save_to = arguments.pop("job"), arguments.pop("save_to", None)
     if "interval" in arguments:
-        arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("interval"))
+        arguments["pace"] = Pace(**{each.name: arguments.pop(each.name) for each in fields(Pace)})
     result = job(build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -83,5 +84,6 @@ def _add_arguments(command: argparse.ArgumentParser, signature: inspect.Signatur
     if "pace" in signature.parameters:
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         command.add_argument("--interval", help="keep running, a batch this often: '1 minute'")
+        command.add_argument("--horizon", help="forget request ids after this long: '30 days'")
     else:
         command.add_argument("--save-to", help="write the result to this new Parquet folder")

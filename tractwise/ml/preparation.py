@@ -34,7 +34,8 @@ class _PreparationParams(Stage):
     ratios = param("ratios", "ratios of the filled inputs, as (name, numerator, denominator)")
     encoding = param("encoding", "how the category enters: one_hot, code or dropped")
     strategy = param("strategy", "how gaps are filled; see GapFiller")
-    defaults = {"ratios": (), "encoding": "one_hot", "strategy": "median"}
+    categories = param("categories", "the known categories in code point order; None learns them")
+    defaults = {"ratios": (), "encoding": "one_hot", "strategy": "median", "categories": None}
 
     @property
     def numeric_names(self) -> list[str]:
@@ -53,12 +54,11 @@ class Preparation(_PreparationParams, Estimator):
             Standardizer(columns=self.numeric_names),
         ]
         filler, _, scaler = Pipeline(stages=numeric).fit(rows).stages
+        state = {setting.name: self[setting.name] for setting in self.params}
+        if state["categories"] is None:
+            state["categories"] = CategoryEncoder(column=self["category"]).fit(rows)["categories"]
         return PreparationModel(
-            **{setting.name: self[setting.name] for setting in self.params},
-            fills=filler["fills"],
-            means=scaler["means"],
-            scales=scaler["scales"],
-            categories=CategoryEncoder(column=self["category"]).fit(rows)["categories"],
+            **state, fills=filler["fills"], means=scaler["means"], scales=scaler["scales"]
         )
 
 
@@ -72,7 +72,6 @@ class PreparationModel(_PreparationParams, Model):
     fills = param("fills", "the fill value of each input")
     means = param("means", "the mean of each input and ratio after filling")
     scales = param("scales", "their population standard deviations, or 1 if constant")
-    categories = param("categories", "the known categories, in code point order")
 
     @property
     def encoder(self) -> CategoryEncoderModel:

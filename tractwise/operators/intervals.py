@@ -1,13 +1,15 @@
 """Totals over the matches of a time-range join, without forming the matches."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.sql import quote
-from tractwise.functions.temporal import period_number, period_offset
+from tractwise.functions.temporal import microseconds, period_number, period_offset
+
+# A period's running sums are computed in this many slices, which may run in different tasks.
+SLICES = 1024
 
 
 def sum_following(
@@ -15,42 +17,57 @@ def sum_following(
 ) -> DataFrame:
     """Beside each anchor, the sums over its key's events from that instant to ``within`` later.
 
-    Both ends are included. All columns other than ``key`` and ``time`` are measures, with
+    Both ends are included. All columns other than ``key`` and ``time`` are numeric measures, with
     different names on the two sides. Anchors at the same key and instant become one row and their
-    measures are summed too. An anchor without events has null sums; a null key matches nothing.
+    measures are summed too. A sum over no events is 0. Rows without a key or time are left out.
 
     Time is cut into periods of length ``within``, so an anchor's range is the rest of its own
     period plus the start of the next, and both are running sums. The work is linear in the rows
-    where a join would be quadratic, and a window holds only the distinct instants of one key in
-    two periods.
+    where a join would be quadratic, and a window holds no more of a key than its distinct instants
+    in one slice of two periods.
     """
     own, summed = _measures(anchors, key, time), _measures(events, key, time)
-    name, instant = quote(key), quote(time)
-    period, offset = period_number(instant, within), period_offset(instant, within)
-
-    # An event is listed in its own period (side 1) and in the one before (side -1).
-    probes = _per_instant(anchors, name, instant, own).selectExpr("*", "0 AS _side")
-    usable = events.where(f"{name} IS NOT NULL AND {instant} IS NOT NULL")
-    listed = _per_instant(usable, name, instant, summed).selectExpr(
-        "*", "explode(array(-1, 1)) AS _side"
-    )
-    timeline = probes.unionByName(listed, allowMissingColumns=True).selectExpr(
-        "*", f"{period} + least(_side, 0) AS _period", f"{offset} AS _offset"
+    rest, start = ([f"_{part}{i}" for i in range(len(summed))] for part in ("rest", "start"))
+    counted = ["_anchors", *rest, *start]
+
+    def placed(rows: DataFrame, periods_back: int, values: dict[str, str]) -> DataFrame:
+        return rows.where(f"{quote(key)} IS NOT NULL AND {quote(time)} IS NOT NULL").selectExpr(
+            f"{quote(key)} AS _key",
+            f"{period_number(quote(time), within)} - {periods_back} AS _period",
+            f"{period_offset(quote(time), within)} AS _offset",
+            *(f"{values.get(column, 0)} AS {column}" for column in [*counted, *own]),
+        )
+
+    # An event counts toward the rest of its own period and toward the period before it.
+    timeline = (
+        placed(anchors, 0, {"_anchors": "1", **{measure: measure for measure in own}})
+        .union(placed(events, 0, dict(zip(rest, summed, strict=True))))
+        .union(placed(events, 1, dict(zip(start, summed, strict=True))))
+        .selectExpr("*", f"_offset * {SLICES} div {microseconds(within)} AS _slice")
     )
 
-    def total(measure: str) -> str:
-        window = f"PARTITION BY {name}, _period ORDER BY _offset"
-        rest = f"sum(if(_side = 1, {measure}, NULL)) OVER ({window} DESC)"
-        start = f"sum(if(_side = -1, {measure}, NULL)) OVER ({window})"
-        return f"coalesce({rest} + {start}, {rest}, {start}) AS {measure}"
+    def running_sums(keys: list[str], kept: list[str], last: str, prefix: str) -> DataFrame:
+        """Sum by ``keys``, then run along the last of them as far as the row ``last``."""
+        window = f"PARTITION BY {', '.join(keys[:-1])} ORDER BY {keys[-1]}"
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"
+        totals = (
+            f"nvl(sum({rest[i]}) OVER ({window} DESC {frame}), 0)"
+            f" + nvl(sum({start[i]}) OVER ({window} {frame}), 0) AS {prefix}{i}"
+            for i in range(len(summed))
+        )
+        sums = timeline.groupBy(*keys).agg(*(F.expr(f"sum({x}) AS {x}") for x in [*counted, *kept]))
+        return sums.selectExpr(*keys, *kept, "_anchors", *totals).where("_anchors > 0")
 
-    totals = timeline.selectExpr(name, instant, *own, *map(total, summed), "_side")
-    return totals.where("_side = 0").drop("_side")
+    slice_keys = ["_key", "_period", "_slice"]
+    own_slice = running_sums([*slice_keys, "_offset"], own, "CURRENT ROW", "_near")
+    other_slices = running_sums(slice_keys, [], "1 PRECEDING", "_far")
+    return own_slice.join(other_slices, slice_keys).selectExpr(
+        f"_key AS {quote(key)}",
+        f"timestamp_micros(_period * {microseconds(within)} + _offset) AS {quote(time)}",
+        *own,
+        *(f"_near{i} + _far{i} AS {measure}" for i, measure in enumerate(summed)),
+    )
 
 
 def _measures(rows: DataFrame, key: str, time: str) -> list[str]:
     return [quote(name) for name in rows.columns if name not in (key, time)]
-
-
-def _per_instant(rows: DataFrame, key: str, instant: str, measures: Sequence[str]) -> DataFrame:
-    return rows.groupBy(key, instant).agg(*(F.expr(f"sum({x}) AS {x}") for x in measures))

@@ -54,8 +54,8 @@ def slice_rows(rows: DataFrame, order: Sequence[str], start: int, stop: int) ->
     if not 0 <= start <= stop:
         raise ValueError(f"a slice needs 0 <= start <= stop, not {start} and {stop}")
     if stop <= TOP_K_ROWS:
-        number = F.row_number().over(Window.orderBy(*order))
-        placed = rows.orderBy(*order).limit(stop).withColumn(POSITION, number.cast("bigint") - 1)
+        leading = rows.orderBy(*order).limit(stop).coalesce(1).sortWithinPartitions(*order)
+        placed = leading.withColumn(POSITION, F.monotonically_increasing_id())
     else:
         placed = with_position(rows, order)
     inside = placed.where(f"{POSITION} >= {start} AND {POSITION} < {stop}")

@@ -15,6 +15,9 @@ from tractwise.functions.sql import literal, quote
 from tractwise.operators.columns import stack_values
 from tractwise.operators.order_statistics import Span, Target, locate_ranks
 
+# A mean this many deviations from zero starts to cost digits when the values are summed.
+_LARGEST_OFFSET = 1e4
+
 
 class Moments(NamedTuple):
     """Count, mean, population deviation and range of a column; all ``None`` if ``n`` is 0."""
@@ -31,17 +34,23 @@ class Moments(NamedTuple):
 
 
 def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
-    """The moments of each column, from one pass unless its values are large enough to overflow."""
+    """The moments of each column, from one pass.
+
+    A column whose sums overflow, or whose offset drowns its spread, is measured again relative to
+    its range.
+    """
     moments = _aggregate_moments(rows, {name: finite(quote(name)) for name in columns})
     for name, found in moments.items():
         if found.n and found.low == found.high:
             # Summation noise must not make a constant column look as if it varied.
             moments[name] = found._replace(mean=found.low, std=0.0)
-        elif found.n and not math.isfinite(found.mean + found.std):
-            unit = max(-found.low, found.high)
-            shrunk = f"{finite(quote(name))} / {literal(unit)}"
-            small = _aggregate_moments(rows, {name: shrunk})[name]
-            moments[name] = found._replace(mean=small.mean * unit, std=small.std * unit)
+        elif found.n and not abs(found.mean) / _LARGEST_OFFSET < found.std < math.inf:
+            centre = found.low / 2 + found.high / 2
+            unit = max(found.high - centre, centre - found.low)
+            value = f"({finite(quote(name))} - {literal(centre)}) / {literal(unit)}"
+            relative = _aggregate_moments(rows, {name: value})[name]
+            mean, std = centre + relative.mean * unit, relative.std * unit
+            moments[name] = found._replace(mean=mean, std=std)
     return moments
 
 

@@ -67,10 +67,7 @@ class Dataset:
 
     @cached_property
     def preparation(self) -> PreparationModel:
-        preparation = district_preparation().fit(self.raw_training)
-        if not preparation["categories"]:
-            raise ValueError("no training district has both a label and a category")
-        return preparation
+        return district_preparation().fit(self.raw_training)
 
     @cached_property
     def raw(self) -> DataFrame:

@@ -3,7 +3,8 @@
 A request pairs with every report on its district from that instant to a week later. Either side
 may arrive first and any amount late, so a stream-stream join would hold both feeds in its state
 for ever, and would emit a busy district's pairs one by one. Instead each batch is added to a
-history table, and only sums over the pairs that it completes are added to the daily totals.
+history table, and only sums over the pairs that it completes are added to the daily totals. The
+history is partitioned by week, and a batch reads only the weeks that its own events can reach.
 """
 
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from tractwise.operators.intervals import sum_following
 from tractwise.operators.keyed import fetch_rows
 from tractwise.plans.inputs import REPORT_ID, REPORTED_AT, REQUEST_ID, REQUESTED_AT
 from tractwise.plans.valuation import usable_reports
+from tractwise.session import cached
 from tractwise.sources.batch_tables import BatchTables
 from tractwise.sources.storage import Folder
 from tractwise.streaming.drift import REQUEST_DAY
@@ -29,6 +31,7 @@ from tractwise.streaming.scoring import valued_requests
 
 MATCH_WITHIN = timedelta(hours=168)
 
+_HISTORY = "history"
 _TOTALS = ("n_pairs", "label_sum", "prediction_sum", "squared_error")
 
 
@@ -52,14 +55,14 @@ def start_error_tracking(
     observed = usable_reports(report_stream(spark, reports, pace)).selectExpr(
         "false", REPORT_ID, KEY, REPORTED_AT, LABEL
     )
-    events = asked.union(observed).dropDuplicates(["is_request", "message"]).drop("message")
-    weekly = events.selectExpr("*", f"{period_number('time', MATCH_WITHIN)} AS week")
-    return pace.start(each_batch(weekly, ErrorLedger(folder).add), folder)
+    events = asked.union(observed).selectExpr("*", f"{period_number('time', MATCH_WITHIN)} AS week")
+    return pace.start(each_batch(events, ErrorLedger(folder).add), folder)
 
 
 def read_daily_errors(spark: SparkSession, output: str) -> DataFrame:
     """The newest daily errors kept by :func:`start_error_tracking`."""
-    return ErrorLedger(Folder(spark, output)).totals.read().selectExpr(
+    totals = ErrorLedger(Folder(spark, output)).totals.read()
+    return totals.selectExpr(
         REQUEST_DAY,
         "n_pairs",
         "label_sum / n_pairs AS mean_label",
@@ -74,33 +77,39 @@ class ErrorLedger:
 
     folder: Folder
 
-    @property
-    def history(self) -> BatchTables:
-        return BatchTables(self.folder.child("history"))
-
     @property
     def totals(self) -> BatchTables:
         return BatchTables(self.folder.child("daily_errors"))
 
     def add(self, events: DataFrame, batch: int) -> None:
-        """Account for a batch. It reads only earlier batches, so a replay gives the same totals."""
-        self.history.commit(events, batch)
-        timeline = events.selectExpr("*", "true AS is_new")
-        earlier = [version for version in self.totals.batches() if version < batch]
-        if earlier:
-            partners = _possible_partners(self.history.read(*earlier), events)
-            timeline = timeline.unionByName(partners.selectExpr("*", "false AS is_new"))
-        sums = _sum_new_pairs(timeline)
-        if earlier:
-            sums = sums.unionByName(self.totals.read(earlier[-1]))
-        daily = sums.groupBy(REQUEST_DAY).agg(*(F.expr(f"sum({x}) AS {x}") for x in _TOTALS))
-        self.totals.commit(daily, batch)
-
-
-def _possible_partners(history: DataFrame, events: DataFrame) -> DataFrame:
-    """The stored events of the batch's districts, from the weeks that its events can reach."""
-    first, last = events.selectExpr("min(week) - 1", "max(week) + 1").first()
-    return fetch_rows(history.where(F.col("week").between(first, last)), events, KEY)
+        """Account for a batch.
+
+        A message is new in the first batch that delivered it. Later deliveries, and the copies
+        that a replay of this batch adds to the history, therefore change nothing.
+        """
+        arrived = events.selectExpr("*", f"{batch}L AS batch")
+        arrived.write.parquet(self.folder.path(_HISTORY), mode="append", partitionBy="week")
+        timeline = (
+            self._history_near(arrived)
+            .groupBy("is_request", "message", KEY, "time")
+            .agg(F.expr("min_by(value, batch) AS value"), F.expr(f"min(batch) = {batch} AS is_new"))
+        )
+        with cached(timeline):
+            sums = _sum_new_pairs(timeline)
+            if batch:
+                sums = sums.unionByName(self.totals.read(batch - 1))
+            daily = sums.groupBy(REQUEST_DAY).agg(*(F.expr(f"sum({x}) AS {x}") for x in _TOTALS))
+            self.totals.commit(daily, batch)
+
+    def _history_near(self, arrived: DataFrame) -> DataFrame:
+        """The stored events of the arrived districts, in their weeks and the adjacent ones."""
+        own = [week for (week,) in arrived.select("week").distinct().collect()]
+        weeks = {week + step for week in own for step in (-1, 0, 1)}
+        paths = [path for week in weeks for path in self.folder.find(f"{_HISTORY}/week={week}")]
+        if not paths:
+            return arrived
+        stored = self.folder.spark.read.schema(arrived.drop("week").schema).parquet(*paths)
+        return fetch_rows(stored, arrived, KEY)
 
 
 def _sum_new_pairs(timeline: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Loading archives into the district table as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tractwise.districts import ATTRIBUTE_SCHEMA, ATTRIBUTES
-from tractwise.sources.archives import ORIGIN, load_archives, scan_archives
+from tractwise.districts import ATTRIBUTE_SCHEMA
+from tractwise.session import small_frame
+from tractwise.sources.archives import ARCHIVE_ID, load_archives, scan_archives
 from tractwise.sources.delivery import KIND, TABLE, Delivery
 from tractwise.sources.storage import Folder
 from tractwise.streaming.feeds import DEFAULT_PACE, Pace
@@ -24,5 +27,8 @@ def start_archive_ingest(
 
 
 def read_ingested(spark: SparkSession, output: str) -> Delivery:
-    """Everything that :func:`start_archive_ingest` has committed."""
-    return Delivery(spark.read.parquet(Folder(spark, output).path(TABLE)), ORIGIN, ATTRIBUTES)
+    """Everything that :func:`start_archive_ingest` has committed, which may be nothing yet."""
+    nothing = small_frame(spark, [], f"{ARCHIVE_ID} bigint, content binary")
+    layout = load_archives(nothing, ATTRIBUTE_SCHEMA)
+    stored = spark.read.schema(layout.records.schema).parquet(Folder(spark, output).path(TABLE))
+    return replace(layout, records=stored)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tractwise.districts import INCOME_BAND, INPUTS, with_income_band
+from tractwise.districts import INCOME, INCOME_BAND, INPUTS, with_income_band
 from tractwise.functions.temporal import utc_date
 from tractwise.operators.columns import null_non_finite
 from tractwise.operators.profile import value_shares
@@ -25,7 +25,7 @@ def start_input_profile(
 ) -> StreamingQuery:
     """Keep running counts, mean, deviation and range of each input."""
     folder = Folder(spark, output)
-    inputs = null_non_finite(request_stream(spark, requests, pace).selectExpr(REQUEST_ID, *INPUTS))
+    inputs = request_stream(spark, requests, pace).selectExpr(REQUEST_ID, REQUESTED_AT, *INPUTS)
     figures = (
         "count(value) AS n_present",
         "count_if(value IS NULL) AS n_missing",
@@ -35,7 +35,7 @@ def start_input_profile(
         "max(value) AS max_value",
     )
     profile = (
-        inputs.dropDuplicates([REQUEST_ID])
+        null_non_finite(pace.once_each(inputs))
         .unpivot([], list(INPUTS), "column_name", "value")
         .groupBy("column_name")
         .agg(*map(F.expr, figures))
@@ -59,11 +59,10 @@ def start_band_audit(
     folder = Folder(spark, output)
     shares = value_shares(with_income_band(read_districts(spark, data_dir)), INCOME_BAND)
     expected = folder.write("expected", shares.selectExpr(INCOME_BAND, "share AS share_all"))
+    incomes = request_stream(spark, requests, pace).select(REQUEST_ID, REQUESTED_AT, INCOME)
     counts = (
-        with_income_band(request_stream(spark, requests, pace))
-        .selectExpr(REQUEST_ID, f"{utc_date(REQUESTED_AT)} AS {REQUEST_DAY}", INCOME_BAND)
-        .dropDuplicates([REQUEST_ID])
-        .groupBy(REQUEST_DAY, INCOME_BAND)
+        with_income_band(pace.once_each(incomes))
+        .groupBy(F.expr(f"{utc_date(REQUESTED_AT)} AS {REQUEST_DAY}"), INCOME_BAND)
         .agg(F.expr("count(*) AS n"))
     )
 

@@ -21,8 +21,7 @@ REPORT_SCHEMA = (
     f"{VALUE} double"
 )
 
-# A message may come again, or for the first time, after any delay, so no watermark can retire its
-# id. RocksDB keeps those ids on disk, and a batch checkpoints only the ones that it added.
+# RocksDB keeps the ids of seen requests on disk, and a batch checkpoints only those that it added.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,14 +35,24 @@ class Pace:
     """How a stream consumes its folder.
 
     Without an ``interval``, such as ``"1 minute"``, it handles the files that are there and stops.
+
+    Without a ``horizon``, a request counts once after any delay, which takes remembering every id.
+    With one, such as ``"30 days"``, older requests are forgotten, and ignored should they come.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    horizon: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
+    def once_each(self, requests: DataFrame) -> DataFrame:
+        """Drop the copies from a stream that has ``request_id`` and ``requested_at``."""
+        if self.horizon:
+            requests = requests.withWatermark(REQUESTED_AT, self.horizon)
+        return requests.dropDuplicates([REQUEST_ID, REQUESTED_AT])
+
     def start(self, writer: DataStreamWriter, folder: Folder) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with session_settings(folder.spark, _STATE_SETTINGS):

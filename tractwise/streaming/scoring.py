@@ -26,7 +26,7 @@ def start_scoring(
     """Append a status and prediction for each request once, however late or often it comes."""
     folder, feed = Folder(spark, output), request_stream(spark, requests, pace)
     scored = predict_with_status(PipelineModel.load(model), feed, [REQUEST_ID, KEY, REQUESTED_AT])
-    writer = scored.dropDuplicates([REQUEST_ID]).writeStream.format("parquet")
+    writer = pace.once_each(scored).writeStream.format("parquet")
     return pace.start(writer.option("path", folder.path("predictions")), folder)
 
 
