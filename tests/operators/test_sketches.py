@@ -3,10 +3,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.comparing import assert_same_rows, records
+from tests.comparing import records
 from tests.made_up import INF, NAN
 from tractwise.operators.sketches import estimate_cardinality, estimate_percentiles, frequent_values
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 RNG = np.random.default_rng(3)
 VALUES = [*RNG.lognormal(size=39_000).tolist(), *[0.0, -0.0] * 40, *[5.0] * 891, *[6.0] * 29]
 
@@ -37,8 +39,8 @@ def test_both_zeros_count_as_one_distinct_value(frame):
 
 
 def test_frequent_values_are_found_down_to_the_threshold(rows):
-    total = len(VALUES)
-    expected = [("x", x, total, n) for x, n in Counter(VALUES).items() if n * 500 >= total]
-    assert len(expected) == 2
-    assert_same_rows(records(frequent_values(rows, ["x", "empty"])), expected)
+    total, counts = len(VALUES), Counter(VALUES)
+    assert counts[0.0] * 500 == total
+    expected = [("x", x, total, pytest.approx(counts[x], abs=total / 2000)) for x in (0.0, 5.0)]
+    assert sorted(records(frequent_values(rows, ["x", "empty"]))) == expected
     assert frequent_values(rows.limit(0), ["x"]).count() == 0

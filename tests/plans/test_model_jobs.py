@@ -112,6 +112,21 @@ def test_a_forest_beats_a_tree_and_an_untuned_support_vector_model(spark, odd_di
     assert list(by_model.rmse.mean().sort_values().index) == ["forest", "tree", "svr"]
 
 
+def test_a_tree_overfits_most_and_a_line_least(spark, odd_dir):
+    errors = diagnostics.overfitting_gap(spark, odd_dir).toPandas().set_index("model")
+    gaps = errors.held_out_rmse / errors.training_rmse
+    assert list(gaps.sort_values().index) == ["linear", "forest", "tree"]
+    training, _ = training_and_test(odd_dir)
+    x, y = fit_preparation(training)(training), training[VALUE].to_numpy()
+    expected = fold_rmses(fit_least_squares, x, y, fold_numbers(training.row_id, 5))[0]
+    assert errors.held_out_rmse["linear"] == pytest.approx(expected)
+
+
+def test_more_landmarks_lower_the_held_out_error(spark, data_dir):
+    report = tuning.svr_landmark_search(spark, data_dir).orderBy("rank")
+    assert [row.n_landmarks for row in report.collect()] == [256, 128, 64, 32]
+
+
 def test_the_default_forest_grid_is_a_union_of_two():
     assert len(tuning.FOREST_GRID) == 18
     assert tuning.FOREST_GRID[5] == {"bootstrap": True, "max_features": 4, "n_trees": 30}

@@ -1,51 +1,42 @@
-"""Approximate profiles from mergeable summaries of fixed size, for when exact ones cost too much.
+"""Approximate profiles from a single pass, for when exact ones cost too much.
 
-NaN and infinities count as missing. Adding zero to a number merges -0 into 0.
+Each task fills one sketch of fixed size per column. NaN and infinities count as missing, and adding
+zero to a number merges -0 into 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.numeric import finite
-from tractwise.functions.sql import quote
-from tractwise.operators.columns import null_non_finite, stack_values
+from tractwise.functions.sql import array, literal, quote
 from tractwise.session import small_frame
 
-RANK_ERROR = 0.0002
+# The quantile sketch is randomised; at this size its ranks are off by about 0.02% of the rows.
+KLL_SIZE = 16_384
 
 # 2^16 registers give a relative standard error of 0.4%.
 HLL_PRECISION = 16
 
-
-def estimate_quantiles(
-    rows: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    rank_error: float = RANK_ERROR,
-) -> dict[str, list[float]]:
-    """Per column with values, those whose ranks are within ``rank_error * n`` of the wanted."""
-    values = _numbers(rows, columns)
-    estimates = values.approxQuantile(values.columns, list(probabilities), rank_error)
-    return {name: found for name, found in zip(columns, estimates, strict=True) if found}
+# The tasks' sketches are first merged in this many groups, so that no task receives them all.
+MERGE_GROUPS = 512
 
 
 def estimate_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """An approximate median of each column that has values, from one pass."""
-    return {name: median for name, (median,) in estimate_quantiles(rows, columns, [0.5]).items()}
+    """An approximate median of each column that has values."""
+    return {name: found[0] for name, (n, found) in _quantiles(rows, columns, [0.5]).items() if n}
 
 
 def estimate_percentiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int] = (25, 50, 75)
 ) -> DataFrame:
-    """One row per column and percent: the exact count of values and an estimated percentile."""
-    estimates = estimate_quantiles(rows, columns, [percent / 100 for percent in percents])
-    values = _numbers(rows, columns)
-    counts = values.selectExpr(*(f"count({name})" for name in values.columns)).collect()[0]
+    """One row per column and percent: the exact count of values, and one of them near that rank."""
+    quantiles = _quantiles(rows, columns, [percent / 100 for percent in percents])
     table = [
-        (name, percent, n, estimates[name][index] if n else None)
-        for name, n in zip(columns, counts, strict=True)
+        (name, percent, n, found[index] if n else None)
+        for name, (n, found) in quantiles.items()
         for index, percent in enumerate(percents)
     ]
     schema = "column_name string, pct int, n bigint, estimate double"
@@ -54,40 +45,77 @@ def estimate_percentiles(
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
     """One row per column: the exact count of values and a HyperLogLog count of distinct ones."""
-    summaries = []
-    for column, data_type in rows.dtypes:
-        name = quote(column)
-        value = f"{name} + 0" if data_type in ("float", "double") else name
-        sketch = f"hll_sketch_agg(nvl2({name}, xxhash64({value}), NULL), {HLL_PRECISION})"
-        summaries.append(f"struct(count({name}), hll_sketch_estimate({sketch})) AS {name}")
-    found = null_non_finite(rows).selectExpr(*summaries).collect()[0]
-    table = [(name, n, min(distinct, n)) for name, (n, distinct) in found.asDict().items()]
+    values = {
+        name: _number(name) if data_type in ("float", "double") else quote(name)
+        for name, data_type in rows.dtypes
+    }
+    counts = _sketch(
+        rows,
+        {name: f"nvl2({value}, xxhash64({value}), NULL)" for name, value in values.items()},
+        fill=f"hll_sketch_agg({{}}, {HLL_PRECISION})",
+        read="hll_sketch_estimate(hll_union_agg({}))",
+    )
+    table = [(name, n, min(distinct or 0, n)) for name, (n, distinct) in counts.items()]
     schema = "column_name string, n_present bigint, n_distinct bigint"
     return small_frame(rows.sparkSession, table, schema)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 500) -> DataFrame:
-    """Every value that makes up at least one in ``one_in`` of its column, with its count.
+    """Every value that makes up at least one in ``one_in`` of its column, with an estimated count.
 
-    A frequent-items sketch nominates at most ``2 * one_in`` values per column and misses none that
-    qualifies. A second pass counts the nominees and lumps all other values together.
+    Counts are off by less than a quarter of that share, and no value under half of it is listed.
     """
-    spark, values = rows.sparkSession, _numbers(rows, columns)
-    sketches = values.freqItems(values.columns, support=0.5 / one_in).collect()[0]
-    nominees = small_frame(
-        spark,
-        [(series, x, x) for series, found in enumerate(sketches) for x in found if x is not None],
-        "series int, value double, nominee double",
+    tracked = 20 * one_in
+    leaders = _sketch(
+        rows,
+        {name: _number(name) for name in columns},
+        fill=f"approx_top_k_accumulate({{}}, {tracked})",
+        read=f"approx_top_k_estimate(approx_top_k_combine({{}}, {tracked}), {2 * one_in + 1})",
     )
-    matched = stack_values(rows, columns).join(F.broadcast(nominees), ["series", "value"], "left")
-    counts = matched.groupBy("series", "nominee").count()
-    frequent = counts.selectExpr("*", "sum(count) OVER (PARTITION BY series) AS total").where(
-        f"nominee IS NOT NULL AND count * {one_in} >= total"
-    )
-    table = [(columns[series], value, total, n) for series, value, n, total in frequent.collect()]
+    table = [
+        (name, value, n, count)
+        for name, (n, items) in leaders.items()
+        for value, count in items or ()
+        if value is not None and count * one_in >= 0.75 * n
+    ]
     schema = "column_name string, value double, n_present bigint, n_estimate bigint"
-    return small_frame(spark, table, schema)
+    return small_frame(rows.sparkSession, table, schema)
+
+
+def _number(column: str) -> str:
+    return f"{finite(quote(column))} + 0"
 
 
-def _numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*(f"{finite(quote(x))} + 0 AS x{i}" for i, x in enumerate(columns)))
+def _quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> dict[str, tuple[int, list[float] | None]]:
+    wanted = array(literal(float(probability)) for probability in probabilities)
+    return _sketch(
+        rows,
+        {name: _number(name) for name in columns},
+        fill=f"kll_sketch_agg_double({{}}, {KLL_SIZE})",
+        read=f"kll_sketch_get_quantile_double(kll_merge_agg_double({{}}, {KLL_SIZE}), {wanted})",
+    )
+
+
+def _sketch(
+    rows: DataFrame, values: Mapping[str, str], fill: str, read: str
+) -> dict[str, tuple[int, Any]]:
+    """Per named value, its exact count and what its sketch says, or ``None`` if the count is 0.
+
+    ``fill`` is the aggregate from values to a sketch, and ``read`` that from sketches to an answer.
+    """
+    places = range(len(values))
+    named = rows.selectExpr(*(f"{value} AS x{i}" for i, value in enumerate(values.values())))
+    groups = named.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+    sketches = groups.groupBy("merge_group").agg(
+        *(F.expr(f"count(x{i}) AS n{i}") for i in places),
+        *(F.expr(f"{fill.format(f'x{i}')} AS s{i}") for i in places),
+    )
+    # A constant key, unlike none, spares the merging aggregates from ever seeing an empty input.
+    answer = "struct(sum(n{0}), if(sum(n{0}) > 0, {1}, NULL)) AS answer{0}"
+    merged = sketches.groupBy(F.lit(True)).agg(
+        *(F.expr(answer.format(i, read.format(f"s{i}"))) for i in places)
+    )
+    answers = [tuple(found) for row in merged.collect() for found in row[1:]]
+    return dict(zip(values, answers or [(0, None)] * len(values), strict=True))
