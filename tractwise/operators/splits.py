@@ -147,8 +147,8 @@ def _test_size(total: int, fraction: float) -> int:
 def _share_of_places(size: str, total: int, fraction: float) -> tuple[str, str]:
     """SQL for the quotient and remainder of ``size * test places / total``.
 
-    That product passes 64 bits from a few billion rows up, and decimals are a hundred times
-    slower. With the fraction as p/q, taking out ``size * p div q`` first leaves a small rest.
+    That product passes 64 bits from a few billion rows up, and decimal division is very slow. With
+    the fraction as p/q, taking out ``size * p div q`` first leaves a small rest.
     """
     p, q = _exact(fraction).as_integer_ratio()
     excess = q * _test_size(total, fraction) - p * total
@@ -197,7 +197,7 @@ def _find_cuts(
 
 def _before(cuts: Sequence[_Cut], key: str) -> str:
     """Whether a row comes before its series' cut, given one cut per series."""
-    condition = f"_digest < {array(literal(cut.bound) for cut in cuts)}[_series]"
+    condition = f"_digest < get({array(literal(cut.bound) for cut in cuts)}, _series)"
     if keys := [literal(text) for cut in cuts for text in cut.keys]:
         condition += f" OR string({quote(key)}) IN ({', '.join(keys)})"
     return condition

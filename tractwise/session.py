@@ -19,6 +19,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session used by the command line. Master and resources come from ``spark-submit``."""
     defaults = {
         "spark.sql.adaptive.enabled": "true",
+        # The JVM does not compile longer methods, so for wide tables Spark should split them.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
@@ -53,7 +55,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def partition_count(rows: DataFrame) -> int:
-    """The number of partitions. Selecting no columns first saves compiling their expressions."""
+    """The number of partitions. This runs any uncached shuffles, though without their columns."""
     return rows.select().rdd.getNumPartitions()
 
 

@@ -25,6 +25,10 @@ class Delivery:
     origin: tuple[str, ...]
     fields: tuple[str, ...]
 
+    def __post_init__(self) -> None:
+        if taken := {KIND, LINE, REASON, *self.origin} & set(self.fields):
+            raise ValueError(f"the column names {sorted(taken)} are reserved")
+
     @property
     def rows(self) -> DataFrame:
         """The good lines, typed."""

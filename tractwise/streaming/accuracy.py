@@ -89,11 +89,9 @@ class ErrorLedger:
         """
         arrived = events.selectExpr("*", f"{batch}L AS batch")
         arrived.write.parquet(self.folder.path(_HISTORY), mode="append", partitionBy="week")
-        timeline = (
-            self._history_near(arrived)
-            .groupBy("is_request", "message", KEY, "time")
-            .agg(F.expr("min_by(value, batch) AS value"), F.expr(f"min(batch) = {batch} AS is_new"))
-        )
+        firsts = [f"min_by({name}, batch) AS {name}" for name in (KEY, "time", "value")]
+        messages = self._history_near(arrived).groupBy("is_request", "message")
+        timeline = messages.agg(*map(F.expr, [*firsts, f"min(batch) = {batch} AS is_new"]))
         with cached(timeline):
             sums = _sum_new_pairs(timeline)
             if batch:
@@ -102,7 +100,10 @@ class ErrorLedger:
             self.totals.commit(daily, batch)
 
     def _history_near(self, arrived: DataFrame) -> DataFrame:
-        """The stored events of the arrived districts, in their weeks and the adjacent ones."""
+        """The stored events of the arrived districts, in their weeks and the adjacent ones.
+
+        Nothing downstream reuses the join's partitioning, so Spark can split a busy district.
+        """
         own = [week for (week,) in arrived.select("week").distinct().collect()]
         weeks = {week + step for week in own for step in (-1, 0, 1)}
         paths = [path for week in weeks for path in self.folder.find(f"{_HISTORY}/week={week}")]

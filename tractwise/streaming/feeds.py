@@ -1,8 +1,10 @@
 """Reading the request and report feeds as streams, and starting queries on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -49,6 +51,7 @@ class Pace:
 
     def once_each(self, requests: DataFrame) -> DataFrame:
         """Drop the copies from a stream that has ``request_id`` and ``requested_at``."""
+        requests = requests.mapInArrow(_drop_nearby_copies, requests.schema)
         if self.horizon:
             requests = requests.withWatermark(REQUESTED_AT, self.horizon)
         return requests.dropDuplicates([REQUEST_ID, REQUESTED_AT])
@@ -87,3 +90,10 @@ def each_batch(
             handle(batch, number)
 
     return stream.writeStream.outputMode(mode).foreachBatch(evaluate_and_handle)
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streams drop copies only after a shuffle, which a flood of them would send to one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch[REQUEST_ID].to_numpy(), return_index=True)
+        yield batch.take(firsts)
