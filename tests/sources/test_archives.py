@@ -1,4 +1,5 @@
 import gzip
+import random
 
 import pytest
 
@@ -29,6 +30,27 @@ def test_bad_lines_and_unreadable_archives_are_quarantined(archives, odd_dir, fo
     assert_same_rows(records(lines), [at for *at, fields in archive_lines(odd_dir) if not fields])
 
 
+def test_no_damage_to_an_archive_stops_the_job_or_leaks_rows(frame):
+    # Made-up archives, cut short or corrupted at random before or after compression.
+    rng, plain = random.Random(3), f"{HEADER}\n{GOOD_LINE}\n".encode()
+    raw = tar_bytes([("a.csv", plain), ("é" * 90 + ".csv", plain)]).rstrip(b"\0") + bytes(1024)
+    packed = gzip.compress(raw)
+
+    def flipped(data: bytes) -> bytes:
+        at = rng.randrange(len(data))
+        return data[:at] + bytes([rng.randrange(256)]) + data[at + 1 :]
+
+    cut = [packed[:size] for size in range(len(packed))]
+    cut += [gzip.compress(raw[:size]) for size in range(0, len(raw) - 512, 37)]
+    corrupted = [a for _ in range(1500) for a in (flipped(packed), gzip.compress(flipped(raw)))]
+    archives = frame("archive_id bigint, content binary", enumerate([*cut, *corrupted]))
+    delivery = load_archives(archives, ATTRIBUTE_SCHEMA)
+    status = dict(records(report_archives(delivery).select("archive_id", "status")))
+    assert len(status) == len(cut) + len(corrupted)
+    assert {status[number] for number in range(len(cut))} == {"unreadable"}
+    assert {status[number] for number, *_ in records(delivery.rows)} == {"ok"}
+
+
 def test_every_archive_is_accounted_for(archives, odd_dir):
     good = [fields is not None for number, *_, fields in archive_lines(odd_dir) if number == 5]
     expected = [

@@ -1,9 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql.types import StructType
 
 from tests.brute_force import data_lines, parse_line
 from tests.comparing import assert_same_rows, physical_plan, records
-from tests.made_up import CSV_FILES, GOOD_LINE, HEADER
+from tests.made_up import CSV_FILES, GOOD_LINE, HEADER, ODD_LINES
 from tractwise.districts import ATTRIBUTE_SCHEMA
 from tractwise.session import session_settings
 from tractwise.sources.csv_files import load_csv_folder
@@ -34,6 +36,27 @@ def test_lines_are_typed_or_given_a_reason(frame):
     assert [row[1:4] for row in parsed[:2]] == [(7, 'a,"b"', 1000.0), (None, None, None)]
 
 
+def test_randomly_damaged_lines_are_read_as_by_brute_force(frame):
+    # Made-up lines, corrupted at random.
+    rng = random.Random(5)
+    pieces = [*'",  .eE+-019x\r\té', '""', "NA", "NaN", "null", "e999", ""]
+
+    def damaged(line: str) -> str:
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(line) + 1)
+            line = line[:at] + rng.choice(pieces) + line[at + rng.randrange(3) :]
+        return line
+
+    lines = [damaged(rng.choice(ODD_LINES[:7])) for _ in range(20_000)]
+    parsed = records(parse_lines(frame("line string", zip(lines)), ATTRIBUTE_SCHEMA))
+    assert [None if row[-1] else row[1:-1] for row in parsed] == list(map(parse_line, lines))
+
+
+def test_a_reserved_column_name_is_refused(spark, files):
+    with pytest.raises(ValueError, match="reserved"):
+        load_csv_folder(spark, str(files), StructType.fromDDL("kind string"))
+
+
 def test_a_very_long_field_is_read_whole(frame):
     text = 'a"' * 200_000
     line = '"' + text.replace('"', '""') + '"'
