@@ -104,7 +104,9 @@ def test_a_horizon_retires_old_request_ids(spark, model, feeds, folder):
     query.awaitTermination()
     scores = scoring.read_scores(spark, folder.root)
     assert scores.count() == pd.read_parquet(feeds.requests).request_id.nunique()
-    assert query.lastProgress.stateOperators[0].numRowsTotal < scores.count() / 2
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal < scores.count() / 2
+    assert "rocksdbPutCount" in state.customMetrics
 
 
 def test_a_late_request_never_replaces_a_newer_valuation(spark, odd_dir, model, feeds, folder):

@@ -64,7 +64,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, save_to = arguments.pop("job"), arguments.pop("save_to", None)
     if "interval" in arguments:
         arguments["pace"] = Pace(**{each.name: arguments.pop(each.name) for each in fields(Pace)})
-    result = job(build_session(), **arguments)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "WARN"))
+    result = job(spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif save_to:

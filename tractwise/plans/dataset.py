@@ -41,7 +41,8 @@ class Dataset:
     @classmethod
     def of_split(cls, split: DataFrame) -> "Dataset":
         """From districts that have an ``is_test`` column."""
-        return cls(spread(with_expressions(split, {LABEL: finite(VALUE)}).drop(VALUE, INCOME_BAND)))
+        labelled = with_expressions(split, {LABEL: finite(VALUE)}).drop(VALUE, INCOME_BAND)
+        return cls(spread(labelled, KEY))
 
     @classmethod
     def of_tables(cls, training: DataFrame, test: DataFrame) -> "Dataset":

@@ -23,7 +23,7 @@ from tractwise.plans.inputs import (
     read_request_feed,
 )
 from tractwise.session import small_frame
-from tractwise.sources.storage import Folder
+from tractwise.sources.storage import Folder, load_pipeline
 
 
 def fit_valuation_model(dataset: Dataset) -> PipelineModel:
@@ -48,7 +48,7 @@ def score_new_districts(
     if model is None:
         with Dataset.read(spark, data_dir) as dataset:
             model = folder.save("model", fit_valuation_model(dataset))
-    loaded, feed = PipelineModel.load(model), read_request_feed(spark, data_dir)
+    loaded, feed = load_pipeline(spark, model), read_request_feed(spark, data_dir)
     # Scoring is a projection, so it comes first and copies are dropped from the narrow result.
     scored = predict_with_status(loaded, feed, [REQUEST_ID, KEY]).dropDuplicates([REQUEST_ID])
     refused = loaded.stages[0].encoder.with_status(feed).where(f"{STATUS} != '{OK}'")

@@ -59,10 +59,13 @@ def partition_count(rows: DataFrame) -> int:
     return rows.select().rdd.getNumPartitions()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """``rows`` in at least one partition per core. Only a small table is ever shuffled by this."""
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """``rows`` in at least one partition per core. Only a small table is ever shuffled by this.
+
+    Naming a key saves the sort that dealing out rows repeatably would otherwise take.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if partition_count(rows) < cores else rows
+    return rows.repartition(cores, *unique_key) if partition_count(rows) < cores else rows
 
 
 @contextmanager

@@ -62,7 +62,8 @@ def scan_archives(
     named = files.selectExpr(f"{id_from_file_name('.tgz')} AS {ARCHIVE_ID}", *files.columns)
     inline = named.where(f"length <= {inline_bytes}").select(ARCHIVE_ID, "content")
     by_path = named.where(f"length > {inline_bytes}").select(ARCHIVE_ID, "path")
-    return inline.unionByName(by_path, allowMissingColumns=True)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return inline.unionByName(by_path.repartition(cores), allowMissingColumns=True)
 
 
 def load_archives(
@@ -134,7 +135,7 @@ def _open(source: dict) -> Iterator[tarfile.TarFile]:
     else:
         stored = pa.BufferReader(source.get("content") or b"")
     with stored, gzip.open(stored) as unzipped:
-        with tarfile.open(fileobj=unzipped, mode="r|", tarinfo=_StrictHeader) as archive:
+        with tarfile.open(None, "r|", unzipped, bufsize=2**16, tarinfo=_StrictHeader) as archive:
             yield archive
         while unzipped.read(BLOCK_BYTES):
             pass

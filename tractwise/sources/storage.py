@@ -10,7 +10,7 @@ from functools import partial
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.sources.saved_models import save_model
@@ -75,7 +75,8 @@ class Folder:
 
     def write(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write or replace a table and return the stored copy."""
-        path = self._publish(name, rows.write.partitionBy(*partition_by).parquet)
+        writer = rows.coalesce(1).write if rows.isLocal() else rows.write
+        path = self._publish(name, writer.partitionBy(*partition_by).parquet)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
@@ -125,3 +126,10 @@ class Folder:
     def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    """The model saved at ``path``, or the newest one if ``path`` holds versions."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    folder = Folder(spark, parent)
+    return PipelineModel.load(folder.current(name) if folder.has(name) else path)

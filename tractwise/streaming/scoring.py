@@ -1,6 +1,5 @@
 """Valuing requests as they arrive, with a saved model."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,14 +8,14 @@ from tractwise.ml.features import OK, STATUS
 from tractwise.ml.preparation import predict_with_status
 from tractwise.plans.inputs import REQUEST_ID, REQUESTED_AT
 from tractwise.sources.batch_tables import LatestRowTable
-from tractwise.sources.storage import Folder
+from tractwise.sources.storage import Folder, load_pipeline
 from tractwise.streaming.feeds import DEFAULT_PACE, Pace, request_stream
 
 
 def valued_requests(requests: DataFrame, model: str) -> DataFrame:
     """The requests that the model saved at ``model`` can value, with their ``prediction``."""
     keep = [KEY, REQUEST_ID, REQUESTED_AT]
-    scored = predict_with_status(PipelineModel.load(model), requests, keep)
+    scored = predict_with_status(load_pipeline(requests.sparkSession, model), requests, keep)
     return scored.where(f"{STATUS} = '{OK}'").drop(STATUS)
 
 
@@ -25,7 +24,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append a status and prediction for each request once, however late or often it comes."""
     folder, feed = Folder(spark, output), request_stream(spark, requests, pace)
-    scored = predict_with_status(PipelineModel.load(model), feed, [REQUEST_ID, KEY, REQUESTED_AT])
+    scored = predict_with_status(load_pipeline(spark, model), feed, [REQUEST_ID, KEY, REQUESTED_AT])
     writer = pace.once_each(scored).writeStream.format("parquet")
     return pace.start(writer.option("path", folder.path("predictions")), folder)
 
