@@ -13,7 +13,7 @@ from tests.brute_force import archive_rows, income_band, read_clean, rmse
 from tests.comparing import assert_matches_sql, assert_same_rows, records, run_sql
 from tests.made_up import odd_archives
 from tractwise.districts import INCOME, INPUTS, VALUE
-from tractwise.plans import models_sql
+from tractwise.plans import valuation_sql
 from tractwise.plans.dataset import Dataset
 from tractwise.plans.valuation import fit_valuation_model
 from tractwise.session import session_settings
@@ -95,7 +95,8 @@ def test_each_request_is_scored_once(spark, odd_dir, model, feeds, folder):
         return scoring.start_scoring(spark, feeds.requests, model, folder.root, ONE_FILE)
 
     run_with_crash(start, feeds.deliver, folder)
-    assert_matches_sql(scoring.read_scores(spark, folder.root), models_sql.SCORED_REQUESTS, odd_dir)
+    scores = scoring.read_scores(spark, folder.root)
+    assert_matches_sql(scores, valuation_sql.SCORED_REQUESTS, odd_dir)
 
 
 def test_a_horizon_retires_old_request_ids(spark, model, feeds, folder):
@@ -115,7 +116,7 @@ def test_a_late_request_never_replaces_a_newer_valuation(spark, odd_dir, model,
 
     run_with_crash(start, feeds.deliver, folder)
     current = scoring.read_current_valuations(spark, folder.root)
-    assert_matches_sql(current, models_sql.LATEST_VALUATIONS, odd_dir)
+    assert_matches_sql(current, valuation_sql.LATEST_VALUATIONS, odd_dir)
 
 
 def test_the_profile_counts_each_request_once(spark, odd_dir, feeds, folder):
@@ -152,7 +153,7 @@ def test_every_pair_counts_once_whichever_side_comes_first(spark, odd_dir, model
         return accuracy.start_error_tracking(spark, *inputs, folder.root, ONE_FILE)
 
     run_with_crash(start, feeds.deliver, folder)
-    scored = run_sql(models_sql.SCORED_REQUESTS, odd_dir).to_pandas().dropna()
+    scored = run_sql(valuation_sql.SCORED_REQUESTS, odd_dir).to_pandas().dropna()
     pairs = pd.merge(scored, read_clean(odd_dir, "reported_values").drop_duplicates().dropna())
     pairs = pairs[(pairs.reported_at - pairs.requested_at).between(timedelta(0), timedelta(days=7))]
     expected = [

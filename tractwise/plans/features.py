@@ -35,11 +35,9 @@ from tractwise.sources.storage import Folder
 
 KEPT_SLOTS = 5
 
-# Importances of the sixteen usual slots, for callers who bring none of their own.
+# Scores for callers who bring none: the eight inputs, the three ratios, then five categories.
 DEFAULT_SLOT_SCORES = (
-    *(0.08, 0.06, 0.06, 0.01, 0.01, 0.02, 0.01, 0.4),
-    *(0.06, 0.12, 0.03),
-    *(0.01, 0.1, 0.0, 0.01, 0.02),
+    0.08, 0.06, 0.06, 0.01, 0.01, 0.02, 0.01, 0.4, 0.06, 0.12, 0.03, 0.01, 0.1, 0.0, 0.01, 0.02
 )
 
 

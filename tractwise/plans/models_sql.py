@@ -1,11 +1,11 @@
-"""The results that follow from the linear model, in DuckDB SQL."""
+"""The linear model of :mod:`tractwise.plans.models` in DuckDB SQL."""
 
-from tractwise.plans.features_sql import PREPARATION, REQUEST_STATUS
-from tractwise.plans.inputs_sql import REQUESTS, USABLE_REPORTS
+from tractwise.plans.features_sql import PREPARATION
 
-# Gauss-Jordan elimination of the normal equations, with the label as column -1. The indicators sum
-# to one and so stand in for the intercept; the slots must have no other linear dependency.
-_LEAST_SQUARES = f"""RECURSIVE {PREPARATION},
+# Common table expressions that end in ``scored``, by Gauss-Jordan elimination of the normal
+# equations with the label as column -1. The indicators sum to one and so stand in for the
+# intercept; the slots must have no other linear dependency.
+LEAST_SQUARES = f"""RECURSIVE {PREPARATION},
 equations AS (
     SELECT a.slot AS i, b.slot AS j, fsum(a.x * b.x) AS v
     FROM cells a JOIN cells b USING (part, id) WHERE part = 'train' GROUP BY ALL
@@ -29,39 +29,12 @@ scored AS (
 )"""
 
 LINEAR_REGRESSION = f"""
-WITH {_LEAST_SQUARES}
+WITH {LEAST_SQUARES}
 SELECT id AS row_id, part = 'test' AS is_test, label, prediction FROM scored WHERE part <> 'request'
 """
 
 LINEAR_BASELINE = f"""
-WITH {_LEAST_SQUARES}
+WITH {LEAST_SQUARES}
 SELECT part AS subset, count(id) AS n, avg((label - prediction) ** 2) AS mse, sqrt(mse) AS rmse
 FROM (VALUES ('train'), ('test')) parts(part) LEFT JOIN scored USING (part) GROUP BY part
 """
-
-ERROR_BY_TOWN = f"""
-SELECT town_id, count(*) AS n, avg(label) AS mean_label, avg(prediction) AS mean_prediction,
-       sqrt(avg((label - prediction) ** 2)) AS rmse,
-       median(abs(label - prediction)) AS median_abs_error
-FROM ({LINEAR_REGRESSION}) JOIN districts USING (row_id) WHERE is_test GROUP BY town_id
-"""
-
-SCORED_REQUESTS = f"""
-WITH {_LEAST_SQUARES}
-SELECT request_id, row_id, requested_at, {REQUEST_STATUS} AS status, prediction
-FROM {REQUESTS} LEFT JOIN categories USING (ocean_proximity)
-LEFT JOIN scored ON part = 'request' AND id = request_id
-"""
-
-SCORE_NEW_DISTRICTS = f"SELECT * EXCLUDE (requested_at) FROM ({SCORED_REQUESTS})"
-
-LATEST_VALUATIONS = f"""
-SELECT row_id, request_id, requested_at, prediction FROM ({SCORED_REQUESTS}) WHERE status = 'ok'
-QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY requested_at DESC, request_id DESC) = 1
-"""
-
-PREDICTIONS_WITH_LABELS = f"""
-SELECT row_id, request_id, report_id, label, prediction
-FROM ({LATEST_VALUATIONS}) JOIN {USABLE_REPORTS} USING (row_id)
-QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY reported_at DESC, report_id DESC) = 1
-"""
