@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from tractwise.session import cached, run_concurrently, session_settings
@@ -28,3 +30,15 @@ def test_concurrent_work_inherits_local_properties(spark):
         assert list(found) == ["valuation"] * 3
     finally:
         context.setLocalProperty("team", None)
+
+
+def test_work_under_way_is_delivered_before_a_failure_is_raised(spark):
+    def work(seconds: float) -> float:
+        time.sleep(seconds)
+        return 1 / seconds
+
+    finished = []
+    with pytest.raises(ZeroDivisionError):
+        for result in run_concurrently(spark, work, [0.5, 0], limit=2):
+            finished.append(result)
+    assert finished == [2.0]

@@ -90,12 +90,23 @@ def run_concurrently(
 ) -> Iterator[Result]:
     """Call ``work`` on up to ``limit`` items at a time, yielding results as they finish.
 
-    Each call submits ordinary Spark jobs, which inherit the caller's job group and tags.
+    Each call submits ordinary Spark jobs, which inherit the caller's job group and tags. If a call
+    fails, waiting ones are dropped, and the error is raised once the others' results are yielded.
     """
     pool = ThreadPoolExecutor(limit)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        failure = None
         for future in as_completed(futures):
-            yield future.result()
+            if future.cancelled():
+                continue
+            if future.exception() is None:
+                yield future.result()
+            elif failure is None:
+                failure = future.exception()
+                for waiting in futures:
+                    waiting.cancel()
+        if failure is not None:
+            raise failure
     finally:
         pool.shutdown(cancel_futures=True)
