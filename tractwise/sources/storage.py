@@ -27,6 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The file system and path through which Spark itself would reach ``location``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share for intermediate data.
 
@@ -124,8 +130,7 @@ class Folder:
         return [int(match[1]) for match in map(number.search, paths) if match]
 
     def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return hadoop_path(self.spark, self.path(name))
 
 
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
