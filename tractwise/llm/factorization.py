@@ -32,8 +32,8 @@ class FeatureSets(NamedTuple):
 class FactorizationMachine:
     """Log odds are the bias, a weight per feature, and a product of factors per pair of features.
 
-    The sum over pairs is divided by the number of features, so that it grows no faster than the sum
-    of weights. It is computed from sums over single features, in linear time.
+    The sum over pairs is divided by the root of the number of features, so that its noise grows no
+    faster than that of the weights. It is computed from sums over single features, in linear time.
     """
 
     bias: float
@@ -61,8 +61,11 @@ class FactorizationMachine:
         values[:, 0] = 0
         model = cls(float(np.log(rate / (1 - rate))), values[:, 0], values[:, 1:])
 
-        # Every occurrence of a feature carries an equal share of its penalty.
-        shares = penalties / np.maximum(np.bincount(rows.features, minlength=len(penalties)), 1)
+        # A feature that says nothing alone may still interact, so its factors are penalised just
+        # enough to outweigh sampling noise. Each occurrence carries an equal share of a penalty.
+        occurrences = np.maximum(np.bincount(rows.features, minlength=len(penalties)), 1)
+        on_factors = np.minimum(penalties, np.sqrt(occurrences))
+        shares = np.column_stack([penalties, *[on_factors] * rank]) / occurrences[:, None]
         squares, bias_square = np.ones_like(values), 1.0
         for _ in range(steps if len(rows.features) else 0):
             chosen = random.integers(len(labels), size=batch_rows)
@@ -70,7 +73,7 @@ class FactorizationMachine:
             errors, slopes = model._gradient(batch, labels[chosen])
             seen, places, counts = np.unique(batch.features, return_inverse=True, return_counts=True)
             gradient = np.column_stack([np.bincount(places, each, len(seen)) for each in slopes.T])
-            gradient = gradient + (counts * shares[seen])[:, None] * values[seen]
+            gradient = gradient + counts[:, None] * shares[seen] * values[seen]
             squares[seen] += gradient**2
             values[seen] -= gradient / np.sqrt(squares[seen])
             bias_square += errors.sum() ** 2
@@ -81,7 +84,7 @@ class FactorizationMachine:
         """Each row's probability, and for each feature the scaled sum of the others' factors."""
         sizes, factors = np.diff(rows.offsets), self.factors[rows.features]
         others = np.repeat(rows.sums(factors), sizes, axis=0) - factors
-        others /= np.repeat(sizes, sizes)[:, None]
+        others /= np.repeat(np.sqrt(sizes), sizes)[:, None]
         parts = self.weights[rows.features] + np.einsum("ij,ij->i", factors, others) / 2
         return (1 + np.tanh((self.bias + rows.sums(parts)) / 2)) / 2, others
 
