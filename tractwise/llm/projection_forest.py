@@ -19,6 +19,7 @@ from tractwise.llm.components import connected_components, smallest_reachable
 from tractwise.llm.joins import each_of, lookup
 from tractwise.llm.scratch import Store, keep, scratch
 from tractwise.llm.text import as_lists, column
+from tractwise.llm.tiles import met_earlier
 
 _MAX_DEPTH = 48
 _LEVELS_PER_PASS = 4
@@ -189,11 +190,7 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     if tile["low"][0] == tile["high"][0]:
         linked = np.triu(linked, 1)
     if linked.any():
-        earlier = tile["earlier"].combine_chunks()
-        nodes, places = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
-        visits = np.zeros((len(tile), len(nodes)), np.float32)
-        visits[pc.list_parent_indices(earlier).to_numpy(), places] = 1
-        linked &= visits[firsts] @ visits[seconds].T == 0
+        linked &= ~met_earlier(tile["earlier"].combine_chunks(), firsts, seconds)
 
     left, right = np.nonzero(linked)
     left, right = firsts[left], seconds[right]
