@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline, PipelineModel
@@ -7,6 +9,7 @@ from tests.comparing import assert_same_rows, records
 from tests.made_up import INF, NAN
 from tractwise.ml.features import (
     CategoryEncoder,
+    CategoryEncoderModel,
     ColumnSelector,
     GapFiller,
     RatioAdder,
@@ -66,9 +69,21 @@ def test_an_encoder_that_saw_nothing_knows_nothing(frame):
     assert encoder.transform(frame("c string", [("a",)])).first().status == "unseen_category"
 
 
-def test_too_many_categories_are_refused(frame):
-    with pytest.raises(ValueError, match="more than 2"):
-        CategoryEncoder(column="c", max_categories=2).fit(frame("c string", zip("abc")))
+@pytest.mark.parametrize("names", [[f"c{i:04}" for i in range(5000)], ["a", "é" * 9000]], ids=len)
+def test_a_large_vocabulary_is_a_table_that_moves_with_the_model(frame, folder, tmp_path, names):
+    fitted = CategoryEncoder(column="c").fit(frame("c string", zip(names[::-1])))
+    shutil.copytree(folder.save("encoder", fitted), tmp_path / "elsewhere")
+    encoder = CategoryEncoderModel.load(str(tmp_path / "elsewhere"))
+    assert "elsewhere" in encoder["vocabularies"][0].table
+
+    rows = frame("c string, code int", [(names[1], 7), ("other", 7), (None, 7)])
+    expected = [
+        (names[1], 7, "ok", 1, "01".ljust(len(names), "0")),
+        ("other", 7, "unseen_category", None, None),
+        (None, 7, "no_category", None, None),
+    ]
+    assert_same_rows(records(encoder.transform(rows)), expected)
+    assert encoder.with_vector(rows.limit(1), "v").first().v == SparseVector(len(names), {1: 1})
 
 
 def test_steps_chain_in_a_pipeline_that_can_be_reloaded(frame, folder):

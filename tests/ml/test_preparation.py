@@ -10,7 +10,7 @@ from tractwise.ml.slots import Vectorizer, slot_names, vector_columns
 from tractwise.ml.trees import regression_tree
 
 SCHEMA = "id int, a double, b double, c string, label double"
-PREPARATION = Preparation(inputs=["a", "b"], category="c", ratios=[("r", "a", "b")])
+PREPARATION = Preparation(inputs=["a", "b"], categorical=["c"], ratios=[("r", "a", "b")])
 Z = 1.5**0.5
 
 
@@ -45,6 +45,23 @@ def test_ratios_and_encoding_are_parameters(model, rows):
         model.with_params(encoding="hashed").transform(rows)
 
 
+def test_there_may_be_several_categorical_columns_or_none(rows):
+    several = PREPARATION.with_params(categorical=["c", "id"]).fit(rows).transform(rows)
+    assert slot_names(several)[3:] == ["c=x", "c=y", "id=0", "id=1", "id=2"]
+    assert (slots_of(several)[0][3:], several.first().indicators) == ([0, 1, 1, 0, 0], "01100")
+    none = PREPARATION.with_params(categorical=[]).fit(rows.drop("c")).transform(rows.drop("c"))
+    assert (slot_names(none), none.first().indicators) == (["a", "b", "r"], "")
+
+
+def test_fits_in_shared_passes_equal_separate_ones(rows):
+    folded = rows.selectExpr("*", "id AS fold")
+    shared = PREPARATION.fit_leaving_out(folded, [0, 1], ["mean", "most_frequent"])
+    assert len(shared) == 4
+    for (fold, strategy), model in shared.items():
+        alone = PREPARATION.with_params(strategy=strategy).fit(folded.where(f"fold != {fold}"))
+        assert all(model[x] == pytest.approx(alone[x]) for x in ("fills", "means", "scales"))
+
+
 def test_a_reloaded_preparation_gives_the_same_slots(model, rows, folder):
     loaded = PreparationModel.load(folder.save("preparation", model))
     assert slots_of(loaded.transform(rows)) == slots_of(model.transform(rows))

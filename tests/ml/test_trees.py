@@ -3,7 +3,7 @@ import pytest
 
 from tests.brute_force import rmse
 from tractwise.ml.slots import Vectorizer
-from tractwise.ml.trees import fit_trees, importances, random_forest, regression_tree
+from tractwise.ml.trees import fit_trees, importances, random_forest, regression_tree, tree_input
 
 RNG = np.random.default_rng(0)
 X = np.column_stack([RNG.normal(size=(600, 2)), np.ones(600)])
@@ -25,5 +25,11 @@ def test_a_forest_finds_the_signal_whatever_the_input_layout(labelled, predict):
     noise, signal, constant = importances(forest)
     assert (noise + signal, constant) == (pytest.approx(1), 0)
     assert signal > 0.9
-    again = fit_trees(estimator, rows.orderBy("label").repartition(3), "id")
+    again = fit_trees(estimator, rows.orderBy("label").repartition(23), "id")
     assert predict(again, held_out) == pytest.approx(predict(forest, held_out))
+
+
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_the_layout_follows_from_the_number_of_rows_alone(labelled, partitions):
+    with tree_input(labelled(X, Y).repartition(partitions), "id", rows_for_one_task=2) as rows:
+        assert rows.rdd.getNumPartitions() == 18

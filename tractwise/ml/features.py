@@ -1,21 +1,24 @@
 """Single preparation steps: select, fill, derive ratios, scale and encode.
 
 Fitting aggregates a few numbers per column. The fitted steps hold them as constants, so applying
-one is a projection that works on a batch or a stream.
+one is a projection that works on a batch or a stream. Only a large vocabulary takes a join.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.numeric import finite
-from tractwise.functions.sql import array, literal, quote
-from tractwise.ml.stage import Stage, param
+from tractwise.functions.sql import literal, quote
+from tractwise.ml.slots import with_sparse_indicators
+from tractwise.ml.stage import VOCABULARIES, Stage, param
+from tractwise.ml.vocabulary import Vocabulary
 from tractwise.operators.columns import select_columns, with_expressions, with_ratios
 from tractwise.operators.sketches import estimate_medians
-from tractwise.operators.statistics import column_moments, means, medians, modes
+from tractwise.operators.statistics import Moments, column_moments, means, medians, modes
 
 STATUS = "status"
 OK, NO_CATEGORY, UNSEEN_CATEGORY = "ok", "no_category", "unseen_category"
@@ -84,11 +87,7 @@ class Standardizer(Stage, Estimator):
     columns = param("columns", "the numeric columns to scale")
 
     def _fit(self, rows: DataFrame) -> "StandardizerModel":
-        moments = column_moments(rows, self["columns"])
-        return StandardizerModel(
-            means={name: found.mean or 0.0 for name, found in moments.items()},
-            scales={name: found.std or 1.0 for name, found in moments.items()},
-        )
+        return StandardizerModel.of(column_moments(rows, self["columns"]))
 
 
 class StandardizerModel(Stage, Model):
@@ -97,6 +96,14 @@ class StandardizerModel(Stage, Model):
     means = param("means", "what to subtract from each column")
     scales = param("scales", "what to divide each column by")
 
+    @classmethod
+    def of(cls, moments: Mapping[str, Moments]) -> "StandardizerModel":
+        """From the moments of each column."""
+        return cls(
+            means={name: found.mean or 0.0 for name, found in moments.items()},
+            scales={name: found.std or 1.0 for name, found in moments.items()},
+        )
+
     def scaled_sql(self, name: str, value: str) -> str:
         """``value`` on the scale of the column ``name``."""
         return f"({value} - {literal(self['means'][name])}) * {literal(1 / self['scales'][name])}"
@@ -107,23 +114,12 @@ class StandardizerModel(Stage, Model):
 
 
 class CategoryEncoder(Stage, Estimator):
-    """Learns the distinct non-null values of a text column, in code point order.
-
-    Every category becomes a model input, so a column with too many is an error. Such a column can
-    be given integer codes with :mod:`tractwise.operators.categories`, which has no such bound.
-    """
+    """Learns the distinct non-null values of a text column, however many, in code point order."""
 
     column = param("column", "the text column to encode")
-    max_categories = param("max_categories", "the most categories that may become indicators")
-    defaults = {"max_categories": 4096}
 
     def _fit(self, rows: DataFrame) -> "CategoryEncoderModel":
-        name, most = quote(self["column"]), self["max_categories"]
-        values = rows.selectExpr(name).where(f"{name} IS NOT NULL").distinct()
-        categories = [value for (value,) in values.orderBy(name).limit(most + 1).collect()]
-        if len(categories) > most:
-            raise ValueError(f"{self['column']} has more than {most} categories")
-        return CategoryEncoderModel(column=self["column"], categories=categories)
+        return CategoryEncoderModel(vocabularies=[Vocabulary.learn(rows, self["column"])])
 
 
 class CategoryEncoderModel(Stage, Model):
@@ -132,54 +128,31 @@ class CategoryEncoderModel(Stage, Model):
     A null or unseen category is named by the status and gets nulls, never a row of zeros.
     """
 
-    column = param("column", "the text column to encode")
-    categories = param("categories", "the known categories, in code point order")
-
-    @property
-    def index_sql(self) -> str:
-        entries = ", ".join(f"{literal(name)}, {i}" for i, name in enumerate(self["categories"]))
-        return f"try_element_at(CAST(map({entries}) AS MAP<STRING, INT>), {quote(self['column'])})"
-
-    @property
-    def checked_index_sql(self) -> str:
-        """Like ``index_sql``, but a null or unseen category fails the job."""
-        message = literal(f"{self['column']} is null or was not seen in training")
-        return f"coalesce({self.index_sql}, raise_error({message}))"
-
-    @property
-    def status_sql(self) -> str:
-        return f"""CASE WHEN {quote(self["column"])} IS NULL THEN '{NO_CATEGORY}'
-                        WHEN {self.index_sql} IS NULL THEN '{UNSEEN_CATEGORY}' ELSE '{OK}' END"""
-
-    @property
-    def spelling_sql(self) -> str:
-        """The indicators as text, from the ``hot_index`` column."""
-        trailing = f"{len(self['categories']) - 1} - {HOT_INDEX}"
-        return f"concat(repeat('0', {HOT_INDEX}), '1', repeat('0', {trailing}))"
-
-    @property
-    def indicator_sql(self) -> dict[str, str]:
-        """The name and 0/1 value of each indicator, from the ``hot_index`` column."""
-        return {
-            f"{self['column']}={category}": f"double({HOT_INDEX} <=> {index})"
-            for index, category in enumerate(self["categories"])
-        }
-
-    def with_status(self, rows: DataFrame) -> DataFrame:
-        return with_expressions(rows, {STATUS: self.status_sql})
+    vocabularies = param(VOCABULARIES, "the one vocabulary of the encoded column")
 
     def with_vector(self, rows: DataFrame, name: str, sparse: bool = True) -> DataFrame:
         """Add the indicators as an MLlib vector. A null or unseen category fails the job."""
-        indexed = with_expressions(rows, {HOT_INDEX: self.checked_index_sql})
-        if not sparse or len(self["categories"]) < 2:
-            dense = array_to_vector(F.expr(array(self.indicator_sql.values())))
-            return indexed.withColumn(name, dense)
-        # With the number of values declared, MLlib's encoder has no need to read any rows.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self["categories"])}}
-        declared = indexed.withMetadata(HOT_INDEX, nominal)
-        encoder = OneHotEncoder(inputCol=HOT_INDEX, outputCol=name, dropLast=False)
-        return encoder.fit(declared).transform(declared)
+        (vocabulary,) = self[VOCABULARIES]
+        indexed, index = vocabulary.with_index(rows, HOT_INDEX), vocabulary.required_sql(HOT_INDEX)
+        if sparse:
+            return with_sparse_indicators(indexed, index, vocabulary.size, name)
+        checked = with_expressions(indexed, {HOT_INDEX: index})
+        indicators = F.expr(vocabulary.indicators_sql(HOT_INDEX))
+        return checked.withColumn(name, array_to_vector(indicators))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        indexed = with_expressions(rows, {STATUS: self.status_sql, HOT_INDEX: self.index_sql})
-        return with_expressions(indexed, {INDICATORS: self.spelling_sql})
+        (vocabulary,) = self[VOCABULARIES]
+        others = rows.drop(STATUS, HOT_INDEX, INDICATORS).columns
+        return vocabulary.with_index(rows, HOT_INDEX).selectExpr(
+            *map(quote, others),
+            f"{status_sql({HOT_INDEX: vocabulary})} AS {STATUS}",
+            HOT_INDEX,
+            f"{vocabulary.spelling_sql(HOT_INDEX)} AS {INDICATORS}",
+        )
+
+
+def status_sql(indexes: Mapping[str, Vocabulary]) -> str:
+    """Whether all categories of a row are known, given the columns that hold their codes."""
+    absent = " OR ".join(f"{quote(each.column)} IS NULL" for each in indexes.values()) or "false"
+    unseen = " OR ".join(f"{index} IS NULL" for index in indexes) or "false"
+    return f"if({absent}, '{NO_CATEGORY}', if({unseen}, '{UNSEEN_CATEGORY}', '{OK}'))"

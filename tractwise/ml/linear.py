@@ -11,9 +11,9 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from tractwise.functions.sql import literal
-from tractwise.ml.passes import Passes, fitting_columns
+from tractwise.ml.passes import Passes
 from tractwise.ml.scatter import Scatter, pooled, scatter_by_fold
-from tractwise.ml.slots import PREDICTION, SLOTS
+from tractwise.ml.slots import PREDICTION, compact_form
 from tractwise.ml.stage import Stage, param
 from tractwise.operators.columns import with_expressions
 
@@ -25,7 +25,7 @@ class LinearModel(Stage, Model):
     """Predicts a weighted sum of the slots plus an intercept."""
 
     weights = param("weights", "one weight per slot")
-    intercept = param("intercept", "the constant term")
+    intercept = param("intercept", "the constant term; None for a model that saw no rows")
 
     def mean_prediction(self, scatter: Scatter) -> float:
         """The mean prediction for the rows that ``scatter`` summarises."""
@@ -33,12 +33,22 @@ class LinearModel(Stage, Model):
 
     def mean_squared_error(self, scatter: Scatter) -> float:
         """The error on the rows that ``scatter`` summarises, without reading them again."""
-        residual = np.append(self["weights"], -1.0)
-        variance = max(residual @ scatter.products @ residual / scatter.n, 0.0)
-        return float(variance + (self.mean_prediction(scatter) - scatter.mean[-1]) ** 2)
+        weights = np.array(self["weights"])
+        residual = np.append(weights[scatter.others], -1.0)
+        biases = scatter.means @ residual + self["intercept"]
+        if scatter.grouped:
+            biases += weights[scatter.grouped]
+        within = max(residual @ scatter.within @ residual, 0.0)
+        return float((within + scatter.counts @ biases**2) / scatter.n)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        terms = [f"{SLOTS}[{slot}] * {literal(w)}" for slot, w in enumerate(self["weights"])]
+        (values, codes), weights = compact_form(rows), self["weights"]
+        plain = weights[: len(weights) - sum(map(len, codes.values()))]
+        terms = [f"{values}[{slot}] * {literal(weight)}" for slot, weight in enumerate(plain)]
+        for code, block in codes.items():
+            # One constant, where an array expression would have a node for every weight.
+            listed = literal(",".join(repr(weights[slot]) for slot in block))
+            terms.append(f"CAST(split({listed}, ',') AS ARRAY<DOUBLE>)[{code}]")
         return with_expressions(rows, {PREDICTION: _sum([literal(self["intercept"]), *terms])})
 
 
@@ -46,25 +56,41 @@ class LeastSquares(Stage, Estimator):
     """Fits ``label`` on ``slots`` with an intercept and no penalty."""
 
     def _fit(self, rows: DataFrame) -> LinearModel:
-        scatters = scatter_by_fold(Passes(fitting_columns(rows, folded=False)))
+        scatters = scatter_by_fold(Passes.over(rows))
         return solve_least_squares(pooled(scatters.values()))
 
 
 def solve_least_squares(scatter: Scatter, positions: Sequence[int] | None = None) -> LinearModel:
     """The least-squares model with the smallest weights. Slots outside ``positions`` weigh 0."""
     weights = np.zeros(len(scatter.mean) - 1)
-    candidates = range(len(weights)) if positions is None else positions
-    used = [slot for slot in candidates if scatter.products[slot, slot] > 0]
-    if used:
-        # Rank is judged on correlations, so that a rare indicator is not mistaken for noise.
-        norms = np.sqrt(scatter.products[used, used])
-        correlations = scatter.products[np.ix_(used, used)] / np.outer(norms, norms)
-        eigenvalues, eigenvectors = np.linalg.eigh(correlations)
-        directions = eigenvectors / norms[:, None]
-        determined = eigenvalues > RANK_TOLERANCE * eigenvalues[-1]
-        fixed, free = directions[:, determined], np.linalg.qr(directions[:, ~determined]).Q
-        solution = fixed @ (fixed.T @ scatter.products[used, -1] / eigenvalues[determined])
-        weights[used] = solution - free @ (free.T @ solution)
+    usable = scatter.squares[:-1] > 0
+    if positions is not None:
+        usable &= np.isin(np.arange(len(weights)), positions)
+    plain = np.flatnonzero(usable[scatter.others])
+    groups = np.flatnonzero(usable[list(scatter.grouped)])
+
+    # A group with an indicator gets a level of its own, so only the scatter within it tells about
+    # the other slots. The groups without one share a level, from which the others are measured.
+    shared = np.setdiff1d(np.flatnonzero(scatter.counts), groups)
+    origin, within = scatter.pool(shared if len(shared) else groups[:1])
+    shifts = scatter.means[groups] - origin
+
+    # Rank is judged on correlations, so that a rare indicator is not mistaken for noise.
+    norms = np.sqrt(scatter.squares[scatter.others[plain]])
+    correlations = within[np.ix_(plain, plain)] / np.outer(norms, norms)
+    eigenvalues, eigenvectors = np.linalg.eigh(correlations)
+    determined = eigenvalues > RANK_TOLERANCE * eigenvalues.max(initial=1)
+    directions = eigenvectors / norms[:, None]
+    fixed, free = directions[:, determined], directions[:, ~determined]
+    slopes = fixed @ (fixed.T @ within[plain, -1] / eigenvalues[determined])
+    solution = np.append(slopes, shifts[:, -1] - shifts[:, plain] @ slopes)
+
+    free = np.vstack([free, -shifts[:, plain] @ free])
+    if not len(shared):
+        free = np.column_stack([free, np.arange(len(solution)) >= len(plain)])
+    free = np.linalg.qr(free).Q
+    used = np.append(scatter.others[plain], scatter.grouped.start + groups)
+    weights[used] = solution - free @ (free.T @ solution)
     intercept = scatter.mean[-1] - scatter.mean[:-1] @ weights
     return LinearModel(weights=weights.tolist(), intercept=float(intercept))
 

@@ -6,16 +6,15 @@ merges the summaries in a tree, so what is collected does not grow with the data
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tractwise.ml.slots import SLOTS, slot_names
+from tractwise.ml.slots import compact_form, slot_count
 from tractwise.operators.columns import LABEL
 from tractwise.session import partition_count
 
@@ -28,13 +27,25 @@ FAN_IN = 64
 _SUMMARY_SCHEMA = "key int, summary binary"
 
 
-class Block(NamedTuple):
-    """Some rows of one fold."""
+@dataclass
+class Block:
+    """Some rows of one fold. ``codes`` says where the one is in each range of indicator slots."""
 
     fold: int
-    slots: np.ndarray
+    values: np.ndarray
+    codes: dict[range, np.ndarray]
     labels: np.ndarray
 
+    @cached_property
+    def slots(self) -> np.ndarray:
+        return self.slots_without(None)
+
+    def slots_without(self, left_out: range | None) -> np.ndarray:
+        """A matrix of all slots but one range of indicators."""
+        ranges = (each for each in self.codes if each != left_out)
+        indicators = [self.codes[each][:, None] == np.arange(len(each)) for each in ranges]
+        return np.hstack([self.values, *indicators]) if indicators else self.values
+
 
 Summaries = Iterable[tuple[int, np.ndarray]]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -45,20 +56,25 @@ def slot_matrix(slots: pa.Array) -> np.ndarray:
     return slots.flatten().to_numpy(zero_copy_only=False).reshape(len(slots), -1)
 
 
-def fitting_columns(rows: DataFrame, folded: bool) -> DataFrame:
-    """Just ``fold``, ``label`` and ``slots``. Unless ``folded``, all rows are in fold 0."""
-    return rows.selectExpr(FOLD if folded else f"0 AS {FOLD}", f"double({LABEL}) AS {LABEL}", SLOTS)
-
-
 @dataclass
 class Passes:
-    """Makes passes over the ``fold``, ``label`` and ``slots`` of some rows."""
+    """Makes passes over labelled rows of ``width`` slots, of which ``blocks`` are indicators."""
 
     rows: DataFrame
-
-    @cached_property
-    def width(self) -> int:
-        return len(slot_names(self.rows))
+    width: int
+    blocks: Sequence[range]
+
+    @classmethod
+    def over(cls, prepared: DataFrame, fold: str = "0") -> "Passes":
+        """Take just the label and the slots, in the folds that an SQL expression gives."""
+        values, codes = compact_form(prepared)
+        rows = prepared.selectExpr(
+            f"int({fold}) AS {FOLD}",
+            f"double({LABEL}) AS {LABEL}",
+            f"{values} AS values",
+            *(f"{code} AS code{number}" for number, code in enumerate(codes)),
+        )
+        return cls(rows, slot_count(prepared), list(codes.values()))
 
     @cached_property
     def partitions(self) -> int:
@@ -68,9 +84,10 @@ class Passes:
         self, summarize: Callable[[Block], Summaries], merge: Merge = np.add
     ) -> dict[int, np.ndarray]:
         """Merge, per key, the flat arrays that ``summarize`` yields for all blocks."""
+        ranges = self.blocks
 
         def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = (item for block in _blocks(batches) for item in summarize(block))
+            found = (item for block in _blocks(batches, ranges) for item in summarize(block))
             return _encode(_merge_by_key(found, merge))
 
         def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,13 +103,14 @@ class Passes:
         return _merge_by_key(_decode(summaries.toArrow().to_batches()), merge)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def _blocks(batches: Iterable[pa.RecordBatch], ranges: Sequence[range]) -> Iterator[Block]:
     for batch in filter(len, batches):
-        folds, slots = batch[FOLD].to_numpy(), slot_matrix(batch[SLOTS])
+        folds, values = batch[FOLD].to_numpy(), slot_matrix(batch["values"])
         labels = batch[LABEL].to_numpy(zero_copy_only=False)
         for fold in np.unique(folds):
             chosen = folds == fold
-            yield Block(int(fold), slots[chosen], labels[chosen])
+            codes = {each: batch[f"code{i}"].to_numpy()[chosen] for i, each in enumerate(ranges)}
+            yield Block(int(fold), values[chosen], codes, labels[chosen])
 
 
 def _merge_by_key(summaries: Summaries, merge: Merge) -> dict[int, np.ndarray]:

@@ -1,41 +1,43 @@
 """The whole way from raw columns to model inputs, as one tunable stage."""
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame
 
-from tractwise.functions.numeric import quotient
-from tractwise.functions.sql import quote
+from tractwise.functions.numeric import finite, quotient
+from tractwise.functions.sql import array, literal, quote
 from tractwise.ml.features import (
     HOT_INDEX,
     INDICATORS,
     OK,
     STATUS,
-    CategoryEncoder,
-    CategoryEncoderModel,
     GapFiller,
     GapFillerModel,
-    RatioAdder,
-    Standardizer,
     StandardizerModel,
+    status_sql,
 )
-from tractwise.ml.slots import PREDICTION, with_slots
-from tractwise.ml.stage import Stage, param
+from tractwise.ml.passes import FOLD
+from tractwise.ml.slots import PREDICTION, SlotLayout, with_slots
+from tractwise.ml.stage import VOCABULARIES, Stage, param
+from tractwise.ml.vocabulary import Vocabulary
 from tractwise.operators.columns import (
     replace_unless,
     require_columns,
     select_columns,
     with_expressions,
+    with_ratios,
 )
+from tractwise.operators.statistics import Moments, column_moments, moments_by_group
 
 
 class _PreparationParams(Stage):
     inputs = param("inputs", "the numeric input columns")
-    category = param("category", "the categorical input column")
+    categorical = param("categorical", "the categorical input columns; there may be none")
     ratios = param("ratios", "ratios of the filled inputs, as (name, numerator, denominator)")
-    encoding = param("encoding", "how the category enters: one_hot, code or dropped")
+    encoding = param("encoding", "how categories enter: one_hot, code or dropped")
     strategy = param("strategy", "how gaps are filled; see GapFiller")
-    categories = param("categories", "the known categories in code point order; None learns them")
-    defaults = {"ratios": (), "encoding": "one_hot", "strategy": "median", "categories": None}
+    defaults = {"categorical": (), "ratios": (), "encoding": "one_hot", "strategy": "median"}
 
     @property
     def numeric_names(self) -> list[str]:
@@ -44,22 +46,64 @@ class _PreparationParams(Stage):
 
 
 class Preparation(_PreparationParams, Estimator):
-    """Fills the inputs, derives ratios, scales both and encodes the category beside them."""
+    """Fills the inputs, derives ratios, scales both and encodes the categories beside them."""
 
     def _fit(self, rows: DataFrame) -> "PreparationModel":
-        require_columns(rows, [*self["inputs"], self["category"]])
-        numeric = [
-            GapFiller(columns=self["inputs"], strategy=self["strategy"]),
-            RatioAdder(ratios=self["ratios"]),
-            Standardizer(columns=self.numeric_names),
-        ]
-        filler, _, scaler = Pipeline(stages=numeric).fit(rows).stages
-        state = {setting.name: self[setting.name] for setting in self.params}
-        if state["categories"] is None:
-            state["categories"] = CategoryEncoder(column=self["category"]).fit(rows)["categories"]
-        return PreparationModel(
-            **state, fills=filler["fills"], means=scaler["means"], scales=scaler["scales"]
+        vocabularies = self._learn_vocabularies(rows)
+        filler = GapFiller(columns=self["inputs"], strategy=self["strategy"]).fit(rows)
+        derived = with_ratios(filler.transform(rows), self["ratios"])
+        moments = column_moments(derived, self.numeric_names)
+        return self._model(vocabularies, filler["fills"], moments)
+
+    def fit_leaving_out(
+        self, rows: DataFrame, folds: Sequence[int], strategies: Iterable[str]
+    ) -> dict[tuple[int, str], "PreparationModel"]:
+        """For each fold and strategy, the fills and scales of the rows outside that ``fold``.
+
+        All folds share the passes that find a strategy's fills, and all the models share one pass
+        for their scales. The vocabularies are those of all rows.
+        """
+        inputs, vocabularies = self["inputs"], self._learn_vocabularies(rows)
+        outside = rows.selectExpr(
+            *(
+                f"if({FOLD} != {fold}, {quote(name)}, NULL) AS {quote(f'{fold} {name}')}"
+                for fold in folds
+                for name in inputs
+            )
+        )
+        fills = {}
+        for strategy in strategies:
+            found = GapFiller(columns=outside.columns, strategy=strategy).fit(outside)["fills"]
+            for fold in folds:
+                fills[fold, strategy] = {name: found[f"{fold} {name}"] for name in inputs}
+
+        fits = array(
+            f"struct({fold} AS fold, {array(map(literal, own.values()))} AS fills)"
+            for (fold, _), own in fills.items()
         )
+        copies = rows.selectExpr("*", f"posexplode({fits}) AS (_number, _fit)")
+        filled = with_expressions(
+            copies.where(f"{FOLD} != _fit.fold"),
+            {x: f"coalesce({finite(quote(x))}, _fit.fills[{i}])" for i, x in enumerate(inputs)},
+        )
+        derived = with_ratios(filled, self["ratios"])
+        moments = moments_by_group(derived, "_number", len(fills), self.numeric_names)
+        return {
+            (fold, strategy): self.with_params(strategy=strategy)._model(vocabularies, own, figures)
+            for ((fold, strategy), own), figures in zip(fills.items(), moments, strict=True)
+        }
+
+    def _learn_vocabularies(self, rows: DataFrame) -> list[Vocabulary]:
+        require_columns(rows, [*self["inputs"], *self["categorical"]])
+        return [Vocabulary.learn(rows, column) for column in self["categorical"]]
+
+    def _model(
+        self, vocabularies: list[Vocabulary], fills: dict, moments: Mapping[str, Moments]
+    ) -> "PreparationModel":
+        scaler = StandardizerModel.of(moments)
+        learned = {"fills": fills, "means": scaler["means"], "scales": scaler["scales"]}
+        settings = {setting.name: self[setting.name] for setting in self.params}
+        return PreparationModel(**settings, **learned, vocabularies=vocabularies)
 
 
 class PreparationModel(_PreparationParams, Model):
@@ -72,25 +116,45 @@ class PreparationModel(_PreparationParams, Model):
     fills = param("fills", "the fill value of each input")
     means = param("means", "the mean of each input and ratio after filling")
     scales = param("scales", "their population standard deviations, or 1 if constant")
+    vocabularies = param(VOCABULARIES, "the known values of each categorical column")
+    lenient = param("lenient", "add a status, and let unknown categories pass as the first known")
+    defaults = _PreparationParams.defaults | {"lenient": False}
 
     @property
-    def encoder(self) -> CategoryEncoderModel:
-        return CategoryEncoderModel(column=self["category"], categories=self["categories"])
+    def layout(self) -> SlotLayout:
+        return SlotLayout(list(self.slot_sql), list(self.indicators.values()))
 
     @property
     def slot_sql(self) -> dict[str, str]:
-        """Each slot's name and its value in terms of the columns that ``transform`` adds."""
-        encodings = {
-            "one_hot": self.encoder.indicator_sql,
-            "code": {self["category"]: HOT_INDEX},
-            "dropped": {},
-        }
-        if self["encoding"] not in encodings:
+        """The slots before the indicators, in terms of the columns that ``transform`` adds."""
+        if self["encoding"] not in ("one_hot", "code", "dropped"):
             raise ValueError(f"unknown encoding {self['encoding']!r}")
-        return {name: quote(name) for name in self.numeric_names} | encodings[self["encoding"]]
+        slots = {name: quote(name) for name in self.numeric_names}
+        codes = {vocabulary.column: index for index, vocabulary in self._indexes.items()}
+        return slots | codes if self["encoding"] == "code" else slots
+
+    @property
+    def indicators(self) -> dict[str, Vocabulary]:
+        """The vocabularies that get indicator slots, by the column that holds their codes."""
+        return self._indexes if self["encoding"] == "one_hot" else {}
+
+    def with_status(self, rows: DataFrame) -> DataFrame:
+        """Add ``status``: ``ok``, or why the row's categories cannot be encoded."""
+        checked = with_expressions(self._with_indexes(rows), {STATUS: status_sql(self._indexes)})
+        return checked.drop(*self._indexes)
+
+    @property
+    def _indexes(self) -> dict[str, Vocabulary]:
+        return {f"{HOT_INDEX}_{i}": vocabulary for i, vocabulary in enumerate(self[VOCABULARIES])}
+
+    def _with_indexes(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, [*self["inputs"], *self["categorical"]])
+        for index, vocabulary in self._indexes.items():
+            rows = vocabulary.with_index(rows, index)
+        return rows
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows, [*self["inputs"], self["category"]])
+        filled = GapFillerModel(fills=self["fills"]).transform(self._with_indexes(rows))
         # Filled inputs need none of the single steps' checks for gaps. Leaving those out keeps the
         # generated method small enough for the JVM to compile, which makes it many times faster.
         scaler = StandardizerModel(means=self["means"], scales=self["scales"])
@@ -98,10 +162,15 @@ class PreparationModel(_PreparationParams, Model):
         for name, numerator, denominator in self["ratios"]:
             value = quotient(quote(numerator), quote(denominator))
             derived[name] = f"coalesce({scaler.scaled_sql(name, value)}, 0)"
-        derived[HOT_INDEX] = self.encoder.checked_index_sql
-        columns = with_expressions(GapFillerModel(fills=self["fills"]).transform(rows), derived)
-        spelt = with_expressions(columns, {INDICATORS: self.encoder.spelling_sql})
-        return with_slots(spelt, self.slot_sql)
+        if self["lenient"]:
+            derived[STATUS] = status_sql(self._indexes)
+            derived |= {index: f"coalesce({index}, 0)" for index in self._indexes}
+        else:
+            derived |= {index: each.required_sql(index) for index, each in self._indexes.items()}
+        spellings = ", ".join(each.spelling_sql(index) for index, each in self._indexes.items())
+        columns = with_expressions(filled, derived)
+        spelt = with_expressions(columns, {INDICATORS: f"concat({spellings})"})
+        return with_slots(spelt, self.slot_sql, self.indicators)
 
 
 def predict_with_status(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -110,11 +179,8 @@ def predict_with_status(model: PipelineModel, rows: DataFrame, keep: list[str])
     ``model`` starts with a :class:`PreparationModel`. Rows that it cannot take go through under a
     known category and have their prediction withheld, so the input is read only once.
     """
-    preparation = model.stages[0]
-    category = preparation["category"]
-    require_columns(rows, [*keep, *preparation["inputs"], category])
-    accepted = f"{STATUS} = '{OK}'"
-    checked = preparation.encoder.with_status(rows)
-    safe = replace_unless(checked, category, accepted, preparation["categories"][0])
-    scored = replace_unless(model.transform(safe), PREDICTION, accepted, None)
-    return select_columns(scored, [*keep, STATUS, PREDICTION])
+    require_columns(rows, keep)
+    preparation, *later_stages = model.stages
+    scored = PipelineModel([preparation.with_params(lenient=True), *later_stages]).transform(rows)
+    withheld = replace_unless(scored, PREDICTION, f"{STATUS} = '{OK}'", None)
+    return select_columns(withheld, [*keep, STATUS, PREDICTION])

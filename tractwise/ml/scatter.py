@@ -1,55 +1,108 @@
-"""Means and centred cross products of slots and label: all that least squares needs of the rows."""
+"""Means and centred cross products of slots and label: all that least squares needs of the rows.
+
+The indicators of the largest vocabulary are never multiplied out. Rows are grouped by that category
+instead, and the count and means of each group imply all products with its indicator. A summary thus
+grows with the number of categories and not with its square.
+"""
 
-import math
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 
 from tractwise.ml.passes import Block, Passes, Summaries
 
 
-class Scatter(NamedTuple):
-    """Row count, mean vector and sum of centred outer products. The label comes last."""
-
-    n: int
-    mean: np.ndarray
-    products: np.ndarray
+@dataclass(frozen=True, eq=False)
+class Scatter:
+    """Rows in groups, one for each of the slots in ``grouped``, or a single one if there are none.
+
+    ``means`` has a row per group, and ``within`` sums the outer products around them. Both cover
+    the other slots and then the label.
+    """
+
+    grouped: range
+    counts: np.ndarray
+    means: np.ndarray
+    within: np.ndarray
+
+    @property
+    def n(self) -> int:
+        return int(self.counts.sum())
+
+    @cached_property
+    def others(self) -> np.ndarray:
+        """The numbers of the slots that ``means`` covers."""
+        return np.delete(np.arange(len(self.within) - 1 + len(self.grouped)), list(self.grouped))
+
+    @cached_property
+    def mean(self) -> np.ndarray:
+        """The mean of every slot, and then of the label."""
+        return self._in_slot_order(self.pool(self.counts > 0)[0], self.counts / self.n)
+
+    @cached_property
+    def squares(self) -> np.ndarray:
+        """The sum of squared deviations of every slot, and then of the label."""
+        total = self.pool(self.counts > 0)[1]
+        return self._in_slot_order(total.diagonal(), self.counts * (1 - self.counts / self.n))
+
+    @cached_property
+    def label_products(self) -> np.ndarray:
+        """The sum of each slot's deviations times those of the label."""
+        mean, total = self.pool(self.counts > 0)
+        return self._in_slot_order(total[-1], self.counts * (self.means[:, -1] - mean[-1]))[:-1]
+
+    def pool(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mean of some non-empty groups, and what ``within`` would be if they were one."""
+        counts, means = self.counts[groups], self.means[groups]
+        # Measuring from the first leaves a constant column with exactly no scatter.
+        offsets = means - means[0]
+        centre = counts @ offsets / counts.sum()
+        offsets -= centre
+        return means[0] + centre, self.within + (offsets.T * counts) @ offsets
 
     def merge(self, other: "Scatter") -> "Scatter":
         """The scatter of both sets of rows (Chan, Golub and LeVeque, 1979)."""
-        n, shift = self.n + other.n, other.mean - self.mean
-        products = self.products + other.products + np.outer(shift, shift) * (self.n * other.n / n)
-        return Scatter(n, self.mean + shift * (other.n / n), products)
-
-    def flatten(self) -> np.ndarray:
-        return np.concatenate([[self.n], self.mean, self.products.ravel()])
+        counts, shifts = self.counts + other.counts, other.means - self.means
+        shares = other.counts / np.maximum(counts, 1)
+        within = self.within + other.within + (shifts.T * (self.counts * shares)) @ shifts
+        return Scatter(self.grouped, counts, self.means + shifts * shares[:, None], within)
 
-    @classmethod
-    def unflatten(cls, flat: np.ndarray) -> "Scatter":
-        size = math.isqrt(len(flat) - 1)
-        return cls(int(flat[0]), flat[1 : size + 1], flat[size + 1 :].reshape(size, size))
+    def _in_slot_order(self, of_others: np.ndarray, of_groups: np.ndarray) -> np.ndarray:
+        return np.insert(of_others, self.grouped.start, of_groups[: len(self.grouped)])
 
 
 def scatter_by_fold(passes: Passes) -> dict[int, Scatter]:
     """The scatter of every non-empty fold, from one pass."""
+    grouped = max(passes.blocks, key=len, default=range(0))
+    groups, size = max(len(grouped), 1), passes.width - len(grouped) + 1
+
+    def flatten(counts: np.ndarray, means: np.ndarray, within: np.ndarray) -> np.ndarray:
+        return np.concatenate([counts, means.ravel(), within.ravel()])
+
+    def unflatten(flat: np.ndarray) -> Scatter:
+        counts, means, within = np.split(flat, [groups, groups * (size + 1)])
+        return Scatter(grouped, counts, means.reshape(groups, size), within.reshape(size, size))
 
     def summarize(block: Block) -> Summaries:
-        values = np.column_stack([block.slots, block.labels])
-        # Measuring from the first row leaves a constant column with exactly no scatter.
-        offsets = values - values[0]
-        centre = offsets.mean(axis=0)
-        offsets -= centre
-        yield block.fold, Scatter(len(values), values[0] + centre, offsets.T @ offsets).flatten()
+        values = np.column_stack([block.slots_without(grouped), block.labels])
+        group = block.codes.get(grouped, np.zeros(len(values), np.int64))
+        counts, offsets = np.bincount(group, minlength=groups), values - values[0]
+        centres = np.column_stack([np.bincount(group, each, groups) for each in offsets.T])
+        centres /= np.maximum(counts, 1)[:, None]
+        offsets -= centres[group]
+        means = np.where(counts[:, None] > 0, values[0] + centres, 0)
+        yield block.fold, flatten(counts, means, offsets.T @ offsets)
 
     def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return Scatter.unflatten(left).merge(Scatter.unflatten(right)).flatten()
+        both = unflatten(left).merge(unflatten(right))
+        return flatten(both.counts, both.means, both.within)
 
     found = passes.reduce(summarize, merge)
     if not all(np.isfinite(flat).all() for flat in found.values()):
-        raise ValueError("slots and labels must be finite and not null")
-    return {fold: Scatter.unflatten(found[fold]) for fold in sorted(found)}
+        raise ValueError("slots and labels, and their squares, must be finite and not null")
+    return {fold: unflatten(found[fold]) for fold in sorted(found)}
 
 
 def pooled(scatters: Iterable[Scatter]) -> Scatter:

@@ -2,30 +2,109 @@
 
 An array stays inside generated code and crosses to NumPy without a copy. MLlib vectors do neither,
 so they are built only for the estimators and tables that need them.
+
+The last slots may be the indicators of some vocabularies. ``compact_slots`` then holds the other
+slots' ``values`` and one of the ``codes`` per vocabulary. Whatever can work from that form does,
+so the zeros of a large vocabulary are never built.
 """
 
+import json
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.sql import array, quote
+from tractwise.functions.sql import array, literal, quote
 from tractwise.ml.stage import Stage
+from tractwise.ml.vocabulary import Vocabulary
+from tractwise.operators.categories import CODE
 from tractwise.operators.columns import with_expressions
+from tractwise.session import small_frame
 
 SLOTS = "slots"
+COMPACT_SLOTS = "compact_slots"
 FEATURES = "features"
 PREDICTION = "prediction"
 
-_NAMES = "slot_names"
-
-
-def with_slots(rows: DataFrame, slots: Mapping[str, str]) -> DataFrame:
-    """Set the ``slots`` column from named SQL expressions."""
-    values = F.expr(array(f"double({value})" for value in slots.values()))
-    return rows.withColumn(SLOTS, values).withMetadata(SLOTS, {_NAMES: list(slots)})
+_LAYOUT = "slot_layout"
+
+
+class SlotLayout(NamedTuple):
+    """The ``plain`` slots by name, followed by one indicator per value of each vocabulary."""
+
+    plain: list[str]
+    vocabularies: list[Vocabulary]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "SlotLayout":
+        """Read from the schema."""
+        plain, vocabularies = json.loads(rows.schema[SLOTS].metadata[_LAYOUT])
+        return cls(plain, [Vocabulary(*each) for each in vocabularies])
+
+    @property
+    def width(self) -> int:
+        return len(self.plain) + sum(each.size for each in self.vocabularies)
+
+    @property
+    def blocks(self) -> list[range]:
+        """The slots of each vocabulary."""
+        blocks, start = [], len(self.plain)
+        for vocabulary in self.vocabularies:
+            blocks.append(range(start, start + vocabulary.size))
+            start += vocabulary.size
+        return blocks
+
+    @property
+    def listed_names(self) -> dict[int, str]:
+        """The names that are known without reading a table, by slot."""
+        names = dict(enumerate(self.plain))
+        for vocabulary, block in zip(self.vocabularies, self.blocks, strict=True):
+            for slot, value in zip(block, vocabulary.listed or (), strict=False):
+                names[slot] = f"{vocabulary.column}={value}"
+        return names
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Every ``slot`` with its name as ``feature``."""
+        names = small_frame(spark, self.listed_names.items(), "slot int, feature string")
+        for vocabulary, block in zip(self.vocabularies, self.blocks, strict=True):
+            if vocabulary.table:
+                feature = f"{literal(vocabulary.column + '=')} || value"
+                entries = vocabulary.entries(spark).selectExpr(f"{block.start} + {CODE}", feature)
+                names = names.union(entries)
+        return names
+
+
+def with_slots(
+    rows: DataFrame, slots: Mapping[str, str], indicators: Mapping[str, Vocabulary] | None = None
+) -> DataFrame:
+    """Set the slots from named SQL expressions, and from columns of codes into vocabularies."""
+    indicators = {index: each for index, each in (indicators or {}).items() if each.size}
+    values = [f"double({value})" for value in slots.values()]
+    if any(each.table for each in indicators.values()):
+        blocks = (each.indicators_sql(index) for index, each in indicators.items())
+        full = f"concat({array(values)}, {', '.join(blocks)})"
+    else:
+        codes = ((index, code) for index, each in indicators.items() for code in range(each.size))
+        full = array([*values, *(f"double({index} <=> {code})" for index, code in codes)])
+
+    columns = {SLOTS: full}
+    if indicators:
+        columns[COMPACT_SLOTS] = f"struct({array(values)} AS values, {array(indicators)} AS codes)"
+    layout = json.dumps(SlotLayout(list(slots), list(indicators.values())))
+    slotted = with_expressions(rows.drop(COMPACT_SLOTS), columns)
+    return slotted.withMetadata(SLOTS, {_LAYOUT: layout})
+
+
+def compact_form(rows: DataFrame) -> tuple[str, dict[str, range]]:
+    """SQL for the leading slots as an array, and for each code with the slots it stands for."""
+    if COMPACT_SLOTS not in rows.columns:
+        return SLOTS, {}
+    blocks = enumerate(SlotLayout.of(rows).blocks)
+    return f"{COMPACT_SLOTS}.values", {f"{COMPACT_SLOTS}.codes[{i}]": block for i, block in blocks}
 
 
 def assemble_slots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,27 +112,61 @@ def assemble_slots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_slots(rows, {name: quote(name) for name in columns})
 
 
-def slot_names(rows: DataFrame) -> list[str]:
-    """The name of each slot, read from the schema."""
-    return rows.schema[SLOTS].metadata[_NAMES]
+def slot_count(rows: DataFrame) -> int:
+    """The number of slots, read from the schema."""
+    return SlotLayout.of(rows).width
 
 
-def slot_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Copy the slots, in order, into columns with the given names."""
-    return with_expressions(rows, {name: f"{SLOTS}[{slot}]" for slot, name in enumerate(names)})
+def slot_names(rows: DataFrame, positions: Sequence[int] | None = None) -> list[str]:
+    """The names of some slots, or of all, to label the numbers that a model has for them."""
+    layout = SlotLayout.of(rows)
+    names, wanted = layout.listed_names, range(layout.width) if positions is None else positions
+    if not all(slot in names for slot in wanted):
+        table = layout.table(rows.sparkSession)
+        names = dict((table.where(table.slot.isin(positions)) if positions else table).collect())
+    return [names[slot] for slot in wanted]
+
+
+def with_sparse_indicators(rows: DataFrame, index: str, size: int, name: str) -> DataFrame:
+    """Add an MLlib vector of ``size`` places, with a one at the SQL expression ``index``."""
+    if size < 2:
+        return rows.withColumn(name, array_to_vector(F.expr(f"array(double({index} + 1))")))
+    # With the number of values declared, MLlib's encoder has no need to read any rows.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
+    declared = with_expressions(rows, {"_index": index}).withMetadata("_index", nominal)
+    encoder = OneHotEncoder(inputCol="_index", outputCol=name, dropLast=False)
+    encoded = encoder.fit(declared).transform(declared).drop("_index")
+    return encoded.withMetadata(name, _vector_metadata(size, {}))
 
 
 def vector_columns(rows: DataFrame, column: str = FEATURES) -> DataFrame:
-    """Replace a vector made by :class:`Vectorizer` by one named column per slot."""
+    """Replace a vector made by :class:`Vectorizer` by one column per named slot."""
     attributes = rows.schema[column].metadata["ml_attr"]["attrs"]["numeric"]
     unpacked = rows.withColumn(SLOTS, vector_to_array(quote(column))).drop(column)
-    return slot_columns(unpacked, [attribute["name"] for attribute in attributes]).drop(SLOTS)
+    values = {attribute["name"]: f"{SLOTS}[{attribute['idx']}]" for attribute in attributes}
+    return with_expressions(unpacked, values).drop(SLOTS)
 
 
 class Vectorizer(Stage, Transformer):
-    """Adds ``features``: the slots as an MLlib vector, with their names as its attributes."""
+    """Adds ``features``: the slots as an MLlib vector, with their names as its attributes.
+
+    With a vocabulary that is kept as a table, the vector is sparse and those slots have no names.
+    """
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        attributes = [{"idx": slot, "name": name} for slot, name in enumerate(slot_names(rows))]
-        metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
-        return rows.withColumn(FEATURES, array_to_vector(SLOTS)).withMetadata(FEATURES, metadata)
+        layout, (values, codes) = SlotLayout.of(rows), compact_form(rows)
+        if codes and any(each.table for each in layout.vocabularies):
+            parts = [f"_part{number}" for number in range(len(codes) + 1)]
+            rows = rows.drop(FEATURES).withColumn(parts[0], array_to_vector(F.expr(values)))
+            rows = rows.withMetadata(parts[0], _vector_metadata(len(layout.plain), {}))
+            for part, (code, block) in zip(parts[1:], codes.items(), strict=True):
+                rows = with_sparse_indicators(rows, code, len(block), part)
+            rows = VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(rows).drop(*parts)
+        else:
+            rows = rows.withColumn(FEATURES, array_to_vector(SLOTS))
+        return rows.withMetadata(FEATURES, _vector_metadata(layout.width, layout.listed_names))
+
+
+def _vector_metadata(size: int, names: Mapping[int, str]) -> dict:
+    attributes = [{"idx": slot, "name": name} for slot, name in names.items()]
+    return {"ml_attr": {"num_attrs": size} | ({"attrs": {"numeric": attributes}} if names else {})}

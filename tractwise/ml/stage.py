@@ -1,9 +1,16 @@
-"""What the package's pipeline stages have in common."""
+"""What the package's pipeline stages have in common, including how they are saved."""
 
+import json
+import posixpath
 from typing import Any, ClassVar, Self
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+
+from tractwise.ml.vocabulary import Vocabulary
+from tractwise.session import small_frame
+
+VOCABULARIES = "vocabularies"
 
 
 def param(name: str, doc: str) -> Param:
@@ -11,15 +18,18 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
-class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
-    """A stage that takes its parameters as keywords and keeps all its state in them."""
+class Stage(Params, MLReadable, MLWritable):
+    """A stage that takes its parameters as keywords and keeps all its state in them.
+
+    The tables of a parameter named ``vocabularies`` are saved with the stage, and move with it.
+    """
 
     defaults: ClassVar[dict[str, Any]] = {}
 
     def __init__(self, **values: Any) -> None:
         super().__init__()
-        self._setDefault(**self.defaults)
-        self._set(**values)
+        for name, value in (self.defaults | values).items():
+            self.set(self.getParam(name), value)
 
     def __getitem__(self, name: str) -> Any:
         """The value of a parameter."""
@@ -28,3 +38,52 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def with_params(self, **values: Any) -> Self:
         """A copy with some parameters changed."""
         return self.copy({self.getParam(name): value for name, value in values.items()})
+
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader(cls)
+
+
+def settings_of(value: Any) -> Any:
+    """The kind and parameters of any ``pyspark.ml`` stage, and of the stages inside it."""
+    if isinstance(value, Params):
+        values = {each.name: settings_of(v) for each, v in value.extractParamMap().items()}
+        return [type(value).__name__, values]
+    return list(map(settings_of, value)) if isinstance(value, list | tuple) else value
+
+
+class _StageWriter(MLWriter):
+    """MLlib's default writer starts a Python worker per core of the cluster to write one line."""
+
+    def __init__(self, stage: Stage) -> None:
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        spark, kind = self.sparkSession, type(self.stage)
+        values = {each.name: value for each, value in self.stage.extractParamMap().items()}
+        for number, vocabulary in enumerate(values.get(VOCABULARIES) or ()):
+            if vocabulary.table:
+                vocabulary.entries(spark).write.parquet(_table_path(path, number))
+        line = json.dumps({"class": f"{kind.__module__}.{kind.__name__}", "values": values})
+        small_frame(spark, [(line,)], "value string").write.text(posixpath.join(path, "metadata"))
+
+
+class _StageReader(MLReader):
+    def __init__(self, kind: type[Stage]) -> None:
+        super().__init__()
+        self.kind = kind
+
+    def load(self, path: str) -> Stage:
+        (line,) = self.sparkSession.read.text(posixpath.join(path, "metadata")).first()
+        values = json.loads(line)["values"]
+        for number, (*fields, table) in enumerate(values.get(VOCABULARIES) or ()):
+            values[VOCABULARIES][number] = Vocabulary(*fields, table and _table_path(path, number))
+        return self.kind(**values)
+
+
+def _table_path(stage_path: str, number: int) -> str:
+    return posixpath.join(stage_path, VOCABULARIES, str(number))

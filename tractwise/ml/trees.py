@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame
 
 from tractwise.functions.sql import quote
 from tractwise.ml.passes import FOLD
-from tractwise.ml.slots import FEATURES, SLOTS, Vectorizer
+from tractwise.ml.slots import FEATURES, Vectorizer, compact_form
 from tractwise.operators.columns import LABEL
-from tractwise.session import cached, partition_count
+from tractwise.session import cached
 
 # Each level costs a pass over the rows, and doubles the node statistics that tasks exchange.
 MAX_DEPTH = 10
 MAX_BINS = 32
 SEED = 42
 
-# Every task sends statistics for every node, so tasks with fewer rows than this only add traffic.
-ROWS_PER_TASK = 20_000
+# Every task sends statistics for every node, so the best number of tasks grows with the root of the
+# rows. Fits that run side by side share the cores, and each is better off with fewer.
+ROWS_FOR_ONE_TASK = 2_500
+ROWS_FOR_ONE_TASK_IN_SEARCHES = 40_000
+MOST_ROWS_PER_TASK = 2_000_000
 
 
 def regression_tree(
@@ -51,24 +54,29 @@ def random_forest(
     )
 
 
+def tree_family(model: str, **params: int) -> DecisionTreeRegressor | RandomForestRegressor:
+    """A ``tree`` or a ``forest``, for searches that compare the two."""
+    return {"tree": regression_tree, "forest": random_forest}[model](**params)
+
+
 @contextmanager
-def tree_input(prepared: DataFrame, key: str, concurrent_fits: int = 1) -> Iterator[DataFrame]:
+def tree_input(
+    prepared: DataFrame, key: str, rows_for_one_task: int = ROWS_FOR_ONE_TASK
+) -> Iterator[DataFrame]:
     """Cached ``label`` and ``features`` (and ``fold``, if present), in a fixed layout.
 
-    MLlib draws a row's bootstrap weight from its place in its partition. Fixing that place makes a
-    seeded forest independent of how the input was stored, and lets a partition that is lost with
-    its executor come back with the same weights. Sorting by slots also sends neighbouring rows to
-    the same nodes, which suits the processor's cache.
+    MLlib draws a row's bootstrap weight from its place in its partition. That place follows from
+    the rows alone, so a seeded forest is the same for any cluster and any storage layout, and a
+    partition that is lost with its executor comes back with the same weights. Sorting by the first
+    slot also sends neighbouring rows to the same nodes, which suits the processor's cache.
     """
-    name = quote(key)
-    kept = [LABEL, *([FOLD] if FOLD in prepared.columns else [])]
-    rows = prepared.select(name, *kept, SLOTS)
-    # Fits that run side by side share the cores, so each needs fewer tasks.
-    wanted = math.ceil(rows.count() / (ROWS_PER_TASK * concurrent_fits))
-    most = max(rows.sparkSession.sparkContext.defaultParallelism, partition_count(rows))
-    tasks = max(min(wanted, most), 2 if concurrent_fits > 1 else 4)
-    arranged = rows.repartition(tasks, name).sortWithinPartitions(SLOTS, name)
-    with cached(Vectorizer().transform(arranged).select(*kept, FEATURES)) as vectors:
+    name, (values, _) = quote(key), compact_form(prepared)
+    kept = [LABEL, *([FOLD] if FOLD in prepared.columns else []), FEATURES]
+    count = prepared.count()
+    tasks = math.ceil(max(math.sqrt(count / rows_for_one_task), count / MOST_ROWS_PER_TASK, 1))
+    rows = Vectorizer().transform(prepared).selectExpr(name, f"{values}[0] AS _first", *kept)
+    arranged = rows.repartition(tasks, name).sortWithinPartitions("_first", name)
+    with cached(arranged.select(*kept)) as vectors:
         yield vectors
 
 

@@ -39,19 +39,17 @@ def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments
     A column whose sums overflow, or whose offset drowns its spread, is measured again relative to
     its range.
     """
-    moments = _aggregate_moments(rows, {name: finite(quote(name)) for name in columns})
-    for name, found in moments.items():
-        if found.n and found.low == found.high:
-            # Summation noise must not make a constant column look as if it varied.
-            moments[name] = found._replace(mean=found.low, std=0.0)
-        elif found.n and not abs(found.mean) / _LARGEST_OFFSET < found.std < math.inf:
-            centre = found.low / 2 + found.high / 2
-            unit = max(found.high - centre, centre - found.low)
-            value = f"({finite(quote(name))} - {literal(centre)}) / {literal(unit)}"
-            relative = _aggregate_moments(rows, {name: value})[name]
-            mean, std = centre + relative.mean * unit, relative.std * unit
-            moments[name] = found._replace(mean=mean, std=std)
-    return moments
+    (moments,) = _aggregate_moments(rows, {name: finite(quote(name)) for name in columns})
+    return _sharpened(rows, moments)
+
+
+def moments_by_group(
+    rows: DataFrame, group: str, groups: int, columns: Sequence[str]
+) -> list[dict[str, Moments]]:
+    """:func:`column_moments` for a few groups numbered from 0, which all share the pass."""
+    values = {name: finite(quote(name)) for name in columns}
+    found = _aggregate_moments(rows, values, quote(group), groups)
+    return [_sharpened(rows.where(f"{quote(group)} = {i}"), each) for i, each in enumerate(found)]
 
 
 def exact_quantiles(
@@ -102,8 +100,32 @@ def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {columns[series]: value for series, value in winners.collect()}
 
 
-def _aggregate_moments(rows: DataFrame, values: Mapping[str, str]) -> dict[str, Moments]:
-    figures = "struct(count({0}), avg({0}), stddev_pop({0}), min({0}), max({0})) AS {0}"
-    named = rows.selectExpr(*(f"{value} AS {quote(name)}" for name, value in values.items()))
-    summary = named.selectExpr(*(figures.format(quote(name)) for name in values)).collect()[0]
-    return {name: Moments(*found) for name, found in zip(values, summary, strict=True)}
+def _aggregate_moments(
+    rows: DataFrame, values: Mapping[str, str], group: str | None = None, groups: int = 1
+) -> list[dict[str, Moments]]:
+    template = "struct(count({0}), avg({0}), stddev_pop({0}), min({0}), max({0})) AS {0}"
+    figures = [template.format(quote(name)) for name in values]
+    columns = [f"{value} AS {quote(name)}" for name, value in values.items()]
+    if group is None:
+        summaries = rows.selectExpr(*columns).selectExpr("0", *figures)
+    else:
+        summaries = rows.selectExpr(group, *columns).groupBy(group).agg(*map(F.expr, figures))
+    moments = [dict.fromkeys(values, Moments(0, None, None, None, None)) for _ in range(groups)]
+    for number, *summary in summaries.collect():
+        moments[number] = {name: Moments(*each) for name, each in zip(values, summary, strict=True)}
+    return moments
+
+
+def _sharpened(rows: DataFrame, moments: dict[str, Moments]) -> dict[str, Moments]:
+    for name, found in moments.items():
+        if found.n and found.low == found.high:
+            # Summation noise must not make a constant column look as if it varied.
+            moments[name] = found._replace(mean=found.low, std=0.0)
+        elif found.n and not abs(found.mean) / _LARGEST_OFFSET < found.std < math.inf:
+            centre = found.low / 2 + found.high / 2
+            unit = max(found.high - centre, centre - found.low)
+            value = f"({finite(quote(name))} - {literal(centre)}) / {literal(unit)}"
+            relative = _aggregate_moments(rows, {name: value})[0][name]
+            mean, std = centre + relative.mean * unit, relative.std * unit
+            moments[name] = found._replace(mean=mean, std=std)
+    return moments

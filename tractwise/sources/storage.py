@@ -6,20 +6,17 @@ import re
 import tempfile
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.sources.saved_models import save_model
-
 logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_COMPLETE = "_COMPLETE"
+_COMPLETED = "/_COMPLETE"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,30 +76,40 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, self.path(name))
 
-    def write(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Write or replace a table and return the stored copy."""
+    def write(self, name: str, rows: DataFrame, *partition_by: str, tag: str = "") -> DataFrame:
+        """Write or replace a table and return the stored copy, which a ``tag`` can find again."""
         writer = rows.coalesce(1).write if rows.isLocal() else rows.write
-        path = self._publish(name, writer.partitionBy(*partition_by).parquet)
+        path = self._publish(name, writer.partitionBy(*partition_by).parquet, tag)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(name))
 
+    def read_tagged(self, name: str, tag: str) -> DataFrame | None:
+        """The complete version that was written with this tag, if there is one."""
+        for version in self._versions(name, f"/_TAG-{tag}") & self._versions(name, _COMPLETED):
+            return self.spark.read.parquet(self.path(f"{name}/v{version}"))
+        return None
+
     def save(self, name: str, model: Model) -> str:
         """Save or replace a fitted model and return the path that ``load`` takes."""
-        return self._publish(name, partial(save_model, self.spark, model))
+        return self._publish(name, model.write().session(self.spark).save)
 
     def has(self, name: str) -> bool:
         """Whether a table or model of this name has been completed."""
-        return bool(self._versions(name, complete=True))
+        return bool(self._versions(name, _COMPLETED))
 
     def names(self) -> set[str]:
         """The names of all completed tables and models."""
-        return {path.split("/")[-3] for path in self.find(f"*/v*/{_COMPLETE}")}
+        return {path.split("/")[-2] for path in self.complete_versions()}
+
+    def complete_versions(self) -> set[str]:
+        """The full paths of all their complete versions."""
+        return {path.removesuffix(_COMPLETED) for path in self.find(f"*/v*{_COMPLETED}")}
 
     def current(self, name: str) -> str:
         """The path of the newest complete version of a table or model."""
-        versions = self._versions(name, complete=True)
+        versions = self._versions(name, _COMPLETED)
         if not versions:
             raise FileNotFoundError(f"{self.path(name)} has no complete version")
         return self.path(f"{name}/v{max(versions)}")
@@ -117,17 +124,18 @@ class Folder:
         file_system, path = self._locate(pattern)
         return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
-    def _publish(self, name: str, write: Callable[[str], None]) -> str:
-        version = f"{name}/v{max(self._versions(name, complete=False), default=-1) + 1}"
+    def _publish(self, name: str, write: Callable[[str], None], tag: str = "") -> str:
+        version = f"{name}/v{max(self._versions(name), default=-1) + 1}"
         write(self.path(version))
-        self.mark(f"{version}/{_COMPLETE}")
+        if tag:
+            self.mark(f"{version}/_TAG-{tag}")
+        self.mark(version + _COMPLETED)
         logger.info("wrote %s", self.path(version))
         return self.path(version)
 
-    def _versions(self, name: str, complete: bool) -> list[int]:
-        ending = f"/{_COMPLETE}" if complete else ""
+    def _versions(self, name: str, ending: str = "") -> set[int]:
         paths, number = self.find(f"{name}/v*{ending}"), re.compile(rf"/v(\d+){ending}$")
-        return [int(match[1]) for match in map(number.search, paths) if match]
+        return {int(match[1]) for match in map(number.search, paths) if match}
 
     def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
         return hadoop_path(self.spark, self.path(name))
