@@ -7,7 +7,10 @@ from tests.brute_force import archive_lines, archive_rows
 from tests.comparing import assert_same_rows, records
 from tests.made_up import GOOD_LINE, HEADER, odd_archives, tar_bytes
 from tractwise.districts import ATTRIBUTE_SCHEMA
+from tractwise.plans.deliveries import ingest_archive_folder
+from tractwise.session import session_settings
 from tractwise.sources.archives import ORIGIN, load_archives, report_archives, scan_archives
+from tractwise.sources.inbox import Inbox
 from tractwise.sources.storage import read_table
 
 
@@ -62,18 +65,34 @@ def test_every_archive_is_accounted_for(archives, odd_dir):
     assert_same_rows(records(report_archives(load_archives(archives, ATTRIBUTE_SCHEMA))), expected)
 
 
-@pytest.mark.parametrize("inline_bytes", [200, 2**20])
-def test_large_files_are_streamed_and_nothing_is_extracted(spark, odd_dir, tmp_path, inline_bytes):
-    inbox = tmp_path / "100% reçu"
+def test_files_are_read_in_place_and_nothing_is_extracted(spark, odd_dir, tmp_path):
+    inbox = tmp_path / "100% reçu+"
     inbox.mkdir()
     for index, content in enumerate(odd_archives()):
         (inbox / f"{5 - index}.tgz").write_bytes(content or b"")
     before = set(tmp_path.rglob("*"))
-    delivery = load_archives(scan_archives(spark.read, str(inbox), inline_bytes), ATTRIBUTE_SCHEMA)
+    delivery = load_archives(scan_archives(Inbox(spark, str(inbox), ".tgz")), ATTRIBUTE_SCHEMA)
     assert_same_rows(records(delivery.rows), archive_rows(odd_dir))
     assert set(tmp_path.rglob("*")) == before
 
 
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_every_file_is_loaded_or_quarantined_under_its_own_id(spark, tmp_path, folder, pattern):
+    good = gzip.compress(tar_bytes([("a.csv", f"{HEADER}\n{GOOD_LINE}".encode())]))
+    files = dict.fromkeys(["7.tgz", "a/7.tgz", "a/survey.tgz", "b/c=1/survey.tgz"], good)
+    unread = {"_late.tgz": good, "b/.new/x.tgz": good, "8.tgz": b"", "huge.tgz": bytes(5000)}
+    for name, content in (files | unread).items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_bytes(content)
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "4000"}):
+        rows = ingest_archive_folder(spark, f"{tmp_path}/inbox{pattern}", folder.root)
+    loaded = {row.archive_id for row in rows.collect()}
+    set_aside = dict(records(folder.read("delivery")["archive_id", "reason"].dropna()))
+    assert (len(loaded), len(loaded | set_aside.keys())) == (4, 8)
+    assert {reason.split()[-1] for reason in set_aside.values()} == unread.keys()
+    assert 7 in loaded and "empty" in set_aside[8]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_lines_of_one_large_archive_are_parsed_by_many_tasks(frame):
     text = f"{HEADER}\n" + f"{GOOD_LINE}\n" * 4000

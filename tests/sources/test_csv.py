@@ -8,7 +8,7 @@ from tests.comparing import assert_same_rows, physical_plan, records
 from tests.made_up import CSV_FILES, GOOD_LINE, HEADER, ODD_LINES
 from tractwise.districts import ATTRIBUTE_SCHEMA
 from tractwise.session import session_settings
-from tractwise.sources.csv_files import load_csv_folder
+from tractwise.sources.csv_files import inferred_file, load_csv_folder, load_inferred_folder
 from tractwise.sources.csv_lines import infer_schemas, parse_lines
 
 
@@ -79,7 +79,9 @@ def test_a_folder_is_loaded_and_a_rerun_adds_nothing(spark, files, folder):
     stored = delivery.store(folder)
     assert_same_rows(records(stored.rows), [(i, *fields) for i, _, fields in lines if fields])
     set_aside = records(stored.quarantine.select("file_id", "line"))
-    assert_same_rows(set_aside, [(i, line) for i, line, fields in lines if not fields])
+    empty_files = [(i, None) for i, text in enumerate(CSV_FILES) if not text]
+    bad_lines = [(i, line) for i, line, fields in lines if not fields]
+    assert_same_rows(set_aside, bad_lines + empty_files)
 
 
 def test_a_large_file_is_split_and_loses_only_its_first_line(spark, files):
@@ -95,6 +97,30 @@ def test_a_large_file_is_split_and_loses_only_its_first_line(spark, files):
         assert rows.count() == 499
 
 
+def test_a_header_is_found_behind_whole_splits_of_empty_lines(spark, files):
+    (files / "1.csv").write_bytes(("\r\n" * 5000 + f"{GOOD_LINE}\n" * 200).encode())
+    (files / "2.csv").write_text(f"{GOOD_LINE}\n" * 200)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = load_csv_folder(spark, str(files), ATTRIBUTE_SCHEMA).rows
+        assert dict(records(rows.groupBy("file_id").count())) == {1: 199, 2: 199}
+
+
+def test_a_file_without_a_given_schema_comes_back_as_its_own_table(spark, files, folder):
+    lines = ["", "n,x,x", *(f'{i},{i}.5," a,{i}"' for i in range(900)), "1,2", '1,2,a"', "7,NA,8.0"]
+    (files / "1.csv").write_text("\n".join(lines))
+    (files / "2.csv").write_text('"broken\n1')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        delivery = load_inferred_folder(spark, str(files), folder)
+    table = inferred_file(folder, 1)
+    assert table.dtypes == [("n", "bigint"), ("x", "double"), ("x", "string")]
+    assert table.collect() == [*((i, i + 0.5, f" a,{i}") for i in range(900)), (7, None, "8.0")]
+    assert sorted(records(delivery.quarantine)) == [
+        (1, 903, "field_count", "1,2"),
+        (1, 904, "malformed_quotes", '1,2,a"'),
+        (2, 2, "malformed_header", "1"),
+    ]
+
+
 def test_differently_named_files_get_different_ids(spark, files):
     names = ["7.csv", "07.csv", "7.CSV", "2024-north.csv", "2024-south.csv"]
     for name in names:

@@ -6,17 +6,14 @@ is even across tasks however uneven the archives are. No member is ever written
 """
 
 import gzip
-import re
 import tarfile
-import urllib.parse
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import IO
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -24,19 +21,19 @@ from pyspark.sql.types import StructType
 
 from tractwise.functions.sql import quote
 from tractwise.sources.csv_lines import LINE, LINE_NO, REASON, explode_lines, parse_lines
-from tractwise.sources.delivery import ARCHIVE, KIND, QUARANTINED, ROW, Delivery, id_from_file_name
+from tractwise.sources.delivery import ARCHIVE, KIND, QUARANTINED, ROW, Delivery
+from tractwise.sources.inbox import Inbox
 
 ARCHIVE_ID = "archive_id"
 ORIGIN = (ARCHIVE_ID, "member_no", LINE_NO)
 
 BLOCK_BYTES = 256 * 2**10
 
-# Files up to this size pass through Spark as one value; tasks stream larger ones from their path.
-INLINE_BYTES = 256 * 2**20
+# Spark reads a file as one value, of at most this many bytes: 2 GiB unless it is set lower.
+_LARGEST_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
 
 _MEMBER_COUNTS = ("n_members", "n_csv", "n_unsafe")
 _UNREADABLE = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError)
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A piece is either a block of a member's lines or the one summary of its archive.
 _PIECE = pa.schema(
@@ -51,19 +48,20 @@ _PIECE = pa.schema(
 )
 
 
-def scan_archives(
-    reader: DataFrameReader | DataStreamReader, folder: str, inline_bytes: int = INLINE_BYTES
-) -> DataFrame:
-    """The files in ``folder`` as input for :func:`load_archives`, in a batch or as a stream.
+def scan_archives(inbox: Inbox, stream: DataStreamReader | None = None) -> DataFrame:
+    """The readable files of an inbox as input for :func:`load_archives`, in a batch or a stream.
 
-    As with all of Spark's file sources, files of zero bytes are not seen.
+    Archives of every size are read through Spark's own file systems and credentials.
     """
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
-    named = files.selectExpr(f"{id_from_file_name('.tgz')} AS {ARCHIVE_ID}", *files.columns)
-    inline = named.where(f"length <= {inline_bytes}").select(ARCHIVE_ID, "content")
-    by_path = named.where(f"length > {inline_bytes}").select(ARCHIVE_ID, "path")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return inline.unionByName(by_path.repartition(cores), allowMissingColumns=True)
+    files = inbox.scan_bytes(stream) if stream else inbox.files
+    readable = files.where(f"length <= {inbox.spark.conf.get(_LARGEST_FILE_SETTING)}")
+    return readable.selectExpr(f"{inbox.id_sql} AS {ARCHIVE_ID}", "content")
+
+
+def unread_archives(inbox: Inbox) -> DataFrame:
+    """All its other files, as input that :func:`load_archives` quarantines."""
+    unread = inbox.unread(int(inbox.spark.conf.get(_LARGEST_FILE_SETTING))).coalesce(1)
+    return unread.selectExpr(f"id AS {ARCHIVE_ID}", "reason AS fault")
 
 
 def load_archives(
@@ -71,9 +69,10 @@ def load_archives(
 ) -> Delivery:
     """Validate the data lines of every CSV member against ``schema``.
 
-    ``archives`` has a unique ``archive_id`` and the bytes in ``content`` or at ``path``. An archive
-    that is missing, damaged or cut short is quarantined whole. CSV members are the regular files
-    named ``*.csv`` in any case; ``member_no`` counts them from 0, ``line_no`` their lines from 1.
+    ``archives`` has a unique ``archive_id`` and the bytes in ``content``, or a ``fault`` that says
+    why there are none. An archive that is missing, damaged or cut short is quarantined whole. CSV
+    members are the regular files named ``*.csv`` in any case; ``member_no`` counts them from 0,
+    ``line_no`` their lines from 1.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +80,7 @@ def load_archives(
         pieces = (piece for source in sources for piece in _unpack(source, block_bytes))
         return _in_batches(pieces, 16 * block_bytes)
 
-    inputs = [name for name in (ARCHIVE_ID, "content", "path") if name in archives.columns]
+    inputs = [name for name in (ARCHIVE_ID, "content", "fault") if name in archives.columns]
     pieces = archives.select(*inputs).mapInArrow(unpack, from_arrow_schema(_PIECE))
     balanced = pieces.repartition(ARCHIVE_ID, "member_no", "first_line")
     parsed = parse_lines(explode_lines(balanced, "text", "first_line"), schema)
@@ -128,13 +127,7 @@ class _StrictHeader(tarfile.TarInfo):
 @contextmanager
 def _open(source: dict) -> Iterator[tarfile.TarFile]:
     """Open an archive for one reading from start to end, checksum included."""
-    if source.get("path"):
-        uri = urllib.parse.quote(re.sub("^s3a:", "s3:", source["path"]), safe=":/@")
-        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-        stored = file_system.open_input_stream(path, compression=None, buffer_size=2**23)
-    else:
-        stored = pa.BufferReader(source.get("content") or b"")
-    with stored, gzip.open(stored) as unzipped:
+    with gzip.open(pa.BufferReader(source.get("content") or b"")) as unzipped:
         with tarfile.open(None, "r|", unzipped, bufsize=2**16, tarinfo=_StrictHeader) as archive:
             yield archive
         while unzipped.read(BLOCK_BYTES):
@@ -160,7 +153,7 @@ def _unpack(source: dict, block_bytes: int) -> Iterator[dict]:
                 counts["n_csv"] += _is_csv(member)
                 counts["n_unsafe"] += _is_unsafe(member)
     except _UNREADABLE as error:
-        yield identity | {"fault": f"unreadable_archive: {error}"}
+        yield identity | {"fault": f"unreadable_archive: {source.get('fault') or error}"}
         return
     yield identity | counts
     with _open(source) as archive:

@@ -1,43 +1,116 @@
-"""Loading a folder of CSV files. Large files are split among tasks, and nothing is shuffled."""
+"""Loading a folder of CSV files, under a given schema or under the one that each file implies.
 
+Large files are split among tasks. Files that cannot be read are quarantined as a whole.
+"""
+
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tractwise.operators.columns import with_expressions
-from tractwise.sources.csv_lines import LINE, REASON, parse_lines, without_line_end
-from tractwise.sources.delivery import KIND, QUARANTINED, ROW, Delivery, id_from_file_name
+from tractwise.sources.csv_lines import (
+    IS_HEADER,
+    LINE,
+    LINE_NO,
+    REASON,
+    TYPED_FIELDS,
+    infer_line_schemas,
+    parse_lines,
+    type_fields,
+    without_line_end,
+)
+from tractwise.sources.delivery import KIND, QUARANTINED, ROW, TABLE, Delivery
+from tractwise.sources.inbox import Inbox
+from tractwise.sources.storage import Folder
 
 FILE_ID = "file_id"
+SCHEMAS = "schemas"
+
+_SPLIT = [FILE_ID, "split_start"]
 
 
 def load_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> Delivery:
-    """Validate every data line of the files in ``folder`` against ``schema``.
+    """Validate every data line of the files below ``folder`` against ``schema``.
 
-    Fields are matched by position, whatever a header says. The header must start within a file's
-    first input split, which is 4 MB or more unless configured otherwise.
+    A file's first non-empty line is its header. Fields are matched by position, whatever the header
+    says. No line is shuffled.
     """
-    lines = (
-        spark.read.text(folder, lineSep="\n")
-        .where("value NOT IN ('', chr(13))")
-        .selectExpr(
-            f"{id_from_file_name('.csv')} AS {FILE_ID}",
-            f"make_valid_utf8({without_line_end('value')}) AS {LINE}",
-            "_metadata.file_block_start AS split_start",
-        )
+    inbox = Inbox(spark, folder, ".csv")
+    lines = parse_lines(_data_lines(_scan_lines(inbox)), schema)
+    return Delivery(_as_records(lines, inbox), (FILE_ID,), tuple(schema.names))
+
+
+def load_inferred_folder(spark: SparkSession, folder: str, output: Folder) -> Delivery:
+    """Store one record per field of the files below ``folder``, typed as its own file implies.
+
+    Also writes ``schemas``. A line is quarantined if it is malformed, or has another number of
+    fields than the header, or if the header is malformed.
+    """
+    inbox = Inbox(spark, folder, ".csv")
+    lines = _numbered(_scan_lines(inbox))
+    schemas = output.write(SCHEMAS, infer_line_schemas(lines, FILE_ID))
+    columns = schemas.groupBy(FILE_ID).agg(
+        F.expr("sort_array(collect_list(struct(position, column_name, inferred_type))) AS columns")
+    )
+    # Joining split by split spreads a large file over as many tasks as read it.
+    by_split = lines.select(_SPLIT).distinct().join(columns, FILE_ID)
+    fields = type_fields(lines.join(by_split, _SPLIT, "left").where(f"NOT {IS_HEADER}"), "columns")
+    records = _as_records(fields.select(FILE_ID, LINE_NO, *TYPED_FIELDS, REASON, LINE), inbox)
+    return Delivery(records, (FILE_ID, LINE_NO), TYPED_FIELDS).store(output)
+
+
+def inferred_file(output: Folder, file_id: int) -> DataFrame:
+    """One file of :func:`load_inferred_folder` as a table with its own column names and types."""
+    columns = output.read(SCHEMAS).where(F.col(FILE_ID) == file_id).orderBy("position").collect()
+    if not columns:
+        raise ValueError(f"no file with a header has the id {file_id}")
+    fields = output.read(TABLE).where(F.col(FILE_ID) == file_id).where(f"{KIND} = '{ROW}'")
+    values = [f"max(if(position = {c.position}, {c.inferred_type}_value, NULL))" for c in columns]
+    rows = fields.groupBy(LINE_NO).agg(*map(F.expr, values)).orderBy(LINE_NO).drop(LINE_NO)
+    return rows.toDF(*(column.column_name for column in columns))
+
+
+def _scan_lines(inbox: Inbox) -> DataFrame:
+    return inbox.scan(inbox.spark.read.format("text").option("lineSep", "\n")).selectExpr(
+        "_metadata.file_size AS file_size",
+        "_metadata.file_block_start AS split_start",
+        f"{inbox.id_sql} AS {FILE_ID}",
+        f"make_valid_utf8({without_line_end('value')}) AS {LINE}",
     )
-    data_lines = lines.mapInArrow(_drop_headers, f"{FILE_ID} bigint, {LINE} string")
-    records = with_expressions(
-        parse_lines(data_lines, schema),
-        {
-            LINE: f"nvl2({REASON}, {LINE}, NULL)",
-            KIND: f"nvl2({REASON}, '{QUARANTINED}', '{ROW}')",
-        },
+
+
+def _as_records(lines: DataFrame, inbox: Inbox) -> DataFrame:
+    unread = inbox.unread().selectExpr(f"id AS {FILE_ID}", f"'unread_file: ' || reason AS {REASON}")
+    return with_expressions(
+        lines.unionByName(unread, allowMissingColumns=True),
+        {LINE: f"nvl2({REASON}, {LINE}, NULL)", KIND: f"nvl2({REASON}, '{QUARANTINED}', '{ROW}')"},
     )
-    return Delivery(records, (FILE_ID,), tuple(schema.names))
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty lines after each file's header.
+
+    A task can tell the header by itself, unless empty lines might fill the file's whole first
+    split. Such rare files have their lines numbered instead.
+    """
+    smallest = _smallest_split(lines.sparkSession)
+    blanks = lines.where(f"file_size > {smallest} AND {LINE} = ''").groupBy(FILE_ID).count()
+    # An empty line takes at most two bytes, and a byte order mark three.
+    doubtful = blanks.where(f"2 * count + 3 >= {smallest}")
+    if doubtful.isEmpty():
+        return _after_leading_header(lines)
+    numbered = _numbered(lines, doubtful).where(f"NOT {IS_HEADER}").select(FILE_ID, LINE)
+    return _after_leading_header(lines).join(doubtful, FILE_ID, "anti").union(numbered)
+
+
+def _after_leading_header(lines: DataFrame) -> DataFrame:
+    filled = lines.where(f"{LINE} != ''").select(*_SPLIT, LINE)
+    return filled.mapInArrow(_drop_headers, f"{FILE_ID} bigint, {LINE} string")
 
 
 def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,3 +122,36 @@ def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         is_header = (seen[1:] != seen[:-1]).any(axis=1) & (splits[:, 1] == 0)
         previous = seen[-1:]
         yield batch.select([FILE_ID, LINE]).filter(~is_header)
+
+
+def _numbered(lines: DataFrame, only_files: DataFrame | None = None) -> DataFrame:
+    """The non-empty lines with their ``line_no`` in the file, and ``is_header``.
+
+    The lines are stored first, since two scans need not cut a file into the same splits.
+    """
+    lines = lines.selectExpr(*_SPLIT, LINE, "monotonically_increasing_id() AS serial")
+    if only_files is not None:
+        lines = lines.join(only_files, FILE_ID, "semi")
+    stored = Folder.for_output(lines.sparkSession, None).write("lines", lines)
+    figures = ("count(*) AS n", "max(serial) AS last", f"min(if({LINE} = '', NULL, serial)) AS top")
+    file = f"PARTITION BY {FILE_ID}"
+    splits = (
+        stored.groupBy(_SPLIT)
+        .agg(*map(F.expr, figures))
+        .selectExpr(*_SPLIT, "top", f"sum(n) OVER ({file} ORDER BY split_start) - last AS shift")
+        .selectExpr(*_SPLIT, "shift", f"min(top + shift) OVER ({file}) AS header_no")
+    )
+    placed = stored.where(f"{LINE} != ''").join(splits, _SPLIT)
+    return placed.selectExpr(
+        *_SPLIT, LINE, f"serial + shift AS {LINE_NO}", f"serial + shift = header_no AS {IS_HEADER}"
+    )
+
+
+def _smallest_split(spark: SparkSession) -> int:
+    """Spark cuts no file into pieces of fewer bytes than this."""
+    sizes = []
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        setting = spark.conf.get(f"spark.sql.files.{name}").lower()
+        number, unit = re.match(r"\s*(\d+)([kmgtp]?)", setting).groups()
+        sizes.append(int(number) * 1024 ** " kmgtp".index(unit))
+    return min(sizes)

@@ -1,34 +1,39 @@
 """Loading archives into the district table as they arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.districts import ATTRIBUTE_SCHEMA
-from tractwise.session import small_frame
-from tractwise.sources.archives import ARCHIVE_ID, load_archives, scan_archives
+from tractwise.sources.archives import ORIGIN, load_archives, scan_archives, unread_archives
 from tractwise.sources.delivery import KIND, TABLE, Delivery
+from tractwise.sources.inbox import Inbox
 from tractwise.sources.storage import Folder
 from tractwise.streaming.feeds import DEFAULT_PACE, Pace
 
+_UNREAD = "unread_files"
+
 
 def start_archive_ingest(
     spark: SparkSession, archives: str, output: str, pace: Pace = DEFAULT_PACE
 ) -> StreamingQuery:
     """Append the good lines and quarantined input of each new archive, exactly once.
 
-    The file sink commits both in one step per batch, and no state is needed.
+    The file sink commits both in one step per batch, and no state is needed. Files that Spark's
+    sources pass over, such as empty ones, are quarantined whenever the stream is started.
     """
-    folder = Folder(spark, output)
-    records = load_archives(scan_archives(pace.reader(spark), archives), ATTRIBUTE_SCHEMA).records
+    folder, inbox = Folder(spark, output), Inbox(spark, archives, ".tgz")
+    unread = load_archives(unread_archives(inbox), ATTRIBUTE_SCHEMA).records
+    if folder.has(_UNREAD):
+        unread = unread.unionByName(folder.read(_UNREAD)).distinct()
+    folder.write(_UNREAD, unread)
+    records = load_archives(scan_archives(inbox, pace.reader(spark)), ATTRIBUTE_SCHEMA).records
     writer = records.writeStream.format("parquet").partitionBy(KIND)
     return pace.start(writer.option("path", folder.path(TABLE)), folder)
 
 
 def read_ingested(spark: SparkSession, output: str) -> Delivery:
     """Everything that :func:`start_archive_ingest` has committed, which may be nothing yet."""
-    nothing = small_frame(spark, [], f"{ARCHIVE_ID} bigint, content binary")
-    layout = load_archives(nothing, ATTRIBUTE_SCHEMA)
-    stored = spark.read.schema(layout.records.schema).parquet(Folder(spark, output).path(TABLE))
-    return replace(layout, records=stored)
+    folder = Folder(spark, output)
+    unread = folder.read(_UNREAD)
+    stored = spark.read.schema(unread.schema).parquet(folder.path(TABLE))
+    return Delivery(stored.unionByName(unread), ORIGIN, tuple(ATTRIBUTE_SCHEMA.names))
