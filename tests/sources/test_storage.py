@@ -3,8 +3,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.comparing import records
-from tractwise.sources.batch_tables import BatchTables, LatestRowTable
+from tests.comparing import physical_plan, records
+from tractwise.sources.batch_tables import BatchTables, KeyedTable
 from tractwise.sources.storage import Folder, shared_root
 
 
@@ -41,13 +41,31 @@ def test_a_committed_batch_is_never_rewritten(spark, folder):
     assert (tables.batches(), tables.read().count()) == ([9, 10], 2)
 
 
-def test_upserts_keep_the_latest_row_across_compactions_and_replays(frame, folder):
-    table = LatestRowTable(folder, "id", ["t"], compact_every=2)
-    batches = [[(1, 5, "a"), (1, 4, "old")], [(2, 1, "b")], [(1, 3, "late"), (2, 2, "c")], []]
-    for number in (0, 1, 1, 2, 0):
-        table.upsert(frame("id int, t int, s string", batches[number]), number)
-    assert table.snapshots.batches() == [1]
-    assert sorted(records(table.read())) == [(1, 5, "a"), (2, 2, "c")]
-    table.upsert(frame("id int, t int, s string", batches[3]), 3)
-    assert table.snapshots.batches() == [1, 3]
-    assert sorted(records(table.read())) == [(1, 5, "a"), (2, 2, "c")]
+def test_only_a_runs_own_superseded_batches_are_retired(spark, folder):
+    BatchTables(folder).commit(spark.range(1), 0)
+    restarted = BatchTables(folder)
+    for batch in range(1, 6):
+        restarted.commit(spark.range(1), batch)
+    assert restarted.batches() == [0, 3, 4, 5]
+
+
+def test_upserts_survive_replays_and_restarts(frame, folder):
+    def table() -> KeyedTable:
+        return KeyedTable(folder, "id long, s string", "id", keys_per_range=10)
+
+    assert records(table().read()) == []
+    batches = [[(1, "a"), (2, "b"), (-35, "c")], [(2, "d"), (11, "e")], [], [(2, "f")]]
+    for number in (0, 1, 1, 2, 3, 1):
+        table().upsert(frame("id long, s string", batches[number]), number)
+    assert sorted(records(table().read())) == [(-35, "c"), (1, "a"), (2, "f"), (11, "e")]
+    assert "Exchange" not in physical_plan(table().read())
+
+
+@pytest.mark.parametrize("history", [200, 2000])
+def test_an_upsert_rewrites_only_its_range_and_retires_old_copies(spark, folder, history):
+    table = KeyedTable(folder, "id long", "id", keys_per_range=100)
+    table.upsert(spark.range(history), 0)
+    for batch in range(1, 5):
+        table.upsert(spark.range(150, 155), batch)
+    assert (folder.read("4").count(), table.read().count()) == (100, history)
+    assert len(folder.find("*/v*/key_range=1")) == 3

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -76,6 +77,7 @@ def run_with_crash(start: Callable, deliver: Callable[[int], None], folder: Fold
 def test_archives_are_loaded_exactly_once(spark, odd_dir, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    (inbox / "99.tgz").touch()
 
     def deliver(instalment: int) -> None:
         for index, content in list(enumerate(odd_archives()))[instalment::3]:
@@ -87,7 +89,7 @@ def test_archives_are_loaded_exactly_once(spark, odd_dir, tmp_path, folder):
     run_with_crash(start, deliver, folder)
     delivery = archives.read_ingested(spark, folder.root)
     assert_same_rows(records(delivery.rows), archive_rows(odd_dir))
-    assert delivery.quarantine.where("line IS NULL").count() == 6
+    assert delivery.quarantine.where("line IS NULL").count() == 7
 
 
 def test_each_request_is_scored_once(spark, odd_dir, model, feeds, folder):
@@ -99,14 +101,12 @@ def test_each_request_is_scored_once(spark, odd_dir, model, feeds, folder):
     assert_matches_sql(scores, valuation_sql.SCORED_REQUESTS, odd_dir)
 
 
-def test_a_horizon_retires_old_request_ids(spark, model, feeds, folder):
+def test_ids_are_remembered_on_disk_without_a_cutoff(spark, model, feeds, folder):
     feeds.deliver(0)
-    query = scoring.start_scoring(spark, feeds.requests, model, folder.root, Pace(horizon="5 days"))
+    query = scoring.start_scoring(spark, feeds.requests, model, folder.root)
     query.awaitTermination()
-    scores = scoring.read_scores(spark, folder.root)
-    assert scores.count() == pd.read_parquet(feeds.requests).request_id.nunique()
     (state,) = query.lastProgress.stateOperators
-    assert state.numRowsTotal < scores.count() / 2
+    assert state.numRowsTotal == pd.read_parquet(feeds.requests).request_id.nunique()
     assert "rocksdbPutCount" in state.customMetrics
 
 
@@ -133,6 +133,17 @@ def test_the_profile_counts_each_request_once(spark, odd_dir, feeds, folder):
     assert BatchTables(folder.child("profile")).batches() == [0, 1, 2]
 
 
+@pytest.mark.parametrize("files", [0, 1])
+def test_an_empty_feed_has_a_profile_of_every_input(spark, odd_dir, feeds, folder, files):
+    Path(feeds.requests).mkdir()
+    if files:
+        nothing = pq.read_schema(f"{odd_dir}/new_districts.parquet").empty_table()
+        pq.write_table(nothing, f"{feeds.requests}/0.parquet")
+    drift.start_input_profile(spark, feeds.requests, folder.root).awaitTermination()
+    expected = [(name, 0, 0, None, None, None, None) for name in INPUTS]
+    assert_same_rows(records(drift.read_input_profile(spark, folder.root)), expected)
+
+
 def test_late_requests_correct_their_own_day(spark, odd_dir, feeds, folder):
     def start():
         return drift.start_band_audit(spark, feeds.requests, odd_dir, folder.root, ONE_FILE)
@@ -161,3 +172,27 @@ def test_every_pair_counts_once_whichever_side_comes_first(spark, odd_dir, model
         for day, p in pairs.groupby(pairs.requested_at.dt.tz_convert("UTC").dt.date)
     ]
     assert_same_rows(records(accuracy.read_daily_errors(spark, folder.root)), expected)
+
+
+def test_a_batch_reads_no_more_when_history_grows_tenfold(spark, model, feeds, folder, monkeypatch):
+    feeds.deliver(0)
+    sizes, sum_new_pairs = [], accuracy._sum_new_pairs
+
+    def measured(entries):
+        sizes.append(entries.count())
+        return sum_new_pairs(entries)
+
+    monkeypatch.setattr(accuracy, "_sum_new_pairs", measured)
+    for copies in ([], range(1, 10), [10]):
+        for path in (feeds.requests, feeds.reports):
+            for copy in copies:
+                table = pq.read_table(f"{path}/0.parquet")
+                for name in {"row_id", "request_id", "report_id"} & set(table.column_names):
+                    shifted = pc.add(table[name], copy * 10**6)
+                    table = table.drop_columns(name).append_column(name, shifted)
+                pq.write_table(table, f"{path}/{copy}.parquet")
+        inputs = feeds.requests, feeds.reports, model
+        accuracy.start_error_tracking(spark, *inputs, folder.root).awaitTermination()
+    first, history, last = sizes
+    assert history > 8 * first
+    assert last == pytest.approx(first, rel=0.1)

@@ -77,15 +77,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_arguments(command: argparse.ArgumentParser, signature: inspect.Signature) -> None:
     for name, parameter in signature.parameters.items():
-        convert = _ARGUMENT_TYPES.get(parameter.annotation)
+        convert, flag = _ARGUMENT_TYPES.get(parameter.annotation), "--" + name.replace("_", "-")
         if convert and parameter.default is parameter.empty:
             command.add_argument(name, type=convert)
         elif convert:
-            flag = "--" + name.replace("_", "-")
             command.add_argument(flag, type=convert, default=parameter.default)
+        elif parameter.annotation == Sequence[int]:
+            command.add_argument(flag, type=int, nargs="+", default=parameter.default)
     if "pace" in signature.parameters:
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         command.add_argument("--interval", help="keep running, a batch this often: '1 minute'")
-        command.add_argument("--horizon", help="forget request ids after this long: '30 days'")
     else:
         command.add_argument("--save-to", help="write the result to this new Parquet folder")

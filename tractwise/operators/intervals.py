@@ -1,73 +1,106 @@
-"""Totals over the matches of a time-range join, without forming the matches."""
+"""Totals over the matches of a time-range join, without forming the matches.
 
+An anchor matches its key's events from that instant to ``within`` later, both ends included. Time
+is cut into periods of that length, so the range is the rest of the anchor's own period plus the
+start of the next, and both are running sums. A period is cut into slices. Matches near either end
+of a range are summed instant by instant in a slice's cell, and all others slice by slice in the
+period's cell. Each match lies in exactly one cell, so a cell can be summed or updated on its own.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.sql import quote
+from tractwise.functions.sql import array, quote
 from tractwise.functions.temporal import microseconds, period_number, period_offset
 
-# A period's running sums are computed in this many slices, which may run in different tasks.
-SLICES = 1024
+# The slices of a week are ten minutes long, so none of them spans midnight.
+SLICES = 1008
+
+CELL = ("cell_key", "cell_period", "cell_slice")
+
+# An anchor reaches nowhere. An event counts for the anchors up to its position, or from it on.
+ANCHOR, _UP_TO, _FROM = 0, -1, 1
+_WHOLE_PERIOD = -1
 
 
 def sum_following(
     anchors: DataFrame, events: DataFrame, key: str, time: str, within: timedelta
 ) -> DataFrame:
-    """Beside each anchor, the sums over its key's events from that instant to ``within`` later.
-
-    Both ends are included. All columns other than ``key`` and ``time`` are numeric measures, with
-    different names on the two sides. Anchors at the same key and instant become one row and their
-    measures are summed too. A sum over no events is 0. Rows without a key or time are left out.
+    """Beside each anchor, the sums over the events that it matches.
 
-    Time is cut into periods of length ``within``, so an anchor's range is the rest of its own
-    period plus the start of the next, and both are running sums. The work is linear in the rows
-    where a join would be quadratic, and a window holds no more of a key than its distinct instants
-    in one slice of two periods.
+    All columns other than ``key`` and ``time`` are numeric measures, with different names on the
+    two sides. Anchors at the same key and instant become one row and their measures are summed too.
+    A sum over no events is 0. Rows without a key or time are left out. The work is linear in the
+    rows where a join would be quadratic.
     """
-    own, summed = _measures(anchors, key, time), _measures(events, key, time)
-    rest, start = ([f"_{part}{i}" for i in range(len(summed))] for part in ("rest", "start"))
-    counted = ["_anchors", *rest, *start]
-
-    def placed(rows: DataFrame, periods_back: int, values: dict[str, str]) -> DataFrame:
-        return rows.where(f"{quote(key)} IS NOT NULL AND {quote(time)} IS NOT NULL").selectExpr(
-            f"{quote(key)} AS _key",
-            f"{period_number(quote(time), within)} - {periods_back} AS _period",
-            f"{period_offset(quote(time), within)} AS _offset",
-            *(f"{values.get(column, 0)} AS {column}" for column in [*counted, *own]),
-        )
+    own, summed = ([x for x in rows.columns if x not in (key, time)] for rows in (anchors, events))
+    both = anchors.selectExpr("*", "true AS _is_anchor").unionByName(events, True)
+    entries = place_in_cells(both, key, time, "_is_anchor", within)
+    sums = sum_in_cells(entries, own, summed, within)
 
-    # An event counts toward the rest of its own period and toward the period before it.
-    timeline = (
-        placed(anchors, 0, {"_anchors": "1", **{measure: measure for measure in own}})
-        .union(placed(events, 0, dict(zip(rest, summed, strict=True))))
-        .union(placed(events, 1, dict(zip(start, summed, strict=True))))
-        .selectExpr("*", f"_offset * {SLICES} div {microseconds(within)} AS _slice")
+    near = sums.where(f"cell_slice != {_WHOLE_PERIOD}")
+    far = sums.where(f"cell_slice = {_WHOLE_PERIOD}").selectExpr(
+        *CELL[:2], "position AS cell_slice", f"struct({', '.join(map(quote, summed))}) AS _far"
+    )
+    return near.join(far, list(CELL)).selectExpr(
+        f"cell_key AS {quote(key)}",
+        f"anchor_time AS {quote(time)}",
+        *map(quote, own),
+        *(f"{name} + _far.{name} AS {name}" for name in map(quote, summed)),
     )
 
-    def running_sums(keys: list[str], kept: list[str], last: str, prefix: str) -> DataFrame:
-        """Sum by ``keys``, then run along the last of them as far as the row ``last``."""
-        window = f"PARTITION BY {', '.join(keys[:-1])} ORDER BY {keys[-1]}"
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"
-        totals = (
-            f"nvl(sum({rest[i]}) OVER ({window} DESC {frame}), 0)"
-            f" + nvl(sum({start[i]}) OVER ({window} {frame}), 0) AS {prefix}{i}"
-            for i in range(len(summed))
-        )
-        sums = timeline.groupBy(*keys).agg(*(F.expr(f"sum({x}) AS {x}") for x in [*counted, *kept]))
-        return sums.selectExpr(*keys, *kept, "_anchors", *totals).where("_anchors > 0")
-
-    slice_keys = ["_key", "_period", "_slice"]
-    own_slice = running_sums([*slice_keys, "_offset"], own, "CURRENT ROW", "_near")
-    other_slices = running_sums(slice_keys, [], "1 PRECEDING", "_far")
-    return own_slice.join(other_slices, slice_keys).selectExpr(
-        f"_key AS {quote(key)}",
-        f"timestamp_micros(_period * {microseconds(within)} + _offset) AS {quote(time)}",
-        *own,
-        *(f"_near{i} + _far{i} AS {measure}" for i, measure in enumerate(summed)),
+
+def place_in_cells(
+    rows: DataFrame, key: str, time: str, is_anchor: str, within: timedelta
+) -> DataFrame:
+    """Repeat each row for every ``CELL`` it takes part in, with its ``reach`` and ``position``."""
+
+    def entries(periods_back: int, reach: int) -> list[str]:
+        period = f"_period - {periods_back}"
+        places = (("_slice", "_offset"), (_WHOLE_PERIOD, f"_slice + {reach}"))
+        return [
+            f"struct({period} AS cell_period, int({cell}) AS cell_slice,"
+            f" {reach} AS reach, {position} AS position)"
+            for cell, position in places
+        ]
+
+    timed = rows.where(f"{quote(key)} IS NOT NULL AND {quote(time)} IS NOT NULL").selectExpr(
+        "*",
+        f"{quote(key)} AS cell_key",
+        f"{period_number(quote(time), within)} AS _period",
+        f"{period_offset(quote(time), within)} AS _offset",
+        f"_offset * {SLICES} div {microseconds(within)} AS _slice",
     )
+    as_anchor, as_event = array(entries(0, ANCHOR)), array(entries(0, _UP_TO) + entries(1, _FROM))
+    placed = timed.selectExpr("*", f"inline(if({is_anchor}, {as_anchor}, {as_event}))")
+    return placed.drop("_period", "_offset", "_slice")
+
 
+def sum_in_cells(
+    entries: DataFrame, own: Sequence[str], summed: Sequence[str], within: timedelta
+) -> DataFrame:
+    """Per cell and position with anchors: their ``own`` sums, and the ``summed`` ones they match.
+
+    ``anchor_time`` is the anchors' instant, or in a period's cell the start of their slice.
+    """
+    own, summed = list(map(quote, own)), list(map(quote, summed))
+    totals = [f"count_if(reach = {ANCHOR}) AS _anchors"]
+    totals += [f"sum(if(reach = {ANCHOR}, {name}, 0)) AS {name}" for name in own]
+    window, running = f"PARTITION BY {', '.join(CELL)} ORDER BY position", []
+    for i, name in enumerate(summed):
+        totals.append(f"sum(if(reach = {_UP_TO}, {name}, 0)) AS _up_to{i}")
+        totals.append(f"sum(if(reach = {_FROM}, {name}, 0)) AS _from{i}")
+        running.append(
+            f"nvl(sum(_up_to{i}) OVER ({window} DESC), 0)"
+            f" + nvl(sum(_from{i}) OVER ({window}), 0) AS {name}"
+        )
 
-def _measures(rows: DataFrame, key: str, time: str) -> list[str]:
-    return [quote(name) for name in rows.columns if name not in (key, time)]
+    slice_start = f"(position * {microseconds(within)} + {SLICES - 1}) div {SLICES}"
+    offset = f"if(cell_slice = {_WHOLE_PERIOD}, {slice_start}, position)"
+    time = f"timestamp_micros(cell_period * {microseconds(within)} + {offset}) AS anchor_time"
+    positions = entries.groupBy(*CELL, "position").agg(*map(F.expr, totals))
+    sums = positions.selectExpr(*CELL, "position", time, "_anchors", *own, *running)
+    return sums.where("_anchors > 0").drop("_anchors")

@@ -1,12 +1,23 @@
-"""Tables that a stream updates batch by batch, where replaying a batch changes nothing."""
+"""Tables that a stream updates batch by batch, where replaying a batch changes nothing.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+Each object removes the superseded files that it wrote itself, a few batches later, so that readers
+can finish. What an earlier run wrote is left alone.
+"""
+
+import re
+from collections import defaultdict
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tractwise.operators.keyed import latest_per_key
-from tractwise.sources.storage import Folder
+from tractwise.functions.sql import quote
+from tractwise.session import small_frame
+from tractwise.sources.storage import Folder, hadoop_path
+
+KEPT_VERSIONS = 3
+
+_RANGE = "key_range"
 
 
 @dataclass(frozen=True)
@@ -14,62 +25,82 @@ class BatchTables:
     """One table per batch number, each of which appears whole or not at all."""
 
     folder: Folder
+    _own: list[str] = field(default_factory=list, init=False)
 
     def batches(self) -> list[int]:
         """The committed batch numbers, ascending."""
         return sorted(map(int, self.folder.names()))
 
-    def read(self, *batches: int) -> DataFrame:
-        """The rows of the given batches together; by default those of the newest."""
-        chosen = batches or self.batches()[-1:]
-        if not chosen:
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The table of a batch; by default that of the newest."""
+        if batch is None and (batch := max(self.batches(), default=None)) is None:
             raise FileNotFoundError(f"{self.folder.root} has no committed batch")
-        return self.folder.spark.read.parquet(*(self.folder.current(str(b)) for b in chosen))
+        return self.folder.read(str(batch))
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         """Store the table of a batch, unless that is committed already."""
         if not self.folder.has(str(batch)):
             self.folder.write(str(batch), rows)
+            _supersede(self.folder, self._own, self.folder.current(str(batch)))
 
 
 @dataclass(frozen=True)
-class LatestRowTable:
-    """One row per key, where the row that is highest in the ``order`` columns wins.
+class KeyedTable:
+    """One row per integer key, partitioned into ranges of ``keys_per_range`` consecutive keys.
 
-    An upsert stores only its own rows, so its cost follows the batch and not the table. Readers
-    merge the newest snapshot with the changes after it, and every ``compact_every`` batches that
-    merge becomes the next snapshot.
+    An upsert reads and rewrites only the ranges that it touches. A reader just scans the newest
+    files of each range.
     """
 
     folder: Folder
+    schema: str
     key: str
-    order: Sequence[str]
-    compact_every: int = 16
-
-    @property
-    def snapshots(self) -> BatchTables:
-        return BatchTables(self.folder.child("snapshots"))
-
-    @property
-    def changes(self) -> BatchTables:
-        return BatchTables(self.folder.child("changes"))
+    keys_per_range: int
+    _own: dict[int, list[str]] = field(default_factory=lambda: defaultdict(list), init=False)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Merge in a batch. Batch numbers must rise; repeating one changes nothing."""
-        self.changes.commit(latest_per_key(rows, self.key, self.order), batch)
-        pending = self._pending_changes()
-        if len(pending) >= self.compact_every:
-            self.snapshots.commit(self.read(), pending[-1])
+        """Add or replace rows with distinct keys. Repeating a batch number changes nothing."""
+        if batch <= max((stored for stored, _ in self._newest.values()), default=-1):
+            return
+        key_range = f"{quote(self.key)} div {self.keys_per_range} AS {_RANGE}"
+        touched = [number for (number,) in rows.selectExpr(key_range).distinct().collect()]
+        if not touched:
+            return
+        stored = self._scan([self._newest[each][1] for each in touched if each in self._newest])
+        merged = stored.join(rows, self.key, "anti").unionByName(rows).selectExpr("*", key_range)
+        self.folder.write(str(batch), merged.repartition(_RANGE), _RANGE)
+        version = self.folder.current(str(batch))
+        for number in touched:
+            path = f"{version}/{_RANGE}={number}"
+            self._newest[number] = batch, path
+            _supersede(self.folder, self._own[number], path)
 
     def read(self) -> DataFrame:
-        pending = self._pending_changes()
-        if not pending:
-            return self.snapshots.read()
-        rows = self.changes.read(*pending)
-        if self.snapshots.batches():
-            rows = self.snapshots.read().unionByName(rows)
-        return latest_per_key(rows, self.key, self.order)
-
-    def _pending_changes(self) -> list[int]:
-        compacted = max(self.snapshots.batches(), default=-1)
-        return [batch for batch in self.changes.batches() if batch > compacted]
+        return self._scan([path for _, path in self._list_ranges().values()])
+
+    @cached_property
+    def _newest(self) -> dict[int, tuple[int, str]]:
+        return self._list_ranges()
+
+    def _list_ranges(self) -> dict[int, tuple[int, str]]:
+        """The newest committed batch that wrote each range, and where."""
+        committed, newest = self.folder.complete_versions(), {}
+        for path in self.folder.find(f"*/v*/{_RANGE}=*"):
+            version, batch, number = re.fullmatch(r"(.*/(\d+)/v\d+)/\w+=(-?\d+)", path).groups()
+            if version in committed:
+                newest[int(number)] = max(newest.get(int(number), ()), (int(batch), path))
+        return newest
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        spark = self.folder.spark
+        if not paths:
+            return small_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+
+def _supersede(folder: Folder, own: list[str], written: str) -> None:
+    """Note a folder that was just written, and remove those before it that are no longer kept."""
+    own.append(written)
+    while len(own) > KEPT_VERSIONS:
+        file_system, path = hadoop_path(folder.spark, own.pop(0))
+        file_system.delete(path, True)

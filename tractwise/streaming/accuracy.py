@@ -1,37 +1,45 @@
 """Tracking a model's daily error against true values that are reported after the request.
 
 A request pairs with every report on its district from that instant to a week later. Either side
-may arrive first and any amount late, so a stream-stream join would hold both feeds in its state
-for ever, and would emit a busy district's pairs one by one. Instead each batch is added to a
-history table, and only sums over the pairs that it completes are added to the daily totals. The
-history is partitioned by week, and a batch reads only the weeks that its own events can reach.
+may arrive first and any amount late. A stream-stream join would emit a busy district's pairs one by
+one. Instead, Spark's state keeps partial sums in the cells of :mod:`tractwise.operators.intervals`,
+by district and time. A batch reads and updates only the cells that its own events fall in, and the
+sums over the pairs that it completes there are added to the daily totals.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.districts import KEY
-from tractwise.functions.temporal import period_number, utc_date
+from tractwise.functions.temporal import utc_date
 from tractwise.ml.slots import PREDICTION
 from tractwise.operators.columns import LABEL
-from tractwise.operators.intervals import sum_following
-from tractwise.operators.keyed import fetch_rows
+from tractwise.operators.intervals import CELL, place_in_cells, sum_in_cells
 from tractwise.plans.inputs import REPORT_ID, REPORTED_AT, REQUEST_ID, REQUESTED_AT
 from tractwise.plans.valuation import usable_reports
-from tractwise.session import cached
 from tractwise.sources.batch_tables import BatchTables
 from tractwise.sources.storage import Folder
 from tractwise.streaming.drift import REQUEST_DAY
-from tractwise.streaming.feeds import DEFAULT_PACE, Pace, each_batch, report_stream, request_stream
+from tractwise.streaming.feeds import (
+    BATCH_TIME,
+    DEFAULT_PACE,
+    Pace,
+    each_batch,
+    once_each,
+    report_stream,
+    request_stream,
+)
 from tractwise.streaming.scoring import valued_requests
 
 MATCH_WITHIN = timedelta(hours=168)
 
-_HISTORY = "history"
+_PLACE = [*CELL, "reach", "position"]
+_SUMS = ("n", "total", "squares")
 _TOTALS = ("n_pairs", "label_sum", "prediction_sum", "squared_error")
 
 
@@ -55,13 +63,22 @@ def start_error_tracking(
     observed = usable_reports(report_stream(spark, reports, pace)).selectExpr(
         "false", REPORT_ID, KEY, REPORTED_AT, LABEL
     )
-    events = asked.union(observed).selectExpr("*", f"{period_number('time', MATCH_WITHIN)} AS week")
-    return pace.start(each_batch(events, ErrorLedger(folder).add), folder)
+    events = once_each(asked.union(observed), "is_request", "message")
+    totals = _daily_totals(folder)
+
+    def account(entries: DataFrame, batch: int) -> None:
+        sums = _sum_new_pairs(entries)
+        if batch:
+            sums = sums.unionByName(totals.read(batch - 1))
+        daily = sums.groupBy(REQUEST_DAY).agg(*(F.expr(f"sum({x}) AS {x}") for x in _TOTALS))
+        totals.commit(daily, batch)
+
+    return pace.start(each_batch(_touched_cells(events), account, "update"), folder)
 
 
 def read_daily_errors(spark: SparkSession, output: str) -> DataFrame:
     """The newest daily errors kept by :func:`start_error_tracking`."""
-    totals = ErrorLedger(Folder(spark, output)).totals.read()
+    totals = _daily_totals(Folder(spark, output)).read()
     return totals.selectExpr(
         REQUEST_DAY,
         "n_pairs",
@@ -71,73 +88,50 @@ def read_daily_errors(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class ErrorLedger:
-    """The events of every batch, and the daily totals after every batch."""
-
-    folder: Folder
-
-    @property
-    def totals(self) -> BatchTables:
-        return BatchTables(self.folder.child("daily_errors"))
-
-    def add(self, events: DataFrame, batch: int) -> None:
-        """Account for a batch.
-
-        A message is new in the first batch that delivered it. Later deliveries, and the copies
-        that a replay of this batch adds to the history, therefore change nothing.
-        """
-        arrived = events.selectExpr("*", f"{batch}L AS batch")
-        arrived.write.parquet(self.folder.path(_HISTORY), mode="append", partitionBy="week")
-        firsts = [f"min_by({name}, batch) AS {name}" for name in (KEY, "time", "value")]
-        messages = self._history_near(arrived).groupBy("is_request", "message")
-        timeline = messages.agg(*map(F.expr, [*firsts, f"min(batch) = {batch} AS is_new"]))
-        with cached(timeline):
-            sums = _sum_new_pairs(timeline)
-            if batch:
-                sums = sums.unionByName(self.totals.read(batch - 1))
-            daily = sums.groupBy(REQUEST_DAY).agg(*(F.expr(f"sum({x}) AS {x}") for x in _TOTALS))
-            self.totals.commit(daily, batch)
-
-    def _history_near(self, arrived: DataFrame) -> DataFrame:
-        """The stored events of the arrived districts, in their weeks and the adjacent ones.
-
-        Nothing downstream reuses the join's partitioning, so Spark can split a busy district.
-        """
-        own = [week for (week,) in arrived.select("week").distinct().collect()]
-        weeks = {week + step for week in own for step in (-1, 0, 1)}
-        paths = [path for week in weeks for path in self.folder.find(f"{_HISTORY}/week={week}")]
-        if not paths:
-            return arrived
-        stored = self.folder.spark.read.schema(arrived.drop("week").schema).parquet(*paths)
-        return fetch_rows(stored, arrived, KEY)
-
-
-def _sum_new_pairs(timeline: DataFrame) -> DataFrame:
-    """Sums over the pairs with a new member: a new request with any report, or the reverse."""
-    requests = timeline.where("is_request").selectExpr(
-        f"struct({KEY}, is_new AS for_new) AS pairing",
-        "time",
-        "1L AS requests",
-        "value AS p",
-        "value * value AS pp",
-    )
-    reports = (
-        timeline.where("NOT is_request")
-        .selectExpr("*", "explode(if(is_new, array(true, false), array(true))) AS for_new")
-        .selectExpr(
-            f"struct({KEY}, for_new) AS pairing",
-            "time",
-            "1L AS reports",
-            "value AS y",
-            "value * value AS yy",
-        )
+def _daily_totals(folder: Folder) -> BatchTables:
+    return BatchTables(folder.child("daily_errors"))
+
+
+def _touched_cells(events: DataFrame) -> DataFrame:
+    """A stream of all the entries of the cells that a batch changes; its own are ``is_new``."""
+    placed = place_in_cells(events, KEY, "time", "is_request", MATCH_WITHIN)
+    entries = placed.selectExpr(*_PLACE, "1L AS n", "value AS total", "value * value AS squares")
+    entry = F.struct("reach", "position", *_SUMS, "added")
+    return (
+        entries.mapInArrow(_sum_by_place, entries.schema)
+        .selectExpr("*", f"{BATCH_TIME} AS added")
+        .groupBy(*CELL)
+        .agg(F.collect_list(entry).alias("entries"))
+        .selectExpr(*CELL, "inline(entries)")
+        .selectExpr("*", f"added = {BATCH_TIME} AS is_new")
     )
-    matched = sum_following(requests, reports, "pairing", "time", MATCH_WITHIN)
-    return matched.where("reports > 0").selectExpr(
-        f"{utc_date('time')} AS {REQUEST_DAY}",
-        "requests * reports AS n_pairs",
-        "requests * y AS label_sum",
-        "reports * p AS prediction_sum",
-        "requests * yy - 2 * p * y + reports * pp AS squared_error",
+
+
+def _sum_by_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Summing ahead of the state lets a busy district add a few entries, not one per event."""
+    for batch in batches:
+        places = pa.Table.from_batches([batch]).group_by(_PLACE, use_threads=False)
+        summed = places.aggregate([(name, "sum") for name in _SUMS])
+        yield from summed.rename_columns(batch.schema.names).to_batches()
+
+
+def _sum_new_pairs(entries: DataFrame) -> DataFrame:
+    """Sums over the pairs with a new member: a new request with any report, or the reverse."""
+    parts = {"new_asked": "is_new", "old_asked": "NOT is_new", "told": "true", "new_told": "is_new"}
+    measures = {f"{part}_{x}": f"if({rule}, {x}, 0)" for part, rule in parts.items() for x in _SUMS}
+    split = entries.selectExpr(*_PLACE, *(f"{sql} AS {name}" for name, sql in measures.items()))
+    asked = [name for name in measures if "asked" in name]
+    told = [name for name in measures if "told" in name]
+
+    def product(x: str, y: str) -> str:
+        return f"(new_asked_{x} * told_{y} + old_asked_{x} * new_told_{y})"
+
+    squares = f"{product('n', 'squares')} + {product('squares', 'n')}"
+    pairs = sum_in_cells(split, asked, told, MATCH_WITHIN).selectExpr(
+        f"{utc_date('anchor_time')} AS {REQUEST_DAY}",
+        f"{product('n', 'n')} AS n_pairs",
+        f"{product('n', 'total')} AS label_sum",
+        f"{product('total', 'n')} AS prediction_sum",
+        f"{squares} - 2 * {product('total', 'total')} AS squared_error",
     )
+    return pairs.where("n_pairs > 0")

@@ -13,19 +13,23 @@ from tractwise.functions.temporal import utc_date
 from tractwise.operators.columns import null_non_finite
 from tractwise.operators.profile import value_shares
 from tractwise.plans.inputs import REQUEST_ID, REQUESTED_AT, read_districts
+from tractwise.session import small_frame
 from tractwise.sources.batch_tables import BatchTables
 from tractwise.sources.storage import Folder
-from tractwise.streaming.feeds import DEFAULT_PACE, Pace, each_batch, request_stream
+from tractwise.streaming.feeds import DEFAULT_PACE, Pace, each_batch, once_each, request_stream
 
 REQUEST_DAY = "request_day"
 
+_PROFILE_SCHEMA = """column_name string, n_present bigint, n_missing bigint,
+                     mean double, std double, min_value double, max_value double"""
+
 
 def start_input_profile(
     spark: SparkSession, requests: str, output: str, pace: Pace = DEFAULT_PACE
 ) -> StreamingQuery:
     """Keep running counts, mean, deviation and range of each input."""
     folder = Folder(spark, output)
-    inputs = request_stream(spark, requests, pace).selectExpr(REQUEST_ID, REQUESTED_AT, *INPUTS)
+    inputs = request_stream(spark, requests, pace).selectExpr(REQUEST_ID, *INPUTS)
     figures = (
         "count(value) AS n_present",
         "count_if(value IS NULL) AS n_missing",
@@ -35,18 +39,26 @@ def start_input_profile(
         "max(value) AS max_value",
     )
     profile = (
-        null_non_finite(pace.once_each(inputs))
+        null_non_finite(once_each(inputs, REQUEST_ID))
         .unpivot([], list(INPUTS), "column_name", "value")
         .groupBy("column_name")
         .agg(*map(F.expr, figures))
     )
     published = BatchTables(folder.child("profile"))
-    return pace.start(each_batch(profile, published.commit, "complete"), folder)
+
+    def publish(totals: DataFrame, batch: int) -> None:
+        unseen = _empty_profile(totals.sparkSession).join(totals, "column_name", "anti")
+        published.commit(totals.unionByName(unseen), batch)
+
+    return pace.start(each_batch(profile, publish, "complete"), folder)
 
 
 def read_input_profile(spark: SparkSession, output: str) -> DataFrame:
-    """The newest profile published by :func:`start_input_profile`."""
-    return BatchTables(Folder(spark, output).child("profile")).read()
+    """The newest profile published by :func:`start_input_profile`, with a row for every input."""
+    folder = Folder(spark, output)
+    published = BatchTables(folder.child("profile"))
+    waiting = folder.find("checkpoint") and not published.batches()
+    return _empty_profile(spark) if waiting else published.read()
 
 
 def start_band_audit(
@@ -61,17 +73,18 @@ def start_band_audit(
     expected = folder.write("expected", shares.selectExpr(INCOME_BAND, "share AS share_all"))
     incomes = request_stream(spark, requests, pace).select(REQUEST_ID, REQUESTED_AT, INCOME)
     counts = (
-        with_income_band(pace.once_each(incomes))
+        with_income_band(once_each(incomes, REQUEST_ID))
         .groupBy(F.expr(f"{utc_date(REQUESTED_AT)} AS {REQUEST_DAY}"), INCOME_BAND)
         .agg(F.expr("count(*) AS n"))
     )
+    published = BatchTables(folder.child("audit"))
 
     def publish(totals: DataFrame, batch: int) -> None:
         daily = totals.selectExpr("*", f"n / sum(n) OVER (PARTITION BY {REQUEST_DAY}) AS share")
         audit = daily.join(expected, INCOME_BAND, "left").selectExpr(
             *daily.columns, "share_all", "100 * share / share_all - 100 AS error_pct"
         )
-        BatchTables(folder.child("audit")).commit(audit, batch)
+        published.commit(audit, batch)
 
     return pace.start(each_batch(counts, publish, "complete"), folder)
 
@@ -79,3 +92,8 @@ def start_band_audit(
 def read_band_audit(spark: SparkSession, output: str) -> DataFrame:
     """The newest audit published by :func:`start_band_audit`."""
     return BatchTables(Folder(spark, output).child("audit")).read()
+
+
+def _empty_profile(spark: SparkSession) -> DataFrame:
+    rows = [(name, 0, 0, None, None, None, None) for name in INPUTS]
+    return small_frame(spark, rows, _PROFILE_SCHEMA)

@@ -23,7 +23,10 @@ REPORT_SCHEMA = (
     f"{VALUE} double"
 )
 
-# RocksDB keeps the ids of seen requests on disk, and a batch checkpoints only those that it added.
+# In a stream this is the same for all rows of a batch, and so tells them from earlier ones.
+BATCH_TIME = "unix_micros(current_timestamp())"
+
+# RocksDB keeps the state on disk, and a batch reads and checkpoints only the keys that it touches.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,25 +40,14 @@ class Pace:
     """How a stream consumes its folder.
 
     Without an ``interval``, such as ``"1 minute"``, it handles the files that are there and stops.
-
-    Without a ``horizon``, a request counts once after any delay, which takes remembering every id.
-    With one, such as ``"30 days"``, older requests are forgotten, and ignored should they come.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
-    horizon: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
-    def once_each(self, requests: DataFrame) -> DataFrame:
-        """Drop the copies from a stream that has ``request_id`` and ``requested_at``."""
-        requests = requests.mapInArrow(_drop_nearby_copies, requests.schema)
-        if self.horizon:
-            requests = requests.withWatermark(REQUESTED_AT, self.horizon)
-        return requests.dropDuplicates([REQUEST_ID, REQUESTED_AT])
-
     def start(self, writer: DataStreamWriter, folder: Folder) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with session_settings(folder.spark, _STATE_SETTINGS):
@@ -75,6 +67,19 @@ def report_stream(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     return pace.reader(spark).schema(REPORT_SCHEMA).parquet(folder)
 
 
+def once_each(messages: DataFrame, *key: str) -> DataFrame:
+    """Drop the copies from a stream, after any delay. That takes remembering every key."""
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    # Streams drop copies only after a shuffle, which a flood of them would send to one task.
+    return messages.mapInArrow(drop_nearby_copies, messages.schema).dropDuplicates(list(key))
+
+
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> DataStreamWriter:
@@ -85,15 +90,11 @@ def each_batch(
     """
 
     def evaluate_and_handle(batch: DataFrame, number: int) -> None:
+        # Spark 4.1 cannot cache a batch that it knows to be sorted. This keeps every partition as
+        # it is, but forgets the order.
+        batch = batch.coalesce(2**31 - 1)
         with cached(batch):
             batch.count()
             handle(batch, number)
 
     return stream.writeStream.outputMode(mode).foreachBatch(evaluate_and_handle)
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams drop copies only after a shuffle, which a flood of them would send to one task."""
-    for batch in batches:
-        _, firsts = np.unique(batch[REQUEST_ID].to_numpy(), return_index=True)
-        yield batch.take(firsts)

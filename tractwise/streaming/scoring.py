@@ -1,15 +1,31 @@
 """Valuing requests as they arrive, with a saved model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.districts import KEY
 from tractwise.ml.features import OK, STATUS
 from tractwise.ml.preparation import predict_with_status
+from tractwise.ml.slots import PREDICTION
 from tractwise.plans.inputs import REQUEST_ID, REQUESTED_AT
-from tractwise.sources.batch_tables import LatestRowTable
+from tractwise.sources.batch_tables import KeyedTable
 from tractwise.sources.storage import Folder, load_pipeline
-from tractwise.streaming.feeds import DEFAULT_PACE, Pace, request_stream
+from tractwise.streaming.feeds import (
+    BATCH_TIME,
+    DEFAULT_PACE,
+    Pace,
+    each_batch,
+    once_each,
+    request_stream,
+)
+
+# District ids are consecutive numbers with gaps, so a range of them makes a file of some megabytes.
+DISTRICTS_PER_RANGE = 2**20
+
+_VALUATION_SCHEMA = (
+    f"{KEY} bigint, {REQUEST_ID} bigint, {REQUESTED_AT} timestamp, {PREDICTION} double"
+)
 
 
 def valued_requests(requests: DataFrame, model: str) -> DataFrame:
@@ -25,7 +41,7 @@ def start_scoring(
     """Append a status and prediction for each request once, however late or often it comes."""
     folder, feed = Folder(spark, output), request_stream(spark, requests, pace)
     scored = predict_with_status(load_pipeline(spark, model), feed, [REQUEST_ID, KEY, REQUESTED_AT])
-    writer = pace.once_each(scored).writeStream.format("parquet")
+    writer = once_each(scored, REQUEST_ID).writeStream.format("parquet")
     return pace.start(writer.option("path", folder.path("predictions")), folder)
 
 
@@ -39,11 +55,21 @@ def start_current_valuations(
 ) -> StreamingQuery:
     """Keep each district's valuation from its latest valid request.
 
-    The table orders rows by request time, so late and repeated requests need no streaming state.
+    Spark's state holds the latest request of each district. Only those that a batch replaces go on
+    to the table, so a late or repeated request rewrites nothing.
     """
     folder = Folder(spark, output)
     valued = valued_requests(request_stream(spark, requests, pace), model)
-    return pace.start(valued.writeStream.foreachBatch(_valuations(folder).upsert), folder)
+    # The negated batch time lets the first delivery of a request win against its copies.
+    latest = F.max(F.struct(REQUESTED_AT, REQUEST_ID, "seniority", PREDICTION))
+    changed = (
+        valued.selectExpr("*", f"-{BATCH_TIME} AS seniority")
+        .groupBy(KEY)
+        .agg(latest.alias("latest"))
+        .where(f"latest.seniority = -{BATCH_TIME}")
+        .select(KEY, *(f"latest.{name}" for name in (REQUEST_ID, REQUESTED_AT, PREDICTION)))
+    )
+    return pace.start(each_batch(changed, _valuations(folder).upsert, "update"), folder)
 
 
 def read_current_valuations(spark: SparkSession, output: str) -> DataFrame:
@@ -51,5 +77,5 @@ def read_current_valuations(spark: SparkSession, output: str) -> DataFrame:
     return _valuations(Folder(spark, output)).read()
 
 
-def _valuations(folder: Folder) -> LatestRowTable:
-    return LatestRowTable(folder.child("valuations"), KEY, [REQUESTED_AT, REQUEST_ID])
+def _valuations(folder: Folder) -> KeyedTable:
+    return KeyedTable(folder.child("valuations"), _VALUATION_SCHEMA, KEY, DISTRICTS_PER_RANGE)
