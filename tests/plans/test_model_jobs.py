@@ -20,7 +20,7 @@ from tractwise.districts import VALUE
 from tractwise.ml.candidates import grid
 from tractwise.ml.selection import SlotSelection
 from tractwise.ml.slots import assemble_slots
-from tractwise.plans import diagnostics, models, tuning
+from tractwise.plans import diagnostics, models, tuning, valuation
 from tractwise.plans.dataset import Dataset
 
 
@@ -30,15 +30,23 @@ def error_on_test_rows(result) -> tuple[float, float]:
     return rmse(test.label, test.prediction), test.label.std(ddof=0)
 
 
-@pytest.mark.parametrize("job", [models.tree_regression, models.forest_regression, models.svr_rbf])
-def test_flexible_models_beat_the_linear_one(spark, larger_dir, job):
+@pytest.mark.parametrize(
+    ("job", "bound"),
+    [(models.tree_regression, 0.7), (models.forest_regression, 0.55), (models.svr_rbf, 0.65)],
+)
+def test_flexible_models_beat_the_linear_one(spark, larger_dir, job, bound):
     training, test = training_and_test(larger_dir)
     prepare = fit_preparation(training)
     line = fit_least_squares(prepare(training), training[VALUE].to_numpy())(prepare(test))
     result = job(spark, larger_dir)
     error, spread = error_on_test_rows(result)
     assert result.count() == len(training) + len(test)
-    assert 0.2 * spread < error < rmse(test[VALUE], line)
+    assert 0.2 * spread < error < min(bound * spread, rmse(test[VALUE], line))
+
+
+def test_depth_and_bins_reach_the_tree(spark, odd_dir):
+    result = models.tree_regression(spark, odd_dir, max_depth=2, max_bins=4)
+    assert result.select("prediction").distinct().count() == 4
 
 
 def test_income_matters_most(spark, odd_dir):
@@ -73,6 +81,26 @@ def test_three_stages_are_saved_as_one_model(spark, odd_dir, folder):
     assert (len(selection["positions"]), regressor["gamma"]) == (5, 0.2)
 
 
+def test_a_forest_can_end_the_saved_pipeline(spark, odd_dir, folder):
+    result = valuation.prepare_select_forest(spark, odd_dir, folder.root, max_depth=6).toPandas()
+    training, test = training_and_test(odd_dir)
+    parts = dict(list(result.groupby("source")))
+    assert set(parts["train"].id) == set(training.row_id)
+    assert set(parts["test"].id) == set(test.row_id)
+    (positions,) = set(result.positions)
+    assert "7" in positions.split(",")
+    assert result.prediction.between(training[VALUE].min(), training[VALUE].max()).all()
+    error = rmse(parts["test"].label, parts["test"].prediction)
+    assert folder.read("test_error").first().rmse == pytest.approx(error)
+    assert error < 0.6 * test[VALUE].std(ddof=0)
+
+    line = valuation.score_new_districts(spark, odd_dir).where("status = 'ok'").toPandas()
+    both = line.merge(parts["request"], "outer", left_on="request_id", right_on="id")
+    assert np.corrcoef(both.prediction_x, both.prediction_y)[0, 1] > 0.75
+    assert len(both) + folder.read("quarantined_requests").count() == 240
+    assert PipelineModel.load(folder.current("model")).stages[-1].numFeatures == 5
+
+
 def test_linear_support_vector_weights_are_optimal(spark, odd_dir):
     training, _ = training_and_test(odd_dir)
     x, y = fit_preparation(training)(training), training[VALUE].to_numpy()

@@ -4,6 +4,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.brute_force import read_clean, training_and_test
 from tests.comparing import assert_same_rows, records
@@ -11,7 +12,7 @@ from tractwise.districts import CATEGORY, INPUTS
 from tractwise.ml.features import GapFillerModel, StandardizerModel
 from tractwise.plans import exploration, features, models, splitting, tables, valuation
 from tractwise.plans.dataset import Dataset
-from tractwise.plans.inputs import read_districts
+from tractwise.plans.inputs import read_districts, read_release
 
 
 def test_feature_names_are_listed_in_order(spark, odd_dir, folder):
@@ -21,11 +22,12 @@ def test_feature_names_are_listed_in_order(spark, odd_dir, folder):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_sorted_rows_are_in_order_across_files(spark, odd_dir, folder):
-    tables.sort_by_key(spark, odd_dir, folder.root)
+    placed = tables.sort_by_key(spark, odd_dir, folder.root)
     stored = pq.read_table(folder.current("sorted_districts"))
     districts = read_clean(odd_dir, "districts")
     assert stored["row_id"].to_pylist() == sorted(districts.row_id)
-    assert stored.column_names == [*districts.columns, "position"]
+    assert stored.column_names == list(districts.columns)
+    assert sorted(records(placed)) == [(key, i) for i, key in enumerate(sorted(districts.row_id))]
 
 
 def test_keys_without_a_district_are_reported(spark, odd_dir, folder):
@@ -33,11 +35,17 @@ def test_keys_without_a_district_are_reported(spark, odd_dir, folder):
     assert records(folder.read("unmatched_keys")) == [(7777,)]
 
 
-def test_merging_a_release_again_changes_no_district(spark, odd_dir, folder):
+def test_merging_a_release_again_changes_nothing_but_another_release_does(spark, odd_dir, folder):
     first = tables.apply_revisions(spark, odd_dir, folder.root)
     second = tables.apply_revisions(spark, odd_dir, folder.root)
-    assert_same_rows(records(second.drop("outcome")), records(first.drop("outcome")), tolerance=0)
-    assert set(records(second.select("outcome"))) == {("kept",), ("unchanged",)}
+    assert_same_rows(records(second), records(first), tolerance=0)
+    assert folder.current("districts").endswith("v0")
+
+    moved = read_release(spark, odd_dir).where("row_id = 5000").withColumn("town_id", F.lit(2**40))
+    moved.write.parquet(folder.path("later/revised_districts.parquet"))
+    third = tables.apply_revisions(spark, folder.path("later"), folder.root)
+    outcomes = dict(records(third.groupBy("outcome").count()))
+    assert outcomes == {"updated": 1, "kept": first.count() - 1}
 
 
 def test_a_rerun_of_the_split_replaces_both_tables(spark, odd_dir, folder):

@@ -49,6 +49,40 @@ def with_group_position(rows: DataFrame, group: str, order: Sequence[str | Colum
     )
 
 
+def with_running_totals(
+    rows: DataFrame, group: str, order: Sequence[str | Column], columns: Sequence[str]
+) -> DataFrame:
+    """For each column, add its sum ``<name>_so_far`` up to each row and its ``<name>_total``.
+
+    Sums stay within a non-null group. As above, no window holds more than one partition's rows.
+    """
+    ordered = _sorted_with_serials(rows, [quote(group), *order])
+    keys = ["_part", quote(group)]
+    whole, own_run = Window.partitionBy(quote(group)), Window.partitionBy(*keys).orderBy("_serial")
+    offsets, totals, running = {}, {}, {}
+    for number, name in enumerate(columns):
+        total = F.sum(quote(name))
+        offsets[f"_before{number}"] = total.over(whole.orderBy("_part")) - F.col(quote(name))
+        totals[f"{name}_total"] = total.over(whole)
+        running[f"{name}_so_far"] = F.col(f"_before{number}") + total.over(own_run)
+    runs = ordered.groupBy(*keys).agg(*(F.sum(quote(name)).alias(name) for name in columns))
+    placed = ordered.join(runs.withColumns(offsets | totals).drop(*columns), ["_part", group])
+    return placed.withColumns(running).drop("_part", "_serial", *offsets)
+
+
+def with_stored_position(stored: DataFrame, key: str) -> DataFrame:
+    """Add ``position`` to a Parquet table that was written in the order of a unique ``key``.
+
+    Files number their own rows, so this takes one count per file and no further sort.
+    """
+    numbered = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    figures = (f"min({quote(key)}) AS _first", "count(*) AS _n")
+    files = numbered.groupBy("_file").agg(*map(F.expr, figures))
+    offsets = files.selectExpr("_file", "sum(_n) OVER (ORDER BY _first) - _n AS _before")
+    position = f"_before + _row AS {POSITION}"
+    return numbered.join(offsets, "_file").selectExpr(*map(quote, stored.columns), position)
+
+
 def slice_rows(rows: DataFrame, order: Sequence[str], start: int, stop: int) -> DataFrame:
     """The rows at positions ``start`` up to but not including ``stop``, position first."""
     if not 0 <= start <= stop:

@@ -1,28 +1,34 @@
 """The split, screened and prepared districts from which every model job starts."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.districts import CATEGORY, INCOME_BAND, INPUTS, KEY, RATIOS, VALUE
 from tractwise.functions.numeric import finite
-from tractwise.ml.features import OK
+from tractwise.ml.features import OK, STATUS
 from tractwise.ml.passes import FOLD
 from tractwise.ml.preparation import Preparation, PreparationModel
+from tractwise.ml.slots import slot_names
+from tractwise.ml.stage import settings_of
+from tractwise.ml.trees import ROWS_FOR_ONE_TASK_IN_SEARCHES, tree_input
+from tractwise.operators.checksums import checksum
 from tractwise.operators.columns import LABEL, with_expressions
 from tractwise.operators.splits import IS_TEST, with_folds
 from tractwise.plans.inputs import read_districts
 from tractwise.plans.splitting import split_by_income
-from tractwise.session import spread
+from tractwise.session import cached, spread
 
 NO_LABEL = "no_label"
 
 
-def district_preparation() -> Preparation:
+def district_preparation(categorical: Sequence[str] = (CATEGORY,)) -> Preparation:
     """Median fill, the three ratios, scaling and one indicator per category."""
-    return Preparation(inputs=INPUTS, category=CATEGORY, ratios=RATIOS)
+    return Preparation(inputs=INPUTS, categorical=categorical, ratios=RATIOS)
 
 
 @dataclass
@@ -37,6 +43,7 @@ class Dataset:
     """
 
     split: DataFrame
+    categorical: Sequence[str] = (CATEGORY,)
 
     @classmethod
     def of_split(cls, split: DataFrame) -> "Dataset":
@@ -64,21 +71,22 @@ class Dataset:
 
     @cached_property
     def raw_training(self) -> DataFrame:
-        return self.split.where(f"{LABEL} IS NOT NULL AND {CATEGORY} IS NOT NULL AND NOT {IS_TEST}")
+        present = (f"{name} IS NOT NULL" for name in (LABEL, *self.categorical))
+        return self.split.where(" AND ".join([*present, f"NOT {IS_TEST}"]))
 
     @cached_property
     def preparation(self) -> PreparationModel:
-        return district_preparation().fit(self.raw_training)
+        return district_preparation(self.categorical).fit(self.raw_training)
 
     @cached_property
     def raw(self) -> DataFrame:
         """The kept rows, training and test, before preparation."""
-        return self.split.where(f"{self._verdict} = '{OK}'")
+        return self._screened.where(f"reason = '{OK}'").drop("reason")
 
     @property
     def rejected(self) -> DataFrame:
         """The other rows, with the ``reason``."""
-        return self.split.selectExpr("*", f"{self._verdict} AS reason").where(f"reason != '{OK}'")
+        return self._screened.where(f"reason != '{OK}'")
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -92,9 +100,14 @@ class Dataset:
     def test(self) -> DataFrame:
         return self.prepared.where(IS_TEST)
 
-    @property
+    @cached_property
     def slot_names(self) -> list[str]:
-        return list(self.preparation.slot_sql)
+        return slot_names(self.training)
+
+    def identity(self, folds: int) -> list:
+        """What the prepared folds are made from: each raw cell that is used, and the settings."""
+        used = self.raw_training.select(KEY, LABEL, *INPUTS, *self.categorical)
+        return [checksum(used), folds, settings_of(district_preparation(self.categorical))]
 
     def raw_folds(self, folds: int) -> DataFrame:
         """The raw training rows with a ``fold`` column."""
@@ -104,10 +117,37 @@ class Dataset:
         """The prepared training rows with a ``fold`` column."""
         return self.preparation.transform(self.raw_folds(folds))
 
+    @contextmanager
+    def caching_only(self, derived: DataFrame) -> Iterator[DataFrame]:
+        """Cache rows made from the raw ones in their place, so that only one copy is held."""
+        was_cached = self.split.is_cached
+        with cached(derived):
+            derived.count()
+            self.split.unpersist()
+            try:
+                yield derived
+            finally:
+                if was_cached:
+                    self.split.persist()
+
+    @contextmanager
+    def tree_folds(self, folds: int) -> Iterator[DataFrame]:
+        """The folded training rows, laid out for many tree fits at once."""
+        with tree_input(self.folds(folds), KEY, ROWS_FOR_ONE_TASK_IN_SEARCHES) as rows:
+            with self.caching_only(rows):
+                yield rows
+
+    def fit_trees(self, estimator: Estimator, *before: Transformer) -> Model:
+        """Fit an MLlib estimator on the training rows, after any further stages."""
+        training = PipelineModel(list(before)).transform(self.training)
+        with tree_input(training, KEY) as rows, self.caching_only(rows):
+            return estimator.fit(rows)
+
     def pipeline(self, *stages: Transformer) -> PipelineModel:
         """One model for raw rows: the fitted preparation, then ``stages``."""
         return PipelineModel([self.preparation, *stages])
 
-    @property
-    def _verdict(self) -> str:
-        return f"if({LABEL} IS NULL, '{NO_LABEL}', {self.preparation.encoder.status_sql})"
+    @cached_property
+    def _screened(self) -> DataFrame:
+        reason = f"if({LABEL} IS NULL, '{NO_LABEL}', {STATUS}) AS reason"
+        return self.preparation.with_status(self.split).selectExpr("*", reason).drop(STATUS)

@@ -143,11 +143,11 @@ def preparation_state(spark: SparkSession, data_dir: str, output: str | None = N
         fitted = dataset.preparation
     loaded = PreparationModel.load(Folder.for_output(spark, output).save("preparation", fitted))
     state = [
-        (slot, name, *(loaded[figures].get(name) for figures in ("fills", "means", "scales")))
-        for slot, name in enumerate(loaded.slot_sql)
+        (slot, *(loaded[figures].get(name) for figures in ("fills", "means", "scales")))
+        for slot, name in enumerate(loaded.numeric_names)
     ]
-    schema = "slot int, feature string, fill_value double, mean double, scale double"
-    return small_frame(spark, state, schema)
+    learned = small_frame(spark, state, "slot int, fill_value double, mean double, scale double")
+    return loaded.layout.table(spark).join(learned, "slot", "left")
 
 
 def prepare_new_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -157,7 +157,7 @@ def prepare_new_rows(spark: SparkSession, data_dir: str, output: str | None = No
     """
     with Dataset.read(spark, data_dir) as dataset:
         preparation = dataset.preparation
-    feed = preparation.encoder.with_status(read_request_feed(spark, data_dir))
+    feed = preparation.with_status(read_request_feed(spark, data_dir))
     refused = feed.where(f"{STATUS} != '{OK}'").dropDuplicates([REQUEST_ID])
     Folder.for_output(spark, output).write("quarantined_requests", refused)
     accepted = feed.where(f"{STATUS} = '{OK}'").dropDuplicates([REQUEST_ID])

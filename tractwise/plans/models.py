@@ -1,37 +1,46 @@
 """Fitting one model of each family on the prepared training rows."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.districts import KEY
-from tractwise.ml.linear import LeastSquares
-from tractwise.ml.metrics import regression_errors
+from tractwise.districts import CATEGORY, KEY
+from tractwise.ml.features import STATUS
+from tractwise.ml.linear import LinearModel, solve_least_squares
+from tractwise.ml.passes import Passes
+from tractwise.ml.preparation import predict_with_status
+from tractwise.ml.scatter import Scatter, scatter_by_fold
 from tractwise.ml.selection import SlotSelection, TopSlotSelector, rank_slots
 from tractwise.ml.slots import PREDICTION, SLOTS, Vectorizer
 from tractwise.ml.svr import SupportVectorRegressor
-from tractwise.ml.trees import fit_trees, importances, random_forest, regression_tree
-from tractwise.operators.columns import LABEL
+from tractwise.ml.trees import MAX_BINS, MAX_DEPTH, importances, random_forest, regression_tree
+from tractwise.operators.binning import cell_number
+from tractwise.operators.columns import LABEL, with_expressions
 from tractwise.operators.keyed import compare_tables
 from tractwise.operators.ordering import head
 from tractwise.operators.splits import IS_TEST
-from tractwise.plans.dataset import Dataset
+from tractwise.plans.dataset import NO_LABEL, Dataset
 from tractwise.plans.features import KEPT_SLOTS, positions_sql, selected_columns
 from tractwise.session import small_frame
 from tractwise.sources.storage import Folder
 
 PREDICTION_COLUMNS = (KEY, IS_TEST, LABEL, PREDICTION)
 
+# A district's square of the map, a tenth of a degree wide.
+MAP_CELL = "map_cell"
+
 
 def gaussian_svr() -> SupportVectorRegressor:
     """A kernel regressor whose cost is on the scale of house values, as it must be to fit them."""
     return SupportVectorRegressor(kernel="rbf", cost=100_000.0, gamma="auto")
 
 
-def forest_importances(dataset: Dataset) -> list[float]:
+def forest_importances(dataset: Dataset, **limits: int) -> list[float]:
     """Slot importances from a forest of 30 trees that draws 8 slots per split."""
-    return importances(fit_trees(random_forest(n_trees=30, max_features=8), dataset.training, KEY))
+    return importances(dataset.fit_trees(random_forest(n_trees=30, max_features=8, **limits)))
 
 
 def importance_table(dataset: Dataset, scores: Sequence[float]) -> DataFrame:
@@ -44,35 +53,81 @@ def importance_table(dataset: Dataset, scores: Sequence[float]) -> DataFrame:
     )
 
 
+def fit_line(dataset: Dataset) -> LinearModel:
+    """Least squares on the training rows. Without any, the model predicts null."""
+    return _solve(dataset, scatter_by_fold(Passes.over(dataset.training)).get(0))
+
+
 def fit_baseline(dataset: Dataset, folder: Folder) -> DataFrame:
-    """Fit and save the linear model, preview it, and give its error on each side of the split."""
-    model = LeastSquares().fit(dataset.training)
+    """Fit and save the linear model, preview it, and give its error on each side of the split.
+
+    One pass summarises both sides, from which the fit and both errors follow.
+    """
+    sides = scatter_by_fold(Passes.over(dataset.prepared, IS_TEST))
+    model = _solve(dataset, sides.get(0))
     folder.save("model", dataset.pipeline(model))
-    scored = model.transform(dataset.prepared).select(*PREDICTION_COLUMNS)
-    folder.write("preview", head(scored.where(f"NOT {IS_TEST}").drop(IS_TEST), [KEY]))
-    errors = {row[IS_TEST]: row[1:] for row in regression_errors(scored, IS_TEST).collect()}
-    subsets = {"train": False, "test": True}
-    return small_frame(
-        folder.spark,
-        [(name, *errors.get(is_test, (0, None, None))) for name, is_test in subsets.items()],
-        "subset string, n bigint, mse double, rmse double",
-    )
+    scored = model.transform(dataset.training).select(KEY, LABEL, PREDICTION)
+    folder.write("preview", head(scored, [KEY]))
+    table = [(name, 0, None, None) for name in ("train", "test")]
+    for side, scatter in sides.items():
+        mse = model.mean_squared_error(scatter)
+        table[side] = (table[side][0], scatter.n, mse, math.sqrt(mse))
+    return small_frame(folder.spark, table, "subset string, n bigint, mse double, rmse double")
 
 
 def fit_selected(
     dataset: Dataset, scores: Sequence[float], regressor: Estimator, folder: Folder
 ) -> PipelineModel:
-    """Fit ``regressor`` on the best slots; save all three stages as one model and reload it."""
+    """Fit ``regressor`` on the best slots; save all the stages as one model and reload it.
+
+    The regressor may be one of this package or one of MLlib.
+    """
     selection = TopSlotSelector(scores=scores, k=KEPT_SLOTS).fit(dataset.training)
-    model = regressor.fit(selection.transform(dataset.training))
-    return PipelineModel.load(folder.save("model", dataset.pipeline(selection, model)))
+    if regressor.hasParam("featuresCol"):
+        stages = [Vectorizer(), dataset.fit_trees(regressor, selection)]
+    else:
+        stages = [regressor.fit(selection.transform(dataset.training))]
+    return PipelineModel.load(folder.save("model", dataset.pipeline(selection, *stages)))
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every district by ordinary least squares."""
     with Dataset.read(spark, data_dir) as dataset:
-        model = LeastSquares().fit(dataset.training)
-        return model.transform(dataset.prepared).select(*PREDICTION_COLUMNS)
+        return fit_line(dataset).transform(dataset.prepared).select(*PREDICTION_COLUMNS)
+
+
+def multi_category_regression(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Predict every district by least squares twice: without categories, and with two.
+
+    Model ``numeric`` has none. Model ``located`` has an indicator for each ocean proximity and for
+    each occupied map cell, which lets a line follow local prices. Each model learns from the
+    training rows that it can use, and ``status`` says why a row has no prediction. Saves each
+    ``<name>/model`` and writes the names of its ``<name>/slots``.
+    """
+    folder, results = Folder.for_output(spark, output), []
+    cell = f"{cell_number('longitude * 10')} || ',' || {cell_number('latitude * 10')}"
+    split = with_expressions(Dataset.read(spark, data_dir).split, {MAP_CELL: cell})
+    with Dataset(split) as districts:
+        for name, categorical in {"numeric": (), "located": (CATEGORY, MAP_CELL)}.items():
+            dataset = replace(districts, categorical=categorical)
+            model, layout = dataset.pipeline(fit_line(dataset)), dataset.preparation.layout
+            folder.save(f"{name}/model", model)
+            folder.write(f"{name}/slots", layout.table(spark))
+            results.append(
+                predict_with_status(model, split, [KEY, IS_TEST, LABEL]).selectExpr(
+                    f"'{name}' AS model",
+                    KEY,
+                    IS_TEST,
+                    LABEL,
+                    f"nvl2({LABEL}, {STATUS}, '{NO_LABEL}') AS {STATUS}",
+                    f"{layout.width} AS n_slots",
+                    f"nvl2({LABEL}, {PREDICTION}, NULL) AS {PREDICTION}",
+                )
+            )
+    numeric, located = results
+    return numeric.union(located)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,22 +139,29 @@ def linear_baseline(spark: SparkSession, data_dir: str, output: str | None = Non
         return fit_baseline(dataset, Folder.for_output(spark, output))
 
 
-def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_regression(
+    spark: SparkSession, data_dir: str, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS
+) -> DataFrame:
     """Predict every district with one deep regression tree."""
     with Dataset.read(spark, data_dir) as dataset:
-        return _predict_with_trees(dataset, regression_tree())
+        return _predict_with_trees(dataset, regression_tree(max_depth, max_bins))
 
 
-def forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_regression(
+    spark: SparkSession, data_dir: str, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS
+) -> DataFrame:
     """Predict every district with the mean of ten bootstrapped trees."""
     with Dataset.read(spark, data_dir) as dataset:
-        return _predict_with_trees(dataset, random_forest())
+        return _predict_with_trees(dataset, random_forest(max_depth=max_depth, max_bins=max_bins))
 
 
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importances(
+    spark: SparkSession, data_dir: str, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS
+) -> DataFrame:
     """Rank the prepared slots by how much they reduce a random forest's error."""
     with Dataset.read(spark, data_dir) as dataset:
-        return importance_table(dataset, forest_importances(dataset))
+        scores = forest_importances(dataset, max_depth=max_depth, max_bins=max_bins)
+        return importance_table(dataset, scores)
 
 
 def svr_linear(spark: SparkSession, data_dir: str, cost: float = 100.0) -> DataFrame:
@@ -164,6 +226,12 @@ def prepare_select_predict(
     return scored.selectExpr(KEY, IS_TEST, LABEL, positions_sql(selection), PREDICTION)
 
 
+def _solve(dataset: Dataset, training: Scatter | None) -> LinearModel:
+    if training is None:
+        return LinearModel(weights=[0.0] * dataset.preparation.layout.width, intercept=None)
+    return solve_least_squares(training)
+
+
 def _predict_with_trees(dataset: Dataset, estimator: Estimator) -> DataFrame:
-    model = dataset.pipeline(Vectorizer(), fit_trees(estimator, dataset.training, KEY))
+    model = dataset.pipeline(Vectorizer(), dataset.fit_trees(estimator))
     return model.transform(dataset.raw).select(*PREDICTION_COLUMNS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.districts import ATTRIBUTES, KEY, RATIOS, TOWN, VALUE
+from tractwise.operators.checksums import checksum
 from tractwise.operators.columns import separate_label, with_ratios
 from tractwise.operators.keyed import (
     OUTCOME,
@@ -12,7 +13,7 @@ from tractwise.operators.keyed import (
     unmatched_keys,
     upsert,
 )
-from tractwise.operators.ordering import POSITION, head, slice_rows, with_position
+from tractwise.operators.ordering import POSITION, head, slice_rows, with_stored_position
 from tractwise.operators.profile import value_shares
 from tractwise.plans.inputs import read_districts, read_release, read_requests
 from tractwise.session import small_frame
@@ -52,8 +53,9 @@ def sort_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -
 
     Writes ``sorted_districts``: the full rows, in that order from the first file to the last.
     """
-    placed = with_position(read_districts(spark, data_dir), [KEY])
-    return Folder.for_output(spark, output).write("sorted_districts", placed).select(KEY, POSITION)
+    ordered = read_districts(spark, data_dir).orderBy(KEY)
+    stored = Folder.for_output(spark, output).write("sorted_districts", ordered)
+    return with_stored_position(stored, KEY).select(KEY, POSITION)
 
 
 def rows_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,8 +92,13 @@ def apply_revisions(spark: SparkSession, data_dir: str, output: str | None = Non
     """Merge the later release into the stored districts, with this merge's ``outcome`` per row.
 
     Commits a new version of ``districts``. The first merge starts from the input table and later
-    ones from the newest version, so a stop leaves the old state and a rerun changes no district.
+    ones from the newest version, so a stop leaves the old state. A release that was merged before
+    is recognised by its content: nothing is written, and the version that it made is returned.
     """
     folder, name = Folder.for_output(spark, output), "districts"
+    release = read_release(spark, data_dir)
+    tag = checksum(release)
+    if (merged := folder.read_tagged(name, tag)) is not None:
+        return merged
     stored = folder.read(name) if folder.has(name) else read_districts(spark, data_dir)
-    return folder.write(name, upsert(stored.drop(OUTCOME), read_release(spark, data_dir), KEY))
+    return folder.write(name, upsert(stored.drop(OUTCOME), release, KEY), tag=tag)

@@ -10,10 +10,12 @@ from tractwise.ml.linear import LeastSquares
 from tractwise.ml.metrics import regression_errors
 from tractwise.ml.preparation import PreparationModel, predict_with_status
 from tractwise.ml.slots import PREDICTION
+from tractwise.ml.trees import MAX_BINS, MAX_DEPTH, random_forest
 from tractwise.operators.columns import LABEL
 from tractwise.operators.keyed import latest_per_key
 from tractwise.operators.splits import IS_TEST
 from tractwise.plans.dataset import Dataset, district_preparation
+from tractwise.plans.features import positions_sql
 from tractwise.plans.inputs import (
     REPORT_ID,
     REPORTED_AT,
@@ -22,13 +24,14 @@ from tractwise.plans.inputs import (
     read_report_feed,
     read_request_feed,
 )
+from tractwise.plans.models import fit_line, fit_selected, forest_importances
 from tractwise.session import small_frame
 from tractwise.sources.storage import Folder, load_pipeline
 
 
 def fit_valuation_model(dataset: Dataset) -> PipelineModel:
     """The preparation and the linear model, as one model for raw rows."""
-    return dataset.pipeline(LeastSquares().fit(dataset.training))
+    return dataset.pipeline(fit_line(dataset))
 
 
 def usable_reports(reports: DataFrame) -> DataFrame:
@@ -48,12 +51,35 @@ def score_new_districts(
     if model is None:
         with Dataset.read(spark, data_dir) as dataset:
             model = folder.save("model", fit_valuation_model(dataset))
-    loaded, feed = load_pipeline(spark, model), read_request_feed(spark, data_dir)
-    # Scoring is a projection, so it comes first and copies are dropped from the narrow result.
-    scored = predict_with_status(loaded, feed, [REQUEST_ID, KEY]).dropDuplicates([REQUEST_ID])
-    refused = loaded.stages[0].encoder.with_status(feed).where(f"{STATUS} != '{OK}'")
-    folder.write("quarantined_requests", refused.dropDuplicates([REQUEST_ID]))
-    return folder.write("predictions", scored)
+    return _value_requests(load_pipeline(spark, model), read_request_feed(spark, data_dir), folder)
+
+
+def prepare_select_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+) -> DataFrame:
+    """Fit preparation, slot selection and a forest as one model; value districts and requests.
+
+    Saves ``model``, and predicts with the reloaded copy. Writes the ``rejected`` districts, the
+    ``test_error``, the requests' ``predictions`` and the ``quarantined_requests``.
+    """
+    folder = Folder.for_output(spark, output)
+    forest = random_forest(max_depth=max_depth, max_bins=max_bins)
+    with Dataset.read(spark, data_dir) as dataset:
+        folder.write("rejected", dataset.rejected)
+        model = fit_selected(dataset, forest_importances(dataset), forest, folder)
+    scored, positions = model.transform(dataset.raw), positions_sql(model.stages[1])
+    folder.write("test_error", regression_errors(scored.where(IS_TEST)))
+    valued = _value_requests(model, read_request_feed(spark, data_dir), folder)
+    districts = scored.selectExpr(
+        f"if({IS_TEST}, 'test', 'train') AS source", f"{KEY} AS id", LABEL, positions, PREDICTION
+    )
+    requests = valued.where(f"{STATUS} = '{OK}'")
+    requests = requests.selectExpr("'request'", REQUEST_ID, "NULL", positions, PREDICTION)
+    return districts.union(requests)
 
 
 def predictions_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +118,19 @@ def refit_with_reported_values(
         return small_frame(spark, table, "model string, n_train bigint, n_test bigint, rmse double")
 
 
+def _value_requests(model: PipelineModel, feed: DataFrame, folder: Folder) -> DataFrame:
+    # Scoring is a projection, so it comes first and copies are dropped from the narrow result.
+    scored = predict_with_status(model, feed, [REQUEST_ID, KEY]).dropDuplicates([REQUEST_ID])
+    refused = model.stages[0].with_status(feed).where(f"{STATUS} != '{OK}'")
+    folder.write("quarantined_requests", refused.dropDuplicates([REQUEST_ID]))
+    return folder.write("predictions", scored)
+
+
 def _labelled_requests(
     spark: SparkSession, data_dir: str, preparation: PreparationModel
 ) -> DataFrame:
     """Per district, its latest request that can be valued, beside its latest usable report."""
-    feed = preparation.encoder.with_status(read_request_feed(spark, data_dir))
+    feed = preparation.with_status(read_request_feed(spark, data_dir))
     requests = feed.where(f"{STATUS} = '{OK}'").selectExpr(
         KEY, REQUESTED_AT, REQUEST_ID, *INPUTS, CATEGORY
     )
