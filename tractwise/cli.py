@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,14 +29,15 @@ from tractwise.streaming.feeds import Pace
 _BATCH_MODULES = (deliveries, tables, profiling, splitting, exploration, features)
 _MODEL_MODULES = (models, diagnostics, tuning, valuation, study)
 _STREAM_MODULES = (archives, scoring, drift, accuracy)
+_JOB_MODULES = (*_BATCH_MODULES, *_MODEL_MODULES, *_STREAM_MODULES)
 _ARGUMENT_TYPES = {str: str, str | None: str, int: int, float: float}
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable]:
     """Every public job function, by name. A job is one whose first parameter is the session."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_MODEL_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -44,10 +46,10 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tractwise", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -56,8 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run the job that the arguments name, from among those of some modules."""
+    arguments = vars(build_parser(modules).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tractwise").setLevel(logging.INFO)
 
