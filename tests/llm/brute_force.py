@@ -44,7 +44,7 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 14 <= len(digits(found)) <= 19 and luhn(found)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda run: 14 <= len(digits(run)) <= 19 and luhn(run)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
     }
     spans = [

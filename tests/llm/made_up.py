@@ -70,14 +70,15 @@ def write_odd_corpus(folder: Path) -> None:
 
     tables = {
         "documents": documents,
-        "benchmark": [{"item_id": 8 + i, "text": text} for i, text in enumerate([*items, items[0]])],
+        "benchmark": [{"item_id": i, "text": text} for i, text in enumerate([*items, items[0]], 8)],
         "labels": [{"doc_id": i, "toxic": rng.choice([0, 0, 1, None])} for i in [*ids[::2], 5000]],
         "embeddings": [
             {"vec_id": 50 - i, "embedding": vector, "label": rng.choice([1, 1, 1, 1, 2, None])}
             for i, vector in enumerate(vectors)
         ],
         "pages": [
-            {"page_id": 9 - i, "url": rng.choice(urls), "html": html} for i, html in enumerate(pages)
+            {"page_id": 9 - i, "url": rng.choice(urls), "html": html}
+            for i, html in enumerate(pages)
         ],
     }
     for name, rows in tables.items():

@@ -20,7 +20,7 @@ def test_a_turn_is_escaped_no_more_than_it_needs(frame):
     assert records(format_turns(turns).select("escape_level", "rendered")) == expected
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[[", ".*.")], ids=["usual", "odd"])
+@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[[", ".*.")])
 def test_hostile_conversations_come_back_unchanged(frame, template):
     rng = random.Random(10)
     pieces = [template.start, template.end, *"<[.*&\n 😀", "&#60;", "&#10;", "&#38;", "assistant"]

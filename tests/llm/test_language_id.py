@@ -32,7 +32,8 @@ def test_more_than_eight_languages_span_several_bytes(frame):
     alphabets = {f"l{i:02}": [chr(0x4E00 + 200 * i + j) for j in range(5)] for i in range(11)}
 
     def sample():
-        return frame(SCHEMA, [("".join(rng.choices(own, k=300)), k) for k, own in alphabets.items()])
+        texts = ("".join(rng.choices(letters, k=300)) for letters in alphabets.values())
+        return frame(SCHEMA, zip(texts, alphabets))
 
     filters = fit_language_filters(sample(), max_bytes=1 << 16)
     assert filters.masks.shape == (2, 1 << 15)

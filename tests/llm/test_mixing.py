@@ -30,7 +30,8 @@ def test_targets_follow_the_weights_up_to_three_epochs(spark, corpus_dir, docume
 
 @pytest.mark.usefixtures("nothing_broadcast")
 def test_thresholds_are_exact_nested_and_independent_of_layout(spark, frame):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a', NULL) source", "1 size")
+    source = "if(id % 3 = 0, 'a', NULL) AS source"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", source, "1 AS size")
     weights = frame(WEIGHTS, [("a", 1.0), (None, 1.0)])
     small = mix_sources(docs, weights, share=0.3)
     large = mix_sources(docs.repartition(3), weights, share=0.9)

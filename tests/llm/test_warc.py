@@ -33,7 +33,7 @@ def test_chunked_framing_round_trips(payload, chunk_bytes):
     assert http_payload(HEAD + chunked(payload, chunk_bytes)) == payload
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nhel", b"2\r\nhello\r\n0\r\n\r\n", b"f" * 16 + b"\r\n"])
+@pytest.mark.parametrize("body", [b"", b"5\r\nhel", b"2\r\nhello\r\n0\r\n\r\n", b"f" * 16 + b"\n"])
 def test_broken_framing_is_damage(body):
     with pytest.raises(Damaged, match="bad_chunks"):
         http_payload(HEAD + body)

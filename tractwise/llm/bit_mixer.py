@@ -50,7 +50,7 @@ def code_lengths(stream: ByteStream, tables: np.ndarray) -> np.ndarray:
 def _code_block(
     predictions: np.ndarray, gates: np.ndarray, weights: np.ndarray, maps: np.ndarray
 ) -> np.ndarray:
-    """The cost of one block of each text, in nats. Afterwards, ``weights`` and ``maps`` learn it."""
+    """The cost of one block of each text, in nats. Then ``weights`` and ``maps`` learn from it."""
     inputs, chosen = predictions.astype(np.float32), _GATE_ROWS.take(gates, axis=0)
     weighted = chosen @ weights
     weighted *= inputs

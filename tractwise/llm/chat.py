@@ -77,8 +77,11 @@ class ChatTemplate:
         return sorted({self.start[0], self.end[0]})
 
 
+CHAT_MARKUP = ChatTemplate()
+
+
 def format_turns(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), role: str = "role", text: str = "text"
+    turns: DataFrame, template: ChatTemplate = CHAT_MARKUP, role: str = "role", text: str = "text"
 ) -> DataFrame:
     """Add each turn as ``rendered`` at the lowest ``escape_level`` that parses back to it.
 
@@ -96,7 +99,7 @@ def format_turns(
 
 def format_conversations(
     turns: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
+    template: ChatTemplate = CHAT_MARKUP,
     *,
     key: str = "conv_id",
     turn: str = "turn",
@@ -122,7 +125,7 @@ def format_conversations(
         F.coalesce(column(text), F.lit("")).alias("text"),
     )
     # Shuffling before rendering moves each text once.
-    rows = rows.withColumn("part", F.expr(f"turn div {turns_per_part:d}")).repartition("key", "part")
+    rows = rows.selectExpr("*", f"turn div {turns_per_part:d} AS part").repartition("key", "part")
     entry = F.struct("turn", "role", "text", "rendered", "escape_level")
     parts = (
         format_turns(rows, template)
@@ -142,10 +145,11 @@ def format_conversations(
     )
 
 
-def masked_texts(formatted: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+def masked_texts(formatted: Column, spans: Column, template: ChatTemplate = CHAT_MARKUP) -> Column:
     """The unescaped text under each loss span."""
     return F.transform(
-        spans, lambda span: template.unescape(formatted.substr(span.start + 1, span.end - span.start))
+        spans,
+        lambda span: template.unescape(formatted.substr(span.start + 1, span.end - span.start)),
     )
 
 

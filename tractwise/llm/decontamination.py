@@ -50,7 +50,7 @@ def find_contamination(
         column(item_key).cast("string").alias("id"),
         F.explode(F.array(*map(utf8, item_texts))).alias("text"),
     ).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length(F.concat_ws("", "id")))).first()[0]
+    (size,) = items.selectExpr("sum(octet_length(text) + octet_length(nvl(id, '')))").first()
     parts = max(1, math.ceil((size or 0) / automaton_bytes))
 
     schema = f"n_words long, __spans {_SPANS}, __items array<string>"
@@ -124,7 +124,7 @@ def _scan(matcher: Broadcast, texts: list[bytes]) -> tuple:
         own = slice(bounds[index], bounds[index + 1])
         runs = _runs(ends[own] - lengths[windows[own]], ends[own])
         spans[index] = _locate(texts[index], words, words.offsets[index], runs)
-        ids[index] = sorted({item for window in set(windows[own].tolist()) for item in items[window]})
+        ids[index] = sorted({item for window in np.unique(windows[own]) for item in items[window]})
     return np.diff(words.offsets), spans, ids
 
 
@@ -152,6 +152,7 @@ def _merged(spans: Column) -> Column:
         for name in ("end_word", "end"):
             longer = longer.withField(name, F.greatest(last[name], span[name]))
         extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span.first_word <= last.end_word, extended).otherwise(F.array_append(done, span))
+        touches = span.first_word <= last.end_word
+        return F.when(touches, extended).otherwise(F.array_append(done, span))
 
     return F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), add)

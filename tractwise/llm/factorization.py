@@ -71,7 +71,7 @@ class FactorizationMachine:
             chosen = random.integers(len(labels), size=batch_rows)
             batch = rows.take(chosen)
             errors, slopes = model._gradient(batch, labels[chosen])
-            seen, places, counts = np.unique(batch.features, return_inverse=True, return_counts=True)
+            seen, _, places, counts = np.unique_all(batch.features)
             gradient = np.column_stack([np.bincount(places, each, len(seen)) for each in slopes.T])
             gradient = gradient + counts[:, None] * shares[seen] * values[seen]
             squares[seen] += gradient**2
@@ -89,7 +89,7 @@ class FactorizationMachine:
         return (1 + np.tanh((self.bias + rows.sums(parts)) / 2)) / 2, others
 
     def _gradient(self, rows: FeatureSets, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The slope of the loss by each row's log odds, and by each feature's weight and factors."""
+        """The loss's slope by each row's log odds, and by each feature's weight and factors."""
         probabilities, others = self._forward(rows)
         errors = probabilities - labels
         repeated = np.repeat(errors, np.diff(rows.offsets))[:, None]

@@ -61,8 +61,8 @@ def mix_sources(
         plan = plan.withColumn("passes", F.expr("coalesce(floor(try_divide(target, size)), 0)"))
         remainders = plan.selectExpr("group", "target - passes * size AS wanted")
         plan = plan.join(_thresholds(draws, remainders, store), "group", "left")
-        fields = F.struct("size", "target", "passes", "threshold").alias("__plan")
-        plan = keep(plan.select(F.col("group").alias("__group"), F.col("rows").alias("__rows"), fields))
+        fields = F.struct("size", "target", "passes", "threshold")
+        plan = keep(plan.select("group", "rows", fields).toDF("__group", "__rows", "__plan"))
 
     planned = lookup(docs.withColumn("__group", group), plan, "__group", "__rows", draw)
     once_more = F.when(draw < F.col("__plan.threshold"), 1).otherwise(0)
@@ -85,7 +85,7 @@ def _sources(draws: DataFrame, weights: DataFrame) -> DataFrame:
     sizes = draws.groupBy("group").agg(F.sum("tokens").alias("size"), F.count("*").alias("rows"))
     given = weights.where("weight > 0 AND weight < double('inf')")
     given = given.groupBy(F.struct(F.col("source").alias("name")).alias("group"))
-    weighted = sizes.join(given.agg(F.sum("weight").cast("double").alias("weight")), "group", "left")
+    weighted = sizes.join(given.agg(F.expr("double(sum(weight)) AS weight")), "group", "left")
     return weighted.fillna(0.0, ["weight"])
 
 

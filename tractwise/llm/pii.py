@@ -56,7 +56,7 @@ def anchor_automaton() -> ahocorasick.Automaton:
 
 
 def find_spans(automaton: ahocorasick.Automaton, text: bytes) -> list[Span]:
-    """The personal data in one text. No parser starts inside what it has read, so this is linear."""
+    """The personal data in one text, in linear time: no parser starts inside what it has read."""
     lowered = text.lower().decode(errors="replace")
     read_up_to, spans = defaultdict(int), []
     for last, anchor in automaton.iter(lowered):

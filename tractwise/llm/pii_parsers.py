@@ -116,7 +116,7 @@ def account_number(text: str, start: int, end: int, floor: int) -> Parsed:
 
 
 def secret(text: str, start: int, end: int, floor: int) -> Parsed:
-    """Eight or more characters, letters and digits among them, assigned to a name like ``token``."""
+    """Eight or more characters, with letters and digits, assigned to a name like ``token``."""
     match = _ASSIGNMENT.match(text, end)
     if not match:
         return end, []

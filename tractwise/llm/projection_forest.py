@@ -83,7 +83,7 @@ def near_duplicate_vectors(
 
         totals = found.groupBy("row").agg(F.sum("n_links").alias("n_links"))
         counted = points.join(totals, "row", "left").selectExpr(
-            "fingerprint", "copies", "id AS first_id", "coalesce(n_links, 0) + copies - 1 AS n_links"
+            "fingerprint", "copies", "id AS first_id", "nvl(n_links, 0) + copies - 1 AS n_links"
         )
         members = lookup(linkable, store(counted), "fingerprint", "copies", F.col("row"))
         links = found.select("id", "root").union(members.select("id", "first_id"))
@@ -113,7 +113,8 @@ def _sides(trees: int, margin: float, seed: int) -> Column:
             heights[lengths == length] = _unit_rows(vectors.filter(lengths == length)) @ normals
         heights, bits = heights.reshape(-1, _MAX_DEPTH), 1 << np.arange(_MAX_DEPTH)
         masks = [(heights > margin) @ bits, (heights < -margin) @ bits]
-        return as_lists([trees] * len(vectors), pa.StructArray.from_arrays(masks, ["above", "below"]))
+        sides = pa.StructArray.from_arrays(masks, ["above", "below"])
+        return as_lists([trees] * len(vectors), sides)
 
     return sides_of("vector")
 

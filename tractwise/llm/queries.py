@@ -9,7 +9,7 @@ runs are easy to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.llm.chat import ChatTemplate, format_conversations, masked_texts
+from tractwise.llm.chat import CHAT_MARKUP, ChatTemplate, format_conversations, masked_texts
 from tractwise.llm.context_mixing import fit_context_model, score_texts
 from tractwise.llm.decontamination import find_contamination
 from tractwise.llm.language_id import fit_language_filters, identify_languages
@@ -130,7 +130,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
-def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def chat_digests(turns: DataFrame, template: ChatTemplate = CHAT_MARKUP) -> DataFrame:
     """Format conversations, and digest the turns and the masked text that the output parses to."""
     formatted = F.col("formatted")
     parsed = template.parse(formatted)
@@ -174,4 +174,5 @@ def _documents_with_holdout(
     spark: SparkSession, data_dir: str, folds: int, held_out: int
 ) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
-    return read_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(held_out))
+    docs = read_table(spark, data_dir, "documents")
+    return docs.withColumn("held_out", fold.eqNullSafe(held_out))

@@ -3,7 +3,7 @@
 WARC_ROUND_TRIP = """
 WITH payloads AS (
     SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-           if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL)
+           nullif(max(page_id) FILTER (payload_bytes >= 1000) OVER (PARTITION BY payload), page_id)
                AS refers_to
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )

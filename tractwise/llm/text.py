@@ -70,8 +70,8 @@ def with_measures(
 
     def measured(group: list[bytes]) -> pa.StructArray:
         arrays = [
-            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
-            for values, field in zip(measure(group), arrow_fields, strict=True)
+            each.cast(field.type) if isinstance(each, pa.Array) else pa.array(each, field.type)
+            for each, field in zip(measure(group), arrow_fields, strict=True)
         ]
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 

@@ -128,7 +128,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
 def _sample(
     examples: DataFrame, terms: np.ndarray, sample_terms: int
 ) -> tuple[FeatureSets, np.ndarray]:
-    """The features and labels in as many hash buckets as fit, in an order fixed by their content."""
+    """The features and labels in as many hash buckets as fit, ordered by their content."""
     sizes = examples.groupBy("bucket").agg(F.sum(F.col("size") + 1)).toArrow().sort_by("bucket")
     buckets, sizes = (values.to_numpy() for values in sizes.columns)
     last_bucket = int(buckets[np.cumsum(sizes) <= sample_terms].max(initial=-1))

@@ -32,7 +32,7 @@ class Unigrams:
 
 
 def fit_unigrams(docs: DataFrame, text: str = "text") -> Unigrams:
-    """Count all tokens: the words between ASCII white space, A-Z lower-cased, and each text's end."""
+    """Count each text's end and its words, which lie between ASCII white space, A-Z lowered."""
     counted = docs.select(utf8(text).alias("text")).mapInArrow(
         lambda batches: partial_sums(_count(batches)), "token binary, n long"
     )
@@ -96,7 +96,7 @@ def score_unigrams(
         corrected = scored.join(corrections, "__row", "left").withColumns(
             {
                 "n_known": F.col("n_known") + F.zeroifnull("__known"),
-                "base_score": F.col("base_score") + F.zeroifnull("__gain") - F.col("n_tokens") * total,
+                "base_score": F.expr("base_score + nvl(__gain, 0)") - F.col("n_tokens") * total,
             }
         )
         return keep(corrected.drop("__row", "__rare", "__known", "__gain"))

@@ -88,7 +88,8 @@ def with_originals(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.max("original").alias("original"))
         .join(revisits.groupBy("__target").agg(F.count("*").alias("__revisits")), "__target")
     )
-    resolved = lookup(revisits, keep(originals), "__target", "__revisits", F.col("record_id"), "left")
+    own_id = F.col("record_id")
+    resolved = lookup(revisits, keep(originals), "__target", "__revisits", own_id, "left")
     others = records.where("__target IS NULL")
     return others.unionByName(resolved, allowMissingColumns=True).drop("__target", "__revisits")
 

@@ -67,7 +67,8 @@ def write_warc(
         F.max(F.when(large, F.col("id"))).alias("original"), F.count("*").alias("pages")
     )
     with scratch(pages.sparkSession) as store:
-        rows = lookup(rows, store(groups.where("pages > 1")), "digest", "pages", F.col("id"), "left")
+        repeated = store(groups.where("pages > 1"))
+        rows = lookup(rows, repeated, "digest", "pages", F.col("id"), "left")
         members = rows.select("id", "url", "payload", "original").mapInArrow(
             layout.members, "member binary"
         )
@@ -98,7 +99,7 @@ class _Layout:
             members = [compressed_record(*each) for page in pages for each in self.records(*page)]
             if any(member[-1] for member in members):
                 raise ValueError("the fields of a record exceed 8 MiB")
-            yield pa.record_batch([pa.array([each[:-1] for each in members], pa.binary())], ["member"])
+            yield pa.record_batch({"member": pa.array([m[:-1] for m in members], pa.binary())})
 
     def records(
         self, page_id: int | None, url: bytes, payload: bytes, original: int | None
