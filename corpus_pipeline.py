@@ -4,9 +4,12 @@ Each stage takes the session, the documents that the one before kept, and the fo
 but the last return the columns they were given, extra ones included. An empty table stays empty.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.cli import main
 from tractwise.llm.decontamination import find_contamination
 from tractwise.llm.language_id import UNDETERMINED, fit_language_filters, identify_languages
 from tractwise.llm.minhash import keep_one_per_group, near_duplicates
@@ -39,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words, or a shorter item, with the benchmark."""
+    """Drop the documents that hold ten consecutive words of the benchmark, or a shorter item."""
     judged = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return judged.where("NOT contaminated").select("document.*")
 
@@ -86,3 +89,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row as one value, where no added column can clash with it."""
     return docs.select(F.struct("*").alias("document"), "text")
+
+
+if __name__ == "__main__":
+    main(modules=[sys.modules[__name__]])
