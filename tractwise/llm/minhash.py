@@ -9,33 +9,38 @@ least ``match_threshold`` of these lists are compared on their full sets.
   the other lists are merged. Collisions in the skipped ones are counted from the signatures.
 * Skip: texts are first compared with the leader of their lists, which connects a group of near
   copies with one comparison each. The merge then skips all pairs that are connected already.
-* A long list is merged in blocks by many tasks. No list or candidate is ever dropped.
+* A long list is cut into blocks, and many tasks merge them two at a time. No list or candidate is
+  ever dropped.
 """
 
 import math
-from functools import partial, reduce
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tractwise.llm.components import connected_components
 from tractwise.llm.hashing import hash_words, multipliers, scramble, sorted_distinct
 from tractwise.llm.joins import broadcast_if_small, each_of, lookup
+from tractwise.llm.minhash_tiles import (
+    CANDIDATES,
+    COORDINATES,
+    SKETCH_BITS,
+    confirm_candidates,
+    merge_postings,
+)
 from tractwise.llm.scratch import Store, keep, scratch
 from tractwise.llm.text import as_lists, column, split_words, with_measures
 
-COORDINATES = 128
-
-# Postings carry this many bits of every coordinate. Chance agreements only add candidates.
-_SKETCH_BITS = 4
-_WORDS_PER_BIT = COORDINATES // 64
-
 # The number of a text's prefix lists that another text must lead to be tried ahead of the merge.
 _LEADER_VOTES = 4
 
+_POSTED = ("id", "component", "n_shingles", "sketch")
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -68,10 +73,11 @@ def near_duplicates(
         originals = linkable.join(broadcast_if_small(copies.select("row")), "row", "anti")
         prefixes = store(_prefixes(originals, threshold, store))
 
-        to_leaders = confirm(_leader_pairs(prefixes))
+        to_leaders = confirm(_with_leaders(prefixes))
         connected = connected_components(to_leaders, store)
-        postings = _postings(_with_components(prefixes, connected))
-        remaining = confirm(_merge_lists(postings, threshold, percent, block_rows, store))
+        tiles = _tiles(_postings(_with_components(prefixes, connected)), block_rows, store)
+        merge = partial(merge_postings, threshold, percent)
+        remaining = confirm(_by_tile(tiles).mapInArrow(merge, from_arrow_schema(CANDIDATES)))
 
         links = copies.select("left", "right").union(to_leaders).union(remaining)
         result = _with_components(signed, connected_components(links, store)).select(
@@ -142,13 +148,13 @@ def _signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
         # One number stands for a coordinate together with its value.
         entries = scramble(scramble(minima) + np.arange(COORDINATES, dtype=np.uint64))
         entries = entries.view(np.int64)
-        bits = (entries[:, None, :] >> np.arange(_SKETCH_BITS)[:, None]) & 1
+        bits = (entries[:, None, :] >> np.arange(SKETCH_BITS)[:, None]) & 1
         sketches = np.packbits(bits.astype(bool)).view(np.int64)
         return (
             sizes,
             [xxhash.xxh3_128_digest(each) for each in sets],
             as_lists([COORDINATES] * len(sets), entries.ravel()),
-            as_lists([_SKETCH_BITS * _WORDS_PER_BIT] * len(sets), sketches),
+            as_lists([SKETCH_BITS * COORDINATES // 64] * len(sets), sketches),
         )
 
     schema = "n_shingles long, fingerprint binary, signature array<long>, sketch array<long>"
@@ -163,7 +169,8 @@ def _later_copies(signed: DataFrame, store: Store) -> DataFrame:
         F.min_by("id", "row").alias("left"),
         F.count("*").alias("copies"),
     )
-    members = lookup(signed, store(groups.where("copies > 1")), "fingerprint", "copies", F.col("row"))
+    repeated = store(groups.where("copies > 1"))
+    members = lookup(signed, repeated, "fingerprint", "copies", F.col("row"))
     return members.where("row != first_row").select("row", "left", F.col("id").alias("right"))
 
 
@@ -185,8 +192,8 @@ def _prefixes(signed: DataFrame, threshold: int, store: Store) -> DataFrame:
     )
 
 
-def _leader_pairs(prefixes: DataFrame) -> DataFrame:
-    """Each text with the other text that leads most of its lists."""
+def _with_leaders(prefixes: DataFrame) -> DataFrame:
+    """Each text in a tile with the other text that leads most of its lists."""
     votes = (
         prefixes.select(F.col("id").alias("right"), F.explode("prefix.leader").alias("left"))
         .where("left != right")
@@ -195,7 +202,9 @@ def _leader_pairs(prefixes: DataFrame) -> DataFrame:
         .where(F.col("count") >= _LEADER_VOTES)
     )
     favourite = F.max_by("left", F.struct("count", F.bitwise_not("left")))
-    return votes.groupBy("right").agg(favourite.alias("left"))
+    pairs = votes.groupBy("right").agg(favourite.alias("left"))
+    members = F.explode(F.array("left", "right")).alias("id")
+    return pairs.select(F.col("right").alias("tile"), members, F.array("left").alias("partners"))
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -205,82 +214,59 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _postings(prefixes: DataFrame) -> DataFrame:
     """One row per text and prefix list, with the text's ``earlier`` lists."""
-    text = ("id", "component", "n_shingles", "sketch")
     entries = F.col("prefix.entry").alias("entries")
-    listed = prefixes.select(*text, "prefix", entries)
-    listed = listed.select(*text, "entries", F.posexplode("prefix").alias("place", "list"))
+    listed = prefixes.select(*_POSTED, "prefix", entries)
+    listed = listed.select(*_POSTED, "entries", F.posexplode("prefix").alias("place", "list"))
     earlier = F.slice("entries", 1, F.col("place")).alias("earlier")
-    return listed.select(*text, "list.entry", "list.length", earlier)
+    return listed.select(*_POSTED, "list.entry", "list.length", earlier)
 
 
-def _merge_lists(
-    postings: DataFrame, threshold: int, percent: int, block_rows: int, store: Store
-) -> DataFrame:
-    """Pairs from different components that reach the threshold, each from its first shared list.
+def _tiles(postings: DataFrame, block_rows: int, store: Store) -> DataFrame:
+    """Deal each list's postings into blocks, and repeat them for each block that they must meet.
 
-    In a long list only texts outside its ``main`` component probe, so the work is their number
-    times the list's length. It is cut into a grid of blocks.
+    In a long list, the largest component gets blocks of its own, which need not meet each other.
     """
     members = postings.where(F.col("length") > block_rows).groupBy("entry", "component").count()
     long_lists = members.groupBy("entry").agg(
+        F.sum("count").alias("postings"),
         F.max_by("component", "count").alias("main"),
-        F.sum("count").alias("n_targets"),
-        (F.sum("count") - F.max("count")).alias("n_probes"),
+        F.ceil(F.max("count") / block_rows).alias("main_blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("other_blocks"),
     )
-    postings = lookup(postings, store(long_lists), "entry", "n_targets", F.col("id"), "left")
-    postings = postings.where("n_probes IS DISTINCT FROM 0")
-    postings = postings.withColumn("in_main", F.col("component").eqNullSafe(F.col("main")))
-
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_blocks, other_blocks = (
-            F.coalesce(F.ceil(F.col(f"n_{name}s") / block_rows), F.lit(1)) for name in (own, other)
-        )
-        dealt = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("id"), own_blocks))
-        return dealt.withColumn(f"{other}_block", each_of(other_blocks)).alias(own)
-
-    probes = side(postings.where("NOT in_main"), "probe", "target")
-    sizes = ("probe.n_shingles", "target.n_shingles")
-    return (
-        probes.join(side(postings, "target", "probe"), ["entry", "probe_block", "target_block"])
-        .where("target.in_main OR probe.component < target.component")
-        .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        .where(_collisions(F.col("probe.sketch"), F.col("target.sketch")) >= threshold)
-        .where(~F.arrays_overlap("probe.earlier", "target.earlier"))
-        .select(F.col("probe.id").alias("left"), F.col("target.id").alias("right"))
+    planned = lookup(postings, store(long_lists), "entry", "postings", F.col("id"), "left")
+    planned = planned.fillna({"main_blocks": 0, "other_blocks": 1}).where("other_blocks > 0")
+
+    in_main, draw = F.col("component") == F.col("main"), F.xxhash64("id")
+    mains, others = F.col("main_blocks"), F.col("other_blocks")
+    block = F.when(in_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
+    partner = each_of(F.when(in_main, others).otherwise(others + mains))
+    ends = ("block", "partner")
+    return planned.select("*", block.alias("block"), partner.alias("partner")).select(
+        F.xxhash64("entry", F.least(*ends), F.greatest(*ends)).alias("tile"),
+        F.sign(F.col("block") - F.col("partner")).cast("int").alias("side"),
+        *_POSTED,
+        "earlier",
     )
 
 
-def _collisions(first: Column, second: Column) -> Column:
-    """The number of coordinates in which two sketches agree."""
-    agreeing = F.lit(COORDINATES)
-    for word in range(_WORDS_PER_BIT):
-        places = range(word, _SKETCH_BITS * _WORDS_PER_BIT, _WORDS_PER_BIT)
-        differences = (first[place].bitwiseXOR(second[place]) for place in places)
-        agreeing -= F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), differences))
-    return agreeing
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition("tile").sortWithinPartitions("tile")
 
 
 def _confirm(
-    texts: DataFrame, shingle_words: int, percent: int, store: Store, pairs: DataFrame
+    texts: DataFrame, shingle_words: int, percent: int, store: Store, candidates: DataFrame
 ) -> DataFrame:
-    """The pairs whose full sets are similar enough. Sets are built for their texts only."""
-    pairs = store(pairs.select("left", "right"))
-    if pairs.isEmpty():
-        return pairs
+    """Links among the candidates whose full sets are similar. Only their sets are built."""
+    candidates = store(candidates)
+    if candidates.isEmpty():
+        return candidates.selectExpr("id AS left", "id AS right")
 
     def full_sets(group: list[bytes]) -> tuple:
         sets = shingle_sets(group, shingle_words)
         return (as_lists([len(each) for each in sets], np.concatenate(sets).view(np.int64)),)
 
-    ends = pairs.select(F.explode(F.array("left", "right")).alias("id")).groupBy("id").count()
-    wanted = texts.join(broadcast_if_small(store(ends)), "id").distinct()
+    uses = store(candidates.groupBy("id").count())
+    wanted = texts.join(broadcast_if_small(uses), "id").distinct()
     sets = store(with_measures(wanted, "text", full_sets, "shingles array<long>").drop("text"))
-    for end, other in (("left", "right"), ("right", "left")):
-        named = sets.withColumnsRenamed({"id": end, "shingles": f"{end}_set"})
-        pairs = lookup(pairs, named, end, "count", F.col(other)).drop("count")
-
-    # The union is the two sizes less the intersection.
-    common = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    both_sizes = F.size("left_set").cast("long") + F.size("right_set")
-    similar = pairs.where((100 + percent) * common >= percent * both_sizes)
-    return store(similar.select("left", "right"))
+    tiles = _by_tile(lookup(candidates, sets, "id", "count", F.col("tile")))
+    return store(tiles.mapInArrow(partial(confirm_candidates, percent), "left long, right long"))
