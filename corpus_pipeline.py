@@ -25,10 +25,13 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from all labelled documents, and drop those that are in none of them.
 
-    That includes null texts and texts without a letter, and every text if no language is labelled.
+    That includes null texts and texts without a letter. If no language is labelled, only those go.
     A document is judged by its text alone, so one with a null or wrong ``lang`` can stay.
     """
-    judged = identify_languages(_wrapped(docs), fit_language_filters(docs))
+    filters = fit_language_filters(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(_wrapped(docs), filters)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
     return judged.where(known).select("document.*")
 
