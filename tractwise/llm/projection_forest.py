@@ -45,7 +45,7 @@ def near_duplicate_vectors(
     Vectors of equal length and equal label, unless ``label`` is None, are linked if they share a
     leaf and their cosine in double precision is at least ``min_cosine``. ``spill`` is the overlap
     at each cut, as a share of the distance at that cosine. With the defaults, a pair right at the
-    limit is missed once in 10**7 times among 100,000 vectors, and once in 3,000 among a billion.
+    limit is missed once in a million times among 100,000 vectors, and once in 3,000 among 10**9.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest key that
     links reach, and the row with that key is ``kept``.
 
