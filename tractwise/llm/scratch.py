@@ -34,5 +34,5 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
 
 def _store(rows: DataFrame, parent: str) -> DataFrame:
     path = posixpath.join(parent, f"table-{uuid4().hex}")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
