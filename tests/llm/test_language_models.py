@@ -9,9 +9,16 @@ import pytest
 from tests.comparing import assert_same_rows, records
 from tests.llm.brute_force import words_of
 from tests.llm.made_up import ODD_TEXTS, prose
-from tractwise.llm import bit_mixer, context_mixing
-from tractwise.llm.bit_mixer import BLOCK_BYTES, code_lengths
-from tractwise.llm.bit_predictors import LOG_ODDS_UNIT, PREDICTORS, ByteStream, log_odds, table_size
+from tractwise.llm import bit_mixer, bit_predictors, context_mixing
+from tractwise.llm.bit_mixer import BLOCK_DIGITS, code_lengths
+from tractwise.llm.bit_predictors import (
+    GATE_PLACES,
+    LOG_ODDS_UNIT,
+    PREDICTORS,
+    ByteStream,
+    log_odds,
+    table_size,
+)
 from tractwise.llm.context_mixing import fit_context_model
 from tractwise.llm.queries import language_model_scores
 from tractwise.llm.unigrams import fit_unigrams, score_unigrams
@@ -28,7 +35,7 @@ def tables() -> np.ndarray:
 
 
 def bits_per_byte(texts: list[str], tables: np.ndarray) -> np.ndarray:
-    stream = ByteStream([text.encode() for text in texts], BLOCK_BYTES)
+    stream = ByteStream([text.encode() for text in texts])
     return code_lengths(stream, tables) / stream.lengths
 
 
@@ -41,29 +48,32 @@ def unigram_figures(text: str | None, training: list[str | None]) -> tuple[int,
 
 def test_the_mixer_equals_a_loop_over_bits_that_predicts_before_it_looks(tables):
     text = prose(RNG, 60) + " " + prose(RNG, 60, "fr")
-    stream, coded = ByteStream([text.encode()], BLOCK_BYTES), text.encode() + b"\xff"
-    bits = np.unpackbits(np.frombuffer(coded, np.uint8)).reshape(-1, 8).astype(int)
-    for_one = stream.predictions(tables)[: len(coded)] * (2 * bits[:, None] - 1) * LOG_ODDS_UNIT
-    learned, learned_map = np.tile(bit_mixer._FIRST_WEIGHTS, (4, 8, 1)), np.zeros(8)
+    stream, coded = ByteStream([text.encode()]), text.encode() + b"\xff"
     total = 0.0
-    for position, gate in enumerate(stream.gates[: len(coded)]):
-        if position % BLOCK_BYTES == 0:
-            weights, refinements = learned.copy(), learned_map.copy()
-        for place, bit in enumerate(bits[position]):
-            inputs = for_one[position, :, place]
-            mixed = weights[gate, place] @ inputs
-            step = min(int(abs(mixed)), 7)
-            one = 1 / (1 + math.exp(-mixed - np.sign(mixed) * refinements[step]))
-            total -= math.log2(one if bit else 1 - one)
-            learned[gate, place] += bit_mixer._MIXER_RATE * (bit - one) * inputs
-            learned_map[step] += bit_mixer._MAP_RATE * (bit - one) * np.sign(mixed)
+    for place, positions in zip(GATE_PLACES, stream.by_gate()):
+        learned, learned_map = np.tile(bit_mixer._FIRST_WEIGHTS, (4, 1)), np.zeros(2)
+        for number, signed in enumerate(stream.predictions(tables, positions, place)):
+            if number % BLOCK_DIGITS == 0:
+                weights, slopes = learned.copy(), learned_map.copy()
+            digit = bit_predictors.COUNTERS[place, coded[positions[number]]] % 16
+            for index, bit in enumerate(map(int, f"{digit:04b}")):
+                for_one = signed[index::4] * LOG_ODDS_UNIT * (2 * bit - 1)
+                mixed = weights[index] @ for_one
+                pieces = np.clip(mixed, [-1, -3], [1, 3])
+                one = 1 / (1 + math.exp(-mixed - slopes @ pieces))
+                total -= math.log2(one if bit else 1 - one)
+                learned[index] += bit_mixer._MIXER_RATE * (bit - one) * for_one
+                learned_map += bit_mixer._MAP_RATE * (bit - one) * pieces
     assert code_lengths(stream, tables) == pytest.approx([total], rel=1e-3)
 
 
-def test_predictions_for_all_next_bytes_add_up_to_one(tables):
-    values = np.arange(16)
-    odds = tables[0].reshape(-1, 16)[tables[0].argmax() // 16, values].view(np.int8).reshape(16, 4)
-    assert (1 / (1 + np.exp(-odds * LOG_ODDS_UNIT))).prod(axis=1).sum() == pytest.approx(1)
+def test_code_lengths_are_those_of_a_probability_distribution():
+    counts = np.zeros((PREDICTORS, table_size(14)), np.int64)
+    ByteStream([b"", b"a", b"ab", "é".encode(), b"~"] * 100).count_into(counts)
+    symbols = [bytes([value]) for value in b"abcexyz~!\xc3\xa9\x80"]
+    texts = [b"", *symbols, *(first + second for first in symbols for second in symbols)]
+    bits = code_lengths(ByteStream(texts), log_odds(counts.ravel()).reshape(counts.shape))
+    assert 0.9 < np.sum(2**-bits) <= 1
 
 
 def test_unseen_prose_costs_less_than_scrambled_or_foreign_text(tables):
@@ -72,7 +82,12 @@ def test_unseen_prose_costs_less_than_scrambled_or_foreign_text(tables):
     own, scrambled, foreign = bits_per_byte(texts, tables)
     assert own < 2 < 4 < min(scrambled, foreign)
     assert bits_per_byte([fresh.upper() + "\n"], tables) == pytest.approx([own])
-    assert bits_per_byte(texts, np.zeros_like(tables)) == pytest.approx([8] * 3)
+
+
+def test_without_counts_every_bit_has_even_odds(tables):
+    stream = ByteStream([b"", b"e", b"z", b"~" * 500])
+    bits = code_lengths(stream, np.zeros_like(tables))
+    assert bits == pytest.approx([12, 16, 20, 6012], abs=0.01)
 
 
 def test_learning_online_pays_on_text_that_the_counts_mislead_about(tables, monkeypatch):

@@ -1,71 +1,91 @@
 """The online part of context mixing: a gated logistic mixer and an adaptive probability map.
 
-Both take a gradient step after every block of a text. All the texts of a group advance together,
-each with weights of its own, which turns a loop over bits into a few matrix products per block.
+The digits of a text that share a gate form a lane, with weights and a map of its own. These take a
+gradient step after every block of the lane. All lanes advance together, which turns a loop over
+bits into two matrix products per block.
 """
 
 import math
 
 import numpy as np
 
-from tractwise.llm.bit_predictors import GATES, LOG_ODDS_UNIT, PREDICTORS, ByteStream
+from tractwise.llm.bit_predictors import (
+    DIGIT_BITS,
+    GATE_PLACES,
+    LOG_ODDS_UNIT,
+    PREDICTORS,
+    ByteStream,
+)
+from tractwise.llm.text import offsets_of
 
-BLOCK_BYTES = 256
+BLOCK_DIGITS = 128
 
-# Before anything is learned, longer contexts count for more.
-_FIRST_WEIGHTS = (0.2, 0.25, 0.25, 0.45)
-_MIXER_RATE, _MAP_RATE = 0.002, 0.002
+# So many blocks are coded at a time, which keeps their arrays in the processor's cache.
+_BLOCKS_AT_ONCE = 64
+_FILLER = -1
 
-# The map adds a learned amount to the confidence of a prediction, in steps of one unit of log odds.
-_MAP_STEPS = 8
-_MOST_CONFIDENT = 30
+# Before anything is learned, the word so far counts most.
+_FIRST_WEIGHTS = (0.25, 0.25, 0.2, 0.4)
+_MIXER_RATE, _MAP_RATE = 0.002, 0.0005
 
-_GATE_ROWS = np.eye(GATES + 1, GATES, dtype=np.float32)
-_SUM_PREDICTORS = np.tile(np.eye(8, dtype=np.float32) * LOG_ODDS_UNIT, (PREDICTORS, 1))
+# The map is a broken line through the origin of the log odds, with corners here. It learns slopes.
+_MAP_CORNERS = (1, 3)
+_MOST_SURPRISE = 60
+
+# Connects each predictor's input for a bit with the mixer's output for that bit.
+_WIRING = np.tile(np.eye(DIGIT_BITS, dtype=np.float32) * LOG_ODDS_UNIT, (PREDICTORS, 1))
 
 
 def code_lengths(stream: ByteStream, tables: np.ndarray) -> np.ndarray:
-    """The total bits of each text of a stream that is padded to ``BLOCK_BYTES``.
+    """The total bits of each text of a stream.
 
     Log odds are signed in favour of the true bit. Mixer and map are odd functions of them, so that
     reveals nothing: the two values of a bit get probabilities that add up to 1.
     """
-    predictions = stream.predictions(tables).reshape(-1, BLOCK_BYTES, PREDICTORS * 8)
-    gates = stream.gates.reshape(-1, BLOCK_BYTES)
-    n_blocks = np.diff(stream.offsets) // BLOCK_BYTES
+    blocks, n_blocks, n_fillers = _lanes(stream)
     longest_first = np.argsort(-n_blocks)
-    first_blocks = stream.offsets[longest_first] // BLOCK_BYTES
-
-    weights = np.tile(np.repeat(np.float32(_FIRST_WEIGHTS), 8), (len(n_blocks), GATES, 1))
-    maps = np.zeros((len(n_blocks), _MAP_STEPS), np.float32)
+    first_blocks = offsets_of(n_blocks)[longest_first]
+    places = np.repeat(GATE_PLACES, len(stream.lengths))[longest_first]
+    first_weights = np.repeat(np.float32(_FIRST_WEIGHTS), DIGIT_BITS)[:, None] * _WIRING
+    weights = np.tile(first_weights, (len(n_blocks), 1, 1))
+    maps = np.zeros((len(n_blocks), 1, len(_MAP_CORNERS)), np.float32)
     nats = np.zeros(len(n_blocks))
     for step in range(n_blocks.max()):
         active = np.count_nonzero(n_blocks > step)
-        blocks = first_blocks[:active] + step
-        cost = _code_block(predictions[blocks], gates[blocks], weights[:active], maps[:active])
-        nats[longest_first[:active]] += cost
-    return nats / math.log(2)
-
-
-def _code_block(
-    predictions: np.ndarray, gates: np.ndarray, weights: np.ndarray, maps: np.ndarray
-) -> np.ndarray:
-    """The cost of one block of each text, in nats. Then ``weights`` and ``maps`` learn from it."""
-    inputs, chosen = predictions.astype(np.float32), _GATE_ROWS.take(gates, axis=0)
-    weighted = chosen @ weights
-    weighted *= inputs
-    mixed = weighted @ _SUM_PREDICTORS
-
-    sides = np.sign(mixed)
-    steps = np.minimum(np.abs(mixed), _MAP_STEPS - 1).astype(np.int64)
-    steps += _MAP_STEPS * np.arange(len(maps))[:, None, None]
-    refined = mixed + sides * maps.take(steps)
-    refined[gates == GATES] = _MOST_CONFIDENT
-    against = np.exp(-refined.clip(-_MOST_CONFIDENT, _MOST_CONFIDENT))
-    errors = against / (1 + against)
-
-    inputs *= errors @ _SUM_PREDICTORS.T
-    weights += _MIXER_RATE * (chosen.transpose(0, 2, 1) @ inputs)
-    pulls = np.bincount(steps.ravel(), (sides * errors).ravel(), maps.size)
-    maps += _MAP_RATE * pulls.reshape(maps.shape)
-    return np.log1p(against).reshape(len(maps), -1).sum(axis=1)
+        for start in range(0, active, _BLOCKS_AT_ONCE):
+            lanes = slice(start, min(start + _BLOCKS_AT_ONCE, active))
+            positions = blocks[first_blocks[lanes] + step].ravel()
+            predictions = stream.predictions(tables, positions, places[lanes].repeat(BLOCK_DIGITS))
+            predictions[positions == _FILLER] = 0
+            inputs = predictions.astype(np.float32).reshape(-1, BLOCK_DIGITS, len(_WIRING))
+            nats[longest_first[lanes]] += _code_block(inputs, weights[lanes], maps[lanes])
+    # A filler has even odds, so it teaches nothing and costs exactly its four bits.
+    return (nats / math.log(2) - DIGIT_BITS * n_fillers).reshape(len(GATE_PLACES), -1).sum(axis=0)
+
+
+def _lanes(stream: ByteStream) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of byte positions, lane after lane, and each lane's number of blocks and fillers."""
+    positions = stream.by_gate()
+    sizes = np.concatenate([np.diff(np.searchsorted(each, stream.offsets)) for each in positions])
+    n_fillers = -sizes % BLOCK_DIGITS
+    filled = np.insert(np.concatenate(positions), np.repeat(np.cumsum(sizes), n_fillers), _FILLER)
+    return filled.reshape(-1, BLOCK_DIGITS), (sizes + n_fillers) // BLOCK_DIGITS, n_fillers
+
+
+def _code_block(inputs: np.ndarray, weights: np.ndarray, maps: np.ndarray) -> np.ndarray:
+    """The cost of one block of each lane, in nats. Then ``weights`` and ``maps`` learn from it."""
+    mixed = (inputs @ weights).reshape(len(inputs), 1, -1)
+    pieces = np.empty((len(inputs), len(_MAP_CORNERS), mixed.shape[2]), np.float32)
+    for piece, corner in enumerate(_MAP_CORNERS):
+        mixed.clip(-corner, corner, out=pieces[:, piece : piece + 1])
+
+    surprise = -maps @ pieces
+    surprise -= mixed
+    against = np.exp(surprise.clip(-_MOST_SURPRISE, _MOST_SURPRISE, out=surprise), out=surprise)
+    one_in = np.add(against, 1, out=mixed)
+    errors = np.divide(against, one_in, out=against)
+
+    slopes = inputs.transpose(0, 2, 1) @ errors.reshape(len(inputs), -1, DIGIT_BITS)
+    weights += slopes * (_MIXER_RATE * LOG_ODDS_UNIT * _WIRING)
+    maps += _MAP_RATE * (errors @ pieces.transpose(0, 2, 1))
+    return np.log(one_in, out=one_in).sum(axis=(1, 2))

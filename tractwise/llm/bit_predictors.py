@@ -1,30 +1,57 @@
 """Bit predictors that look up counts under hashed contexts.
 
-A context owns 16 counters, one for each value of the next half byte. They imply the odds of each of
-its four bits given the bits before, so a byte costs two lookups per predictor and not eight.
+Bytes are spelt in digits of four bits: the commonest letters in one, all others in two or three.
+A context owns 16 counters, one for each value of the next digit. They imply the odds of each of its
+bits given the bits before, so most bytes cost one lookup per predictor and not eight.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from tractwise.llm.hashing import multipliers
-from tractwise.llm.text import SPACE, offsets_of
+from tractwise.llm.text import SPACE, SPLIT_AT_WHITE_SPACE, offsets_of
 
-# The contexts are the last 2, 3 and 5 bytes, and the word so far, up to 8 bytes of it.
-_ORDERS = (2, 3, 5)
-PREDICTORS = len(_ORDERS) + 1
+# The contexts are the last 2, 3 and 4 bytes, and the word so far, up to 7 bytes of it.
+_ORDERS = (2, 3, 4, 7)
+PREDICTORS = len(_ORDERS)
+DIGIT_BITS = 4
 
-# The mixer has weights for the first, second, third and later bytes of a word.
-GATES = 4
+# The place of the digits that pass each gate of the mixer. First digits are told apart by whether
+# their byte is the first, second, third or a later one of its word.
+GATE_PLACES = (0, 0, 0, 0, 1, 2)
 
 # Log odds are stored as multiples of this, in one signed byte.
 LOG_ODDS_UNIT = 0.1
 
+# The bytes of Latin text by falling frequency; the last four begin other characters in UTF-8.
+_ONE_DIGIT = b" etaoinshrdlu"
+_TWO_DIGITS = b"cmwfgypb,.vk'\"-x01j2qz:()/!?\xc3\xd0\xd1\xe2"
+
 _END = b"\xff"
-_HISTORY = 8
-_PRIOR_COUNT = 0.4
-_CHUNK_BYTES = 1 << 15
+_HISTORY = 7
+_PRIOR_COUNT = 0.2
+
+# A window packs a byte, at the top, with the seven before it. These masks pick out the contexts.
+_CONTEXTS = np.array([[256**7 - 256 ** (7 - order)] for order in _ORDERS], np.uint64)
+_MULTIPLIERS = multipliers(PREDICTORS)[:, None]
+
+
+def _spellings() -> tuple[np.ndarray, np.ndarray]:
+    """Each byte's number of digits, and for each place its counter among those of a context.
+
+    The counter is 16 times a number for the digits before, plus the digit. Of the first digits, 13
+    and 14 announce one more, and 15 announces the two halves of the byte.
+    """
+    values = np.arange(256)
+    counters = np.stack([np.full(256, 15), 48 + values // 16, 64 + values])
+    lengths = np.full(256, 3, np.uint8)
+    for rank, byte in enumerate(_TWO_DIGITS):
+        lengths[byte], counters[:2, byte] = 2, (13 + rank // 16, 16 + rank)
+    for rank, byte in enumerate(_ONE_DIGIT):
+        lengths[byte], counters[0, byte] = 1, rank
+    return lengths, counters
+
+
+_LENGTHS, COUNTERS = _spellings()
 
 
 def table_size(context_bits: int) -> int:
@@ -36,8 +63,8 @@ def table_size(context_bits: int) -> int:
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """For each counter, the log odds in favour of each of its four bits, packed into 32 bits."""
-    packed = np.empty((len(counts), 4), np.int8)
-    for bit in range(4):
+    packed = np.empty((len(counts), DIGIT_BITS), np.int8)
+    for bit in range(DIGIT_BITS):
         values_below = 8 >> bit
         logs = np.log(counts.reshape(-1, 2, values_below).sum(axis=2) + _PRIOR_COUNT)
         steps = np.rint((logs - logs[:, ::-1]) / LOG_ODDS_UNIT).clip(-127, 127)
@@ -46,59 +73,77 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
 
 
 class ByteStream:
-    """Normalised texts end to end, each padded to whole blocks. No context reaches into another."""
+    """Normalised texts end to end, with gaps between them that no context reaches across."""
 
-    def __init__(self, texts: list[bytes], block_bytes: int = 1) -> None:
-        coded = [b" ".join(text.lower().split()) + _END for text in texts]
+    def __init__(self, texts: list[bytes]) -> None:
+        coded = [_normalised(text) + _END for text in texts]
         self.lengths = np.array([len(each) for each in coded])
-        padding = -(self.lengths + _HISTORY) % block_bytes + _HISTORY
-        self.offsets = offsets_of(self.lengths + padding)
-        data = b" " * _HISTORY + b"".join(each + b" " * n for each, n in zip(coded, padding))
-
-        size = self.offsets[-1]
-        self._bytes = np.frombuffer(data, np.uint8)[_HISTORY:]
-        self._histories = np.ndarray(size, "<u8", data, strides=(1,))
-        runs = np.column_stack([self.lengths, padding]).ravel()
-        self.is_text = np.repeat(np.tile([True, False], len(texts)), runs)
+        self.offsets = offsets_of(self.lengths + _HISTORY)
+        data = (b" " * _HISTORY).join([b"", *coded, b""])
 
-        in_word = np.frombuffer(data, np.uint8) != SPACE
+        size, in_word = self.offsets[-1], np.frombuffer(data, np.uint8) != SPACE
+        self._windows = np.ndarray(size, "<u8", data, strides=(1,))
         self._word_bytes, unbroken = np.zeros(size, np.uint8), np.ones(size, bool)
         for back in range(1, _HISTORY):
             unbroken &= in_word[_HISTORY - back : -back]
             self._word_bytes += unbroken
+        self._digits = np.frombuffer(data.translate(_LENGTHS), np.uint8)[_HISTORY:].copy()
+        self._digits[self.offsets[1:, None] - np.arange(1, _HISTORY + 1)] = 0
 
-    @property
-    def gates(self) -> np.ndarray:
-        """The weight set of each byte. Padding gets ``GATES``, which is none."""
-        return np.where(self.is_text, np.minimum(self._word_bytes, GATES - 1), GATES)
+    def by_gate(self) -> list[np.ndarray]:
+        """For each gate, the positions of the bytes that have a digit for it."""
+        in_word = np.where(self._digits > 0, np.minimum(self._word_bytes, 3), 4)
+        chosen = [in_word == n for n in range(4)] + [self._digits > place for place in (1, 2)]
+        return list(map(np.flatnonzero, chosen))
 
     def count_into(self, counts: np.ndarray) -> None:
-        """Add both halves of every byte to the table of each predictor."""
-        for chunk in self._chunks():
-            weights = self.is_text[chunk].astype(np.int64)
-            for table, halves in zip(counts, self._cells(chunk, counts.shape[1])):
-                for cells in halves:
-                    np.add.at(table, cells, weights)
-
-    def predictions(self, tables: np.ndarray) -> np.ndarray:
-        """For each byte, predictor and bit: the log odds in favour of the bit that is there."""
-        packed = np.empty((len(self._bytes), PREDICTORS, 2), np.uint32)
-        for chunk in self._chunks():
-            for predictor, halves in enumerate(self._cells(chunk, tables.shape[1])):
-                for half, cells in enumerate(halves):
-                    packed[chunk, predictor, half] = tables[predictor].take(cells)
-        return packed.view(np.int8)
-
-    def _chunks(self) -> Iterator[slice]:
-        return (slice(at, at + _CHUNK_BYTES) for at in range(0, len(self._bytes), _CHUNK_BYTES))
-
-    def _cells(self, chunk: slice, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each predictor, the cells of the high and the low half of each byte."""
-        histories, values = self._histories[chunk].copy(), self._bytes[chunk].astype(np.int64)
-        # The 16 contexts that follow a context stand for it together with each high half.
-        high, low = values >> 4, values + 16
-        word_order = self._word_bytes[chunk].astype(np.uint64) + 1
-        for order, multiplier in zip((*_ORDERS, word_order), multipliers(PREDICTORS)):
-            hashes = (histories >> 8 * (_HISTORY - order)) * multiplier
-            first = (hashes >> 65 - size.bit_length()).view(np.int64) & -16
-            yield first + high, (first + low) & (size - 1)
+        """Add every digit to the table of each predictor."""
+        is_text = self._digits > 0
+        windows = self._windows[is_text]
+        reaches = (_ORDERS[-2], self._word_bytes[is_text] + 1)
+        for predictors, reach in zip((slice(-1), slice(-1, None)), reaches):
+            distinct, n = np.unique(_shortened(windows, reach), return_counts=True)
+            lengths = _LENGTHS[distinct >> 56]
+            for place in range(len(COUNTERS)):
+                own, own_n = distinct[lengths > place], n[lengths > place]
+                contexts = own & _CONTEXTS[predictors]
+                for cells in _cells(contexts, own, place, counts.shape[1], predictors):
+                    np.add.at(counts.reshape(-1), cells, own_n)
+
+    def predictions(
+        self, tables: np.ndarray, positions: np.ndarray, places: np.ndarray | int
+    ) -> np.ndarray:
+        """For some digits, by predictor and bit: the log odds in favour of the true bit."""
+        windows = self._windows[positions]
+        contexts = windows & _CONTEXTS
+        contexts[-1] = _shortened(contexts[-1], self._word_bytes.take(positions) + 1)
+        cells = _cells(contexts, windows, places, tables.shape[1])
+        return tables.take(cells).T.copy().view(np.int8)
+
+
+def _shortened(windows: np.ndarray, reach: np.ndarray | int) -> np.ndarray:
+    """The windows without what lies more than ``reach`` bytes back."""
+    unused_bits = 8 * (_HISTORY - reach)
+    return windows >> unused_bits << unused_bits
+
+
+def _cells(
+    contexts: np.ndarray,
+    windows: np.ndarray,
+    places: np.ndarray | int,
+    size: int,
+    predictors: slice = slice(None),
+) -> np.ndarray:
+    """Turn each predictor's row of contexts into the digits' cells, counted over all tables."""
+    contexts *= _MULTIPLIERS[predictors]
+    contexts >>= 65 - size.bit_length()
+    cells = contexts.view(np.int64)
+    cells &= -16
+    cells ^= COUNTERS.take((windows >> 56).view(np.int64) + 256 * places)
+    cells += size * np.arange(PREDICTORS)[predictors, None]
+    return cells
+
+
+def _normalised(text: bytes) -> bytes:
+    folded = text.translate(SPLIT_AT_WHITE_SPACE).strip()
+    return b" ".join(folded.split()) if b"  " in folded else folded

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.llm.bit_mixer import BLOCK_BYTES, code_lengths
+from tractwise.llm.bit_mixer import code_lengths
 from tractwise.llm.bit_predictors import PREDICTORS, ByteStream, log_odds, table_size
 from tractwise.llm.text import in_groups, utf8, with_measures
 from tractwise.session import partition_count
@@ -25,12 +25,11 @@ from tractwise.session import partition_count
 _SHARD_CELLS = 1 << 16
 _SPARSE_SHARD = "shard int, cells binary, counts binary"
 _FAN_IN = 512
-_GROUP_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """One table per predictor. A cell packs the log odds of the four bits of half a byte."""
+    """One table per predictor. A cell packs the log odds of the four bits of a digit."""
 
     tables: np.ndarray
 
@@ -66,18 +65,18 @@ def score_texts(docs: DataFrame, model: ContextModel, text: str = "text") -> Dat
     tables = docs.sparkSession.sparkContext.broadcast(model.tables)
 
     def score(texts: list[bytes]) -> tuple:
-        stream = ByteStream(texts, BLOCK_BYTES)
+        stream = ByteStream(texts)
         bits = code_lengths(stream, tables.value)
         return stream.lengths, bits / stream.lengths, -bits * math.log10(2)
 
     schema = "n_bytes long, bits_per_byte double, score double"
-    return with_measures(docs, text, score, schema, _GROUP_BYTES)
+    return with_measures(docs, text, score, schema)
 
 
 def _count(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((PREDICTORS, cells), np.int64)
     for batch in batches:
-        for texts in in_groups(batch["text"], _GROUP_BYTES):
+        for texts in in_groups(batch["text"]):
             ByteStream(texts).count_into(counts)
     for shard, dense in enumerate(counts.reshape(-1, _SHARD_CELLS)):
         if dense.any():
