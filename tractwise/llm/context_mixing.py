@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tractwise.llm.bit_mixer import code_lengths
 from tractwise.llm.bit_predictors import PREDICTORS, ByteStream, log_odds, table_size
-from tractwise.llm.text import in_groups, utf8, with_measures
+from tractwise.llm.text import in_groups, in_small_batches, utf8, with_measures
 from tractwise.session import partition_count
 
 _SHARD_CELLS = 1 << 16
@@ -41,7 +41,7 @@ def fit_context_model(docs: DataFrame, text: str = "text", context_bits: int = 1
     their own, and their tables are summed in shards. Counts are integers, so the model does not
     depend on the partitioning. Without any text, every bit has even odds.
     """
-    texts = docs.select(utf8(text).alias("text"))
+    texts = in_small_batches(docs.select(utf8(text).alias("text")))
     cells = table_size(context_bits)
     shards = texts.mapInArrow(partial(_count, cells), _SPARSE_SHARD)
     senders = partition_count(texts)

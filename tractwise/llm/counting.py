@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
-_PENDING_BYTES = 48 << 20
+_PENDING_BYTES = 24 << 20
 
 
 def partial_sums(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -21,6 +21,7 @@ def partial_sums(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
                 size = 0
     if pending:
         yield from _summed(pending).to_batches()
+    pa.default_memory_pool().release_unused()
 
 
 def _summed(tables: list[pa.Table]) -> pa.Table:

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from tractwise.llm.counting import partial_sums
 from tractwise.llm.hashing import multipliers
 from tractwise.llm.scratch import scratch
-from tractwise.llm.text import as_lists, column, folding, in_groups, utf8, with_measures
+from tractwise.llm.text import (
+    as_lists,
+    column,
+    folding,
+    in_groups,
+    in_small_batches,
+    utf8,
+    with_measures,
+)
 
 UNDETERMINED = "und"
 
@@ -62,7 +70,7 @@ def fit_language_filters(
     filters take at most ``max_bytes`` together; with many languages each gets fewer cells.
     """
     labelled = docs.select(column(language).cast("string").alias("lang"), utf8(text).alias("text"))
-    counted = labelled.where("lang IS NOT NULL").mapInArrow(
+    counted = in_small_batches(labelled.where("lang IS NOT NULL")).mapInArrow(
         lambda batches: partial_sums(_count(batches)), "lang string, gram long, n long"
     )
     with scratch(docs.sparkSession) as store:

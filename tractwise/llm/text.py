@@ -18,6 +18,8 @@ SPACE = ord(" ")
 GROUP_BYTES = 1 << 20
 _ROW_OVERHEAD = 256
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Measure = Callable[[list[bytes]], Sequence]
 
 
@@ -45,6 +47,17 @@ def folding(separators: Iterable[int]) -> bytes:
 SPLIT_AT_WHITE_SPACE = folding(b"\t\n\v\f\r")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send rows to Python 4 MiB at a time, unless it names a size of its own.
+
+    Spark's default suits short rows. With whole documents, the copies of one batch on its way
+    take some hundred megabytes per task, all outside the JVM's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def in_groups(texts: pa.Array, limit: int = GROUP_BYTES) -> Iterator[list[bytes]]:
     """Consecutive whole texts, about ``limit`` bytes at a time."""
     group, size = [], 0
@@ -80,7 +93,7 @@ def with_measures(
         return pa.concat_arrays([measured(group) for group in in_groups(texts, limit)])
 
     result = measure_texts(utf8(text))
-    return rows.withColumns({name: result[name] for name in fields.names})
+    return in_small_batches(rows).withColumns({name: result[name] for name in fields.names})
 
 
 class Words(NamedTuple):

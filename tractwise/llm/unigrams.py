@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 from tractwise.llm.counting import partial_sums
 from tractwise.llm.joins import lookup
 from tractwise.llm.scratch import keep, scratch
-from tractwise.llm.text import as_lists, in_groups, split_words, utf8, with_measures
+from tractwise.llm.text import (
+    as_lists,
+    in_groups,
+    in_small_batches,
+    split_words,
+    utf8,
+    with_measures,
+)
 
 SMOOTHING = 0.5
 
 # No word is empty, so this can stand for the end of a text.
 _END = b""
 _LONGEST_FREQUENT_TOKEN = 32
-_GROUP_BYTES = 4 << 20
+_GROUP_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -33,7 +40,7 @@ class Unigrams:
 
 def fit_unigrams(docs: DataFrame, text: str = "text") -> Unigrams:
     """Count each text's end and its words, which lie between ASCII white space, A-Z lowered."""
-    counted = docs.select(utf8(text).alias("text")).mapInArrow(
+    counted = in_small_batches(docs.select(utf8(text).alias("text"))).mapInArrow(
         lambda batches: partial_sums(_count(batches)), "token binary, n long"
     )
     counts = keep(counted.groupBy("token").agg(F.sum("n").alias("n")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tractwise.llm.joins import lookup
 from tractwise.llm.scratch import scratch
-from tractwise.llm.text import column, utf8
+from tractwise.llm.text import column, in_small_batches, utf8
 from tractwise.llm.warc_format import chunked, compressed_record
 from tractwise.sources.storage import hadoop_path
 
@@ -58,7 +58,7 @@ def write_warc(
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     layout = _Layout(stamp, segment_bytes, chunk_bytes)
 
-    rows = pages.select(
+    rows = in_small_batches(pages).select(
         column(key).cast("long").alias("id"), utf8(url).alias("url"), utf8(html).alias("payload")
     )
     rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
