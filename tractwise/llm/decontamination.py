@@ -1,25 +1,24 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton."""
 
 import math
-from collections import defaultdict
-from functools import partial
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 
-import ahocorasick
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.llm.scratch import keep
+from tractwise.llm.joins import broadcast_if_small
+from tractwise.llm.scratch import keep, scratch
 from tractwise.llm.text import Words, column, folding, split_words, utf8, with_measures
+from tractwise.llm.window_matcher import WindowMatcher
 
 # Words are made of ASCII letters, digits and everything beyond ASCII.
 _FOLD = folding(byte for byte in range(128) if not chr(byte).isalnum())
 
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
-_UNKNOWN = 1
+_FINDINGS = f"n_words long, hit_spans {_SPANS}, item_ids array<string>"
 
 
 def find_contamination(
@@ -30,7 +29,7 @@ def find_contamination(
     text: str = "text",
     item_key: str = "item_id",
     item_texts: tuple[str, ...] = ("text",),
-    automaton_bytes: int = 2 << 20,
+    automaton_bytes: int = 12 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` and ``contaminated`` to ``docs``.
 
@@ -43,9 +42,12 @@ def find_contamination(
     Null and wordless texts match nothing, on either side. An item with a null key hits words but
     is not named. Items that share a key are one item.
 
-    The corpus is scanned once and not shuffled. An automaton takes about 150 times the memory of
-    its text, so a benchmark of over ``automaton_bytes`` is divided, and takes one scan per part.
+    The corpus is scanned once and not shuffled. An automaton takes about 25 times the memory of
+    its text, so a benchmark of over ``automaton_bytes`` is divided. The corpus is then stored once
+    with row numbers and scanned for each part, and the hits of all parts are joined to it.
     """
+    if window_words < 1:
+        raise ValueError("a window has at least one word")
     items = benchmark.select(
         column(item_key).cast("string").alias("id"),
         F.explode(F.array(*map(utf8, item_texts))).alias("text"),
@@ -53,78 +55,55 @@ def find_contamination(
     (size,) = items.selectExpr("sum(octet_length(text) + octet_length(nvl(id, '')))").first()
     parts = max(1, math.ceil((size or 0) / automaton_bytes))
 
-    schema = f"n_words long, __spans {_SPANS}, __items array<string>"
-    for part in range(parts):
+    def scanned(rows: DataFrame, part: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).toArrow()
-        matcher = _build_matcher(share["id"].to_pylist(), share["text"].to_pylist(), window_words)
-        scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(matcher))
-        spans, ids = F.col("__spans"), F.col("__items")
-        if part:
-            docs = keep(docs)
-            spans = _merged(F.concat("hit_spans", spans))
-            ids = F.array_sort(F.array_union("item_ids", ids))
-        docs = with_measures(docs, text, scan, schema)
-        docs = docs.withColumns({"hit_spans": spans, "item_ids": ids}).drop("__spans", "__items")
+        words = split_words(share["text"].to_pylist(), _FOLD)
+        matcher = WindowMatcher(share["id"].to_pylist(), words, window_words)
+        scan = partial(_scan, rows.sparkSession.sparkContext.broadcast(matcher))
+        return with_measures(rows, text, scan, _FINDINGS)
 
+    found = scanned(docs, 0) if parts == 1 else _scanned_in_parts(docs, scanned, range(parts))
     n_hit = F.aggregate(
         "hit_spans", F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word
     )
-    return docs.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
+    return found.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
 
-def _build_matcher(ids: list[str | None], texts: list[bytes], window_words: int) -> tuple:
-    """The benchmark's vocabulary, its automaton, and the length and items of each window."""
-    words = split_words(texts, _FOLD)
-    vocabulary = words.values.unique()
-    spelled = _spell(words, vocabulary)
-    windows = defaultdict(set)
-    for index, item in enumerate(ids):
-        first, end = words.offsets[index : index + 2] + index
-        length = min(window_words, end - first)
-        for start in range(first, end - length + 1) if length else ():
-            windows[spelled[2 * start : 2 * (start + length)]].add(item)
-
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(windows):
-        automaton.add_word(window, number)
-    automaton.make_automaton()
-    lengths = np.array([len(window) // 2 for window in windows], np.int64)
-    items = [tuple(found - {None}) for found in windows.values()]
-    return vocabulary, automaton if windows else None, lengths, items
-
-
-def _spell(words: Words, vocabulary: pa.Array) -> str:
-    """The texts as one string of two symbols per word, with an unknown word after each text.
-
-    First and second symbols come from different ranges, so a match always covers whole words. The
-    automaton gets far fewer states than letters would give it, and none has many branches.
-    """
-    numbers = pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy()
-    base = math.isqrt(len(vocabulary)) + 1
-    known = np.flatnonzero(numbers >= 0)
-    high, low = np.divmod(numbers[known], base)
-    symbols = np.full((len(numbers) + len(words.offsets), 2), _UNKNOWN, "<u4")
-    symbols[known + words.owners[known]] = np.column_stack([high, base + low]) + _UNKNOWN + 1
-    return symbols.tobytes().decode("utf-32-le")
+def _scanned_in_parts(
+    docs: DataFrame, scanned: Callable[[DataFrame, int], DataFrame], parts: Iterable[int]
+) -> DataFrame:
+    """The findings of several automata, of which a worker holds one at a time."""
+    numbered = keep(docs.withColumn("__row", F.monotonically_increasing_id()))
+    *earlier, last = parts
+    with scratch(docs.sparkSession) as store:
+        hits = (scanned(numbered, part).where("size(hit_spans) > 0") for part in earlier)
+        stored = [store(each.select("__row", "hit_spans", "item_ids")) for each in hits]
+        by_row = reduce(lambda found, more: found.union(more), stored).groupBy("__row")
+        gathered = by_row.agg(
+            F.flatten(F.collect_list("hit_spans")).alias("__spans"),
+            F.flatten(F.collect_list("item_ids")).alias("__items"),
+        )
+        gathered = broadcast_if_small(keep(gathered))
+
+    spans = _merged(F.concat("hit_spans", "__spans"))
+    ids = F.array_sort(F.array_union("item_ids", "__items"))
+    found = scanned(numbered, last).drop("__spans", "__items").join(gathered, "__row", "left")
+    return found.withColumns(
+        {"hit_spans": F.coalesce(spans, "hit_spans"), "item_ids": F.coalesce(ids, "item_ids")}
+    ).drop("__row", "__spans", "__items")
 
 
 def _scan(matcher: Broadcast, texts: list[bytes]) -> tuple:
-    vocabulary, automaton, lengths, items = matcher.value
     words = split_words(texts, _FOLD)
-    found = automaton.iter(_spell(words, vocabulary)) if automaton else ()
-    last_symbols, windows = np.fromiter(found, np.dtype((np.int64, 2))).T
-
-    spelled_starts = words.offsets + np.arange(len(words.offsets))
-    owners = np.searchsorted(spelled_starts, last_symbols // 2, "right") - 1
-    ends = last_symbols // 2 - owners + 1
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+    matches = matcher.value.find(words)
+    bounds = np.searchsorted(matches.ends, words.offsets, "right")
 
     spans, ids = [[] for _ in texts], [[] for _ in texts]
     for index in np.flatnonzero(np.diff(bounds)):
         own = slice(bounds[index], bounds[index + 1])
-        runs = _runs(ends[own] - lengths[windows[own]], ends[own])
+        runs = _runs(matches.firsts[own], matches.ends[own])
         spans[index] = _locate(texts[index], words, words.offsets[index], runs)
-        ids[index] = sorted({item for window in np.unique(windows[own]) for item in items[window]})
+        ids[index] = matcher.value.item_ids(matches.windows[own])
     return np.diff(words.offsets), spans, ids
 
 

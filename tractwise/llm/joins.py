@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 BROADCAST_BYTES = 8 << 20
 
@@ -58,12 +58,15 @@ def _table_bytes(table: DataFrame) -> Column:
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
-    """The size of a value in a row. Arrays are taken to hold numbers."""
+    """The size of a value in a row."""
     slot = F.lit(8).cast("long")
     if isinstance(kind, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
     if isinstance(kind, StringType | BinaryType):
         return slot + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(kind, ArrayType):
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return slot + slot * F.coalesce(F.array_size(value), F.lit(0))
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda size, each: size + _bytes(each, kind.elementType))
+        return F.coalesce(total, slot)
     return slot
