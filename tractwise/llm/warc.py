@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tractwise.llm.file_streams import Files, parse_files
 from tractwise.llm.joins import lookup
 from tractwise.llm.scratch import keep
 from tractwise.llm.warc_format import Damaged, Fields, http_payload, read_records, whole_number
@@ -45,11 +47,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Damage never fails the job and never goes unseen. The payload is then null, and the status is
     not ``ok`` but one of ``missing_segment``, ``conflicting_segments``, ``wrong_total_length``,
     ``bad_http``, ``bad_chunks`` and ``wrong_digest``. Where the rest of a file cannot be read, one
-    row says ``truncated``, ``bad_compression`` or ``not_a_record``. Each file must fit in memory.
+    row says ``truncated``, ``bad_compression`` or ``not_a_record``.
+
+    Files are streamed and may be of any size. A single record must fit in a task's memory.
     """
     schema = from_arrow_schema(_PIECES)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    pieces = keep(files.select("path", "content").mapInArrow(_unpack, schema))
+    pieces = parse_files(spark, path, _unpack, schema)
 
     reassembled = (
         pieces.where("origin IS NOT NULL")
@@ -94,14 +97,11 @@ def with_originals(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return others.unionByName(resolved, allowMissingColumns=True).drop("__target", "__revisits")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (each for batch in batches for each in zip(*batch.columns))
-    return _batched(
-        piece for path, content in files for piece in _pieces(path.as_py(), content.as_py())
-    )
+def _unpack(files: Files) -> Iterator[pa.RecordBatch]:
+    return _batched(piece for file, archive in files for piece in _pieces(file, archive))
 
 
-def _pieces(file: str, archive: bytes) -> Iterator[dict]:
+def _pieces(file: str, archive: io.BufferedReader) -> Iterator[dict]:
     try:
         for fields, block in read_records(archive):
             piece = {"file": file, "fields": "\n".join(map(":".join, fields.items()))}

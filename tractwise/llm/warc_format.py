@@ -28,11 +28,10 @@ def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(head + block + 2 * _LINE_END, compresslevel=1, mtime=0)
 
 
-def read_records(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
+def read_records(archive: io.BufferedReader) -> Iterator[tuple[Fields, bytes]]:
     """The fields, by lower-case name, and the block of each record of a plain or gzip file."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+    compressed = archive.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
+    stream = gzip.GzipFile(fileobj=archive, mode="rb") if compressed else archive
     try:
         while line := stream.readline():
             if line.isspace():
