@@ -42,7 +42,7 @@ def find_contamination(
     Null and wordless texts match nothing, on either side. An item with a null key hits words but
     is not named. Items that share a key are one item.
 
-    The corpus is scanned once and not shuffled. An automaton takes about 25 times the memory of
+    The corpus is scanned once and not shuffled. An automaton takes about 20 times the memory of
     its text, so a benchmark of over ``automaton_bytes`` is divided. The corpus is then stored once
     with row numbers and scanned for each part, and the hits of all parts are joined to it.
     """
