@@ -57,6 +57,17 @@ def test_a_huge_conversation_is_cut_into_parts(spark):
     assert [parts[2].formatted[start:end] for start, end in parts[2].loss_spans] == ["hi"] * 200
 
 
+def test_turns_without_numbers_are_cut_into_bounded_pieces_in_order(spark):
+    turns = spark.range(600).selectExpr(
+        "1 conv_id", "bigint(NULL) turn", "'assistant' role", "string(id % 7) text"
+    )
+    formatted = format_conversations(turns)
+    assert physical_plan(formatted).count("Exchange") == 1
+    assert sorted(records(formatted.select("piece", "n_turns"))) == [(0, 256), (1, 256), (2, 88)]
+    loss = "".join(sorted(str(number % 7) for number in range(600)))
+    assert chat_digests(turns).first().loss_sha256 == sha256(loss.encode()).hexdigest()
+
+
 def test_no_turns_give_no_conversations(frame):
     assert chat_digests(frame(SCHEMA, [])).collect() == []
 

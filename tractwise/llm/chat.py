@@ -13,7 +13,7 @@ in the turn conflicts with the grammar, and it is escaped a level more until the
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.llm.text import column
@@ -107,13 +107,14 @@ def format_conversations(
     text: str = "text",
     turns_per_part: int = 256,
 ) -> DataFrame:
-    """Render conversations for training: one row per key and ``part``.
+    """Render conversations for training: one row per key, ``part`` and ``piece``.
 
     A part covers ``turns_per_part`` turn numbers, so most conversations have one, and a huge one
-    is spread over many tasks. Its parts, in order, concatenate to the whole. ``loss_spans`` are the
-    code points of ``formatted``, ends excluded, that hold the texts of the template's loss roles.
-    ``round_trip`` says that the whole part parses back to its ``n_turns`` source turns, and
-    ``n_escaped`` counts the turns that needed escaping.
+    is spread over many tasks. Where numbers repeat, a part is cut into pieces, so that no row has
+    more turns than that. Ordered by part and piece, the rows concatenate to the whole.
+    ``loss_spans`` are the code points of ``formatted``, ends excluded, that hold the texts of the
+    template's loss roles. ``round_trip`` says that the whole row parses back to its ``n_turns``
+    source turns, and ``n_escaped`` counts the turns that needed escaping.
 
     Turns are ordered by number, nulls last, then by role and text. Repeated rows all stay. A null
     role or text is empty, and a null key is a conversation like any other.
@@ -126,10 +127,12 @@ def format_conversations(
     )
     # Shuffling before rendering moves each text once.
     rows = rows.selectExpr("*", f"turn div {turns_per_part:d} AS part").repartition("key", "part")
+    place = F.row_number().over(Window.partitionBy("key", "part").orderBy("turn", "role", "text"))
+    rows = rows.withColumn("piece", F.floor((place - 1) / turns_per_part))
     entry = F.struct("turn", "role", "text", "rendered", "escape_level")
     parts = (
         format_turns(rows, template)
-        .groupBy("key", "part")
+        .groupBy("key", "part", "piece")
         .agg(F.sort_array(F.collect_list(entry)).alias("turns"))
         .withColumn("formatted", F.array_join("turns.rendered", ""))
     )
@@ -137,6 +140,7 @@ def format_conversations(
     return parts.select(
         F.col("key").alias(key),
         "part",
+        "piece",
         F.size("turns").cast("long").alias("n_turns"),
         "formatted",
         _loss_spans(F.col("turns"), template).alias("loss_spans"),

@@ -137,6 +137,7 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = CHAT_MARKUP) -> Data
     lines = F.transform(parsed, lambda turn: F.concat_ws("\n", turn.role, turn.content, F.lit("")))
     part = F.struct(
         "part",
+        "piece",
         F.array_join(lines, "").alias("turns"),
         F.array_join(masked_texts(formatted, F.col("loss_spans"), template), "").alias("loss"),
     )
