@@ -12,6 +12,7 @@ from tests.brute_force import fit_least_squares, fit_preparation, read_clean, tr
 from tests.comparing import assert_matches_sql, physical_plan, records
 from tractwise.districts import CATEGORY, INCOME, VALUE
 from tractwise.plans import diagnostics, features, features_sql, models, tuning, valuation
+from tractwise.plans.splitting import split_leakage_audit
 
 
 @pytest.fixture
@@ -98,6 +99,12 @@ def test_without_training_rows_every_subset_and_request_is_still_reported(spark,
     assert (len(scored), set(scored)) == (240, {("no_category", None), ("unseen_category", None)})
 
 
+def test_every_test_row_leaks_when_each_district_has_many_copies(spark, altered):
+    tables = altered(lambda rows: pd.concat([rows[:10]] * 30).assign(row_id=range(300)))
+    totals = split_leakage_audit(spark, tables).selectExpr("sum(n_test)", "sum(n_leaked)")
+    assert records(totals) == [(60, 60)]
+
+
 def test_a_search_resumes_only_on_the_same_inputs(spark, odd_dir, altered, folder):
     def best_error(tables: str) -> float:
         return tuning.svr_cost_search(spark, tables, folder.root).where("rank = 1").first().rmse

@@ -1,8 +1,10 @@
 """Test sets and folds of the districts, and how well a test set mirrors the income bands."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tractwise.districts import INCOME_BAND, KEY, TOWN, with_income_band
+from tractwise.districts import ATTRIBUTES, INCOME_BAND, KEY, TOWN, with_income_band
+from tractwise.operators.columns import null_non_finite
 from tractwise.operators.profile import audit_samples
 from tractwise.operators.splits import (
     IS_TEST,
@@ -33,6 +35,19 @@ def audit_split(split: DataFrame) -> DataFrame:
     return audit_samples(samples, INCOME_BAND, ["stratified", "random"])
 
 
+def audit_leakage(split: DataFrame) -> DataFrame:
+    """Per band, the test rows, and those that equal a training row in every attribute.
+
+    Equal rows are counted together before the shuffle, so there is no join and no pair of copies.
+    """
+    copies = null_non_finite(split).groupBy(INCOME_BAND, *ATTRIBUTES)
+    sides = copies.agg(F.count_if(IS_TEST).alias("n"), F.bool_and(IS_TEST).alias("unseen"))
+    bands = sides.groupBy(INCOME_BAND).agg(
+        F.expr("sum(n) AS n_test"), F.expr("sum(if(unseen, 0, n)) AS n_leaked")
+    )
+    return bands.selectExpr("*", "try_divide(n_leaked, n_test) AS share_leaked")
+
+
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside exactly a fifth of the districts, in proportion to the income bands.
 
@@ -48,6 +63,14 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_split(split_by_income(read_districts(spark, data_dir)))
 
 
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the test districts that repeat a training district under another id, by income band.
+
+    A model can learn these by heart, which flatters its test error. Missing values are equal.
+    """
+    return audit_leakage(split_by_income(read_districts(spark, data_dir)))
+
+
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside exactly a fifth of the districts at random."""
     return split_randomly(read_districts(spark, data_dir).select(KEY), KEY)

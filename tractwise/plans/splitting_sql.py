@@ -1,5 +1,6 @@
 """The exact results of :mod:`tractwise.plans.splitting` in DuckDB SQL."""
 
+from tractwise.districts import ATTRIBUTES
 from tractwise.plans.inputs_sql import DISTRICTS, INCOME_BAND
 
 
@@ -52,6 +53,16 @@ SELECT *, 100 * share_stratified / share_all - 100 AS error_stratified_pct,
 FROM shares
 """
 
+SPLIT_LEAKAGE_AUDIT = f"""
+WITH marked AS (
+    SELECT *, bool_or(NOT is_test) OVER (PARTITION BY {", ".join(ATTRIBUTES)}) AS seen
+    FROM {DISTRICTS} JOIN ({STRATIFIED_SPLIT}) USING (row_id)
+)
+SELECT income_cat, count(*) FILTER (is_test) AS n_test,
+       count(*) FILTER (is_test AND seen) AS n_leaked, n_leaked / nullif(n_test, 0) AS share_leaked
+FROM marked GROUP BY income_cat
+"""
+
 KFOLD_ASSIGN = """
 SELECT row_id, (ntile(10) OVER digests - 1)::INT AS fold_10,
        (ntile(5) OVER digests - 1)::INT AS fold_5

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.districts import CATEGORY, INPUTS, KEY, VALUE
 from tractwise.functions.numeric import finite
+from tractwise.functions.sql import literal
+from tractwise.ml.conformal import error_margin
 from tractwise.ml.features import OK, STATUS
 from tractwise.ml.linear import LeastSquares
 from tractwise.ml.metrics import regression_errors
@@ -54,6 +56,24 @@ def score_new_districts(
     return _value_requests(load_pipeline(spark, model), read_request_feed(spark, data_dir), folder)
 
 
+def prediction_intervals(
+    spark: SparkSession, data_dir: str, output: str | None = None, coverage: float = 0.9
+) -> DataFrame:
+    """Value every request with the linear model, and give a range from ``low`` to ``high``.
+
+    The range comes from the errors on the test set. Over districts like those, it holds the true
+    value in at least the share ``coverage``; ``input_drift_audit`` shows whether the requests are
+    alike. Writes ``predictions`` and ``quarantined_requests``.
+    """
+    folder = Folder.for_output(spark, output)
+    with Dataset.read(spark, data_dir) as dataset:
+        model = fit_valuation_model(dataset)
+        margin = literal(error_margin(model.transform(dataset.raw.where(IS_TEST)), coverage))
+    return _value_requests(model, read_request_feed(spark, data_dir), folder).selectExpr(
+        "*", f"{PREDICTION} - {margin} AS low", f"{PREDICTION} + {margin} AS high"
+    )
+
+
 def prepare_select_forest(
     spark: SparkSession,
     data_dir: str,
