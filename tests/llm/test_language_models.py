@@ -1,9 +1,12 @@
 import math
 import random
+import string
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, records
@@ -11,30 +14,29 @@ from tests.llm.brute_force import words_of
 from tests.llm.made_up import ODD_TEXTS, prose
 from tractwise.llm import bit_mixer, bit_predictors, context_mixing
 from tractwise.llm.bit_mixer import BLOCK_DIGITS, code_lengths
-from tractwise.llm.bit_predictors import (
-    GATE_PLACES,
-    LOG_ODDS_UNIT,
-    PREDICTORS,
-    ByteStream,
-    log_odds,
-    table_size,
-)
-from tractwise.llm.context_mixing import fit_context_model
+from tractwise.llm.bit_predictors import GATE_PLACES, ByteStream, context_rows
+from tractwise.llm.context_mixing import fit_context_model, score_texts
+from tractwise.llm.context_table import LOG_ODDS_UNIT, ContextTable
 from tractwise.llm.queries import language_model_scores
 from tractwise.llm.unigrams import fit_unigrams, score_unigrams
+from tractwise.session import session_settings
 
 RNG = random.Random(6)
 TRAINING = [prose(RNG, 200) for _ in range(100)]
 
 
+def table_of(texts: list[str]) -> ContextTable:
+    tallies = ByteStream([text.encode() for text in texts]).tallies()
+    counts = [tally.by_context(predictor) for predictor, tally in enumerate(tallies)]
+    return ContextTable(*context_rows(*np.hstack(counts))[:2])
+
+
 @pytest.fixture(scope="module")
-def tables() -> np.ndarray:
-    counts = np.zeros((PREDICTORS, table_size(14)), np.int64)
-    ByteStream([text.encode() for text in TRAINING]).count_into(counts)
-    return log_odds(counts.ravel()).reshape(counts.shape)
+def tables() -> ContextTable:
+    return table_of(TRAINING)
 
 
-def bits_per_byte(texts: list[str], tables: np.ndarray) -> np.ndarray:
+def bits_per_byte(texts: list[str], tables: ContextTable) -> np.ndarray:
     stream = ByteStream([text.encode() for text in texts])
     return code_lengths(stream, tables) / stream.lengths
 
@@ -68,11 +70,10 @@ def test_the_mixer_equals_a_loop_over_bits_that_predicts_before_it_looks(tables)
 
 
 def test_code_lengths_are_those_of_a_probability_distribution():
-    counts = np.zeros((PREDICTORS, table_size(14)), np.int64)
-    ByteStream([b"", b"a", b"ab", "é".encode(), b"~"] * 100).count_into(counts)
+    table = table_of(["", "a", "ab", "é", "~"] * 100)
     symbols = [bytes([value]) for value in b"abcexyz~!\xc3\xa9\x80"]
     texts = [b"", *symbols, *(first + second for first in symbols for second in symbols)]
-    bits = code_lengths(ByteStream(texts), log_odds(counts.ravel()).reshape(counts.shape))
+    bits = code_lengths(ByteStream(texts), table)
     assert 0.9 < np.sum(2**-bits) <= 1
 
 
@@ -86,7 +87,7 @@ def test_unseen_prose_costs_less_than_scrambled_or_foreign_text(tables):
 
 def test_without_counts_every_bit_has_even_odds(tables):
     stream = ByteStream([b"", b"e", b"z", b"~" * 500])
-    bits = code_lengths(stream, np.zeros_like(tables))
+    bits = code_lengths(stream, ContextTable(tables.keys[:0], tables.odds[:0]))
     assert bits == pytest.approx([12, 16, 20, 6012], abs=0.01)
 
 
@@ -98,10 +99,74 @@ def test_learning_online_pays_on_text_that_the_counts_mislead_about(tables, monk
     assert adaptive < 0.95 * bits_per_byte(text, tables)
 
 
-def test_tasks_summed_in_a_tree_give_the_same_tables(frame, tables, monkeypatch):
-    monkeypatch.setattr(context_mixing, "_FAN_IN", 2)
+def test_tasks_summed_in_parts_give_the_same_tables(frame, tables):
     docs = frame("text string", zip(TRAINING)).repartition(4)
-    assert np.array_equal(fit_context_model(docs, context_bits=14).tables, tables)
+    with session_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        rows = fit_context_model(docs).contexts.orderBy("context").collect()
+    assert [row.context for row in rows] == tables.keys[:-1].tolist()
+    assert b"".join(row.odds for row in rows) == tables.odds[:-1].tobytes()
+
+
+def test_counts_passed_on_early_give_the_same_tables(tables, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_PENDING_WINDOWS", 500)
+    counted = context_mixing._count(pa.record_batch({"text": [t.encode()]}) for t in TRAINING)
+    keys, odds, _ = context_rows(*map(np.array, pa.Table.from_batches(counted).columns))
+    assert np.array_equal(keys, tables.keys[:-1]) and np.array_equal(odds, tables.odds[:-1])
+
+
+def test_each_of_very_many_contexts_has_the_odds_of_its_own_counts():
+    # Made-up words of random letters, so that most contexts are rare.
+    rng = random.Random(7)
+    words = ["".join(rng.choices("etaoinshrdlu", k=8)) for _ in range(70_020)]
+    training, text = " ".join(words[:70_000]), " ".join(words[-40:])
+
+    def events(text: str) -> Iterator[tuple[int, str, int]]:
+        padded = " " * 7 + text
+        for start, letter in enumerate(text):
+            before, digit = padded[start : start + 7], " etaoinshrdlu".index(letter)
+            word = before[max(before.rfind(" "), 0) :]
+            for predictor, context in enumerate([before[-2:], before[-3:], before[-4:], word]):
+                yield predictor, context, digit
+
+    # The end of the text follows the last contexts, and its first digit is 15.
+    counts = Counter(events(training))
+    counts.update((*event[:2], 15) for event in list(events(training[-9:] + " "))[-4:])
+    assert len({context for predictor, context, _ in counts if predictor == 3}) > 1 << 17
+    expected = []
+    for predictor, context, digit in events(text):
+        for shift in (3, 2, 1, 0):
+            same, other = (
+                sum(counts[predictor, context, each] for each in range(16) if each >> shift == path)
+                for path in (digit >> shift, digit >> shift ^ 1)
+            )
+            expected.append(round(math.log((same + 0.2) / (other + 0.2)) / LOG_ODDS_UNIT))
+    found = ByteStream([text.encode()]).predictions(table_of([training]), np.arange(len(text)), 0)
+    assert found.ravel().tolist() == expected
+
+
+def test_text_that_shares_no_context_does_not_change_a_score(frame):
+    # Made-up noise. Both corpora start alike, and share no other context with the scored text.
+    rng = random.Random(8)
+    noise = "".join(rng.choices(string.ascii_lowercase, k=150_000))
+    docs = frame("text string", [("".join(rng.choices(string.digits, k=500)),)])
+    little, much = (
+        score_texts(docs, fit_context_model(frame("text string", [(training,)]))).first().score
+        for training in (noise[:5], noise)
+    )
+    assert much == little
+
+
+@pytest.mark.parametrize(("frequent_contexts", "key"), [(0, None), (300, "doc_id")])
+def test_rare_contexts_are_scored_exactly_by_the_join(frame, frequent_contexts, key):
+    rng = random.Random(9)
+    training = [*TRAINING[:10], prose(rng, 50, "ru"), prose(rng, 50, "fr")]
+    texts = [*training[8:], training[8], prose(rng, 80), prose(rng, 80, "ru"), *ODD_TEXTS]
+    docs = frame("doc_id long, text string", enumerate(texts))
+    model = fit_context_model(frame("text string", zip(training)))
+    scored = score_texts(docs, model, key=key, frequent_contexts=frequent_contexts)
+    assert scored.columns == [*docs.columns, "n_bytes", "bits_per_byte", "score"]
+    expected = bits_per_byte([text or "" for text in texts], table_of(training))
+    assert [row.bits_per_byte for row in sorted(scored.collect())] == pytest.approx(expected)
 
 
 @pytest.mark.usefixtures("nothing_broadcast")

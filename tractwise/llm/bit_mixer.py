@@ -9,13 +9,8 @@ import math
 
 import numpy as np
 
-from tractwise.llm.bit_predictors import (
-    DIGIT_BITS,
-    GATE_PLACES,
-    LOG_ODDS_UNIT,
-    PREDICTORS,
-    ByteStream,
-)
+from tractwise.llm.bit_predictors import GATE_PLACES, PREDICTORS, ByteStream
+from tractwise.llm.context_table import DIGIT_BITS, LOG_ODDS_UNIT, ContextTable
 from tractwise.llm.text import offsets_of
 
 BLOCK_DIGITS = 128
@@ -36,16 +31,17 @@ _MOST_SURPRISE = 60
 _WIRING = np.tile(np.eye(DIGIT_BITS, dtype=np.float32) * LOG_ODDS_UNIT, (PREDICTORS, 1))
 
 
-def code_lengths(stream: ByteStream, tables: np.ndarray) -> np.ndarray:
-    """The total bits of each text of a stream.
+def code_lengths(
+    stream: ByteStream, table: ContextTable, rest: ContextTable | None = None
+) -> np.ndarray:
+    """The total bits of each text of a stream, by the contexts in ``table`` and ``rest``.
 
     Log odds are signed in favour of the true bit. Mixer and map are odd functions of them, so that
     reveals nothing: the two values of a bit get probabilities that add up to 1.
     """
-    blocks, n_blocks, n_fillers = _lanes(stream)
+    blocks, n_blocks, n_fillers = _lanes(stream, table, rest)
     longest_first = np.argsort(-n_blocks)
     first_blocks = offsets_of(n_blocks)[longest_first]
-    places = np.repeat(GATE_PLACES, len(stream.lengths))[longest_first]
     first_weights = np.repeat(np.float32(_FIRST_WEIGHTS), DIGIT_BITS)[:, None] * _WIRING
     weights = np.tile(first_weights, (len(n_blocks), 1, 1))
     maps = np.zeros((len(n_blocks), 1, len(_MAP_CORNERS)), np.float32)
@@ -54,22 +50,28 @@ def code_lengths(stream: ByteStream, tables: np.ndarray) -> np.ndarray:
         active = np.count_nonzero(n_blocks > step)
         for start in range(0, active, _BLOCKS_AT_ONCE):
             lanes = slice(start, min(start + _BLOCKS_AT_ONCE, active))
-            positions = blocks[first_blocks[lanes] + step].ravel()
-            predictions = stream.predictions(tables, positions, places[lanes].repeat(BLOCK_DIGITS))
-            predictions[positions == _FILLER] = 0
-            inputs = predictions.astype(np.float32).reshape(-1, BLOCK_DIGITS, len(_WIRING))
+            inputs = blocks[first_blocks[lanes] + step].astype(np.float32)
             nats[longest_first[lanes]] += _code_block(inputs, weights[lanes], maps[lanes])
     # A filler has even odds, so it teaches nothing and costs exactly its four bits.
     return (nats / math.log(2) - DIGIT_BITS * n_fillers).reshape(len(GATE_PLACES), -1).sum(axis=0)
 
 
-def _lanes(stream: ByteStream) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Blocks of byte positions, lane after lane, and each lane's number of blocks and fillers."""
-    positions = stream.by_gate()
-    sizes = np.concatenate([np.diff(np.searchsorted(each, stream.offsets)) for each in positions])
+def _lanes(
+    stream: ByteStream, table: ContextTable, rest: ContextTable | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of predictions, lane after lane, and each lane's number of blocks and fillers."""
+    gates = stream.by_gate()
+    sizes = np.stack([np.diff(np.searchsorted(each, stream.offsets)) for each in gates])
     n_fillers = -sizes % BLOCK_DIGITS
-    filled = np.insert(np.concatenate(positions), np.repeat(np.cumsum(sizes), n_fillers), _FILLER)
-    return filled.reshape(-1, BLOCK_DIGITS), (sizes + n_fillers) // BLOCK_DIGITS, n_fillers
+    starts = offsets_of((sizes + n_fillers).sum(axis=1))
+    predictions = np.empty((starts[-1], len(_WIRING)), np.int8)
+    for gate, place in enumerate(GATE_PLACES):
+        filled = np.insert(gates[gate], np.repeat(np.cumsum(sizes[gate]), n_fillers[gate]), _FILLER)
+        own = predictions[starts[gate] : starts[gate + 1]]
+        own[:] = stream.predictions(table, filled, place, rest)
+        own[filled == _FILLER] = 0
+    n_blocks = (sizes + n_fillers) // BLOCK_DIGITS
+    return predictions.reshape(-1, BLOCK_DIGITS, len(_WIRING)), n_blocks.ravel(), n_fillers.ravel()
 
 
 def _code_block(inputs: np.ndarray, weights: np.ndarray, maps: np.ndarray) -> np.ndarray:

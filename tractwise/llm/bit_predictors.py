@@ -1,38 +1,42 @@
-"""Bit predictors that look up counts under hashed contexts.
+"""Bit predictors that look up counts under their contexts.
 
 Bytes are spelt in digits of four bits: the commonest letters in one, all others in two or three.
 A context owns 16 counters, one for each value of the next digit. They imply the odds of each of its
 bits given the bits before, so most bytes cost one lookup per predictor and not eight.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
-from tractwise.llm.hashing import multipliers
+from tractwise.llm.context_table import DIGIT_BITS, ContextTable, log_odds
 from tractwise.llm.text import SPACE, SPLIT_AT_WHITE_SPACE, offsets_of
 
 # The contexts are the last 2, 3 and 4 bytes, and the word so far, up to 7 bytes of it.
 _ORDERS = (2, 3, 4, 7)
 PREDICTORS = len(_ORDERS)
-DIGIT_BITS = 4
 
 # The place of the digits that pass each gate of the mixer. First digits are told apart by whether
 # their byte is the first, second, third or a later one of its word.
 GATE_PLACES = (0, 0, 0, 0, 1, 2)
 
-# Log odds are stored as multiples of this, in one signed byte.
-LOG_ODDS_UNIT = 0.1
-
 # The bytes of Latin text by falling frequency; the last four begin other characters in UTF-8.
 _ONE_DIGIT = b" etaoinshrdlu"
 _TWO_DIGITS = b"cmwfgypb,.vk'\"-x01j2qz:()/!?\xc3\xd0\xd1\xe2"
 
 _END = b"\xff"
 _HISTORY = 7
-_PRIOR_COUNT = 0.2
+
+# So many digits are looked up at a time, which keeps their arrays in the processor's cache.
+_DIGITS_AT_ONCE = 1 << 14
 
 # A window packs a byte, at the top, with the seven before it. These masks pick out the contexts.
 _CONTEXTS = np.array([[256**7 - 256 ** (7 - order)] for order in _ORDERS], np.uint64)
-_MULTIPLIERS = multipliers(PREDICTORS)[:, None]
+
+# A key holds a whole context in its low 56 bits, then 5 bits for the digits that its byte has had
+# so far, and then the predictor. No two contexts have the same key.
+_TAGS = np.arange(PREDICTORS, dtype=np.uint64)[:, None] << 61
 
 
 def _spellings() -> tuple[np.ndarray, np.ndarray]:
@@ -54,22 +58,39 @@ def _spellings() -> tuple[np.ndarray, np.ndarray]:
 _LENGTHS, COUNTERS = _spellings()
 
 
-def table_size(context_bits: int) -> int:
-    """The number of cells in one predictor's table."""
-    if context_bits < 12:
-        raise ValueError("context_bits must be at least 12")
-    return 16 << context_bits
+class Tally(NamedTuple):
+    """How often each window occurs, with only the bytes that one predictor sees."""
+
+    windows: np.ndarray
+    n: np.ndarray
+
+    def by_context(self, predictor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's context, the byte that followed it, and how often."""
+        contexts = self.windows & _CONTEXTS[predictor] | _TAGS[predictor]
+        return contexts.view(np.int64), (self.windows >> 56).astype(np.int16), self.n
 
 
-def log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each counter, the log odds in favour of each of its four bits, packed into 32 bits."""
-    packed = np.empty((len(counts), DIGIT_BITS), np.int8)
-    for bit in range(DIGIT_BITS):
-        values_below = 8 >> bit
-        logs = np.log(counts.reshape(-1, 2, values_below).sum(axis=2) + _PRIOR_COUNT)
-        steps = np.rint((logs - logs[:, ::-1]) / LOG_ODDS_UNIT).clip(-127, 127)
-        packed[:, bit] = np.repeat(steps.ravel(), values_below)
-    return packed.view(np.uint32).ravel()
+def summed(tallies: list[Tally]) -> Tally:
+    """One tally in which every window occurs once."""
+    windows, n = map(np.concatenate, zip(*tallies))
+    order = np.argsort(windows, kind="stable")
+    windows, n = windows[order], n[order]
+    first = np.ones(len(windows), bool)
+    first[1:] = windows[1:] != windows[:-1]
+    starts = np.flatnonzero(first)
+    return Tally(windows[starts], np.add.reduceat(n, starts))
+
+
+def context_rows(
+    contexts: np.ndarray, values: np.ndarray, n: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's key, log odds and count, from all counts of the bytes after some contexts."""
+    places, owners = np.nonzero(_LENGTHS[values] > np.arange(len(COUNTERS))[:, None])
+    counters = COUNTERS[places, values[owners]]
+    keys, rows = np.unique(contexts[owners] | counters >> DIGIT_BITS << 56, return_inverse=True)
+    counts = np.zeros((len(keys), 16), np.int64)
+    np.add.at(counts.reshape(-1), rows * 16 + counters % 16, n[owners])
+    return keys, log_odds(counts), counts.sum(axis=1)
 
 
 class ByteStream:
@@ -96,29 +117,70 @@ class ByteStream:
         chosen = [in_word == n for n in range(4)] + [self._digits > place for place in (1, 2)]
         return list(map(np.flatnonzero, chosen))
 
-    def count_into(self, counts: np.ndarray) -> None:
-        """Add every digit to the table of each predictor."""
+    def tallies(self) -> list[Tally]:
+        """Count every byte under the context of each predictor."""
         is_text = self._digits > 0
         windows = self._windows[is_text]
-        reaches = (_ORDERS[-2], self._word_bytes[is_text] + 1)
-        for predictors, reach in zip((slice(-1), slice(-1, None)), reaches):
-            distinct, n = np.unique(_shortened(windows, reach), return_counts=True)
-            lengths = _LENGTHS[distinct >> 56]
-            for place in range(len(COUNTERS)):
-                own, own_n = distinct[lengths > place], n[lengths > place]
-                contexts = own & _CONTEXTS[predictors]
-                for cells in _cells(contexts, own, place, counts.shape[1], predictors):
-                    np.add.at(counts.reshape(-1), cells, own_n)
+        longest, words = (
+            Tally(*np.unique(_shortened(windows, reach), return_counts=True))
+            for reach in (_ORDERS[-2], self._word_bytes[is_text] + 1)
+        )
+        shorter = (Tally(_shortened(longest.windows, order), longest.n) for order in _ORDERS[:-2])
+        return [*(summed([tally]) for tally in shorter), longest, words]
+
+    def rare_contexts(self, frequent: ContextTable) -> tuple[np.ndarray, np.ndarray]:
+        """How many distinct keys of each text ``frequent`` lacks, and those keys, text by text.
+
+        The table must hold all rows above some count. A context is counted at least as often as a
+        longer one that ends with it, so where the longest are frequent, the others are too.
+        """
+        found = []
+        for place in range(len(COUNTERS)):
+            positions = np.flatnonzero(self._digits > place)
+            is_rare = np.empty(len(positions), bool)
+            for part in _parts(len(positions)):
+                keys, _ = self._keys(positions[part], place, slice(-2, None))
+                is_rare[part] = frequent.lacks(keys).any(axis=0)
+            positions = positions[is_rare]
+            keys, _ = self._keys(positions, place)
+            absent = frequent.lacks(keys)
+            owners = np.searchsorted(self.offsets, positions, side="right") - 1
+            found.append(np.stack([keys[absent], owners[absent.nonzero()[1]]]))
+        pairs = np.hstack(found)
+        pairs = pairs[:, np.lexsort(pairs)]
+        keys, owners = pairs[:, np.diff(pairs, prepend=-1).any(axis=0)]
+        return np.bincount(owners, minlength=len(self.lengths)), keys
 
     def predictions(
-        self, tables: np.ndarray, positions: np.ndarray, places: np.ndarray | int
+        self,
+        table: ContextTable,
+        positions: np.ndarray,
+        place: int,
+        rest: ContextTable | None = None,
     ) -> np.ndarray:
         """For some digits, by predictor and bit: the log odds in favour of the true bit."""
+        cells = np.empty((len(positions), PREDICTORS), np.uint32)
+        for part in _parts(len(positions)):
+            cells[part] = table.cells(*self._keys(positions[part], place), rest).T
+        return cells.view(np.int8)
+
+    def _keys(
+        self, positions: np.ndarray, place: int, predictors: slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For some digits: their keys under each of the last predictors, and their values."""
         windows = self._windows[positions]
-        contexts = windows & _CONTEXTS
-        contexts[-1] = _shortened(contexts[-1], self._word_bytes.take(positions) + 1)
-        cells = _cells(contexts, windows, places, tables.shape[1])
-        return tables.take(cells).T.copy().view(np.int8)
+        counters = COUNTERS[place].take((windows >> 56).view(np.int64))
+        keys = windows & _CONTEXTS[predictors]
+        keys[-1] = _shortened(keys[-1], self._word_bytes.take(positions) + 1)
+        keys |= _TAGS[predictors]
+        keys = keys.view(np.int64)
+        if place:
+            keys |= counters >> DIGIT_BITS << 56
+        return keys, counters & 15
+
+
+def _parts(n_digits: int) -> Iterator[slice]:
+    return (slice(start, start + _DIGITS_AT_ONCE) for start in range(0, n_digits, _DIGITS_AT_ONCE))
 
 
 def _shortened(windows: np.ndarray, reach: np.ndarray | int) -> np.ndarray:
@@ -127,23 +189,6 @@ def _shortened(windows: np.ndarray, reach: np.ndarray | int) -> np.ndarray:
     return windows >> unused_bits << unused_bits
 
 
-def _cells(
-    contexts: np.ndarray,
-    windows: np.ndarray,
-    places: np.ndarray | int,
-    size: int,
-    predictors: slice = slice(None),
-) -> np.ndarray:
-    """Turn each predictor's row of contexts into the digits' cells, counted over all tables."""
-    contexts *= _MULTIPLIERS[predictors]
-    contexts >>= 65 - size.bit_length()
-    cells = contexts.view(np.int64)
-    cells &= -16
-    cells ^= COUNTERS.take((windows >> 56).view(np.int64) + 256 * places)
-    cells += size * np.arange(PREDICTORS)[predictors, None]
-    return cells
-
-
 def _normalised(text: bytes) -> bytes:
     folded = text.translate(SPLIT_AT_WHITE_SPACE).strip()
     return b" ".join(folded.split()) if b"  " in folded else folded

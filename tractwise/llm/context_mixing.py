@@ -1,6 +1,6 @@
 """Scoring texts by online logistic context mixing, as the strongest compressors do.
 
-A text is coded bit by bit. Several predictors each look up a hash of some context in counts that
+A text is coded bit by bit. Several predictors each look up some context in hashed counts that
 were gathered from the whole training corpus. A logistic mixer combines their log odds, with weights
 chosen by the place in the word and in the byte, and an adaptive map refines the result. Mixer and
 map go on learning while a text is read, from the bits behind them only. Every text starts from the
@@ -10,107 +10,187 @@ same state, so its score is a true code length that no other scored text affects
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.llm.bit_mixer import code_lengths
-from tractwise.llm.bit_predictors import PREDICTORS, ByteStream, log_odds, table_size
-from tractwise.llm.text import in_groups, in_small_batches, utf8, with_measures
-from tractwise.session import partition_count
+from tractwise.llm.bit_predictors import PREDICTORS, ByteStream, Tally, context_rows, summed
+from tractwise.llm.context_table import FORKS, ContextTable
+from tractwise.llm.scratch import keep
+from tractwise.llm.text import as_lists, column, in_groups, in_small_batches, utf8, with_measures
 
-_SHARD_CELLS = 1 << 16
-_SPARSE_SHARD = "shard int, cells binary, counts binary"
-_FAN_IN = 512
+_SCORES = "n_bytes long, bits_per_byte double, score double"
+_SCORE_NAMES = ("n_bytes", "bits_per_byte", "score")
+
+# A task sums a predictor's tallies whenever this many windows are new, and passes the sums on once
+# they are as many.
+_PENDING_WINDOWS = 1 << 20
+_BATCH_ROWS = 1 << 16
+
+# A row on its way through the broadcast. Its rarity only serves to put frequent rows first.
+_PACKED_ROW = np.dtype([("context", np.int64), ("odds", np.int8, FORKS), ("rarity", np.int8)])
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """One table per predictor. A cell packs the log odds of the four bits of a digit."""
+    """A stored table of each ``context``, its log ``odds`` and its count ``n``, with its size."""
 
-    tables: np.ndarray
+    contexts: DataFrame
+    n_contexts: int
 
 
-def fit_context_model(docs: DataFrame, text: str = "text", context_bits: int = 17) -> ContextModel:
-    """Count every bit of every text under ``2 ** context_bits`` hashed contexts per predictor.
+@dataclass
+class _Frequent:
+    """Packed rows. Only the workers that read them build the table, once each."""
 
-    The model takes 64 bytes for each of those, whatever the size of the corpus. Tasks count on
-    their own, and their tables are summed in shards. Counts are integers, so the model does not
-    depend on the partitioning. Without any text, every bit has even odds.
-    """
-    texts = in_small_batches(docs.select(utf8(text).alias("text")))
-    cells = table_size(context_bits)
-    shards = texts.mapInArrow(partial(_count, cells), _SPARSE_SHARD)
-    senders = partition_count(texts)
-    while (senders := senders // _FAN_IN) > 1:
-        dealt = shards.withColumn("part", F.pmod(F.xxhash64("counts"), F.lit(senders)))
-        shards = dealt.groupBy("shard", "part").applyInArrow(_partial_sum, _SPARSE_SHARD)
-    finished = shards.groupBy("shard").applyInArrow(_finish, "shard int, table binary").toArrow()
+    parts: list[bytes]
+
+    @cached_property
+    def table(self) -> ContextTable:
+        rows = np.frombuffer(b"".join(self.parts), _PACKED_ROW)
+        rows = rows.take(np.argsort(rows["rarity"], kind="stable"))
+        return ContextTable(rows["context"].copy(), rows["odds"])
 
-    tables = np.zeros((PREDICTORS * cells // _SHARD_CELLS, _SHARD_CELLS), np.uint32)
-    for shard, table in zip(*finished.columns):
-        tables[shard.as_py()] = np.frombuffer(table.as_buffer(), np.uint32)
-    return ContextModel(tables.reshape(PREDICTORS, cells))
 
+def fit_context_model(docs: DataFrame, text: str = "text") -> ContextModel:
+    """Count every bit of every text under the context of each predictor.
 
-def score_texts(docs: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:
+    Every distinct context has a row of its own, so the model grows with the corpus. Counts are
+    integers, so it does not depend on the partitioning. A context never seen gives even odds.
+    """
+    texts = in_small_batches(docs.select(utf8(text).alias("text")))
+    counts = texts.mapInArrow(_count, "context long, value short, n long")
+    ordered = counts.repartition("context").sortWithinPartitions("context")
+    contexts = keep(ordered.mapInArrow(_finish, "context long, odds binary, n long"))
+    return ContextModel(contexts, contexts.count())
+
+
+def score_texts(
+    docs: DataFrame,
+    model: ContextModel,
+    text: str = "text",
+    key: str | None = None,
+    frequent_contexts: int = 2_000_000,
+) -> DataFrame:
     """Add ``n_bytes``, ``bits_per_byte`` and ``score``, the text's log10 probability.
 
     What is coded is the UTF-8 text with A-Z lower-cased and one space between words, and then an
     end byte. A null or blank text is that one byte.
+
+    Up to ``frequent_contexts`` rows are broadcast, at most 48 MB by default. All others are looked
+    up by a join, with the same scores. ``docs`` is then read twice and must give the same rows.
+    Naming a ``key`` column spreads the copies of one text over the tasks of that join.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(model.tables)
+    lowest = _lowest_frequent_count(model, frequent_contexts)
+    head = model.contexts.where(F.col("n") >= lowest).mapInArrow(_pack, "rows binary")
+    frequent = docs.sparkSession.sparkContext.broadcast(_Frequent([r.rows for r in head.collect()]))
 
-    def score(texts: list[bytes]) -> tuple:
+    def score(texts: list[bytes], rest: ContextTable | None = None) -> tuple:
         stream = ByteStream(texts)
-        bits = code_lengths(stream, tables.value)
+        bits = code_lengths(stream, frequent.value.table, rest)
         return stream.lengths, bits / stream.lengths, -bits * math.log10(2)
 
-    schema = "n_bytes long, bits_per_byte double, score double"
-    return with_measures(docs, text, score, schema)
-
-
-def _count(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((PREDICTORS, cells), np.int64)
+    if model.n_contexts <= frequent_contexts:
+        return with_measures(docs, text, score, _SCORES)
+
+    @F.arrow_udf(_SCORES)
+    def score_with_rare(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        scored, start = [], 0
+        for group in in_groups(texts):
+            keys, odds = rare.slice(start, len(group)).flatten().flatten()
+            keys, first = np.unique(keys.to_numpy(), return_index=True)
+            scores = score(group, ContextTable(keys, _odds(odds)[first]))
+            scored.append(pa.StructArray.from_arrays(scores, _SCORE_NAMES))
+            start += len(group)
+        return pa.concat_arrays(scored)
+
+    # Texts whose digests collide are merely sent some rows that they do not need.
+    digest = F.xxhash64(utf8(text), *([column(key)] if key else []))
+    rare = _rare_rows(docs, text, digest, model.contexts.where(F.col("n") < lowest), frequent)
+    joined = docs.withColumn("__digest", digest).join(rare.hint("merge"), "__digest", "left")
+    result = score_with_rare(utf8(text), F.col("__rare"))
+    scored = joined.withColumns({name: result[name] for name in _SCORE_NAMES})
+    return scored.drop("__digest", "__rare")
+
+
+def _lowest_frequent_count(model: ContextModel, limit: int) -> int:
+    """The lowest count that no more than ``limit`` rows reach."""
+    if model.n_contexts <= limit:
+        return 0
+    cutoff = model.contexts.groupBy("n").count().orderBy(F.desc("n")).limit(limit + 1).toArrow()
+    beyond = np.cumsum(cutoff["count"].to_numpy()) > limit
+    return int(cutoff["n"].to_numpy()[beyond][0]) + 1
+
+
+def _rare_rows(
+    docs: DataFrame, text: str, digest: Column, tail: DataFrame, frequent: Broadcast
+) -> DataFrame:
+    """For each ``__digest``, the rows of ``tail`` that its texts need, as ``__rare``."""
+
+    def rare_contexts(texts: list[bytes]) -> tuple:
+        return (as_lists(*ByteStream(texts).rare_contexts(frequent.value.table)),)
+
+    texts = docs.select(digest.alias("__digest"), column(text).alias("text"))
+    listed = with_measures(texts, "text", rare_contexts, "contexts array<long>")
+    # A plain explode would have Spark list the contexts twice, once to filter out empty lists.
+    wanted = listed.select("__digest", F.explode_outer("contexts").alias("context"))
+    found = wanted.join(tail.hint("merge"), "context")
+    return found.groupBy("__digest").agg(F.collect_set(F.struct("context", "odds")).alias("__rare"))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in in_groups(batch["text"]):
-            ByteStream(texts).count_into(counts)
-    for shard, dense in enumerate(counts.reshape(-1, _SHARD_CELLS)):
-        if dense.any():
-            yield _sparse(shard, dense)
+        rows = np.empty(len(batch), _PACKED_ROW)
+        rows["context"], rows["odds"] = batch["context"].to_numpy(), _odds(batch["odds"])
+        rows["rarity"] = -2 * np.log2(batch["n"].to_numpy())
+        yield pa.record_batch({"rows": [rows.tobytes()]})
 
 
-def _sparse(shard: int, dense: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(dense)
-    return pa.record_batch(
-        {
-            "shard": pa.array([shard], pa.int32()),
-            "cells": [cells.astype(np.uint16).tobytes()],
-            "counts": [dense[cells].tobytes()],
-        }
-    )
+def _odds(rows: pa.Array) -> np.ndarray:
+    packed = rows.cast(pa.binary(FORKS))
+    odds = np.frombuffer(packed.buffers()[1] or b"", np.int8)
+    return odds[packed.offset * FORKS :][: len(rows) * FORKS].reshape(-1, FORKS)
 
 
-def _sum(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    total = np.zeros(_SHARD_CELLS, np.int64)
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending = [[] for _ in range(PREDICTORS)]
     for batch in batches:
-        for cells, counts in zip(batch["cells"], batch["counts"]):
-            places = np.frombuffer(cells.as_buffer(), np.uint16)
-            total[places] += np.frombuffer(counts.as_buffer(), np.int64)
-    return total
-
-
-def _partial_sum(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    yield _sparse(key[0].as_py(), _sum(batches))
-
-
-def _finish(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    shard = pa.array([key[0].as_py()], pa.int32())
-    yield pa.record_batch({"shard": shard, "table": [log_odds(_sum(batches)).tobytes()]})
+        for texts in in_groups(batch["text"]):
+            for predictor, tally in enumerate(ByteStream(texts).tallies()):
+                own = pending[predictor]
+                own.append(tally)
+                if sum(len(each.n) for each in own[1:]) > _PENDING_WINDOWS:
+                    own[:] = [summed(own)]
+                    if len(own[0].n) > _PENDING_WINDOWS:
+                        yield from _counted(predictor, own.pop())
+    for predictor, own in enumerate(pending):
+        if own:
+            yield from _counted(predictor, summed(own))
+
+
+def _counted(predictor: int, tally: Tally) -> list[pa.RecordBatch]:
+    counts = pa.table(list(tally.by_context(predictor)), ["context", "value", "n"])
+    return counts.to_batches(_BATCH_ROWS)
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn counts in the order of their contexts into rows. A context can span batches."""
+    held = np.zeros((3, 0), np.int64)
+    for batch in batches:
+        counts = np.hstack([held, [values.to_numpy() for values in batch.columns]])
+        whole, held = np.hsplit(counts, np.searchsorted(counts[0], counts[0, -1:]))
+        if whole.size:
+            yield _finished(whole)
+    if held.size:
+        yield _finished(held)
+
+
+def _finished(counts: np.ndarray) -> pa.RecordBatch:
+    keys, odds, n = context_rows(*counts)
+    packed = pa.Array.from_buffers(pa.binary(FORKS), len(keys), [None, pa.py_buffer(odds.ravel())])
+    return pa.record_batch({"context": keys, "odds": packed.cast(pa.binary()), "n": n})

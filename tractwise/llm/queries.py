@@ -97,7 +97,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.select("doc_id", "held_out", "text")
     training = docs.where("NOT held_out")
     unigrams = fit_unigrams(training)
-    return score_unigrams(score_texts(docs, fit_context_model(training)), unigrams).select(
+    scored = score_texts(docs, fit_context_model(training), key="doc_id")
+    return score_unigrams(scored, unigrams).select(
         "doc_id",
         "held_out",
         "n_tokens",
