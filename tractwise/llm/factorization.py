@@ -4,9 +4,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tractwise.llm.text import offsets_of
 
+# Smaller parameters become zero. They would decay into subnormal numbers, which are very slow.
+_NEGLIGIBLE = 1e-12
+
 
 class FeatureSets(NamedTuple):
     """Row i has the features ``features[offsets[i] : offsets[i + 1]]``."""
@@ -22,7 +26,7 @@ class FeatureSets(NamedTuple):
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Sum one value, or one vector, per feature over each row."""
-        totals = np.zeros((len(self.offsets) - 1, *values.shape[1:]))
+        totals = np.zeros((len(self.offsets) - 1, *values.shape[1:]), values.dtype)
         filled = np.diff(self.offsets) > 0
         totals[filled] = np.add.reduceat(values, self.offsets[:-1][filled])
         return totals
@@ -54,43 +58,65 @@ class FactorizationMachine:
         batch_rows: int = 256,
         seed: int = 0,
     ) -> "FactorizationMachine":
-        """Minimise the log loss plus each feature's L2 penalty, by AdaGrad on random batches."""
+        """Minimise the log loss plus each feature's L2 penalty, by AdaGrad on random batches.
+
+        A feature that no batch holds has no effect, nor has any if all labels are the same.
+        """
         random = np.random.default_rng(seed)
         rate = (labels.sum() + 0.1) / (len(labels) + 1)
-        values = random.normal(0, 0.1, (len(penalties), 1 + rank))
-        values[:, 0] = 0
-        model = cls(float(np.log(rate / (1 - rate))), values[:, 0], values[:, 1:])
+        bias, bias_square = float(np.log(rate / (1 - rate))), 1.0
+
+        # What a step changes of a feature lies in one record, so it is fetched from memory once.
+        vector = (np.float32, 1 + rank)
+        state = np.zeros(len(penalties), [("values", vector), ("squares", vector)])
+        for each in state["values"].T[1:]:
+            each[:] = random.normal(0, 0.1, len(each))
+        state["squares"] = 1
+        records = state.view((np.void, state.itemsize))
 
         # A feature that says nothing alone may still interact, so its factors are penalised just
         # enough to outweigh sampling noise. Each occurrence carries an equal share of a penalty.
-        occurrences = np.maximum(np.bincount(rows.features, minlength=len(penalties)), 1)
+        occurrences = np.zeros(len(penalties), np.int64)
+        np.add.at(occurrences, rows.features, 1)
+        occurrences = np.maximum(occurrences, 1, dtype=np.float32)
         on_factors = np.minimum(penalties, np.sqrt(occurrences))
-        shares = np.column_stack([penalties, *[on_factors] * rank]) / occurrences[:, None]
-        squares, bias_square = np.ones_like(values), 1.0
-        for _ in range(steps if len(rows.features) else 0):
+        shares = np.column_stack([penalties, on_factors]) / occurrences[:, None]
+        fitted = np.zeros(len(penalties), bool)
+        for _ in range(steps if len(rows.features) and np.ptp(labels) else 0):
             chosen = random.integers(len(labels), size=batch_rows)
-            batch = rows.take(chosen)
-            errors, slopes = model._gradient(batch, labels[chosen])
-            seen, _, places, counts = np.unique_all(batch.features)
-            gradient = np.column_stack([np.bincount(places, each, len(seen)) for each in slopes.T])
-            gradient = gradient + counts[:, None] * shares[seen] * values[seen]
-            squares[seen] += gradient**2
-            values[seen] -= gradient / np.sqrt(squares[seen])
+            features, offsets = rows.take(chosen)
+            encoded = pa.array(features).dictionary_encode()
+            seen, places = (np.asarray(each, int) for each in (encoded.dictionary, encoded.indices))
+            own = records.take(seen).view(state.dtype)
+            values = own["values"].T.copy()
+            model = cls(bias, values[0], values[1:].T.copy())
+            errors, slopes = model._gradient(FeatureSets(places, offsets), labels[chosen])
+            own_shares = shares.take(seen, axis=0).T.repeat([1, rank], axis=0)
+            gradient = np.bincount(places).astype(np.float32) * own_shares * values
+            for total, each in zip(gradient, slopes):
+                total += np.bincount(places, each, len(seen))
+            squares = np.add(own["squares"].T, gradient**2, order="C")
+            values -= gradient / np.sqrt(squares)
+            values *= np.abs(values) > _NEGLIGIBLE
+            own["values"], own["squares"] = values.T, squares.T
+            records.put(seen, own.view(records.dtype))
+            fitted[seen] = True
             bias_square += errors.sum() ** 2
-            model.bias -= float(errors.sum() / np.sqrt(bias_square))
-        return model
+            bias -= float(errors.sum() / np.sqrt(bias_square))
+        values = state["values"]
+        return cls(bias, values[:, 0] * fitted, values[:, 1:] * fitted[:, None])
 
     def _forward(self, rows: FeatureSets) -> tuple[np.ndarray, np.ndarray]:
         """Each row's probability, and for each feature the scaled sum of the others' factors."""
-        sizes, factors = np.diff(rows.offsets), self.factors[rows.features]
+        sizes, factors = np.diff(rows.offsets), self.factors.take(rows.features, axis=0)
         others = np.repeat(rows.sums(factors), sizes, axis=0) - factors
-        others /= np.repeat(np.sqrt(sizes), sizes)[:, None]
-        parts = self.weights[rows.features] + np.einsum("ij,ij->i", factors, others) / 2
-        return (1 + np.tanh((self.bias + rows.sums(parts)) / 2)) / 2, others
+        others /= np.repeat(np.sqrt(sizes, dtype=factors.dtype), sizes)[:, None]
+        parts = self.weights.take(rows.features) + np.einsum("ij,ij->i", factors, others) / 2
+        return (1 + np.tanh((self.bias + rows.sums(parts.astype(float))) / 2)) / 2, others
 
-    def _gradient(self, rows: FeatureSets, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _gradient(self, rows: FeatureSets, labels: np.ndarray) -> tuple[np.ndarray, list]:
         """The loss's slope by each row's log odds, and by each feature's weight and factors."""
         probabilities, others = self._forward(rows)
         errors = probabilities - labels
-        repeated = np.repeat(errors, np.diff(rows.offsets))[:, None]
-        return errors, np.hstack([repeated, repeated * others])
+        repeated = np.repeat(errors, np.diff(rows.offsets))
+        return errors, [repeated, *(repeated * each for each in others.T)]

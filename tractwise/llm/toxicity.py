@@ -19,7 +19,9 @@ from tractwise.llm.scratch import scratch
 from tractwise.llm.text import as_lists, column, folding, offsets_of, split_words, with_measures
 
 _FOLD = folding(byte for byte in range(128) if not chr(byte).isalnum())
-_HASH_BITS = 31
+
+# Every term is hashed to one of 2 ** _HASH_BITS rows of weights and factors.
+_HASH_BITS = 20
 
 # The first bytes of a word are a term too, so that a form never seen can be judged by its stem.
 _STEM_BYTES = 6
@@ -33,9 +35,8 @@ _SAMPLE_BUCKETS = 1 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature i of the machine is the hashed term ``terms[i]``. The terms ascend."""
+    """Feature i of the machine stands for the terms whose hash is i."""
 
-    terms: np.ndarray
     machine: FactorizationMachine
 
 
@@ -46,13 +47,12 @@ def fit_toxicity(
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    max_terms: int = 4096,
     sample_terms: int = 16_000_000,
     rank: int = 4,
 ) -> ToxicityModel:
     """Learn from the documents whose ``label`` is 0 or 1. If a key has both, it counts as 1.
 
-    All of them are counted to find the ``max_terms`` terms that tell the classes apart best. The
+    All of them are counted to penalise each term by how poorly it tells the classes apart. The
     machine is then fitted on a repeatable sample of whole labelled documents that hold at most
     ``sample_terms`` terms together. Without any labelled document, every text scores 0.1.
     """
@@ -69,16 +69,18 @@ def fit_toxicity(
         encoded = with_measures(labelled, "text", encode, "terms array<int>")
         bucket = F.pmod(F.xxhash64("id"), F.lit(_SAMPLE_BUCKETS)).alias("bucket")
         examples = store(encoded.select(bucket, "label", "terms", F.size("terms").alias("size")))
-        terms, penalties = _telling_terms(examples, max_terms)
-        rows, targets = _sample(examples, terms, sample_terms)
-    return ToxicityModel(terms, FactorizationMachine.fit(rows, targets, penalties, rank))
+        penalties = _penalties(examples)
+        rows, targets = _sample(examples, sample_terms)
+    pa.default_memory_pool().release_unused()
+    return ToxicityModel(FactorizationMachine.fit(rows, targets, penalties, rank))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``toxicity``, the probability of label 1. A null or empty text gets the model's bias."""
+    machine = docs.sparkSession.sparkContext.broadcast(model.machine)
 
     def score(texts: list[bytes]) -> tuple:
-        return (model.machine.probabilities(_features(hashed_terms(texts), model.terms)),)
+        return (machine.value.probabilities(hashed_terms(texts)),)
 
     return with_measures(docs, text, score, "toxicity double")
 
@@ -95,54 +97,36 @@ def hashed_terms(texts: list[bytes]) -> FeatureSets:
     return FeatureSets(owned % (1 << _HASH_BITS), offsets)
 
 
-def _features(rows: FeatureSets, terms: np.ndarray) -> FeatureSets:
-    """Number the hashes that are among ``terms``, and drop the others."""
-    numbers = pc.index_in(rows.features, pa.array(terms)).fill_null(-1).to_numpy()
-    return FeatureSets(numbers[numbers >= 0], offsets_of(numbers >= 0)[rows.offsets])
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms with the largest G statistic, and the penalty on the parameters of each."""
+def _penalties(examples: DataFrame) -> np.ndarray:
+    """The penalty on the parameters of each hash, which falls as its G statistic rises."""
+    penalties = np.full(1 << _HASH_BITS, _PENALTY, np.float32)
     share = examples.selectExpr("try_divide(sum(label * size), sum(size))").first()[0]
     if share in (None, 0, 1):
-        return np.zeros(0, np.int64), np.zeros(0)
+        return penalties
 
     def surprise(count: Column, expected: Column) -> Column:
         return F.when(count > 0, 2 * count * F.ln(count / expected)).otherwise(0)
 
     n, toxic = F.count("*"), F.sum("label")
     evidence = surprise(toxic, n * share) + surprise(n - toxic, n * (1 - share))
-    chosen = (
+    seen = (
         examples.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(evidence.alias("evidence"), n.alias("n"))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
+        .agg((_PENALTY * n / (1 + evidence) ** 2).cast("float").alias("penalty"))
         .toArrow()
-        .sort_by("term")
     )
-    terms, evidence, n = (values.to_numpy() for values in chosen.columns)
-    return terms.astype(np.int64), _PENALTY * n / (1 + evidence) ** 2
+    penalties[seen["term"].to_numpy()] = seen["penalty"].to_numpy()
+    return penalties
 
 
-def _sample(
-    examples: DataFrame, terms: np.ndarray, sample_terms: int
-) -> tuple[FeatureSets, np.ndarray]:
+def _sample(examples: DataFrame, sample_terms: int) -> tuple[FeatureSets, np.ndarray]:
     """The features and labels in as many hash buckets as fit, ordered by their content."""
     sizes = examples.groupBy("bucket").agg(F.sum(F.col("size") + 1)).toArrow().sort_by("bucket")
     buckets, sizes = (values.to_numpy() for values in sizes.columns)
     last_bucket = int(buckets[np.cumsum(sizes) <= sample_terms].max(initial=-1))
 
-    @F.arrow_udf("array<int>")
-    def features_of(hashes: pa.Array) -> pa.Array:
-        offsets = offsets_of(pc.list_value_length(hashes).to_numpy())
-        features, offsets = _features(FeatureSets(hashes.flatten().to_numpy(), offsets), terms)
-        return as_lists(np.diff(offsets), features)
-
-    order = F.xxhash64("bucket", "label", "terms").alias("order")
     sample = examples.where(F.col("bucket") <= last_bucket)
-    sample = sample.select(order, "label", features_of("terms").alias("features")).toArrow()
-    sample = sample.sort_by("order")
-    offsets = offsets_of(pc.list_value_length(sample["features"]).to_numpy())
-    features = pc.list_flatten(sample["features"]).to_numpy()
+    sample = sample.orderBy(F.xxhash64("bucket", "label", "terms")).drop("bucket").toArrow()
+    features = pc.list_flatten(sample["terms"]).to_numpy()
+    offsets = offsets_of(sample["size"].to_numpy())
     return FeatureSets(features, offsets), sample["label"].to_numpy()
