@@ -55,7 +55,7 @@ def test_the_mixer_equals_a_loop_over_bits_that_predicts_before_it_looks(tables)
     for place, positions in zip(GATE_PLACES, stream.by_gate()):
         learned, learned_map = np.tile(bit_mixer._FIRST_WEIGHTS, (4, 1)), np.zeros(2)
         for number, signed in enumerate(stream.predictions(tables, positions, place)):
-            if number % BLOCK_DIGITS == 0:
+            if number % BLOCK_DIGITS == 0 or number in (1, 2, 4, 8, 16, 32, 64):
                 weights, slopes = learned.copy(), learned_map.copy()
             digit = bit_predictors.COUNTERS[place, coded[positions[number]]] % 16
             for index, bit in enumerate(map(int, f"{digit:04b}")):
@@ -99,6 +99,14 @@ def test_learning_online_pays_on_text_that_the_counts_mislead_about(tables, monk
     assert adaptive < 0.95 * bits_per_byte(text, tables)
 
 
+@pytest.mark.parametrize("rate", ["_MIXER_RATE", "_MAP_RATE"])
+def test_mixer_and_map_both_learn_within_a_short_text(tables, monkeypatch, rate):
+    text = ["tnt " * 10]
+    adaptive = bits_per_byte(text, tables)
+    monkeypatch.setattr(bit_mixer, rate, 0)
+    assert adaptive < bits_per_byte(text, tables)
+
+
 def test_tasks_summed_in_parts_give_the_same_tables(frame, tables):
     docs = frame("text string", zip(TRAINING)).repartition(4)
     with session_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):

@@ -1,11 +1,12 @@
 """The online part of context mixing: a gated logistic mixer and an adaptive probability map.
 
 The digits of a text that share a gate form a lane, with weights and a map of its own. These take a
-gradient step after every block of the lane. All lanes advance together, which turns a loop over
-bits into two matrix products per block.
+gradient step after every block of the lane, and several within its first block. All lanes advance
+together, which turns a loop over bits into two matrix products per step.
 """
 
 import math
+from itertools import pairwise
 
 import numpy as np
 
@@ -15,6 +16,9 @@ from tractwise.llm.text import offsets_of
 
 BLOCK_DIGITS = 128
 
+# A lane also learns after so many of its first digits, so that short texts adapt too.
+_EARLY_STEPS = (1, 2, 4, 8, 16, 32, 64)
+
 # So many blocks are coded at a time, which keeps their arrays in the processor's cache.
 _BLOCKS_AT_ONCE = 64
 _FILLER = -1
@@ -48,10 +52,12 @@ def code_lengths(
     nats = np.zeros(len(n_blocks))
     for step in range(n_blocks.max()):
         active = np.count_nonzero(n_blocks > step)
-        for start in range(0, active, _BLOCKS_AT_ONCE):
-            lanes = slice(start, min(start + _BLOCKS_AT_ONCE, active))
-            inputs = blocks[first_blocks[lanes] + step].astype(np.float32)
-            nats[longest_first[lanes]] += _code_block(inputs, weights[lanes], maps[lanes])
+        for first, last in pairwise((0, *(() if step else _EARLY_STEPS), BLOCK_DIGITS)):
+            at_once = _BLOCKS_AT_ONCE * BLOCK_DIGITS // (last - first)
+            for start in range(0, active, at_once):
+                lanes = slice(start, min(start + at_once, active))
+                inputs = blocks[first_blocks[lanes] + step, first:last].astype(np.float32)
+                nats[longest_first[lanes]] += _code_block(inputs, weights[lanes], maps[lanes])
     # A filler has even odds, so it teaches nothing and costs exactly its four bits.
     return (nats / math.log(2) - DIGIT_BITS * n_fillers).reshape(len(GATE_PLACES), -1).sum(axis=0)
 
