@@ -109,3 +109,18 @@ def test_equal_scores_are_ranked_by_descending_name():
 
 def test_correlation_scores_ignore_sign(model, rows):
     assert correlation_scores(model.transform(rows)) == pytest.approx([1, 1, 0.5, 0, 0])
+
+
+def test_one_count_gives_the_medians_and_modes_of_every_fold(frame, monkeypatch):
+    cells = [(0, 1.0, 7.0), (0, 1.0, None), (1, 4.0, float("nan")), (1, 9.0, None), (2, 9.0, None)]
+    rows = frame("fold int, a double, b double", cells)
+    monkeypatch.setattr("tractwise.ml.preparation.GapFiller", None)
+    fitted = Preparation(inputs=["a", "b"]).fit_leaving_out(
+        rows, [0, 2], ["median", "most_frequent"]
+    )
+    assert {key: model["fills"] for key, model in fitted.items()} == {
+        (0, "median"): {"a": 9.0, "b": 0.0},
+        (2, "median"): {"a": 2.5, "b": 7.0},
+        (0, "most_frequent"): {"a": 9.0, "b": 0.0},
+        (2, "most_frequent"): {"a": 1.0, "b": 7.0},
+    }
