@@ -145,3 +145,17 @@ def test_the_narrowest_type_is_inferred(frame):
     ]
     schemas = infer_schemas(frame("id int, text string", enumerate(texts)), "id", "text")
     assert_same_rows(records(schemas), expected)
+
+
+def test_a_delivery_may_open_a_file_per_kind_instead_of_sorting(spark, files, folder, monkeypatch):
+    def watched(self, name, *arguments):
+        writers[name] = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        return write(self, name, *arguments)
+
+    writers, write = {}, type(folder).write
+    monkeypatch.setattr(type(folder), "write", watched)
+    # The short line is made up to be quarantined.
+    (files / "1.csv").write_text("a,b\n1,2\n3\n4,5\n")
+    delivery = load_inferred_folder(spark, str(files), folder)
+    assert (delivery.rows.count(), delivery.quarantine.count()) == (4, 1)
+    assert writers["delivery"] > 3

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tractwise.functions.sql import quote
+from tractwise.session import session_settings
 from tractwise.sources.csv_lines import LINE, REASON
 from tractwise.sources.storage import Folder
 
@@ -12,6 +13,9 @@ KIND = "kind"
 ROW, QUARANTINED, ARCHIVE = "row", "quarantined", "archive"
 TABLE = "delivery"
 
+# With more open files allowed than there are kinds, a task need not sort its records by kind.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -44,4 +48,5 @@ class Delivery:
 
         The write replaces any earlier attempt, so a rerun or restart repeats and loses nothing.
         """
-        return Delivery(folder.write(TABLE, self.records, KIND), self.origin, self.fields)
+        with session_settings(folder.spark, _WRITE_SETTINGS):
+            return Delivery(folder.write(TABLE, self.records, KIND), self.origin, self.fields)
