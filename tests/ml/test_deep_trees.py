@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
-from tractwise.ml import tree_growth, trees
+from tractwise.ml import tree_growth, tree_nodes, trees
 from tractwise.ml.candidates import grid
 from tractwise.ml.passes import FOLD, Passes
 from tractwise.ml.scorers import tree_scorer
 from tractwise.ml.search import Trial
 from tractwise.ml.tree_bins import TreeRows
+from tractwise.ml.tree_nodes import Recipe, Router, grow_subtree, root, row_totals
 from tractwise.ml.trees import fit_trees, tree_family
 
 RNG = np.random.default_rng(0)
@@ -35,3 +36,19 @@ def test_subtrees_continue_the_passes_and_are_scored_in_place(labelled, predict,
     stump, middling, deep = scores("tree", [1, 5, 30])
     assert stump.train_mse > middling.train_mse > deep.train_mse == pytest.approx(0, abs=1e-6)
     assert deep.mse == pytest.approx(squares[FOLDS == 0].mean())
+
+
+@pytest.mark.parametrize("bins", [20, 200])
+def test_a_subtree_searches_neither_constant_slots_nor_single_rows(bins, monkeypatch):
+    def recorded(histograms, slots, bins):
+        searched.append(slots.size)
+        return best_splits(histograms, slots, bins)
+
+    searched, best_splits = [], tree_nodes.best_splits
+    monkeypatch.setattr(tree_nodes, "best_splits", recorded)
+    codes = np.vstack([np.ones(len(Y)), X.T]).astype(np.uint8)
+    totals = row_totals(np.ones(len(Y)), Y)
+    nodes = grow_subtree(root(totals.sum()), Recipe(42, 0, False, 4, 30), codes, totals, bins)
+    router = Router.of(nodes, bins)
+    assert router.value[router.descend(codes, 30)] == pytest.approx(Y)
+    assert sum(searched) == 3 * (len(Y) - 1)
