@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tractwise.ml import trees
+from tractwise.ml import tree_bins, trees
 from tractwise.ml.binned_forest import BinnedForestModel
 from tractwise.ml.candidates import grid
 from tractwise.ml.passes import FOLD, Passes
@@ -72,3 +72,19 @@ def test_resamples_and_drawn_slots_are_even_and_independent():
 def test_settings_that_only_mllib_has_are_honoured(rows):
     estimator = regression_tree(2).setMinInstancesPerNode(len(Y))
     assert fit_trees(estimator, rows, "id").numNodes == 1
+
+
+def test_only_the_rows_drawn_for_thresholds_are_converted(rows, monkeypatch):
+    def counted(passes, *arguments):
+        converted.append(passes.rows.count())
+        return reduce(passes, *arguments)
+
+    def thresholds(passes):
+        with TreeRows(passes, len(Y)).binned(8) as binned:
+            return [each.tolist() for each in binned.thresholds]
+
+    converted, reduce, passes = [], Passes.reduce, Passes.over(rows, key="id")
+    monkeypatch.setattr(tree_bins, "THRESHOLD_ROWS", 90)
+    monkeypatch.setattr(Passes, "reduce", counted)
+    assert thresholds(passes) == thresholds(passes.packed())
+    assert 60 < converted[0] < 120

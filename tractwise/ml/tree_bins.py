@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +90,9 @@ class TreeRows:
         def draw(block: Block) -> Summaries:
             yield block.fold, block.slots[block.draws <= share * 2.0**64].ravel()
 
+        if not passes.is_packed:
+            near = f"shiftrightunsigned(draw, 32) <= {int(share * 2**32)}"
+            passes = replace(passes, rows=passes.rows.where(near))
         drawn = passes.reduce(draw, np.append)
         self._drawn = {fold: flat.reshape(-1, width) for fold, flat in drawn.items()}
 
